@@ -1,0 +1,58 @@
+"""Catalogs in which converted objects are created."""
+
+from dataclasses import dataclass
+from typing import Protocol
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from schemaferry.sources.connections import Connector
+
+
+class Target(Protocol):
+    """A catalog that takes objects a wave at a time."""
+
+    catalog: str
+
+    def prepare(self, target_dbs: DataFrame) -> None:
+        """Make sure that the databases named in ``target_db`` exist."""
+
+    def create(self, objects: DataFrame) -> DataFrame:
+        """Create objects from their ``ddl_output``; set ``error_message`` on those refused."""
+
+
+@dataclass(frozen=True)
+class ConnectedTarget:
+    """A SQL endpoint. Its connections must commit by themselves and start in ``catalog``."""
+
+    catalog: str
+    connector: Connector
+
+    def prepare(self, target_dbs: DataFrame) -> None:
+        # A database that is refused shows in the errors of its objects.
+        statement = F.format_string("CREATE SCHEMA IF NOT EXISTS `%s`", "target_db")
+        self.connector.execute_each(target_dbs, statement).write.format("noop").mode("append").save()
+
+    def create(self, objects: DataFrame) -> DataFrame:
+        executed = self.connector.execute_each(objects, F.col("ddl_output"))
+        return executed.withColumn("error_message", F.col("error_text")).select(objects.columns)
+
+
+@dataclass(frozen=True)
+class StoredTarget:
+    """A catalog kept as a Parquet table of statements, partitioned by wave.
+
+    Nothing is executed. Use it to review a release, or to hand one to a deployment tool; give
+    each release a ``path`` of its own.
+    """
+
+    catalog: str
+    path: str
+
+    def prepare(self, target_dbs: DataFrame) -> None:
+        target_dbs.write.parquet(f"{self.path}/databases")
+
+    def create(self, objects: DataFrame) -> DataFrame:
+        entries = objects.select("wave", "target_db", "target_name", "object_type", "ddl_output")
+        entries.write.mode("append").partitionBy("wave").parquet(f"{self.path}/objects")
+        return objects
