@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from schemaferry.functions.names import target_name, translate_value
 from schemaferry.functions.sql_text import (
     BALANCED,
+    GAP,
     HIDDEN,
     LITERAL,
     NAME,
@@ -81,6 +82,7 @@ STATEMENT_RULES = [
     ),
 ]
 
+_OPENING_WORDS = "SET|MULTISET|GLOBAL|TEMPORARY|TABLE|VIEW|MACRO|PROCEDURE|FUNCTION"
 _LOCK = rf"(?i:LOCK(?:ING)?\s+(?:ROW|(?:(?:TABLE|VIEW|DATABASE)\s+)?{_DOTTED})\s+(?:FOR|IN)\s+\w+)"
 
 
@@ -146,6 +148,12 @@ def column_attribute(item: Column, word: str, spark_word: str) -> Column:
     return F.regexp_replace(F.regexp_extract(item, pattern, 1), r"\A(?=.)", f" {spark_word} ")
 
 
+def without_declared_name(definition: Column) -> Column:
+    """A stored definition without the dotted name that its opening words declare."""
+    opening = rf"\A({GAP}{keywords('CREATE|REPLACE')}(?:\s++{keywords(_OPENING_WORDS)})++\s*+)"
+    return F.regexp_replace(definition, opening + _DOTTED, "$1")
+
+
 def without_locks(statement: Column) -> Column:
     """A statement without the lock requests before it and the white space around it."""
     return F.regexp_replace(statement, rf"\A\s*+(?:{_LOCK}\s++)*+|(?<!\s)\s++\z", "")

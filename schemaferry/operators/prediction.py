@@ -1,10 +1,10 @@
 """Learning from the history which objects will need a person's attention."""
 
+import json
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,18 +91,28 @@ def _forecast(examples: DataFrame, label: str) -> DataFrame:
         positives=is_past & outcome,
         negatives=is_past & ~outcome,
     )
-    open_cases = vectors.where(~is_past)
     if seen["positives"] and seen["negatives"]:
         learner = LogisticRegression(
             regParam=_PENALTY, elasticNetParam=1.0, maxIter=_MAX_ITERATIONS, family="binomial"
         )
         lessons = vectors.where(is_past & outcome.isNotNull())
         model = learner.fit(lessons.select("features", outcome.cast("double").alias("label")))
-        open_cases = model.transform(open_cases)
-        probability = vector_to_array("probability")[1]
+        probability = _probability(model)
     else:
         probability = F.lit((seen["positives"] + 1) / (sum(seen.values()) + 2))
-    return open_cases.select(
+    return vectors.where(~is_past).select(
         *examples.drop("terms", "is_past").columns,
         F.round(probability, _PROBABILITY_DIGITS).alias("probability"),
     )
+
+
+def _probability(model: LogisticRegressionModel) -> Column:
+    """The model as an expression over sparse, binary ``features``.
+
+    ``model.transform`` would ship the training summary, and with it the session, which cannot be
+    serialised once it has observed metrics.
+    """
+    weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
+    slots = F.unwrap_udt("features")["indices"]
+    logit = F.aggregate(slots, F.lit(model.intercept), lambda total, slot: total + weights[slot])
+    return 1 / (1 + F.exp(-logit))

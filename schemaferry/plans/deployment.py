@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from schemaferry.functions.times import utc_now
+from schemaferry.functions.translation import without_declared_name
 from schemaferry.model import APPLY, TRANSPILE
 from schemaferry.operators.conversion import convert_definitions
 from schemaferry.operators.definitions import current_definitions
 from schemaferry.operators.dependencies import DependencyGraph
 from schemaferry.operators.deployment import HELD_UP, schedule
+from schemaferry.operators.inventory import listed_spaces
 from schemaferry.operators.skew import join_on_hot_key
 from schemaferry.sources.history_table import HistoryTable, Run, RunReport
 from schemaferry.sources.targets import Target
@@ -25,18 +27,28 @@ def transpile(history: HistoryTable, clock: Callable[[], datetime] = utc_now) ->
 
 
 def deploy(
-    history: HistoryTable, target: Target, clock: Callable[[], datetime] = utc_now
+    history: HistoryTable,
+    target: Target,
+    databases: DataFrame | None = None,
+    clock: Callable[[], datetime] = utc_now,
 ) -> RunReport:
     """Convert the current definitions and create them in ``target``, wave after wave.
 
     Each wave is logged as soon as it is done. Every object with a definition gets one row. One
     that cannot work, also because the target refused something it uses, is never sent.
+    With the source's listing of ``databases``, uses of spaces that were never extracted are
+    recognised as well.
     """
     run = Run(APPLY, history.next_pass(APPLY), clock(), target.catalog)
     rows = history.read()
-    graph = DependencyGraph.from_history(rows)
+    dbs = rows.select("db")
+    if databases is not None:
+        dbs = dbs.unionByName(listed_spaces(databases).select("db"))
+    # A renamed object still declares its former name, which is no use of another object.
+    bodies = rows.withColumn("ddl_output", without_declared_name(F.col("ddl_output")))
+    graph = DependencyGraph.from_history(bodies)
     converted = materialize(convert_definitions(current_definitions(rows)))
-    plan = materialize(schedule(converted, graph, rows.select("db")), partition_by=["wave"])
+    plan = materialize(schedule(converted, graph, dbs), partition_by=["wave"])
     planned = plan.where("wave IS NOT NULL")
     target.prepare(planned.select("target_db").distinct())
 

@@ -69,7 +69,8 @@ def apply_definitions(spark: SparkSession, data_dir: str, catalog: str = "rehear
     """The rows logged by releasing the converted objects to a stored catalog, in waves."""
     rehearsal = Rehearsal(spark, data_dir).with_saved_history()
     target = StoredTarget(catalog, rehearsal.path("target"))
-    return rehearsal.history.rows_of(deploy(rehearsal.history, target, hourly_clock()).run)
+    report = deploy(rehearsal.history, target, rehearsal.snapshot.databases, hourly_clock())
+    return rehearsal.history.rows_of(report.run)
 
 
 def _definitions(spark: SparkSession, data_dir: str) -> DataFrame:

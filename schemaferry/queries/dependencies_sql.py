@@ -100,7 +100,9 @@ SELECT m.db, m.object, m.node IN (FROM shared) AS is_shared, {_NAMED_GROUPS}"""
 
 INCLUDE_CLOSURE = f"""
 WITH RECURSIVE {_GRAPH}, {SCOPE},
-wanted AS (SELECT [lower(db), lower(name)] FROM split_entries WHERE contains(entry, '.')),
+wanted AS (
+  SELECT [lower(db), lower(name)] FROM split_entries
+  WHERE list_name = 'include' AND contains(entry, '.')),
 reached(node, distance) USING KEY (node) AS (
   SELECT node, 0 FROM nodes WHERE [db, object] IN (FROM wanted) OR [db, '*'] IN (FROM wanted)
   UNION ALL

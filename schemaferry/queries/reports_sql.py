@@ -133,3 +133,17 @@ SELECT db, objects, failed,
        (failed - objects * p) / nullif(sqrt(objects * p * (1 - p)), 0) AS z_score,
        coalesce(z_score >= 3 AND failed >= 5, false) AS hotspot
 FROM shares"""
+
+# The counts that ``approx_history_counts`` estimates.
+EXACT_HISTORY_COUNTS = f"""
+WITH {HISTORY},
+weekly AS (
+  SELECT process, db, object, object_type, count(*) AS n,
+         CAST(date_trunc('week', timezone('UTC', timestamp)) AS DATE) AS week_start
+  FROM named GROUP BY ALL),
+marked AS (
+  SELECT *, week_start = min(week_start) OVER (PARTITION BY process, db, object, object_type) AS new
+  FROM weekly)
+SELECT process, week_start, sum(n) AS row_count, count(*) AS objects,
+       sum(count(*) FILTER (new)) OVER (PARTITION BY process ORDER BY week_start) AS objects_to_date
+FROM marked GROUP BY process, week_start"""
