@@ -1,0 +1,250 @@
+"""The ``schemaferry`` command: the jobs and reports, for a shell or a job scheduler.
+
+Log-ins are read from the environment, never from arguments, which other users can see:
+``SCHEMAFERRY_SOURCE_USER`` and ``SCHEMAFERRY_SOURCE_PASSWORD``, and likewise for ``TARGET``.
+"""
+
+import inspect
+import os
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
+
+from pyspark.sql import SparkSession
+
+from schemaferry.operators.definitions import current_definitions
+from schemaferry.operators.status import newest_rows
+from schemaferry.plans import deployment, exports, maintenance
+from schemaferry.plans.extraction import Extraction
+from schemaferry.queries.index import all_queries
+from schemaferry.session import build_session
+from schemaferry.sources.connections import ClientModule, Connector, Credentials
+from schemaferry.sources.history_table import HistoryTable
+from schemaferry.sources.list_files import read_list
+from schemaferry.sources.live import JdbcListings, live_warehouse
+from schemaferry.sources.snapshot import Snapshot
+from schemaferry.sources.targets import ConnectedTarget, StoredTarget
+from schemaferry.sources.warehouse import Warehouse
+from schemaferry.streaming.list_desk import ListDesk
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. Objects that fail are logged; only a job that fails ends with an error."""
+    options = _parser().parse_args(arguments)
+    options.command(SparkSession.getActiveSession() or build_session(options.master), options)
+
+
+def _extract(spark: SparkSession, options: Namespace) -> None:
+    """Fetch definitions from the source and log one history row per object."""
+    if options.include and options.mode != "next":
+        raise SystemExit(f"--include does not go with --mode {options.mode}")
+    job = Extraction(_warehouse(spark, options), _history(spark, options), options.whole_text)
+    match options.mode:
+        case "next":
+            print(job.run(options.include, options.exclude))
+        case "resume":
+            print(job.first_pass(options.exclude))
+        case "incremental":
+            print(job.incremental_pass(options.exclude))
+        case "settle":
+            print(*job.rerun_until_settled() or ["nothing to retry"], sep="\n")
+
+
+def _serve_lists(spark: SparkSession, options: Namespace) -> None:
+    """Run a selective extraction for every include list that arrives in a folder."""
+    desk = ListDesk(_warehouse(spark, options), _history(spark, options), options.state)
+    desk.start(options.inbox, options.every).awaitTermination()
+
+
+def _transpile(spark: SparkSession, options: Namespace) -> None:
+    """Convert the stored definitions to Spark SQL."""
+    print(deployment.transpile(_history(spark, options)))
+
+
+def _deploy(spark: SparkSession, options: Namespace) -> None:
+    """Create the converted objects in a target, each after everything it uses."""
+    if options.client:
+        target = ConnectedTarget(options.catalog, _connector(options, "TARGET"))
+    else:
+        target = StoredTarget(options.catalog, options.out)
+    print(deployment.deploy(_history(spark, options), target))
+
+
+def _preview(spark: SparkSession, options: Namespace) -> None:
+    """Show the newest rows of the history."""
+    newest_rows(_history(spark, options).read(), options.rows).show(options.rows)
+
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Rewrite the history into fewer files."""
+    done = maintenance.compact(_history(spark, options))
+    print(f"{done.files_before} files became {done.files_after}")
+    _print_unused(done.retired_folders)
+
+
+def _archive(spark: SparkSession, options: Namespace) -> None:
+    """Move old failures that a success has followed to the table <history>_archive."""
+    archive = maintenance.Archive(_history(spark, options))
+    _print_unused(archive.take_resolved_failures(options.before))
+
+
+def _audit(spark: SparkSession, options: Namespace) -> None:
+    """Quarantine the rows that break the history's rules, and write a clean copy."""
+    audit = maintenance.audit(_history(spark, options).read(), options.out)
+    audit.quarantine.groupBy("problem").count().orderBy("problem").show()
+
+
+def _export_scripts(spark: SparkSession, options: Namespace) -> None:
+    """Write the stored definitions as one SQL script per database."""
+    export = exports.ScriptExport(spark, options.out)
+    export.write(current_definitions(_history(spark, options).read()))
+    print(export.scripts_folder)
+
+
+def _export_retry_list(spark: SparkSession, options: Namespace) -> None:
+    """Write all open extraction failures as an include list."""
+    exports.export_retry_list(_history(spark, options).read(), options.out)
+
+
+def _snapshot(spark: SparkSession, options: Namespace) -> None:
+    """Save the source's listings, the lists and the history to a new folder, for queries."""
+    Snapshot(spark, options.out).save(
+        _warehouse(spark, options),
+        _history(spark, options).read(),
+        read_list(spark, options.include),
+        read_list(spark, options.exclude),
+    )
+
+
+def _query(spark: SparkSession, options: Namespace) -> None:
+    """Run a report, or rehearse a job, on a snapshot."""
+    result = options.query(spark, options.snapshot)
+    if options.out:
+        result.write.parquet(options.out)
+    else:
+        result.show(options.rows, truncate=60)
+
+
+def _history(spark: SparkSession, options: Namespace) -> HistoryTable:
+    return HistoryTable(spark, options.history, options.format)
+
+
+def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
+    if options.snapshot:
+        return Snapshot(spark, options.snapshot).warehouse()
+    connector = _connector(options, "SOURCE")
+    listings = JdbcListings(options.jdbc_url, connector.credentials) if options.jdbc_url else None
+    return live_warehouse(spark, connector, listings)
+
+
+def _connector(options: Namespace, side: str) -> Connector:
+    variables = [f"SCHEMAFERRY_{side}_{part}" for part in ("USER", "PASSWORD")]
+    if missing := [variable for variable in variables if variable not in os.environ]:
+        raise SystemExit(f"set {' and '.join(missing)}")
+    credentials = Credentials(*(os.environ[variable] for variable in variables))
+    client = ClientModule(options.client, dict(options.connect))
+    return Connector(client, credentials, options.max_sessions)
+
+
+def _print_unused(folders: list[str]) -> None:
+    for folder in folders:
+        print(f"no longer used: {folder}")
+
+
+def _key_value(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise ArgumentTypeError("expected KEY=VALUE")
+    return key, value
+
+
+def _instant(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="schemaferry", description=__doc__.replace("``", ""))
+    parser.add_argument("--master", help="Spark master; by default that of spark-submit")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def job(name: str, run: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(command=run)
+        command.add_argument("--history", required=True, help="[catalog.]database.table")
+        command.add_argument("--format", default="parquet", help="format of a new history table")
+        return command
+
+    extract = _with_lists(_with_source(job("extract", _extract)))
+    extract.add_argument(
+        "--mode",
+        choices=["next", "resume", "incremental", "settle"],
+        default="next",
+        help="next: first pass, re-run or selective run, whichever is due; resume: finish a first "
+        "pass; incremental: what is new or altered; settle: re-run until nothing more is cured",
+    )
+    extract.add_argument("--whole-text", action="store_true", help="store all rows of a reply")
+
+    serve = _with_source(job("serve-lists", _serve_lists))
+    serve.add_argument("--inbox", required=True, help="folder in which the CSV files arrive")
+    serve.add_argument("--state", required=True, help="folder for progress, receipts and rejects")
+    serve.add_argument("--every", help='keep running, and look again after, say, "5 minutes"')
+
+    job("transpile", _transpile)
+    deploy = _with_client(job("deploy", _deploy), "--out", "only write the release to this folder")
+    deploy.add_argument("--catalog", required=True, help="name of the target catalog")
+
+    job("preview", _preview).add_argument("--rows", type=int, default=10)
+    job("compact", _compact)
+    job("archive", _archive).add_argument(
+        "--before", required=True, type=_instant, help="ISO date or time; UTC unless it has a zone"
+    )
+    for writer in [
+        job("audit", _audit),
+        job("export-scripts", _export_scripts),
+        job("export-retry-list", _export_retry_list),
+        _with_lists(_with_source(job("snapshot", _snapshot))),
+    ]:
+        writer.add_argument("--out", required=True, help="folder to write to")
+
+    _with_queries(commands.add_parser("query", help=_query.__doc__, description=_query.__doc__))
+    return parser
+
+
+def _with_source(command: ArgumentParser) -> ArgumentParser:
+    _with_client(command, "--snapshot", "ask a snapshot folder instead of the live source")
+    command.add_argument("--jdbc-url", help="read the listings over JDBC instead of the client")
+    return command
+
+
+def _with_client(command: ArgumentParser, instead: str, help_text: str) -> ArgumentParser:
+    choice = command.add_mutually_exclusive_group(required=True)
+    choice.add_argument("--client", metavar="MODULE", help="DB-API module on the executors")
+    choice.add_argument(instead, help=help_text)
+    command.add_argument(
+        "--connect",
+        type=_key_value,
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="argument of the client's connect(), such as the host or the log-on mechanism",
+    )
+    command.add_argument("--max-sessions", type=int, default=Connector.max_sessions)
+    return command
+
+
+def _with_lists(command: ArgumentParser) -> ArgumentParser:
+    command.add_argument("--include", help="CSV list of the objects to take")
+    command.add_argument("--exclude", help="CSV list of the objects to leave out")
+    return command
+
+
+def _with_queries(command: ArgumentParser) -> None:
+    names = command.add_subparsers(required=True, metavar="NAME")
+    for name, query in all_queries().items():
+        purpose = inspect.getdoc(query)
+        one = names.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        one.set_defaults(command=_query, query=query)
+        one.add_argument("snapshot", help="folder of the snapshot")
+        one.add_argument("--out", help="write the whole result to this folder as Parquet")
+        one.add_argument("--rows", type=int, default=20, help="rows to show without --out")

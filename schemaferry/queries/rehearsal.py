@@ -11,7 +11,7 @@ from schemaferry.sources.history_table import HistoryTable
 from schemaferry.sources.list_files import write_list
 from schemaferry.sources.recorded import RecordedDefinitions
 from schemaferry.sources.snapshot import Snapshot
-from schemaferry.sources.warehouse import DefinitionSource, Warehouse
+from schemaferry.sources.warehouse import DefinitionSource
 from schemaferry.workspace import unique_name, work_folder
 
 # Rehearsals run at a fixed time, so that their results can be compared.
@@ -53,15 +53,8 @@ class Rehearsal:
         write_list(self.snapshot.exclude_list, self.path("exclude_list"))
         return self.path("exclude_list")
 
-    def warehouse(
-        self, source: Callable[[DataFrame], DefinitionSource] = RecordedDefinitions
-    ) -> Warehouse:
-        """The snapshot in the role of the source warehouse."""
-        snapshot = self.snapshot
-        return Warehouse(snapshot.databases, snapshot.dictionary, source(snapshot.replies))
-
     def extraction(
         self, source: Callable[[DataFrame], DefinitionSource] = RecordedDefinitions
     ) -> Extraction:
         """The extraction job from the snapshot into the rehearsal's history."""
-        return Extraction(self.warehouse(source), self.history, clock=hourly_clock())
+        return Extraction(self.snapshot.warehouse(source), self.history, clock=hourly_clock())

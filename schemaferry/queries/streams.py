@@ -18,7 +18,7 @@ from schemaferry.workspace import work_folder
 def stream_list_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The receipts for the teams' lists: each file's objects and how their extraction went."""
     rehearsal = Rehearsal(spark, data_dir)
-    desk = ListDesk(rehearsal.warehouse(), rehearsal.history, rehearsal.path("desk"))
+    desk = ListDesk(rehearsal.snapshot.warehouse(), rehearsal.history, rehearsal.path("desk"))
     replay_lists(rehearsal.snapshot.list_lines, desk.start)
     return desk.receipts()
 

@@ -1,9 +1,10 @@
 """Run one SQL statement per row over DB-API connections, from the executors."""
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from importlib import import_module
 from itertools import chain
 from typing import Any
 from urllib.parse import quote, quote_plus
@@ -43,6 +44,22 @@ class Credentials:
         return text
 
 
+@dataclass(frozen=True)
+class ClientModule:
+    """Opens connections with the ``connect`` of a DB-API module, imported on the executors.
+
+    ``arguments`` are passed beside ``user`` and ``password``: the host, the database, the log-on
+    mechanism, or whatever else the client takes.
+    """
+
+    name: str
+    arguments: Mapping[str, Any] = field(default_factory=dict)
+
+    def __call__(self, credentials: Credentials) -> Any:
+        log_in = {"user": credentials.user, "password": credentials.password}
+        return import_module(self.name).connect(**self.arguments, **log_in)
+
+
 def is_broken_connection(error: Exception) -> bool:
     """Whether an error is a socket failure or the client's DB-API ``InterfaceError``."""
     class_names = {cls.__name__ for cls in type(error).__mro__}

@@ -77,6 +77,10 @@ class RunReport:
     objects: int
     failures: int
 
+    def __str__(self) -> str:
+        title = f"{self.run.process} pass {self.run.pass_number}"
+        return f"{title}: {self.objects} objects, {self.failures} failed"
+
 
 class HistoryTable:
     """Reads and writes the history. There must be one writer at a time.

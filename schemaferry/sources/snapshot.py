@@ -1,11 +1,14 @@
 """A migration saved as Parquet tables in one folder, for reports and rehearsals offline."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from schemaferry import model
+from schemaferry.sources.recorded import RecordedDefinitions
+from schemaferry.sources.warehouse import DefinitionSource, Warehouse
 
 
 @dataclass(frozen=True)
@@ -50,5 +53,28 @@ class Snapshot:
         """The log of every extraction, conversion and apply."""
         return self._read("migration_history", model.HISTORY_SCHEMA)
 
+    def warehouse(
+        self, source: Callable[[DataFrame], DefinitionSource] = RecordedDefinitions
+    ) -> Warehouse:
+        """The snapshot in the role of the source warehouse."""
+        return Warehouse(self.databases, self.dictionary, source(self.replies))
+
+    def save(
+        self, warehouse: Warehouse, history: DataFrame, include: DataFrame, exclude: DataFrame
+    ) -> None:
+        """Write all that the reports read. Rehearsing an extraction takes ``replies`` as well."""
+        tables = {
+            "source_databases": warehouse.databases,
+            "source_objects": warehouse.dictionary,
+            "migration_history": history,
+            "include_list": include,
+            "exclude_list": exclude,
+        }
+        for table, rows in tables.items():
+            rows.write.parquet(self._path(table))
+
     def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
+        return self.spark.read.schema(schema).parquet(self._path(table))
+
+    def _path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
