@@ -1,35 +1,48 @@
 """Finding things in SQL text of the source's dialect, with regular expressions.
 
 Comments, string literals and quoted names hide what they contain. Whichever opens first holds
-until it closes or the text ends. All repetitions are possessive, so that Java matches texts of
-any length without backtracking and without recursion.
+until it closes or the text ends.
+
+The patterns are shaped for Java's matcher. Repetitions never give anything back, so a text of
+any length is matched without recursion. Searches are anchored and move on in whole runs of
+characters, written ``(?>[...]+)``, which is several times faster than trying every position.
 """
 
+import string
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD_CHAR = "[A-Za-z0-9_$#]"
-WORD = f"(?<!{WORD_CHAR}){WORD_CHAR}++"
-COMMENT = r"(?:--[^\r\n]*+|(?>/\*(?s:.*?)(?:\*/|\z)))"
-LITERAL = "'[^']*+(?:''[^']*+)*+'?+"
-_QUOTED_CONTENT = '[^"]*+(?:""[^"]*+)*+'
-QUOTED_NAME = f'"{_QUOTED_CONTENT}"?+'
+# Spelled out, a character class becomes one table lookup; ranges are tested one after another.
+WORD_CHARS = string.ascii_letters + string.digits + "_$#"
+_OPENING_CHARS = r"""'"/\-"""
+
+WORD = f"(?>[{WORD_CHARS}]+)"
+WORD_START = r"(?<![\w$#])"
+WORD_END = r"(?![\w$#])"
+COMMENT = r"(?:--(?>[^\r\n]*)|/\*(?:(?>[^*]+)|\*(?!/))*+(?:\*/)?+)"
+LITERAL = "(?:'(?>[^']*)'?+)++"
+QUOTED_NAME = '(?:"(?>[^"]*)"?+)++'
 
 NAME = f"(?:{WORD}|{QUOTED_NAME})"
 HIDDEN = f"(?:{LITERAL}|{QUOTED_NAME}|{COMMENT})"
-GAP = rf"(?:\s++|{COMMENT})*+"
+GAP = rf"(?:(?>\s+)|{COMMENT})*+"
 
 # Patterns follow parentheses to this depth. ``limit_nesting`` takes care of deeper ones, which
 # it swaps for two code points that Unicode reserves for a program's own use.
 _PATTERN_DEPTH = 5
-_DEEP_PARENTHESES = "﷐﷑"
+_DEEP_OPENING, _DEEP_CLOSING = "﷐", "﷑"
+
+
+def anything_but(characters: str) -> str:
+    """A pattern for a stretch of text in which ``characters`` occur only hidden."""
+    return f"(?>[^{characters}{_OPENING_CHARS}]+)|{HIDDEN}|[/-]"
 
 
 def _balanced(depth: int) -> str:
-    inner = rf"|\({_balanced(depth - 1)}\)" if depth else ""
-    return rf"""(?:[^()'"/-]++|{HIDDEN}|[/-]{inner})*+"""
+    inner = rf"\({_balanced(depth - 1)}\)|" if depth else ""
+    return f"(?:{inner}{anything_but('()')})*+"
 
 
 # Text in which every parenthesis is closed, and such text in one pair of parentheses.
@@ -38,49 +51,57 @@ PARENTHESISED = rf"\({BALANCED}\)"
 
 
 def keywords(*words: str) -> str:
-    """A pattern for whole words that follow each other, in any case. A word may be ``A|B``."""
-    return GAP.join(f"(?<!{WORD_CHAR})(?i:{word})(?!{WORD_CHAR})" for word in words)
+    """A pattern, to be tried where a word begins, for these words in a row and in any case.
+
+    A word may be a choice, such as ``CREATE|REPLACE``.
+    """
+    return GAP.join(f"(?i:{word}){WORD_END}" for word in words)
 
 
-def up_to(pattern: str) -> str:
-    """A pattern that skips ahead to where ``pattern`` occurs outside quotes and parentheses."""
-    return rf"(?:(?!{pattern})(?:{WORD_CHAR}++|\s++|{HIDDEN}|{PARENTHESISED}|[^(]))*+"
+def up_to(words: str) -> str:
+    """A pattern that skips ahead to where ``keywords`` occur outside quotes and parentheses."""
+    return f"(?:(?!{words}){WORD}|{anything_but(WORD_CHARS + '(')}|{PARENTHESISED})*+"
 
 
-def occurs_at_top_level(text: Column, pattern: str) -> Column:
-    """Whether ``pattern`` occurs outside comments, quotes and parentheses."""
-    return text.rlike(rf"\A{up_to(pattern)}(?:{pattern})")
+def occurs_at_top_level(text: Column, words: str) -> Column:
+    """Whether ``keywords`` occur outside comments, quotes and parentheses."""
+    return text.rlike(rf"\A{up_to(words)}(?:{words})")
 
 
-def find_in_code(text: Column, pattern: str) -> Column:
-    """All matches of ``pattern`` that do not begin inside a comment or inside quotes."""
-    return F.array_remove(F.regexp_extract_all(text, F.lit(f"({pattern})|{HIDDEN}"), 1), "")
+def first_match(text: Column, pattern: str) -> Column:
+    """The first group of ``pattern``; null, and not empty, if the text does not match."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
+
+
+def find_words(text: Column, pattern: str) -> Column:
+    """The words outside comments and quotes that ``pattern`` matches, as they were written."""
+    skipped = f"(?:(?!{pattern}){WORD}|{anything_but(WORD_CHARS)})"
+    separators = f"(?>[^{WORD_CHARS}{_OPENING_CHARS}]*)"
+    return F.regexp_extract_all(text, F.lit(rf"\G(?:{skipped}{separators})*+({pattern})"), 1)
 
 
 def words_in_code(text: Column, words: Iterable[str]) -> Column:
     """Every use of one of ``words``, as it was written."""
-    return find_in_code(text, keywords("|".join(words)))
+    return find_words(text, keywords("|".join(words)))
 
 
 def dotted_names(text: Column) -> Column:
-    """Every longest chain of two or more names joined directly by dots."""
-    return find_in_code(text, rf"{NAME}(?:\.{NAME})++")
-
+    """The first two parts of every chain of names joined directly by dots, as written."""
+    # Run to the next dot, quote or comment, and step back to the start of the word before it.
+    leap = f"(?>[^.{_OPENING_CHARS}]*[^.{_OPENING_CHARS}{WORD_CHARS}])"
+    skipped = rf"""(?:{leap}|{NAME}(?!\.[\w$#"])|{LITERAL}|{COMMENT}|[./-])*+"""
+    return F.regexp_extract_all(text, F.lit(rf"\G{skipped}({NAME}\.{NAME})(?:\.{NAME})*+"), 1)
 
-def first_two_parts(dotted_name: Column) -> tuple[Column, Column]:
-    """The first and second part of a dotted name, each as a ``folded_name``."""
-    pattern = rf"\A({NAME})\.({NAME})"
-    return tuple(folded_name(F.regexp_extract(dotted_name, pattern, part)) for part in (1, 2))
 
+def name_after(text: Column, prefix: str) -> Column:
+    """The name that follows ``prefix`` at the start of a text, without its quotes."""
+    content = f'"?+((?<=")(?:(?>[^"]+)|"")*+|{WORD})'
+    return F.replace(F.regexp_extract(text, rf"\A{prefix}{content}", 1), F.lit('""'), F.lit('"'))
 
-def unquoted(name: Column) -> Column:
-    """A bare or double-quoted name as plain text."""
-    return F.regexp_replace(name, r'\A"|"("?)', "$1")
 
-
-def folded_name(name: Column) -> Column:
-    """A name as the source compares it: without quotes and in lower case."""
-    return F.lower(unquoted(name))
+def both_parts(dotted_name: Column) -> tuple[Column, Column]:
+    """The parts of one of ``dotted_names`` as the source compares them: unquoted, in lower case."""
+    return F.lower(name_after(dotted_name, "")), F.lower(name_after(dotted_name, rf"{NAME}\."))
 
 
 def limit_nesting(text: Column) -> Column:
@@ -88,20 +109,28 @@ def limit_nesting(text: Column) -> Column:
 
     def copy_piece(state: Column, piece: Column) -> Column:
         depth = state["depth"] + (piece == "(").cast("int")
-        too_deep = piece.isin("(", ")") & (depth > _PATTERN_DEPTH)
-        copy = F.when(too_deep, F.translate(piece, "()", _DEEP_PARENTHESES)).otherwise(piece)
+        copy = (
+            F.when((piece == "(") & (depth > _PATTERN_DEPTH), _DEEP_OPENING)
+            .when((piece == ")") & (depth > _PATTERN_DEPTH), _DEEP_CLOSING)
+            .otherwise(piece)
+        )
         return F.struct(
             F.greatest(depth - (piece == ")").cast("int"), F.lit(0)).alias("depth"),
             F.concat(state["text"], copy).alias("text"),
         )
 
+    # Nearly every text is shallow enough, including those cut off inside parentheses.
+    shallow = _balanced(0)
+    for _ in range(_PATTERN_DEPTH):
+        shallow = rf"(?:\({shallow}(?:\)|\z)|{anything_but('()')})*+"
     pieces = F.regexp_extract_all(text, F.lit(f"[()]|{_balanced(0)}"), 0)
     start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
-    return F.when(text.rlike(rf"\A{BALANCED}\z"), text).otherwise(
+    return F.when(text.rlike(rf"\A{shallow}\z"), text).otherwise(
         F.aggregate(pieces, start, copy_piece)["text"]
     )
 
 
 def restore_nesting(text: Column) -> Column:
     """Undo ``limit_nesting``."""
-    return F.translate(text, _DEEP_PARENTHESES, "()")
+    opened = F.replace(text, F.lit(_DEEP_OPENING), F.lit("("))
+    return F.replace(opened, F.lit(_DEEP_CLOSING), F.lit(")"))

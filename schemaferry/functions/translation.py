@@ -5,6 +5,7 @@ so that such objects are reported for manual work instead of being converted wro
 column names included, is rewritten with ``target_name``, so uses keep matching declarations.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -18,13 +19,21 @@ from schemaferry.functions.sql_text import (
     LITERAL,
     NAME,
     PARENTHESISED,
-    WORD_CHAR,
+    WORD,
+    WORD_CHARS,
+    WORD_END,
+    anything_but,
+    first_match,
     keywords,
     limit_nesting,
-    unquoted,
+    name_after,
     up_to,
 )
 
+# All of a statement, up to the semicolon that ends it.
+STATEMENT = f"(?:{anything_but('(;')}|{PARENTHESISED})*+"
+
+_WHITE_SPACE = " \t\n\r\f\v"
 _SIZE = r"(?:\s*\(\s*\d+\s*(?:,\s*\d+\s*)?\))?"
 _UNIT = "(YEAR|MONTH|DAY|HOUR|MINUTE|SECOND)"
 _DECIMAL = r"(?:DECIMAL|DEC|NUMERIC|NUMBER)\s*"
@@ -86,6 +95,11 @@ _OPENING_WORDS = "SET|MULTISET|GLOBAL|TEMPORARY|TABLE|VIEW|MACRO|PROCEDURE|FUNCT
 _LOCK = rf"(?i:LOCK(?:ING)?\s+(?:ROW|(?:(?:TABLE|VIEW|DATABASE)\s+)?{_DOTTED})\s+(?:FOR|IN)\s+\w+)"
 
 
+def with_value(value: Column, function: Callable[[Column], Column]) -> Column:
+    """``function(value)``, with ``value`` computed once however often the function uses it."""
+    return F.transform(F.array(value), function)[0]
+
+
 def respell(text: Column) -> Column:
     """Drop comments, spell words out and rename identifiers. Quoting stays that of the source.
 
@@ -93,7 +107,7 @@ def respell(text: Column) -> Column:
     """
 
     def respell_token(token: Column) -> Column:
-        renamed = F.concat(F.lit('"'), target_name(unquoted(token)), F.lit('"'))
+        renamed = F.concat(F.lit('"'), target_name(name_after(token, "")), F.lit('"'))
         return (
             F.when(token.startswith("'"), token)
             .when(token.startswith("--") | token.startswith("/*"), " ")
@@ -102,14 +116,15 @@ def respell(text: Column) -> Column:
         )
 
     # Only tokens that change stand alone; the text between them stays in one piece.
-    special = rf"{HIDDEN}|\w*+[$#]{WORD_CHAR}*+|{keywords('|'.join(WORD_RULES))}"
-    tokens = F.regexp_extract_all(text, F.lit(rf"(?s){special}|(?:(?!{special})(?:\w++|.))++"), 0)
+    plain_word = rf"(?!{keywords('|'.join(WORD_RULES))})(?>\w+)(?![$#])"
+    plain = rf"""(?:(?>[^{WORD_CHARS}'"/-]+)|{plain_word}|-(?!-)|/(?!\*))++"""
+    tokens = F.regexp_extract_all(text, F.lit(f"{plain}|{HIDDEN}|{WORD}"), 0)
     return F.array_join(F.transform(tokens, respell_token), "")
 
 
 def prepare(text: Column) -> Column:
-    """``respell`` followed by ``limit_nesting``, with the respelling computed only once."""
-    return F.transform(F.array(respell(text)), limit_nesting)[0]
+    """``respell`` followed by ``limit_nesting``."""
+    return with_value(respell(text), limit_nesting)
 
 
 def spark_quoting(text: Column) -> Column:
@@ -124,39 +139,41 @@ def spark_quoting(text: Column) -> Column:
             .otherwise(token)
         )
 
-    tokens = F.regexp_extract_all(text, F.lit(f"""{HIDDEN}|[^'"]++"""), 0)
+    tokens = F.regexp_extract_all(text, F.lit(f"""(?>[^'"]+)|{HIDDEN}"""), 0)
     return F.array_join(F.transform(tokens, requote), "")
 
 
 def spark_type(declared: Column) -> Column:
     """The Spark type for the source type that ``declared`` starts with."""
-    rules = [(rf"\s*(?:{source})(?!{WORD_CHAR}).*", target) for source, target in TYPE_RULES]
+    rules = [(rf"(?>\s*)(?:{source}){WORD_END}.*", target) for source, target in TYPE_RULES]
     return F.upper(_first_matching_rule(declared, rules))
 
 
 def spark_declaration(item: Column) -> Column:
     """A column or parameter as its name and Spark type, without the source's attributes."""
-    pattern = rf"(?s)\A\s*({NAME})(.*)"
-    name, declared = (F.regexp_extract(item, pattern, part) for part in (1, 2))
-    return F.concat(F.lit('"'), target_name(unquoted(name)), F.lit('" '), spark_type(declared))
+    name = target_name(name_after(item, GAP))
+    declared = F.regexp_extract(item, rf"(?s)\A{GAP}{NAME}(.*)", 1)
+    return F.concat(F.lit('"'), name, F.lit('" '), spark_type(declared))
 
 
 def column_attribute(item: Column, word: str, spark_word: str) -> Column:
     """An attribute whose value is a plain literal or number, under its Spark name; else empty."""
     attribute = keywords(word)
-    pattern = rf"\A{up_to(attribute)}{attribute}\s*({LITERAL}|[-+]?[0-9.]++)(?!{WORD_CHAR})"
-    return F.regexp_replace(F.regexp_extract(item, pattern, 1), r"\A(?=.)", f" {spark_word} ")
+    pattern = rf"\A{up_to(attribute)}{attribute}\s*({LITERAL}|[-+]?[0-9.]++){WORD_END}"
+    value = F.when(_may_hold(item, word), first_match(item, pattern))
+    return F.coalesce(F.concat(F.lit(f" {spark_word} "), value), F.lit(""))
 
 
 def without_declared_name(definition: Column) -> Column:
     """A stored definition without the dotted name that its opening words declare."""
     opening = rf"\A({GAP}{keywords('CREATE|REPLACE')}(?:\s++{keywords(_OPENING_WORDS)})++\s*+)"
-    return F.regexp_replace(definition, opening + _DOTTED, "$1")
+    return F.regexp_replace(definition, f"{opening}{_DOTTED}((?s:.*))", "$1$2")
 
 
 def without_locks(statement: Column) -> Column:
     """A statement without the lock requests before it and the white space around it."""
-    return F.regexp_replace(statement, rf"\A\s*+(?:{_LOCK}\s++)*+|(?<!\s)\s++\z", "")
+    rest = F.regexp_extract(statement, rf"(?s)\A\s*+(?:{_LOCK}\s++)*+(.*)", 1)
+    return F.rtrim(rest, F.lit(_WHITE_SPACE))
 
 
 def without_qualify(statement: Column) -> Column:
@@ -167,22 +184,29 @@ def without_qualify(statement: Column) -> Column:
         rf"\G({up_to(select)}(?:{select}{up_to(f'{select}|{qualify}')}(?!{qualify}))*+)"
         rf"({select}{up_to(source)})({up_to(qualify)}){qualify}({up_to(branch_end)})"
     )
-    wrapped = "$1SELECT * EXCEPT (_qualifies) FROM (\n$2, ($4) AS _qualifies\n$3) WHERE _qualifies\n"
-    return F.regexp_replace(statement, branch, wrapped)
+    subquery = "(\n$2, ($4) AS _qualifies\n$3)"
+    wrapped = f"$1SELECT * EXCEPT (_qualifies) FROM {subquery} WHERE _qualifies\n"
+    rewritten = F.regexp_replace(statement, branch, wrapped)
+    return F.when(_may_hold(statement, "QUALIFY"), rewritten).otherwise(statement)
 
 
 def spark_statement(statement: Column) -> Column:
     """One statement of a routine's body."""
-    return without_qualify(_first_matching_rule(statement, STATEMENT_RULES))
+    return with_value(_first_matching_rule(statement, STATEMENT_RULES), without_qualify)
 
 
 def split_statements(body: Column) -> Column:
     """The statements between the top-level semicolons, each ``without_locks``."""
-    pattern = rf"""(?:[^;('"]++|{HIDDEN}|{PARENTHESISED}|\()++"""
+    pattern = rf"(?:{anything_but('(;')}|{PARENTHESISED}|\()++"
     statements = F.transform(F.regexp_extract_all(body, F.lit(pattern), 0), without_locks)
     return F.array_remove(statements, "")
 
 
+def _may_hold(text: Column, word: str) -> Column:
+    """A cheap test that spares most texts the search for a keyword."""
+    return F.upper(text).contains(word)
+
+
 def _first_matching_rule(text: Column, rules: list[tuple[str, str]]) -> Column:
     whole = [(rf"(?is)\A(?:{pattern})\z", replacement) for pattern, replacement in rules]
     cases = [(text.rlike(p), F.regexp_replace(text, p, replacement)) for p, replacement in whole]

@@ -17,6 +17,7 @@ from schemaferry.functions.sql_text import (
     HIDDEN,
     NAME,
     PARENTHESISED,
+    WORD_START,
     keywords,
     restore_nesting,
     up_to,
@@ -107,8 +108,9 @@ def _table() -> _Conversion:
 
 
 def _view() -> _Conversion:
-    shape = rf"{_head('VIEW')}({PARENTHESISED})?\s*{keywords('AS')}({up_to(';')}){_END}"
-    query = translation.without_qualify(translation.without_locks(_part(shape, 2)))
+    shape = rf"{_head('VIEW')}({PARENTHESISED})?\s*{keywords('AS')}({translation.STATEMENT}){_END}"
+    unlocked = translation.without_locks(_part(shape, 2))
+    query = translation.with_value(unlocked, translation.without_qualify)
     return _Conversion(
         is_readable=_has_shape(shape),
         declarations=F.array(),
@@ -121,7 +123,7 @@ def _function() -> _Conversion:
     returns, result = keywords("RETURNS"), keywords("RETURN")
     shape = (
         rf"{_head('FUNCTION')}\(({BALANCED})\)\s*"
-        rf"{returns}({up_to(result)}){result}({up_to(';')}){_END}"
+        rf"{returns}({up_to(result)}){result}({translation.STATEMENT}){_END}"
     )
     # The result type is converted as one more declaration, after the parameters.
     parameters = F.array_join(F.slice("declared", 1, F.size("declared") - 1), ", ")
@@ -141,7 +143,7 @@ def _function() -> _Conversion:
 
 def _routine() -> _Conversion:
     macro_body = rf"{keywords('AS')}\s*\(({BALANCED})\)"
-    procedure_body = rf"{keywords('BEGIN')}((?s:.*)){keywords('END')}"
+    procedure_body = rf"{keywords('BEGIN')}((?s:.*)){WORD_START}{keywords('END')}"
     shape = (
         rf"{_head('MACRO|PROCEDURE')}(?:\(({BALANCED})\))?\s*"
         rf"(?:{macro_body}|{procedure_body}){_END}"
@@ -149,7 +151,7 @@ def _routine() -> _Conversion:
     # ``:name`` is qualified with the routine's name, so that no column can be mistaken for it.
     body = F.regexp_replace(
         F.array_join("converted_steps", ";\n  "),
-        F.lit(rf"""\G((?:[^:'"]++|{HIDDEN})*+):"""),
+        F.lit(rf"""\G((?:(?>[^:'"]+)|{HIDDEN})*+):"""),
         _join('$1"', F.col("target_name"), '".'),
     )
     parameters = F.array_join("declared", ", ")
@@ -171,7 +173,8 @@ def _head(object_word: str) -> str:
 def _has_shape(shape: str) -> Column:
     """The text matches, and was not cut off inside a string literal."""
     text = F.col("text")
-    return text.rlike(shape) & (F.regexp_count(text, F.lit("'")) % 2 == 0)
+    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("'")))
+    return text.rlike(shape) & (quotes % 2 == 0)
 
 
 def _part(shape: str, group: int) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schemaferry.functions.history_rows import error_code, failed, in_process, is_named
-from schemaferry.functions.sql_text import WORD_CHAR, find_in_code
+from schemaferry.functions.sql_text import WORD, find_words
 from schemaferry.model import FIRST_PASS, OBJECT_KEY, TRANSPILE
 from schemaferry.operators.definitions import first_and_current_definitions
 from schemaferry.operators.failures import retry_outcomes
@@ -58,8 +58,8 @@ def predict_transpile_failure(history: DataFrame, learn_before: datetime) -> Dat
         .groupBy(OBJECT_KEY)
         .agg(first_attempt.alias("attempt"))
     )
-    free_word = rf"(?<!{WORD_CHAR}|\.)[A-Za-z]{WORD_CHAR}*+(?!\.)"
-    words = F.array_distinct(find_in_code(F.upper("first_text"), free_word))
+    free_word = rf"(?<!\.)(?=[A-Z]){WORD}(?!\.)"
+    words = F.array_distinct(find_words(F.upper("first_text"), free_word))
     examples = (
         first_and_current_definitions(history)
         .join(attempts, OBJECT_KEY, "left")
