@@ -16,6 +16,7 @@ from schemaferry.operators.definitions import current_definitions
 from schemaferry.operators.status import newest_rows
 from schemaferry.plans import deployment, exports, maintenance
 from schemaferry.plans.extraction import Extraction
+from schemaferry.plans.targets import ConnectedTarget, StoredTarget
 from schemaferry.queries.index import all_queries
 from schemaferry.session import build_session
 from schemaferry.sources.connections import ClientModule, Connector, Credentials
@@ -23,7 +24,6 @@ from schemaferry.sources.history_table import HistoryTable
 from schemaferry.sources.list_files import read_list
 from schemaferry.sources.live import JdbcListings, live_warehouse
 from schemaferry.sources.snapshot import Snapshot
-from schemaferry.sources.targets import ConnectedTarget, StoredTarget
 from schemaferry.sources.warehouse import Warehouse
 from schemaferry.streaming.list_desk import ListDesk
 

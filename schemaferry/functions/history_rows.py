@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from schemaferry.model import EXTRACTION, FAILURE, SUCCESS
+from schemaferry.model import EXTRACTION, FAILURE, HISTORY_COLUMNS, SUCCESS
 
 NO_ERROR_CODE = "none"
 
@@ -43,6 +43,12 @@ def holds_definition() -> Column:
     return is_extraction() & succeeded() & has_text()
 
 
+def row_digest() -> Column:
+    """The SHA-256 of all ten columns, which tells a null from an empty text."""
+    others = [column for column in HISTORY_COLUMNS if column != "timestamp"]
+    return F.unhex(F.sha2(F.to_json(F.struct(*others, F.unix_micros("timestamp"))), 256))
+
+
 def result_of(error_message: Column) -> Column:
     """Success without a message, else Failure. An empty message is still an error."""
     return F.when(error_message.isNull(), SUCCESS).otherwise(FAILURE)

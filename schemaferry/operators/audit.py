@@ -52,7 +52,7 @@ def control_totals(history: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def resolutions(history: DataFrame) -> DataFrame:
-    """Each object's ``last_success_at`` per process and catalog, and the process's ``last_pass``."""
+    """Each object's ``last_success_at`` per process and catalog, with the ``last_pass`` there."""
     last_passes = history.groupBy("process").agg(F.max("pass_number").alias("last_pass"))
     successes = (
         history.where(is_named() & succeeded())

@@ -53,8 +53,10 @@ def definition_versions(history: DataFrame) -> DataFrame:
 
     The periods are found on digests. The text is shuffled once, and joined to their starts.
     """
+    # The join below would add this filter to only one of its sides, which then share no shuffle.
+    is_complete = F.col("object_type").isNotNull() & F.col("timestamp").isNotNull()
     texts = (
-        history.where(holds_definition())
+        history.where(holds_definition() & is_complete)
         .groupBy(*OBJECT_KEY, "timestamp")
         .agg(F.max("ddl_output").alias("ddl_output"))
     )
@@ -77,16 +79,14 @@ def size_quantiles(definitions: DataFrame, percents: Sequence[int] = (50, 90, 99
     """Estimated percentiles of the length of definitions, with their exact count and maximum."""
     size = F.length("ddl_output").cast("long")
     fractions = [percent / 100 for percent in percents]
+    by_percent = F.map_from_arrays(F.lit(list(percents)), "sizes")
     return (
         definitions.groupBy("object_type")
         .agg(
             F.count("*").alias("definitions"),
             F.max(size).alias("max_chars"),
-            F.percentile_approx(size, fractions, _QUANTILE_ACCURACY).alias("size_chars"),
-        )
-        .withColumn("percent", F.lit(list(percents)))
-        .select(
-            "object_type", "definitions", "max_chars", F.inline(F.arrays_zip("percent", "size_chars"))
+            F.percentile_approx(size, fractions, _QUANTILE_ACCURACY).alias("sizes"),
         )
+        .select("*", F.explode(by_percent).alias("percent", "size_chars"))
         .select("object_type", "percent", "definitions", "max_chars", "size_chars")
     )

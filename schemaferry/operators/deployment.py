@@ -1,12 +1,15 @@
 """Deciding when each converted object can be created in the target, or why it cannot."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from schemaferry.functions.translation import without_declared_name
 from schemaferry.graph.propagation import LONGEST_PATH, propagate
 from schemaferry.model import NAME_KEY, OBJECT_KEY
-from schemaferry.operators.dependencies import DependencyGraph
-from schemaferry.operators.references import REFERENCE_KEY, as_reference
+from schemaferry.operators.conversion import convert_definitions
+from schemaferry.operators.references import REFERENCE_KEY, as_reference, fold_names, mentions_in
 from schemaferry.operators.skew import join_on_hot_key
 from schemaferry.workspace import materialize
 
@@ -15,57 +18,93 @@ LACKS_OBJECT = "ApplyError: [Error 9201] It uses an object that has no stored de
 NAME_TAKEN = "ApplyError: [Error 9202] Another object gets the same name in the target."
 HELD_UP = "ApplyError: [Error 9203] It lies on a cycle or uses an object that cannot be created."
 
+_TARGET_KEY = ["target_db", "target_name"]
+
+
+@dataclass(frozen=True)
+class Release:
+    """Converted ``objects``, each with a ``node`` and either a ``wave`` or an ``error_message``.
+
+    A link (node, via) says that one object uses another.
+    """
+
+    objects: DataFrame
+    links: DataFrame
+
+    @property
+    def planned(self) -> DataFrame:
+        """The objects that can be created."""
+        return self.objects.where("wave IS NOT NULL")
 
-def schedule(converted: DataFrame, graph: DependencyGraph, dbs: DataFrame) -> DataFrame:
-    """Give each converted object its graph ``node`` and either a ``wave`` or an ``error_message``.
+    @property
+    def left_out(self) -> DataFrame:
+        """The objects that cannot work in the target."""
+        return self.objects.where("wave IS NULL")
+
+
+def plan_release(definitions: DataFrame, dbs: DataFrame) -> Release:
+    """Convert the definitions and put them in an order in which they can be created.
 
     ``dbs`` names the known databases; a mention of anything else is an alias, not an object. Of
     several objects with one target name the most recently extracted is created. Whatever uses
     one of the others is held up, rather than bound to the wrong object.
     """
-    target = ["target_db", "target_name"]
-    claim = F.struct("extracted_at", *OBJECT_KEY)
-    holders = converted.groupBy(target).agg(F.max(claim).alias("holder"))
-    error = (
-        F.when(F.col("error_message").isNotNull(), NOT_CONVERTED)
-        .when(claim != F.col("holder"), NAME_TAKEN)
-        .otherwise(F.concat(F.lit(LACKS_OBJECT), F.col("lacking")))
-    )
-    nodes = graph.nodes.select("node", F.array(*NAME_KEY).alias("folded"))
-    checked = materialize(
-        join_on_hot_key(converted, holders, target)
-        .withColumn("folded", F.array(*map(F.lower, NAME_KEY)))
-        .join(nodes.join(_first_lacking(graph, dbs), "node", "left"), "folded")
-        .select(*OBJECT_KEY, *target, "ddl_output", "node", error.alias("error_message"))
-    )
+    # A renamed object still declares its former name, which is no use of another object.
+    mentions = F.array_distinct(mentions_in(without_declared_name(F.col("ddl_output"))))
+    converted = convert_definitions(definitions.withColumn("mentions", mentions))
+    objects = materialize(converted.withColumn("node", F.monotonically_increasing_id()))
+    uses = materialize(_uses(objects, dbs))
+    links = uses.where("via IS NOT NULL").select("node", "via")
+    obstacles = materialize(_obstacles(objects, uses))
 
-    # A node that cannot be created is made to need itself, which holds up all that needs it.
-    impossible = _unavailable_nodes(checked).selectExpr("node", "node AS via")
-    start = graph.nodes.withColumn("value", F.lit(0).cast("long"))
-    depths = propagate(start, graph.links.unionByName(impossible), LONGEST_PATH)
-    return (
-        checked.join(depths, "node")
-        .withColumn("error_message", F.coalesce("error_message", F.when(~F.col("settled"), HELD_UP)))
-        .withColumn("wave", F.when(F.col("error_message").isNull(), F.col("value")).cast("int"))
-        .drop("value", "settled")
+    # An object that cannot be created is made to need itself, which holds up all that needs it.
+    dead_ends = obstacles.selectExpr("node", "node AS via")
+    start = objects.selectExpr("node", "0L AS value")
+    depths = propagate(start, links.unionByName(dead_ends), LONGEST_PATH)
+    verdicts = depths.join(obstacles, "node", "left").select(
+        "node",
+        F.when(F.col("settled"), F.col("value")).cast("int").alias("wave"),
+        F.coalesce("obstacle", F.when(~F.col("settled"), HELD_UP)).alias("error_message"),
     )
+    plan = objects.select("node", *OBJECT_KEY, *_TARGET_KEY, "ddl_output").join(verdicts, "node")
+    return Release(materialize(plan, partition_by=["wave"]), links)
 
 
-def _unavailable_nodes(outcomes: DataFrame) -> DataFrame:
-    """The nodes all of whose objects have an ``error_message``."""
-    return (
-        outcomes.groupBy("node")
-        .agg(F.bool_and(F.col("error_message").isNotNull()).alias("is_unavailable"))
-        .where("is_unavailable")
-        .select("node")
+def _uses(objects: DataFrame, dbs: DataFrame) -> DataFrame:
+    """What each node uses, with the node ``via`` of that name, or null if there is none."""
+    folded = objects.withColumn("claim", _claim()).transform(fold_names)
+    meant = as_reference(folded.groupBy(NAME_KEY).agg(F.max_by("node", "claim").alias("via")))
+    known_dbs = dbs.select(F.lower("db").alias("ref_db")).distinct()
+    others = (
+        folded.select("node", *NAME_KEY, F.inline("mentions"))
+        .where("db <> ref_db OR object <> ref_object")
+        .select("node", *REFERENCE_KEY)
     )
+    references = join_on_hot_key(others, known_dbs, ["ref_db"], "left_semi")
+    return join_on_hot_key(references, meant, REFERENCE_KEY, "left")
 
 
-def _first_lacking(graph: DependencyGraph, dbs: DataFrame) -> DataFrame:
-    known_dbs = dbs.select(F.lower("db").alias("ref_db")).distinct()
-    uses = join_on_hot_key(graph.mentions, known_dbs, ["ref_db"], "left_semi")
-    return (
-        join_on_hot_key(uses, as_reference(graph.nodes.drop("node")), REFERENCE_KEY, "left_anti")
+def _obstacles(objects: DataFrame, uses: DataFrame) -> DataFrame:
+    """(node, obstacle) for the objects that cannot be created, whatever becomes of the others."""
+    holders = objects.groupBy(_TARGET_KEY).agg(F.max_by("node", _claim()).alias("holder"))
+    lacking = (
+        uses.where("via IS NULL")
         .groupBy("node")
         .agg(F.min(F.concat_ws(".", *REFERENCE_KEY)).alias("lacking"))
     )
+    obstacle = (
+        F.when(F.col("error_message").isNotNull(), NOT_CONVERTED)
+        .when(F.col("node") != F.col("holder"), NAME_TAKEN)
+        .otherwise(F.concat(F.lit(LACKS_OBJECT), F.col("lacking")))
+    )
+    return (
+        join_on_hot_key(objects, holders, _TARGET_KEY)
+        .join(lacking, "node", "left")
+        .select("node", obstacle.alias("obstacle"))
+        .where("obstacle IS NOT NULL")
+    )
+
+
+def _claim() -> Column:
+    """Of the objects that share a name, the one with the greatest claim is meant."""
+    return F.struct("extracted_at", *OBJECT_KEY)

@@ -9,6 +9,7 @@ from schemaferry.model import APPLY, EXTRACTION, OBJECT_KEY, PROCESSES, TRANSPIL
 from schemaferry.operators.definitions import sightings
 from schemaferry.operators.ordering import exact_percentiles
 from schemaferry.operators.skew import join_on_hot_key
+from schemaferry.workspace import materialize
 
 # Sketches of 2^14 registers have a standard error of 0.8 %.
 _SKETCH_BITS = 14
@@ -99,7 +100,8 @@ def daily_progress(history: DataFrame) -> DataFrame:
     """
     named = history.where(is_named())
     spans = named.groupBy("process").agg(
-        utc_day(F.min("timestamp")).alias("first_day"), utc_day(F.max("timestamp")).alias("last_day")
+        utc_day(F.min("timestamp")).alias("first_day"),
+        utc_day(F.max("timestamp")).alias("last_day"),
     )
     all_days = spans.agg(F.sequence(F.min("first_day"), F.max("last_day"))).scalar()
     calendar = spans.select("process", all_days.alias("days")).select(
@@ -126,7 +128,7 @@ def weekly_object_estimates(history: DataFrame) -> DataFrame:
 
     Only HyperLogLog sketches are shuffled, and the running figure merges those of the weeks.
     """
-    to_date = Window.partitionBy("process").orderBy("week_start")
+    to_date = F.hll_union_agg("sketch").over(Window.partitionBy("process").orderBy("week_start"))
     return (
         history.where(is_named())
         .groupBy("process", utc_week(F.col("timestamp")).alias("week_start"))
@@ -135,7 +137,7 @@ def weekly_object_estimates(history: DataFrame) -> DataFrame:
             F.hll_sketch_agg(F.xxhash64(*OBJECT_KEY), _SKETCH_BITS).alias("sketch"),
         )
         .withColumn("objects", F.hll_sketch_estimate("sketch"))
-        .withColumn("objects_to_date", F.hll_sketch_estimate(F.hll_union_agg("sketch").over(to_date)))
+        .withColumn("objects_to_date", F.hll_sketch_estimate(to_date))
         .drop("sketch")
     )
 
@@ -178,14 +180,18 @@ def stage_backlog(history: DataFrame) -> DataFrame:
         .select(*OBJECT_KEY, F.col("process").alias("next_process"), "timestamp")
         .distinct()
     )
-    return (
+    waiting = materialize(
         texts.join(last_successes, OBJECT_KEY, "left")
         .withColumn("task", next_task)
         .where("task IS NOT NULL")
         .select(*OBJECT_KEY, "task.*")
-        .join(failed_runs, [*OBJECT_KEY, "next_process"], "left")
-        .groupBy(*OBJECT_KEY, "next_process", "waiting_since")
-        .agg(F.count_if(F.col("timestamp") >= F.col("waiting_since")).alias("failed_runs"))
+    )
+    return (
+        join_on_hot_key(failed_runs, waiting, [*OBJECT_KEY, "next_process"])
+        .where("timestamp >= waiting_since")
+        .unionByName(waiting, allowMissingColumns=True)
+        .groupBy(waiting.columns)
+        .agg(F.count("timestamp").alias("failed_runs"))
     )
 
 

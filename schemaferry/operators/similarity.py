@@ -16,8 +16,8 @@ from schemaferry.graph.components import connected_components
 from schemaferry.model import NAME_KEY
 from schemaferry.operators.groups import name_groups
 from schemaferry.operators.layouts import table_texts
-from schemaferry.operators.skew import join_on_hot_key
-from schemaferry.workspace import materialize
+from schemaferry.operators.skew import join_many_to_many, join_on_hot_key
+from schemaferry.workspace import materialize, shuffle_width
 
 # Wide layouts spread their names over one class per this many, to keep signatures few.
 _NAMES_PER_CLASS = 16
@@ -40,7 +40,7 @@ class Likeness:
 
 
 def similar_table_pairs(
-    definitions: DataFrame, likeness: Likeness = Likeness(), block_size: int = 1000
+    definitions: DataFrame, likeness: Likeness = Likeness(), block_size: int = 250
 ) -> DataFrame:
     """Every pair of alike tables once, the smaller first, with its ``similarity``.
 
@@ -49,10 +49,10 @@ def similar_table_pairs(
     ``table_families`` says nearly the same in one row per table.
     """
     tables, layouts = _layouts(definitions, likeness)
-    with_itself = layouts.where("copies > 1").select(
-        F.col("layout").alias("layout_a"),
-        F.col("layout").alias("layout_b"),
-        F.lit(1.0).alias("similarity"),
+    signatures = materialize(_signatures(layouts, likeness))
+    alike = _verified(_meet(signatures, signatures, likeness, block_size), layouts, likeness)
+    with_itself = layouts.where("copies > 1").selectExpr(
+        "layout AS layout_a", "layout AS layout_b", "1D AS similarity"
     )
     sizes = layouts.select("layout", F.ceil(F.col("copies") / block_size).alias("blocks"))
     members = join_on_hot_key(tables, sizes, ["layout"]).select(
@@ -60,15 +60,14 @@ def similar_table_pairs(
         F.pmod(F.xxhash64(*NAME_KEY), "blocks").alias("block"),
         F.struct(*NAME_KEY).alias("table"),
     )
+    blocks = members.groupBy("layout", "block").agg(F.collect_list("table").alias("tables"))
+    blocks = materialize(blocks)
 
-    tiles = _similar_layouts(layouts, likeness).unionByName(with_itself)
-    for side in "ab":
-        blocks = F.explode(F.sequence(F.lit(0), F.col(f"blocks_{side}") - 1))
-        tiles = tiles.join(_as_side(sizes, side), f"layout_{side}")
-        tiles = tiles.withColumn(f"block_{side}", blocks)
+    half_tiles = join_on_hot_key(alike.unionByName(with_itself), _side(blocks, "a"), ["layout_a"])
     pairs = (
-        tiles.join(_as_side(members, "a"), ["layout_a", "block_a"])
-        .join(_as_side(members, "b"), ["layout_b", "block_b"])
+        join_many_to_many(_side(blocks, "b"), half_tiles, ["layout_b"], block_size=1)
+        .withColumn("table_a", F.explode("tables_a"))
+        .withColumn("table_b", F.explode("tables_b"))
         .where("layout_a <> layout_b OR table_a < table_b")
     )
     smaller, greater = F.least("table_a", "table_b"), F.greatest("table_a", "table_b")
@@ -79,22 +78,37 @@ def similar_table_pairs(
     )
 
 
-def table_families(definitions: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """The groups of two or more tables that chains of alike tables connect."""
+def table_families(
+    definitions: DataFrame, likeness: Likeness = Likeness(), block_size: int = 250
+) -> DataFrame:
+    """The groups of two or more tables that chains of alike tables connect.
+
+    A family is found without comparing all its members. Each layout is first compared with one
+    representative of each of its signatures. Of the layouts that share a signature, only those
+    that this leaves outside their main family are then compared with the others.
+    """
     tables, layouts = _layouts(definitions, likeness)
-    links = _similar_layouts(layouts, likeness).select(
-        F.col("layout_a").alias("node"), F.col("layout_b").alias("via")
-    )
-    families = connected_components(links).withColumnRenamed("node", "layout")
-    members = join_on_hot_key(tables, families, ["layout"], "left").select(
-        *NAME_KEY, F.coalesce("component", "layout").alias("component")
+    signatures = materialize(_signatures(layouts, likeness))
+
+    def links(candidates: DataFrame) -> DataFrame:
+        alike = _verified(candidates, layouts, likeness)
+        return materialize(alike.selectExpr("layout_a AS node", "layout_b AS via"))
+
+    first_links = links(_meet_representatives(signatures))
+    placed = _mark_outsiders(_with_family(signatures, first_links))
+    outsiders, insiders = placed.where("is_outsider"), placed.where("NOT is_outsider")
+    further_links = links(
+        _meet(outsiders, placed, likeness, block_size).unionByName(
+            _meet(insiders, outsiders, likeness, block_size)
+        )
     )
+    members = _with_family(tables, first_links.unionByName(further_links)).drop("layout")
     return name_groups(members).where("group_size > 1")
 
 
 def _layouts(definitions: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]:
     """The tables as (db, object, layout), and the distinct (layout, names, copies)."""
-    names = F.array_sort(F.array_distinct(F.transform(column_items(F.col("ddl")), column_name)))
+    names = F.sort_array(F.array_distinct(F.transform(column_items(F.col("ddl")), column_name)))
     tables = materialize(
         table_texts(definitions)
         .select(*NAME_KEY, names.alias("names"))
@@ -102,35 +116,14 @@ def _layouts(definitions: DataFrame, likeness: Likeness) -> tuple[DataFrame, Dat
     )
     layouts = materialize(
         tables.where(F.size("names") >= likeness.min_names)
-        .groupBy("digest")
-        .agg(F.first("names").alias("names"), F.count("*").alias("copies"))
+        .groupBy("digest", "names")
+        .agg(F.count("*").alias("copies"))
         .withColumn("layout", F.monotonically_increasing_id())
     )
     numbered = join_on_hot_key(tables, layouts.select("digest", "layout"), ["digest"])
     return numbered.select(*NAME_KEY, "layout"), layouts.drop("digest")
 
 
-def _similar_layouts(layouts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs of different alike layouts, as (layout_a, layout_b, similarity)."""
-    signatures = materialize(_signatures(layouts, likeness))
-    candidates = (
-        _as_side(signatures, "a")
-        .join(_as_side(signatures, "b"), F.col("signature_a") == F.col("signature_b"))
-        .where("layout_a < layout_b")
-        .where(likeness.is_reached(F.least("size_a", "size_b"), F.greatest("size_a", "size_b")))
-        .select("layout_a", "layout_b")
-        .distinct()
-    )
-    shared = F.size(F.array_intersect("names_a", "names_b"))
-    either = F.size("names_a") + F.size("names_b") - shared
-    return (
-        candidates.join(_as_side(layouts, "a"), "layout_a")
-        .join(_as_side(layouts, "b"), "layout_b")
-        .where(likeness.is_reached(shared, either))
-        .select("layout_a", "layout_b", (shared / either).alias("similarity"))
-    )
-
-
 def _signatures(layouts: DataFrame, likeness: Likeness) -> DataFrame:
     """Hashes of triples of names, such that any two alike layouts have one in common.
 
@@ -139,41 +132,120 @@ def _signatures(layouts: DataFrame, likeness: Likeness) -> DataFrame:
     into c classes, any 2c + 1 shared names include three of one class. The triples within the
     classes of that prefix therefore suffice (k-wise prefix filtering; Wang et al., SIGMOD 2016).
     Class counts are powers of two, so a wider partner's classes only subdivide these.
+
+    The narrower of two layouts has fewer names to spare, so each signature says whether it
+    serves ``as_narrower`` and ``as_wider``. That keeps apart the many tables which consist of a
+    key of their own and the same few standard columns.
     """
-    threshold = likeness.threshold
-    size = F.col("size")
+    threshold, size, last = likeness.threshold, F.col("size"), F.col("third.place")
+
+    def share_of_size(share: Fraction) -> Column:
+        return F.floor(size * share.numerator / share.denominator)
 
     def classes_for(width: Column) -> Column:
-        exponent = F.floor(F.log2(F.greatest(width / _NAMES_PER_CLASS, F.lit(1))))
-        return F.pow(2, exponent).cast("int")
+        return F.pow(2, F.floor(F.log2(F.greatest(width / _NAMES_PER_CLASS, F.lit(1))))).cast("int")
 
-    spare = F.floor(size * (threshold.denominator - threshold.numerator) / threshold.denominator)
-    widest_partner = F.floor(size * threshold.denominator / threshold.numerator)
-    prefix_length = (spare + 2 * classes_for(widest_partner) + 1).cast("int")
+    widest_partner = share_of_size(1 / threshold)
+    reach_as_narrower = (
+        share_of_size((1 - threshold) / (1 + threshold)) + 2 * classes_for(widest_partner) + 1
+    )
+    reach_as_wider = share_of_size(1 - threshold) + 2 * classes_for(size) + 1
 
-    def in_class(token: Column) -> Column:
-        return F.pmod(token, F.col("classes")) == F.col("class")
+    def is_usable(name: Column) -> Column:
+        in_reach = name["place"] < F.greatest("reach_as_narrower", "reach_as_wider")
+        return in_reach & (name["frequency"] > 1)
+
+    def is_in_class(name: Column) -> Column:
+        return F.pmod(F.xxhash64(name["name"]), F.col("classes")) == F.col("class")
 
     def after(skipped: Column) -> Column:
-        return F.slice("tokens", skipped + 1, size)
+        return F.slice("names", skipped + 1, size)
 
     names = layouts.select("layout", F.explode("names").alias("name"))
     frequencies = names.groupBy("name").agg(F.count("*").alias("frequency"))
-    ranked = F.struct("frequency", "name", F.xxhash64("name").alias("token"))
+    rare_first = F.sort_array(F.collect_list(F.struct("frequency", "name")))
+    placed = F.transform(rare_first, lambda name, place: name.withField("place", place))
     return (
         join_on_hot_key(names, frequencies, ["name"])
+        .repartition(shuffle_width(layouts.sparkSession), "layout")
         .groupBy("layout")
-        .agg(F.sort_array(F.collect_list(ranked))["token"].alias("tokens"))
-        .withColumn("size", F.size("tokens"))
-        .withColumns({"tokens": F.slice("tokens", 1, prefix_length), "classes": classes_for(size)})
+        .agg(placed.alias("names"), F.count("*").cast("int").alias("size"))
+        .withColumns({"reach_as_narrower": reach_as_narrower, "reach_as_wider": reach_as_wider})
+        .withColumns({"names": F.filter("names", is_usable), "classes": classes_for(size)})
         .withColumn("class", F.explode(F.sequence(F.lit(0), F.col("classes") - 1)))
-        .withColumn("tokens", F.filter("tokens", in_class))
-        .select("*", F.posexplode("tokens").alias("i", "first"))
+        .withColumn("names", F.filter("names", is_in_class))
+        .select("*", F.posexplode("names").alias("i", "first"))
         .select("*", F.posexplode(after(F.col("i") + 1)).alias("j", "second"))
         .select("*", F.explode(after(F.col("i") + F.col("j") + 2)).alias("third"))
-        .select("layout", "size", F.xxhash64("first", "second", "third").alias("signature"))
+        .select(
+            "layout",
+            "size",
+            F.xxhash64("first.name", "second.name", "third.name").alias("signature"),
+            (last < F.col("reach_as_narrower")).alias("as_narrower"),
+            (last < F.col("reach_as_wider")).alias("as_wider"),
+        )
+    )
+
+
+def _meet(narrower: DataFrame, wider: DataFrame, likeness: Likeness, block_size: int) -> DataFrame:
+    """The (layout_a, layout_b) that share a signature and whose sizes allow them to be alike."""
+    left = narrower.where("as_narrower").selectExpr("signature", "struct(size, layout) AS a")
+    right = wider.where("as_wider").selectExpr("signature", "struct(size, layout) AS b")
+    return (
+        join_many_to_many(left, right, ["signature"], block_size)
+        .where((F.col("a") < F.col("b")) & likeness.is_reached(F.col("a.size"), F.col("b.size")))
+        .selectExpr("a.layout AS layout_a", "b.layout AS layout_b")
+    )
+
+
+def _meet_representatives(signatures: DataFrame) -> DataFrame:
+    """Each layout as ``layout_b``, with the narrowest layout of each of its signatures."""
+    narrowest = F.min_by("layout", F.struct("size", "layout")).alias("layout_a")
+    representatives = signatures.where("as_narrower").groupBy("signature").agg(narrowest)
+    return (
+        join_on_hot_key(signatures, representatives, ["signature"])
+        .selectExpr("layout_a", "layout AS layout_b")
+        .where("layout_a <> layout_b")
+    )
+
+
+def _verified(candidates: DataFrame, layouts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The distinct candidates that are alike, as (layout_a, layout_b, similarity)."""
+    pairs = candidates.distinct()
+    for side in "ab":
+        pairs = join_on_hot_key(pairs, _side(layouts, side), [f"layout_{side}"])
+    shared = F.size(F.array_intersect("names_a", "names_b"))
+    either = F.size("names_a") + F.size("names_b") - shared
+    return pairs.where(likeness.is_reached(shared, either)).select(
+        "layout_a", "layout_b", (shared / either).alias("similarity")
+    )
+
+
+def _with_family(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the ``component`` that the links put each row's layout in."""
+    families = connected_components(links).withColumnRenamed("node", "layout")
+    return join_on_hot_key(rows, families, ["layout"], "left").withColumn(
+        "component", F.coalesce("component", "layout")
+    )
+
+
+def _mark_outsiders(signatures: DataFrame) -> DataFrame:
+    """The signatures that several families share, with ``is_outsider`` to the largest of them."""
+    main_families = (
+        signatures.groupBy("signature", "component")
+        .count()
+        .groupBy("signature")
+        .agg(
+            F.max_by("component", F.struct("count", "component")).alias("main"),
+            F.count("*").alias("families"),
+        )
+        .where("families > 1")
+    )
+    marked = join_on_hot_key(signatures, main_families, ["signature"]).withColumn(
+        "is_outsider", F.col("component") != F.col("main")
     )
+    return materialize(marked.drop("component", "main", "families"))
 
 
-def _as_side(frame: DataFrame, side: str) -> DataFrame:
+def _side(frame: DataFrame, side: str) -> DataFrame:
     return frame.toDF(*[f"{column}_{side}" for column in frame.columns])

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from schemaferry.workspace import shuffle_width
+
 
 def join_on_hot_key(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
@@ -23,3 +25,30 @@ def join_on_hot_key(
         .join(lookup.withColumn("_key_hash", key_hash), [*on, "_key_hash"], how)
         .drop("_key_hash")
     )
+
+
+def join_many_to_many(
+    left: DataFrame, right: DataFrame, on: Sequence[str], block_size: int
+) -> DataFrame:
+    """An inner equi-join for keys that can be frequent on both sides.
+
+    Such a key has little input and much output, so adaptive execution does not notice it. Its
+    left rows are salted into blocks of about ``block_size``, and its right rows are sent to each
+    block. Other keys are not copied. ``left`` is read twice.
+    """
+    blocks = F.ceil(F.count("*") / block_size).alias("_blocks")
+    crowded = left.groupBy(*on).agg(blocks).where("_blocks > 1")
+
+    def with_blocks(rows: DataFrame) -> DataFrame:
+        return join_on_hot_key(rows, crowded, on, "left").fillna({"_blocks": 1})
+
+    own_block = F.pmod(F.xxhash64(*left.columns), "_blocks")
+    each_block = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+    salted = with_blocks(left).select(*left.columns, own_block.alias("_block"))
+    copied = with_blocks(right).select(*right.columns, each_block.alias("_block"))
+    return (
+        salted.repartition(shuffle_width(left.sparkSession), *on, "_block")
+        .hint("merge")
+        .join(copied, [*on, "_block"])
+        .drop("_block")
+    )

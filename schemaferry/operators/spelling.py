@@ -4,8 +4,12 @@ Each object name is cut into segments. Two edits can spoil at most two of them,
 before, between and after those two must appear unchanged in the misspelling. Names and entries
 are joined on that surviving text, and only the pairs that meet are measured. Nothing within the
 distance is missed. The idea is that of Pass-Join (Li, Deng, Wang and Feng, VLDB 2011).
+
+Numbered or dated names differ in just one or two segments, so very many of them can have the same
+surviving text. Such a crowd is split by cutting up, in the same way, the rest in which they differ.
 """
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +19,7 @@ from schemaferry.model import WILDCARD
 from schemaferry.operators.inventory import dictionary_entries
 from schemaferry.operators.lists import parse_entries
 from schemaferry.operators.skew import join_on_hot_key
+from schemaferry.workspace import materialize, materialize_counting, shuffle_width
 
 MAX_DISTANCE = 2
 
@@ -24,6 +29,7 @@ _SEGMENTS = 6
 _SPOILED_PAIRS = list(combinations(range(_SEGMENTS), 2))
 
 # By how many characters the two spoiled segments can have grown.
+_UNCHANGED = [(0, 0)]
 _GROWTHS = [
     (first, second)
     for first in range(-MAX_DISTANCE, MAX_DISTANCE + 1)
@@ -32,30 +38,26 @@ _GROWTHS = [
 ]
 
 
-def suggest_names(entries: DataFrame, dictionary: DataFrame) -> DataFrame:
+def suggest_names(entries: DataFrame, dictionary: DataFrame, crowd_size: int = 500) -> DataFrame:
     """For each named entry that is no object, the nearest object of its database.
 
     Returns (db, name, suggestion, distance). Case is ignored in measuring; ties go to the
-    smallest name; both are null if nothing lies within two edits.
+    smallest name; both are null if nothing lies within two edits. ``crowd_size`` is the number of
+    names with one surviving text above which they are split further; results do not depend on it.
     """
     objects = dictionary_entries(dictionary).select("db", F.col("object").alias("name"))
-    unknown = (
+    unknown = materialize(
         parse_entries(entries)
         .where(F.col("name") != WILDCARD)
         .select("db", "name")
         .distinct()
         .join(objects, ["db", "name"], "left_anti")
+        .repartition(shuffle_width(entries.sparkSession), "db", "name")
     )
     candidates = join_on_hot_key(objects, unknown.select("db").distinct(), ["db"], "left_semi")
-
-    offered = _signatures(candidates, [(0, 0)]).select(
-        "db", "signature", F.col("name").alias("suggestion")
-    )
-    distance = F.levenshtein(F.lower("name"), F.lower("suggestion"), MAX_DISTANCE)
     nearest = (
-        _signatures(unknown, _GROWTHS)
-        .join(offered, ["db", "signature"])
-        .withColumn("distance", distance)
+        _meetings(unknown, candidates.withColumnRenamed("name", "suggestion"), crowd_size)
+        .withColumn("distance", F.levenshtein(F.lower("name"), F.lower("suggestion"), MAX_DISTANCE))
         .where("distance >= 0")
         .groupBy("db", "name")
         .agg(F.min(F.struct("distance", "suggestion")).alias("best"))
@@ -65,32 +67,58 @@ def suggest_names(entries: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
-def _signatures(names: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
-    """Hash what survives of each name, for every pair of spoiled segments and every growth."""
-    text, first, second = F.col("text"), F.col("first"), F.col("second")
-    shift = F.col("first_growth")
+def _meetings(unknown: DataFrame, candidates: DataFrame, crowd_size: int) -> DataFrame:
+    """(db, name, suggestion) for all pairs that may lie within the distance, and few others."""
+    sought = unknown.withColumns({"signature": F.xxhash64("db"), "rest": F.lower("name")})
+    offered = candidates.withColumns({"signature": F.xxhash64("db"), "rest": F.lower("suggestion")})
+    levels = []
+    while True:
+        sought = materialize(_cut_further(sought, _GROWTHS).distinct())
+        wanted = sought.select("signature").distinct()
+        offered = materialize(
+            join_on_hot_key(_cut_further(offered, _UNCHANGED), wanted, ["signature"], "left_semi")
+        )
+        # Names whose rest is this short all lie within the distance of each other.
+        divisible = offered.where(F.length("rest") > MAX_DISTANCE)
+        sizes = divisible.groupBy("signature").count()
+        crowds, counts = materialize_counting(
+            sizes.where(F.col("count") > crowd_size), crowds=F.lit(True)
+        )
+        settled = join_on_hot_key(offered, crowds, ["signature"], "left_anti").drop("rest")
+        levels.append(join_on_hot_key(sought, settled, ["db", "signature"]))
+        if not counts["crowds"]:
+            return reduce(DataFrame.unionByName, levels).select("db", "name", "suggestion")
+        sought = join_on_hot_key(sought, crowds, ["signature"], "left_semi")
+        offered = join_on_hot_key(offered, crowds, ["signature"], "left_semi")
+
+
+def _cut_further(names: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
+    """Cut each ``rest`` at every pair of spoiled segments, under every one of the ``growths``.
+
+    What survives is hashed into the ``signature``; the spoiled segments are the new ``rest``.
+    """
+    first, second, shift = F.col("first"), F.col("second"), F.col("first_growth")
     growth = shift + F.col("second_growth")
-    length = F.length(text) - growth
+    length = F.length("rest") - growth
 
     def border(segment: Column) -> Column:
         return (segment * length / _SEGMENTS).cast("int")
 
-    def between(start: Column, end: Column) -> Column:
-        return F.substring(text, start + 1, end - start)
-
-    signature = F.xxhash64(
-        length,
-        first,
-        second,
-        between(F.lit(0), border(first)),
-        between(border(first + 1) + shift, border(second) + shift),
-        between(border(second + 1) + growth, length + growth),
-    )
+    cuts = [
+        F.lit(0),
+        border(first),
+        border(first + 1) + shift,
+        border(second) + shift,
+        border(second + 1) + growth,
+        length + growth,
+    ]
+    pieces = [F.substring("rest", start + 1, end - start) for start, end in zip(cuts, cuts[1:])]
+    signature = F.xxhash64("signature", length, first, second, *pieces[0::2])
     return (
-        names.withColumn("text", F.lower("name"))
-        .select("*", _each_of(_SPOILED_PAIRS, "first", "second"))
+        names.select("*", _each_of(_SPOILED_PAIRS, "first", "second"))
         .select("*", _each_of(growths, "first_growth", "second_growth"))
-        .select("db", "name", signature.alias("signature"))
+        .withColumns({"signature": signature, "rest": F.concat(*pieces[1::2])})
+        .select(names.columns)
     )
 
 

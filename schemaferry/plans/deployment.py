@@ -2,22 +2,19 @@
 
 from collections.abc import Callable
 from datetime import datetime
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from schemaferry.functions.times import utc_now
-from schemaferry.functions.translation import without_declared_name
 from schemaferry.model import APPLY, TRANSPILE
 from schemaferry.operators.conversion import convert_definitions
 from schemaferry.operators.definitions import current_definitions
-from schemaferry.operators.dependencies import DependencyGraph
-from schemaferry.operators.deployment import HELD_UP, schedule
+from schemaferry.operators.deployment import plan_release
 from schemaferry.operators.inventory import listed_spaces
-from schemaferry.operators.skew import join_on_hot_key
+from schemaferry.plans.targets import Target
 from schemaferry.sources.history_table import HistoryTable, Run, RunReport
-from schemaferry.sources.targets import Target
-from schemaferry.workspace import materialize
 
 
 def transpile(history: HistoryTable, clock: Callable[[], datetime] = utc_now) -> RunReport:
@@ -32,45 +29,19 @@ def deploy(
     databases: DataFrame | None = None,
     clock: Callable[[], datetime] = utc_now,
 ) -> RunReport:
-    """Convert the current definitions and create them in ``target``, wave after wave.
+    """Convert the current definitions and create them in ``target``, in dependency order.
 
-    Each wave is logged as soon as it is done. Every object with a definition gets one row. One
-    that cannot work, also because the target refused something it uses, is never sent.
-    With the source's listing of ``databases``, uses of spaces that were never extracted are
-    recognised as well.
+    Every object with a definition gets one row, as soon as its outcome is known. One that cannot
+    work is never sent. With the source's listing of ``databases``, uses of spaces that were never
+    extracted are recognised as well.
     """
     run = Run(APPLY, history.next_pass(APPLY), clock(), target.catalog)
     rows = history.read()
     dbs = rows.select("db")
     if databases is not None:
         dbs = dbs.unionByName(listed_spaces(databases).select("db"))
-    # A renamed object still declares its former name, which is no use of another object.
-    bodies = rows.withColumn("ddl_output", without_declared_name(F.col("ddl_output")))
-    graph = DependencyGraph.from_history(bodies)
-    converted = materialize(convert_definitions(current_definitions(rows)))
-    plan = materialize(schedule(converted, graph, dbs), partition_by=["wave"])
-    planned = plan.where("wave IS NOT NULL")
-    target.prepare(planned.select("target_db").distinct())
+    release = plan_release(current_definitions(rows), dbs)
 
     note = F.when(F.col("error_message").isNull(), F.format_string("-- created in wave %d", "wave"))
-    reports = [history.log(run, plan.where("wave IS NULL").withColumn("ddl_output", note))]
-    refused = None
-    for wave in range(planned.agg(F.zeroifnull(F.max("wave") + 1)).first()[0]):
-        outcomes = _create_wave(plan.where(F.col("wave") == wave), target, graph.links, refused)
-        reports.append(history.log(run, outcomes.withColumn("ddl_output", note)))
-        if reports[-1].failures:
-            failures = outcomes.where("error_message IS NOT NULL").selectExpr("node AS via")
-            refused = failures if refused is None else refused.unionByName(failures)
-    return RunReport(run, sum(r.objects for r in reports), sum(r.failures for r in reports))
-
-
-def _create_wave(
-    objects: DataFrame, target: Target, links: DataFrame, refused: DataFrame | None
-) -> DataFrame:
-    """The stored outcomes of one wave, holding back the objects that use a ``refused`` node."""
-    if refused is None:
-        return materialize(target.create(objects))
-    held_up = join_on_hot_key(links, refused, ["via"], "left_semi").select("node")
-    skipped = objects.join(held_up, "node", "left_semi").withColumn("error_message", F.lit(HELD_UP))
-    created = target.create(objects.join(held_up, "node", "left_anti"))
-    return materialize(created.unionByName(skipped))
+    outcomes = chain([release.left_out], target.create(release))
+    return history.log_in_parts(run, (part.withColumn("ddl_output", note) for part in outcomes))

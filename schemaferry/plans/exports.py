@@ -68,7 +68,8 @@ class ScriptExport:
         )
         with Editions(self.spark, self.path).publish() as edition:
             index.write.parquet((edition / "index").path)
-            scripts.write.partitionBy("db").text((edition / "scripts").path, lineSep=SCRIPT_SEPARATOR)
+            by_database = scripts.write.partitionBy("db")
+            by_database.text((edition / "scripts").path, lineSep=SCRIPT_SEPARATOR)
 
     @property
     def scripts_folder(self) -> str:

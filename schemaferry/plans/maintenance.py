@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from schemaferry.functions.history_rows import failed
 from schemaferry.functions.names import translate_value
-from schemaferry.model import HISTORY_COLUMNS, HISTORY_SCHEMA
+from schemaferry.model import HISTORY_COLUMNS, HISTORY_SCHEMA, OBJECT_KEY
 from schemaferry.operators.audit import REPEATED, audit_rows, mark_archivable, resolutions
+from schemaferry.sources.appends import insert_into
 from schemaferry.sources.folders import Editions
 from schemaferry.sources.history_table import HistoryTable
 from schemaferry.workspace import materialize
@@ -38,6 +39,7 @@ def compact(history: HistoryTable, target_file_bytes: int = 256 * 2**20) -> Comp
     A large pass is spread over as many tasks as it gets files. Rows are sorted by process and
     time within each file, so that filters on those can skip row groups.
     """
+    _require_pass_folders(history)
     sizes = history.files().groupBy("pass_number").agg(F.count("*"), F.sum("file_size")).collect()
     files_before = sum(files for _, files, _ in sizes)
     wanted_files = {
@@ -48,8 +50,8 @@ def compact(history: HistoryTable, target_file_bytes: int = 256 * 2**20) -> Comp
     if not wanted_files:
         return Compaction(files_before, files_before, [])
 
-    # A row's place in its old file spreads even identical rows, and is the same on a retry.
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    # The split that a row comes from spreads even identical rows, and is the same on a retry.
+    place = F.xxhash64("_metadata.file_path", "_metadata.file_block_start", *OBJECT_KEY)
     rows = (
         history.read()
         .where(F.col("pass_number").isin(*wanted_files))
@@ -81,6 +83,8 @@ class Archive:
 
     def take_resolved_failures(self, before: datetime) -> list[str]:
         """Move the old failures that a success has followed; return the folders now unused."""
+        self._history.create()
+        _require_pass_folders(self._history)
         move = self._next_move()
         rows = self._history.read()
         resolved = materialize(resolutions(rows))
@@ -92,16 +96,17 @@ class Archive:
 
         retired = []
         if passes:
-            copied = self._spark.table(self._name).where(F.col("move") == move)
-            leaving.withColumn("move", F.lit(move)).exceptAll(copied).write.insertInto(self._name)
+            copied = self._spark.table(self._name).where(F.col("move") == move).drop("move")
+            uncopied = leaving if copied.isEmpty() else leaving.exceptAll(copied)
+            insert_into(self._name, uncopied, move=move)
             touched = rows.where(F.col("pass_number").isin(passes))
             staying = mark_archivable(touched, resolved, before).where("NOT archivable")
             retired = self._history.replace_passes(passes, staying.drop("archivable"))
-        self._spark.sql(f"ALTER TABLE {self._name} SET TBLPROPERTIES ('{_COMPLETED_MOVES}' = {move})")
+        completed = f"'{_COMPLETED_MOVES}' = {move}"
+        self._spark.sql(f"ALTER TABLE {self._name} SET TBLPROPERTIES ({completed})")
         return retired
 
     def _next_move(self) -> int:
-        self._history.create()
         self._spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._name} ({HISTORY_SCHEMA.toDDL()}, move INT) "
             f"USING {self._history.table_format} PARTITIONED BY (move)"
@@ -146,3 +151,11 @@ def audit(history: DataFrame, path: str) -> Audit:
             for name, rows in outputs.items()
         }
     )
+
+
+def _require_pass_folders(history: HistoryTable) -> None:
+    if not history.has_pass_folders():
+        raise ValueError(
+            f"{history.name} is not kept in one folder of plain files per pass; "
+            "use the maintenance commands of its own format"
+        )

@@ -1,41 +1,65 @@
 """Catalogs in which converted objects are created."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from schemaferry.operators.deployment import HELD_UP, Release
+from schemaferry.operators.skew import join_on_hot_key
 from schemaferry.sources.connections import Connector
+from schemaferry.workspace import materialize, materialize_counting
 
 
 class Target(Protocol):
-    """A catalog that takes objects a wave at a time."""
+    """A catalog that takes the objects of a release, each after those it uses."""
 
     catalog: str
 
-    def prepare(self, target_dbs: DataFrame) -> None:
-        """Make sure that the databases named in ``target_db`` exist."""
-
-    def create(self, objects: DataFrame) -> DataFrame:
-        """Create objects from their ``ddl_output``; set ``error_message`` on those refused."""
+    def create(self, release: Release) -> Iterator[DataFrame]:
+        """Create the planned objects. Yield them once done, the refused with ``error_message``."""
 
 
 @dataclass(frozen=True)
 class ConnectedTarget:
-    """A SQL endpoint. Its connections must commit by themselves and start in ``catalog``."""
+    """A SQL endpoint. Its connections must commit by themselves and start in ``catalog``.
+
+    Objects are sent wave by wave. One that uses something the endpoint refused is held back.
+    """
 
     catalog: str
     connector: Connector
 
-    def prepare(self, target_dbs: DataFrame) -> None:
+    def create(self, release: Release) -> Iterator[DataFrame]:
+        self._create_databases(release.planned.select("target_db").distinct())
+        blocked = release.links.select("node").limit(0)
+        for wave in range(release.planned.agg(F.zeroifnull(F.max("wave") + 1)).first()[0]):
+            outcomes, counts = materialize_counting(
+                self._create_unless(blocked, release.planned.where(F.col("wave") == wave)),
+                failures=F.col("error_message").isNotNull(),
+            )
+            yield outcomes
+            if counts["failures"]:
+                missing = outcomes.where("error_message IS NOT NULL").selectExpr("node AS via")
+                users = join_on_hot_key(release.links, missing, ["via"], "left_semi")
+                blocked = materialize(blocked.unionByName(users.select("node")).distinct())
+
+    def _create_databases(self, target_dbs: DataFrame) -> None:
         # A database that is refused shows in the errors of its objects.
         statement = F.format_string("CREATE SCHEMA IF NOT EXISTS `%s`", "target_db")
-        self.connector.execute_each(target_dbs, statement).write.format("noop").mode("append").save()
+        replies = self.connector.execute_each(target_dbs, statement)
+        replies.write.format("noop").mode("append").save()
 
-    def create(self, objects: DataFrame) -> DataFrame:
-        executed = self.connector.execute_each(objects, F.col("ddl_output"))
-        return executed.withColumn("error_message", F.col("error_text")).select(objects.columns)
+    def _create_unless(self, blocked: DataFrame, objects: DataFrame) -> DataFrame:
+        held_up = objects.join(blocked, "node", "left_semi")
+        sent = self.connector.execute_each(
+            objects.join(blocked, "node", "left_anti"), F.col("ddl_output")
+        )
+        return held_up.withColumn("error_message", F.lit(HELD_UP)).unionByName(
+            sent.withColumn("error_message", F.col("error_text")).select(objects.columns)
+        )
 
 
 @dataclass(frozen=True)
@@ -49,10 +73,7 @@ class StoredTarget:
     catalog: str
     path: str
 
-    def prepare(self, target_dbs: DataFrame) -> None:
-        target_dbs.write.parquet(f"{self.path}/databases")
-
-    def create(self, objects: DataFrame) -> DataFrame:
-        entries = objects.select("wave", "target_db", "target_name", "object_type", "ddl_output")
-        entries.write.mode("append").partitionBy("wave").parquet(f"{self.path}/objects")
-        return objects
+    def create(self, release: Release) -> Iterator[DataFrame]:
+        columns = ["wave", "target_db", "target_name", "object_type", "ddl_output"]
+        release.planned.select(columns).write.partitionBy("wave").parquet(self.path)
+        yield release.planned

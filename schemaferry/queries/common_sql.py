@@ -20,7 +20,8 @@ raw_entries AS (
 LIST_FILES = """
 list_fields AS (
   SELECT list_file,
-         regexp_extract(line, '^("(?:[^"]|"")*"|[^,]*)(?:,("(?:[^"]|"")*"|[^,]*))?', ['a', 'b']) AS f
+         regexp_extract(line, '^("(?:[^"]|"")*"|[^,]*)(?:,("(?:[^"]|"")*"|[^,]*))?',
+                        ['a', 'b']) AS f
   FROM list_lines WHERE trim(line, ' ') <> ''
   QUALIFY row_number() OVER (PARTITION BY list_file ORDER BY line_no) > 1),
 raw_entries AS (

@@ -9,9 +9,9 @@ from schemaferry.operators.definitions import (
     size_quantiles,
 )
 from schemaferry.plans.deployment import deploy, transpile
+from schemaferry.plans.targets import StoredTarget
 from schemaferry.queries.rehearsal import Rehearsal, hourly_clock
 from schemaferry.sources.snapshot import Snapshot
-from schemaferry.sources.targets import StoredTarget
 
 
 def table_columns(spark: SparkSession, data_dir: str) -> DataFrame:

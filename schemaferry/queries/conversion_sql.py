@@ -146,5 +146,6 @@ tokens AS (
   FROM definitions)
 SELECT *, count(*) AS uses FROM tokens
 WHERE feature IN ('SEL', 'INS', 'DEL', 'QUALIFY', 'LOCKING', 'VOLATILE', 'COLLECT', 'MINUS',
-                  'ZEROIFNULL', 'NULLIFZERO', 'OREPLACE', 'HASHROW', 'COMPRESS', 'PERIOD', 'RANGE_N')
+                  'ZEROIFNULL', 'NULLIFZERO', 'OREPLACE', 'HASHROW', 'COMPRESS', 'PERIOD',
+                  'RANGE_N')
 GROUP BY ALL"""

@@ -1,6 +1,14 @@
 """The exact results of ``dependencies``, in DuckDB's SQL."""
 
-from schemaferry.queries.common_sql import COMMENT, DICTIONARY, HISTORY, LITERAL, NAME, SCOPE, folded
+from schemaferry.queries.common_sql import (
+    COMMENT,
+    DICTIONARY,
+    HISTORY,
+    LITERAL,
+    NAME,
+    SCOPE,
+    folded,
+)
 
 # Node ids follow the order of the names.
 _GRAPH = rf"""{HISTORY},

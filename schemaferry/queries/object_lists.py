@@ -16,7 +16,9 @@ def read_list_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_list_folder(spark, folder.path)
 
 
-def validate_lists(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:
+def validate_lists(
+    spark: SparkSession, data_dir: str, rejects_path: str | None = None
+) -> DataFrame:
     """Every distinct entry of both lists with its verdict.
 
     The unusable ones are also written to ``rejects_path``, by default a new working folder.

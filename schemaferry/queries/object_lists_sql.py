@@ -9,7 +9,8 @@ SELECT list_name AS list_file, entry AS object, entry_type AS object_type FROM r
 VALIDATE_LISTS = f"""
 WITH {SCOPE},
 counted AS (SELECT *, db <> '' AND name <> '' AS ok, count(*) AS n FROM split_entries GROUP BY ALL)
-SELECT list_name, entry, entry_type, n AS copies, if(ok, db, NULL) AS db, if(ok, name, NULL) AS name,
+SELECT list_name, entry, entry_type, n AS copies,
+       if(ok, db, NULL) AS db, if(ok, name, NULL) AS name,
        CASE WHEN ok IS NOT TRUE THEN 'unqualified' WHEN name = '*' THEN 'wildcard'
             WHEN coalesce(type_word, '') = '' THEN 'no_type'
             WHEN type_word IN ('table', 'view', 'macro', 'procedure', 'udf') THEN 'explicit'

@@ -1,15 +1,17 @@
 """The migration history: an append-only catalog table with one row per object and run."""
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import dropwhile, takewhile
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from schemaferry.functions.history_rows import failed, in_process, result_of
+from schemaferry.functions.history_rows import failed, in_process, result_of, row_digest
 from schemaferry.model import FIRST_PASS, HISTORY_COLUMNS, HISTORY_SCHEMA
+from schemaferry.sources.appends import insert_into
 from schemaferry.sources.folders import Folder
 from schemaferry.sources.relations import empty_relation
 from schemaferry.workspace import unique_name
@@ -17,7 +19,7 @@ from schemaferry.workspace import unique_name
 _NAME_PART = r"(?:\w+|`(?:[^`]|``)+`)"
 
 # Formats whose partitions are plain folders of files, which the catalog can point elsewhere.
-_RELOCATABLE_FORMATS = {"parquet", "orc"}
+_PLAIN_FORMATS = {"parquet", "orc"}
 
 
 @dataclass(frozen=True)
@@ -140,18 +142,16 @@ class HistoryTable:
 
     def append(self, rows: DataFrame) -> None:
         """Store rows, matching columns by name. A batch that lacks a column is refused whole."""
-        missing = [column for column in HISTORY_COLUMNS if column not in rows.columns]
-        if missing:
-            raise ValueError(f"the batch lacks the history columns {missing}")
+        rows = _history_columns(rows)
         self.create()
-        stored_order = self.spark.table(str(self.name)).columns
-        rows.select(stored_order).write.insertInto(str(self.name))
+        insert_into(str(self.name), rows)
 
     def append_new(self, rows: DataFrame) -> None:
         """Store, once each, those of ``rows`` that the table does not hold yet.
 
         A copy has the pass and timestamp of its original, so only the partitions and row groups
-        within the batch's span of those are read. ``rows`` is computed twice.
+        within the batch's span of those are read, and their rows are shuffled as digests.
+        ``rows`` is computed twice.
         """
         span = rows.agg(
             F.collect_set("pass_number").alias("passes"),
@@ -164,19 +164,28 @@ class HistoryTable:
         stored = self.read().where(
             F.col("pass_number").isin(span.passes) & F.col("timestamp").between(first, last)
         )
-        distinct = rows.select(HISTORY_COLUMNS).distinct().alias("batch")
-        is_copy = [F.col(f"batch.{c}").eqNullSafe(F.col(f"stored.{c}")) for c in HISTORY_COLUMNS]
-        self.append(distinct.join(stored.alias("stored"), is_copy, "left_anti"))
+        known = stored.select(row_digest().alias("digest")).distinct()
+        batch = rows.withColumn("digest", row_digest()).dropDuplicates(["digest"])
+        self._open_partitions(span.passes)
+        self.append(batch.join(known, "digest", "left_anti"))
 
     def log(self, run: Run, outcomes: DataFrame) -> RunReport:
         """Append the outcomes of a run. They are computed once, and counted on their way."""
         counts = Observation()
-        rows = run.history_rows(outcomes).observe(
+        rows = _history_columns(run.history_rows(outcomes)).observe(
             counts, F.count("*").alias("objects"), F.count_if(failed()).alias("failures")
         )
-        self.append(rows)
+        if self._open_partitions([run.pass_number]):
+            insert_into(str(self.name), rows, pass_number=run.pass_number)
+        else:
+            insert_into(str(self.name), rows)
         return RunReport(run, **counts.get)
 
+    def log_in_parts(self, run: Run, parts: Iterable[DataFrame]) -> RunReport:
+        """Append each part as it comes, so that a run that stops keeps what it has done."""
+        reports = [self.log(run, part) for part in parts]
+        return RunReport(run, sum(r.objects for r in reports), sum(r.failures for r in reports))
+
     def files(self) -> DataFrame:
         """The data files, as (pass_number, file_path, file_size)."""
         columns = ["pass_number", "_metadata.file_path", "_metadata.file_size"]
@@ -187,18 +196,15 @@ class HistoryTable:
 
         The rows are written beside the live files, and then the catalog is pointed at them, pass
         by pass. Wherever the job stops, each pass is wholly old or wholly new. No file is
-        deleted, so running readers finish undisturbed.
+        deleted, so running readers finish undisturbed. This needs ``has_pass_folders``.
         """
-        details = self._describe()
-        file_format = details["Provider"].lower()
-        if file_format not in _RELOCATABLE_FORMATS:
-            raise ValueError(f"use the maintenance commands of {file_format} for {self.name}")
+        details = dict(self._description())
         partitions = {number: f"PARTITION (pass_number = {number:d})" for number in passes}
-        retired = [self._describe(partition)["Location"] for partition in partitions.values()]
+        retired = [dict(self._description(one))["Location"] for one in partitions.values()]
 
         files_before = set(self.read().inputFiles())
         staged = Folder(self.spark, details["Location"]) / f"_{unique_name('rewrite')}"
-        rows.write.format(file_format).partitionBy("pass_number").save(staged.path)
+        rows.write.format(details["Provider"]).partitionBy("pass_number").save(staged.path)
         if set(self.read().inputFiles()) != files_before:
             raise RuntimeError(f"{self.name} changed during the rewrite and was left as it is")
 
@@ -209,9 +215,36 @@ class HistoryTable:
             self.spark.sql(f"ALTER TABLE {self.name} {partition} SET LOCATION {location}")
         return retired
 
-    def _describe(self, partition: str = "") -> dict[str, str]:
+    def has_pass_folders(self) -> bool:
+        """Whether each pass is a folder of plain files, as in a table made with the defaults."""
+        lines = self._description()
+        section = dropwhile("# Partition Information".__ne__, (label for label, _ in lines))
+        partitioned_by = [label for label in takewhile(bool, section) if label[0] != "#"]
+        file_format = dict(lines).get("Provider", "").lower()
+        return partitioned_by == ["pass_number"] and file_format in _PLAIN_FORMATS
+
+    def _open_partitions(self, passes: Iterable[int]) -> bool:
+        """Tell the catalog of the passes, if it keeps their folders, and say whether it does.
+
+        Spark would do so only after the write. Files of a job that is killed in between would be
+        hidden from the job that takes over, and turn up beside the rows which that one redid.
+        """
+        self.create()
+        if not self.has_pass_folders():
+            return False
+        partitions = " ".join(f"PARTITION (pass_number = {number:d})" for number in passes)
+        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+        return True
+
+    def _description(self, partition: str = "") -> list[tuple[str, str]]:
         lines = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} {partition}").collect()
-        return {line.col_name: line.data_type for line in lines}
+        return [(line.col_name, line.data_type) for line in lines]
+
+
+def _history_columns(rows: DataFrame) -> DataFrame:
+    if missing := [column for column in HISTORY_COLUMNS if column not in rows.columns]:
+        raise ValueError(f"the batch lacks the history columns {missing}")
+    return rows.select(HISTORY_COLUMNS)
 
 
 def _sql_literal(text: str) -> str:

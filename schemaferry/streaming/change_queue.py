@@ -5,16 +5,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from schemaferry.model import DICTIONARY_SCHEMA, OBJECT_KEY
+from schemaferry.model import OBJECT_KEY
 from schemaferry.operators.inventory import database_names, extractable_entries
 from schemaferry.operators.skew import join_on_hot_key
 from schemaferry.operators.status import extraction_times
+from schemaferry.sources.appends import own_attempt
 from schemaferry.sources.folders import Folder
 from schemaferry.sources.relations import empty_relation
 from schemaferry.streaming.runner import launch
 from schemaferry.workspace import materialize
 
+_QUEUE = "db STRING, object STRING, object_type STRING, reason STRING, extracted_at TIMESTAMP"
+
 
 @dataclass(frozen=True)
 class ChangeQueue:
@@ -32,19 +36,19 @@ class ChangeQueue:
         """Start watching the stream. The history is reduced once, not for every batch."""
         extracted = materialize(extraction_times(self.history))
 
-        def enqueue(batch: DataFrame, _: int) -> None:
+        def enqueue(batch: DataFrame) -> None:
             due = self._due(batch, extracted).join(self.read(), OBJECT_KEY, "left_anti")
-            due.write.mode("append").parquet(self._queue.path)
+            due.write.options(**own_attempt()).mode("append").parquet(self._queue.path)
 
-        return launch(dictionary.writeStream.foreachBatch(enqueue), self.path, every)
+        return launch(dictionary.writeStream, enqueue, self.path, every)
 
     def read(self) -> DataFrame:
         """The queued objects with their ``reason``, new or altered, and ``extracted_at``."""
         spark = self.history.sparkSession
-        nothing = self._due(empty_relation(spark, DICTIONARY_SCHEMA), extraction_times(self.history))
+        schema = StructType.fromDDL(_QUEUE)
         if not self._queue.exists():
-            return nothing
-        return spark.read.schema(nothing.schema).parquet(self._queue.path)
+            return empty_relation(spark, schema)
+        return spark.read.schema(schema).parquet(self._queue.path)
 
     @property
     def _queue(self) -> Folder:

@@ -27,7 +27,7 @@ class FailureMonitor:
     def start(self, history: DataFrame, every: str | None = None) -> StreamingQuery:
         """Publish, after each batch, the hours that it changed."""
         writer = _hourly_counts(history).writeStream.outputMode("update")
-        return launch(writer.foreachBatch(lambda rows, _: self._table.merge(rows)), self._path, every)
+        return launch(writer, self._table.merge, self._path, every)
 
     def read(self, min_failures: int = 5, min_rate: float = 0.25) -> DataFrame:
         """The hours so far. ``alert`` is set where both limits are reached."""

@@ -31,13 +31,13 @@ class HandoffTracker:
 
     def start(self, history: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start matching the stream of history rows."""
-        return launch(_events(history).writeStream.foreachBatch(self._absorb), self._path, every)
+        return launch(_events(history).writeStream, self._absorb, self._path, every)
 
     def read(self) -> DataFrame:
         """Every pair so far, and each conversion without one with a null ``applied_at``."""
         return _conversions(self._events.read()).join(self._pairs.read(), _CONVERSION, "left")
 
-    def _absorb(self, batch: DataFrame, _: int) -> None:
+    def _absorb(self, batch: DataFrame) -> None:
         micros = F.unix_micros("timestamp")
         first, last = batch.agg(F.min(micros), F.max(micros)).first()
         if first is None:

@@ -23,5 +23,4 @@ class HistoryIngest:
 
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start appending the stream."""
-        writer = rows.writeStream.foreachBatch(lambda batch, _: self.history.append_new(batch))
-        return launch(writer, self.path, every)
+        return launch(rows.writeStream, self.history.append_new, self.path, every)

@@ -44,7 +44,7 @@ class ListDesk:
         """Start serving the CSV files below ``inbox``. Each must appear there whole."""
         entries = stream_list_folder(self._history.spark, inbox)
         stamped = entries.withColumn("batch_at", F.current_timestamp())
-        return launch(stamped.writeStream.foreachBatch(self._serve), self._path, every)
+        return launch(stamped.writeStream, self._serve, self._path, every)
 
     def receipts(self) -> DataFrame:
         """For each file, every object it stands for and how its extraction went."""
@@ -54,7 +54,7 @@ class ListDesk:
         """For each file, the entries that could not be used and why."""
         return self._rejects.read()
 
-    def _serve(self, entries: DataFrame, _: int) -> None:
+    def _serve(self, entries: DataFrame) -> None:
         entries.persist()
         wanted = expand_list(entries, self._warehouse.dictionary, ["list_file"]).persist()
         try:
@@ -68,6 +68,7 @@ class ListDesk:
 
     def _extract(self, wanted: DataFrame, run: Run) -> None:
         history = self._history
-        due = wanted.select(OBJECT_KEY).distinct().join(history.rows_of(run), OBJECT_KEY, "left_anti")
+        objects = wanted.select(OBJECT_KEY).distinct()
+        due = objects.join(history.rows_of(run), OBJECT_KEY, "left_anti")
         history.log(run, fetch_definitions(due, self._warehouse.definitions))
         self._receipts.merge(join_on_hot_key(wanted, history.rows_of(run), OBJECT_KEY))

@@ -1,5 +1,7 @@
 """Reading arriving files as a stream, and starting streams."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -9,15 +11,22 @@ def arriving_rows(
     spark: SparkSession, path: str, schema: StructType, max_batch_bytes: int = 256 * 2**30
 ) -> DataFrame:
     """The rows of the Parquet files that appear below ``path``, in batches of bounded size."""
-    reader = spark.readStream.schema(schema)
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes).parquet(path)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes)
+    return reader.schema(schema).parquet(path)
 
 
-def launch(writer: DataStreamWriter, job_path: str, every: str | None) -> StreamingQuery:
-    """Start a stream that keeps its progress below ``job_path``.
+def launch(
+    writer: DataStreamWriter, handle: Callable[[DataFrame], None], job_path: str, every: str | None
+) -> StreamingQuery:
+    """Start a stream that gives each batch to ``handle`` and keeps its progress in ``job_path``.
 
     With ``every``, such as "5 minutes", it keeps running. Without, it ends once it has worked
-    off what has arrived, which suits a scheduled job.
+    off what has arrived, which suits a scheduled job. After a stop the last batch may come again.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{job_path}/checkpoint").trigger(**trigger).start()
+    return (
+        writer.foreachBatch(lambda batch, _: handle(batch))
+        .option("checkpointLocation", f"{job_path}/checkpoint")
+        .trigger(**trigger)
+        .start()
+    )

@@ -25,8 +25,7 @@ class StatusBoard:
 
     def start(self, history: DataFrame, every: str | None = None) -> StreamingQuery:
         """Upsert each batch of the stream into the table."""
-        writer = _as_status(history).writeStream.foreachBatch(lambda rows, _: self._table.merge(rows))
-        return launch(writer, self._path, every)
+        return launch(_as_status(history).writeStream, self._table.merge, self._path, every)
 
     def read(self) -> DataFrame:
         """``result``, ``pass_number`` and ``last_at`` of the last row, and ``last_success_at``."""

@@ -1,4 +1,4 @@
-"""A small snapshot full of ties, nulls, odd names and odd SQL. All of it is made up for the tests."""
+"""A small snapshot full of ties, nulls, odd names and odd SQL, all made up for the tests."""
 
 import random
 

@@ -32,7 +32,8 @@ class FakeDatabase:
         return [file.read_text().split("\0")[:-1] for file in files]
 
     def statements(self):
-        return [step for steps in self.sessions() for step in steps if step not in ("OPEN", "CLOSE")]
+        steps = [step for session in self.sessions() for step in session]
+        return [step for step in steps if step not in ("OPEN", "CLOSE")]
 
 
 class _Connection:

@@ -6,10 +6,10 @@ from schemaferry.operators import conversion, deployment
 from schemaferry.operators.conversion import convert_definitions
 from schemaferry.operators.definitions import current_definitions
 from schemaferry.plans.deployment import deploy
+from schemaferry.plans.targets import ConnectedTarget
 from schemaferry.queries.common_sql import HISTORY
 from schemaferry.queries.conversion import apply_definitions, transpile_definitions
 from schemaferry.queries.dependencies_sql import DEFINITION_REFERENCES
-from schemaferry.sources.targets import ConnectedTarget
 from tests.fake_database import FakeDatabase
 from tests.support import bag, history_frame, logged, run_sql
 

@@ -58,13 +58,16 @@ def test_many_dependents_of_a_cycle_count_once(spark):
 
 
 def area_under_curve(rows):
-    known = pd.DataFrame([row[-2:] for row in rows if row[-2] is not None], columns=["hit", "score"])
+    labelled = [row[-2:] for row in rows if row[-2] is not None]
+    known = pd.DataFrame(labelled, columns=["hit", "score"])
     hits, misses = known.hit.sum(), (~known.hit).sum()
     assert hits + misses >= 300
     return (known.score.rank()[known.hit].sum() - hits * (hits + 1) / 2) / (hits * misses)
 
 
-@pytest.mark.parametrize("query", [reports.predict_retry_success, reports.predict_transpile_failure])
+@pytest.mark.parametrize(
+    "query", [reports.predict_retry_success, reports.predict_transpile_failure]
+)
 def test_models_rank_held_out_cases_well_and_repeatably(spark, sample_snapshot, query):
     rows = query(spark, sample_snapshot).collect()
     assert all(0 <= row.probability <= 1 for row in rows)

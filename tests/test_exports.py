@@ -24,7 +24,8 @@ def test_the_index_locates_every_definition_in_its_script(spark, tmp_path):
     found = {}
     for entry in export.index().collect():
         script = b"".join(piece.read_bytes() for piece in pieces(entry.folder))
-        found[entry.db, entry.object] = script[entry.byte_offset :][: entry.byte_length + 2].decode()
+        text = script[entry.byte_offset :][: entry.byte_length + 2]
+        found[entry.db, entry.object] = text.decode()
     assert found == {key: text + "\n\n" for key, text in texts.items()}
     assert len(pieces("big")) > 1
 

@@ -111,7 +111,8 @@ def test_connected_components_from_many_small_chunks(spark):
 def test_hierarchy_totals_count_every_ancestor_once(spark, extra_links):
     pick = random.Random(7)
     nodes = range(62)
-    links = [(node, pick.randint(max(0, node - 4), node - 1)) for node in range(1, 60)] + extra_links
+    links = [(node, pick.randint(max(0, node - 4), node - 1)) for node in range(1, 60)]
+    links += extra_links
     above = {node: distances(links, node).keys() for node in nodes}
     below = {node: [other for other in nodes if node in above[other]] for node in nodes}
     weights = frame(spark, "node long, weight long", [(node, node) for node in nodes])

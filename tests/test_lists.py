@@ -20,7 +20,8 @@ def test_no_path_gives_an_empty_list_with_the_usual_columns(spark):
 
 
 def test_hand_written_files_are_read_as_they_are(spark, tmp_path):
-    (tmp_path / "a b+c.csv").write_text('Object,x\r\n1.50,  \r\n\r\n"stray,quote\r\ndb.t,view,x\r\n')
+    untidy = 'Object,x\r\n1.50,  \r\n\r\n"stray,quote\r\ndb.t,view,x\r\n'
+    (tmp_path / "a b+c.csv").write_text(untidy)
     assert bag(read_list_folder(spark, str(tmp_path))) == bag(
         ("a b+c.csv", *entry) for entry in [("1.50", "  "), ("stray,quote", None), ("db.t", "view")]
     )
@@ -36,7 +37,8 @@ def test_any_name_survives_being_written_and_read(spark, tmp_path):
 
 def test_a_long_list_is_restored_in_pieces_without_loss(spark, tmp_path):
     lines = [("big.csv", number, f"db.t{number},table") for number in range(25)]
-    write_list_lines(frame(spark, LIST_LINES_SCHEMA, lines), str(tmp_path / "x"), lines_per_piece=10)
+    stored = frame(spark, LIST_LINES_SCHEMA, lines)
+    write_list_lines(stored, str(tmp_path / "x"), lines_per_piece=10)
     assert len(list(tmp_path.rglob("part-*"))) == 3
     assert bag(read_list_folder(spark, str(tmp_path / "x"))) == bag(
         ("big.csv", f"db.t{number}", "table") for number in range(1, 25)

@@ -21,12 +21,12 @@ def stop_at_swap(spark, monkeypatch):
     def arm(n):
         swaps, run_sql = [], spark.sql
 
-        def sql(statement):
+        def sql(statement, **relations):
             if "SET LOCATION" in statement:
                 swaps.append(statement)
                 if len(swaps) == n:
                     raise InterruptedError
-            return run_sql(statement)
+            return run_sql(statement, **relations)
 
         monkeypatch.setattr(spark, "sql", sql)
 
