@@ -1,10 +1,14 @@
-"""Learning from the history which objects will need a person's attention."""
+"""Learning from the history which objects will need a person's attention.
+
+An example is a set of terms. Counting finds the few terms that tell most about the outcome, and
+a logistic regression weighs those. Examples that agree on all of them are merged into one
+weighted row first, so the iterations of the fit never go over the examples themselves.
+"""
 
-import json
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,14 +17,20 @@ from schemaferry.functions.sql_text import WORD, find_words
 from schemaferry.model import FIRST_PASS, OBJECT_KEY, TRANSPILE
 from schemaferry.operators.definitions import first_and_current_definitions
 from schemaferry.operators.failures import retry_outcomes
-from schemaferry.workspace import materialize_counting
+from schemaferry.workspace import materialize, materialize_counting
+
+_MAX_TERMS = 48
 
-_FEATURE_SLOTS = 2**15
-_PENALTY = 0.004
-_MAX_ITERATIONS = 25
+# Of the many words in definitions, most have no bearing. Such a word reaches this chi-squared
+# value once in a thousand times.
+_WORD_EVIDENCE = 10.83
+
+# A ridge penalty keeps the weight of a term with only one outcome finite.
+_PENALTY = 0.01
+_MAX_ITERATIONS = 15
 
 # Partial sums arrive in any order, which disturbs the last digits of the fitted weights.
-_PROBABILITY_DIGITS = 4
+_PROBABILITY_DIGITS = 6
 
 
 def predict_retry_success(history: DataFrame) -> DataFrame:
@@ -49,8 +59,8 @@ def predict_transpile_failure(history: DataFrame, learn_before: datetime) -> Dat
     """The ``probability`` that an object's first conversion fails.
 
     The model learns from the objects first converted before ``learn_before`` and scores all
-    others. It sees the type and the words in the code of the first extracted text, apart from
-    those in dotted names. ``failed`` is what really happened, if known.
+    others. It sees the type, and the size and the words of the first extracted text, apart from
+    those in quotes, comments and dotted names. ``failed`` is what really happened, if known.
     """
     first_attempt = F.min(F.struct("timestamp", (~failed()).alias("passed")))
     attempts = (
@@ -60,59 +70,69 @@ def predict_transpile_failure(history: DataFrame, learn_before: datetime) -> Dat
     )
     free_word = rf"(?<!\.)(?=[A-Z]){WORD}(?!\.)"
     words = F.array_distinct(find_words(F.upper("first_text"), free_word))
+    doublings = F.sequence(F.lit(0), F.floor(F.log2(F.length("first_text"))).cast("int"))
+    sizes = F.transform(doublings, lambda count: _term("doublings", count.cast("string")))
+    terms = F.concat(words, sizes, F.array(_term("type", F.col("object_type"))))
     examples = (
         first_and_current_definitions(history)
         .join(attempts, OBJECT_KEY, "left")
         .select(
             *OBJECT_KEY,
             (~F.col("attempt.passed")).alias("failed"),
-            F.array_append(words, _term("type", F.col("object_type"))).alias("terms"),
+            terms.alias("terms"),
             (F.col("attempt.timestamp") < F.lit(learn_before)).eqNullSafe(True).alias("is_past"),
         )
     )
-    return _forecast(examples, "failed")
+    return _forecast(examples, "failed", _WORD_EVIDENCE)
 
 
 def _term(name: str, value: Column) -> Column:
     return F.concat(F.lit(f"{name}="), value)
 
 
-def _forecast(examples: DataFrame, label: str) -> DataFrame:
-    """Fit a logistic regression on the labelled ``is_past`` examples and score the others.
+def _forecast(examples: DataFrame, label: str, min_evidence: float = 0.0) -> DataFrame:
+    """Learn from the labelled ``is_past`` examples and score the others.
 
-    Terms are hashed, so the model has a fixed size. A lasso penalty silences the many terms,
-    such as column names, that say nothing. Without both outcomes to learn from, every example
-    gets the smoothed share seen so far.
+    If no term tells anything, every example gets the smoothed share seen so far.
     """
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURE_SLOTS)
-    is_past, outcome = F.col("is_past"), F.col(label)
-    vectors, seen = materialize_counting(
-        hashing.setBinary(True).transform(examples).drop("terms"),
-        positives=is_past & outcome,
-        negatives=is_past & ~outcome,
+    is_lesson = F.col("is_past") & F.col(label).isNotNull()
+    stored, seen = materialize_counting(examples, total=is_lesson, hits=is_lesson & F.col(label))
+    lessons = stored.where(is_lesson).select("terms", F.col(label).cast("double").alias("label"))
+    total, hits = seen["total"], seen["hits"]
+    terms = _telling_terms(lessons, total, hits, min_evidence) if 0 < hits < total else []
+    probability = _fit(lessons, terms) if terms else F.lit((hits + 1) / (total + 2))
+    return (
+        stored.where("NOT is_past")
+        .withColumn("probability", F.round(probability, _PROBABILITY_DIGITS))
+        .drop("terms", "is_past")
     )
-    if seen["positives"] and seen["negatives"]:
-        learner = LogisticRegression(
-            regParam=_PENALTY, elasticNetParam=1.0, maxIter=_MAX_ITERATIONS, family="binomial"
-        )
-        lessons = vectors.where(is_past & outcome.isNotNull())
-        model = learner.fit(lessons.select("features", outcome.cast("double").alias("label")))
-        probability = _probability(model)
-    else:
-        probability = F.lit((seen["positives"] + 1) / (sum(seen.values()) + 2))
-    return vectors.where(~is_past).select(
-        *examples.drop("terms", "is_past").columns,
-        F.round(probability, _PROBABILITY_DIGITS).alias("probability"),
+
+
+def _telling_terms(lessons: DataFrame, total: int, hits: int, min_evidence: float) -> list[str]:
+    """The terms whose examples differ most from the rest, by a chi-squared test."""
+    share, count = hits / total, F.count("*")
+    surplus = F.greatest(F.abs(F.sum("label") - count * share) - 0.5, F.lit(0))
+    variance = count * share * (1 - share) * (1 - count / total)
+    ranked = (
+        lessons.select(F.explode("terms").alias("term"), "label")
+        .groupBy("term")
+        .agg(F.try_divide(surplus**2, variance).alias("evidence"))
+        .where(F.col("evidence") >= min_evidence)
+        .orderBy(F.desc("evidence"), "term")
     )
+    return [row.term for row in ranked.take(_MAX_TERMS)]
 
 
-def _probability(model: LogisticRegressionModel) -> Column:
-    """The model as an expression over sparse, binary ``features``.
+def _fit(lessons: DataFrame, terms: list[str]) -> Column:
+    """A logistic regression on the presence of ``terms``, as an expression for the probability."""
+    vocabulary = F.lit(terms)
+    present = F.array_intersect(vocabulary, "terms")
+    flags = F.transform(vocabulary, lambda term: F.array_contains("present", term).cast("double"))
+    merged = lessons.groupBy(present.alias("present"), "label").count()
+    patterns = materialize(merged.sortWithinPartitions("present", "label"))
+    learner = LogisticRegression(weightCol="count", regParam=_PENALTY, maxIter=_MAX_ITERATIONS)
+    model = learner.fit(patterns.withColumn("features", array_to_vector(flags)))
 
-    ``model.transform`` would ship the training summary, and with it the session, which cannot be
-    serialised once it has observed metrics.
-    """
-    weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
-    slots = F.unwrap_udt("features")["indices"]
-    logit = F.aggregate(slots, F.lit(model.intercept), lambda total, slot: total + weights[slot])
+    weights = F.map_from_arrays(vocabulary, F.lit(model.coefficients.toArray().tolist()))
+    logit = F.aggregate(present, F.lit(model.intercept), lambda total, term: total + weights[term])
     return 1 / (1 + F.exp(-logit))
