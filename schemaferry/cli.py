@@ -38,7 +38,8 @@ def _extract(spark: SparkSession, options: Namespace) -> None:
     """Fetch definitions from the source and log one history row per object."""
     if options.include and options.mode != "next":
         raise SystemExit(f"--include does not go with --mode {options.mode}")
-    job = Extraction(_warehouse(spark, options), _history(spark, options), options.whole_text)
+    warehouse, history = _warehouse(spark, options), _history(spark, options)
+    job = Extraction(warehouse, history, options.whole_text, options.instalments)
     match options.mode:
         case "next":
             print(job.run(options.include, options.exclude))
@@ -46,6 +47,8 @@ def _extract(spark: SparkSession, options: Namespace) -> None:
             print(job.first_pass(options.exclude))
         case "incremental":
             print(job.incremental_pass(options.exclude))
+        case "repair":
+            print(job.repair_pass())
         case "settle":
             print(*job.rerun_until_settled() or ["nothing to retry"], sep="\n")
 
@@ -178,12 +181,14 @@ def _parser() -> ArgumentParser:
     extract = _with_lists(_with_source(job("extract", _extract)))
     extract.add_argument(
         "--mode",
-        choices=["next", "resume", "incremental", "settle"],
+        choices=["next", "resume", "incremental", "repair", "settle"],
         default="next",
         help="next: first pass, re-run or selective run, whichever is due; resume: finish a first "
-        "pass; incremental: what is new or altered; settle: re-run until nothing more is cured",
+        "pass; incremental: what is new or altered; repair: stored texts that differ from the "
+        "source; settle: re-run until nothing more is cured",
     )
     extract.add_argument("--whole-text", action="store_true", help="store all rows of a reply")
+    extract.add_argument("--instalments", type=int, default=1, help="appends of a first pass")
 
     serve = _with_source(job("serve-lists", _serve_lists))
     serve.add_argument("--inbox", required=True, help="folder in which the CSV files arrive")

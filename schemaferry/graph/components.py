@@ -57,6 +57,7 @@ def strong_components(links: DataFrame) -> DataFrame:
     links. A node that gets the same lot both ways lies on a cycle with the lot's owner. A link
     whose ends got different lots lies on no cycle and is dropped. A component is a node id.
     """
+    links = materialize(_inner_links(links))
     found = []
     for sweep in count():
         labels = materialize(_smallest_lots(links, sweep))
@@ -91,6 +92,14 @@ def _follow_merge(later: DataFrame, earlier: DataFrame) -> DataFrame:
     )
 
 
+def _inner_links(links: DataFrame) -> DataFrame:
+    """The links that have one before and one after them. Most have not, and lie on no cycle."""
+    entered = links.selectExpr("via AS node").distinct()
+    left_again = links.selectExpr("node AS via").distinct()
+    reached = join_on_hot_key(links, entered, ["node"], "left_semi")
+    return join_on_hot_key(reached, left_again, ["via"], "left_semi")
+
+
 def _smallest_lots(links: DataFrame, sweep: int) -> DataFrame:
     """The smallest lot ``ahead`` of and ``behind`` each node that may lie on a cycle."""
     # Both directions share one propagation: even ids follow the links, odd ids oppose them.

@@ -84,11 +84,10 @@ def propagate(values: DataFrame, links: DataFrame, rule: Rule) -> DataFrame:
         )
         .fillna({"is_own": False})
     )
+    step, is_link, has_moved = _stepper(rule), F.col("via").isNotNull(), F.col("moved")
     finished = []
     while True:
-        stored, counts = materialize_counting(
-            _step(state, rule), links=F.col("via").isNotNull(), moved=F.col("moved")
-        )
+        stored, counts = materialize_counting(step(state), links=is_link, moved=has_moved)
         finished.append(stored.where("is_finished"))
         state = stored.where("NOT is_finished")
         # Values that the first step sends are merged by the second.
@@ -102,34 +101,40 @@ def propagate(values: DataFrame, links: DataFrame, rule: Rule) -> DataFrame:
     return remaining.unionByName(settled.select(remaining.columns))
 
 
-def _step(state: DataFrame, rule: Rule) -> DataFrame:
-    """Advance the state by one aggregation and one join.
+def _stepper(rule: Rule) -> Callable[[DataFrame], DataFrame]:
+    """A function that advances the state by one aggregation and one join.
 
     The state has each node's own row, with its value so far, and a row per link, with the value
     last received over it. A node is finished, and leaves the state, once no link touches it.
     """
-    is_own, via, value = F.col("is_own"), F.col("via"), F.col("value")
-    sought = state.where(via.isNotNull()).select(via.alias("node"), F.lit(True).alias("is_sought"))
-    targets = (
-        state.unionByName(sought, allowMissingColumns=True)
-        .groupBy(F.col("node").alias("target"))
-        .agg(
-            rule.merge(value).alias("merged"),
-            F.min(via).alias("first_via"),
-            F.max(via).alias("last_via"),
-            rule.pick_length(F.col("length")).alias("onward_length"),
-            F.count("is_sought").alias("seekers"),
+    summary = [
+        rule.merge(F.col("value")).alias("merged"),
+        F.min("via").alias("first_via"),
+        F.max("via").alias("last_via"),
+        rule.pick_length(F.col("length")).alias("onward_length"),
+        F.count("is_sought").alias("seekers"),
+    ]
+    next_row = _next_row(rule)
+
+    def step(state: DataFrame) -> DataFrame:
+        sought = state.where("via IS NOT NULL").selectExpr("via AS node", "true AS is_sought")
+        nodes = state.unionByName(sought, allowMissingColumns=True).groupBy("node").agg(*summary)
+        rows = state.where("is_own OR via IS NOT NULL").selectExpr(
+            "node",
+            "is_own",
+            "length",
+            "coalesce(via, node) AS target",
+            "if(is_own, value, NULL) AS before",
         )
-    )
-    rows = state.where(is_own | via.isNotNull()).select(
-        "node",
-        "is_own",
-        "length",
-        F.coalesce(via, "node").alias("target"),
-        F.when(is_own, value).alias("before"),
-    )
+        targets = nodes.withColumnRenamed("node", "target")
+        return join_on_hot_key(rows, targets, ["target"]).select(next_row)
 
-    merged, before, length = F.col("merged"), F.col("before"), F.col("length")
+    return step
+
+
+def _next_row(rule: Rule) -> list[Column]:
+    """What becomes of a row of the state, given the summary of the node that it looks at."""
+    is_own, merged, before, length = map(F.col, ["is_own", "merged", "before", "length"])
     target_is_final = F.col("first_via").isNull()
     stays_linked = ~is_own & ~target_is_final
     can_bypass = F.col("first_via") == F.col("last_via")
@@ -139,12 +144,12 @@ def _step(state: DataFrame, rule: Rule) -> DataFrame:
         moved = is_own & merged.isNotNull() & (before.isNull() | rule.improves(merged, before))
     else:
         moved = ~is_own & target_is_final
-    return join_on_hot_key(rows, targets, ["target"]).select(
-        "node",
-        "is_own",
+    return [
+        F.col("node"),
+        is_own,
         F.when(is_own, merged).otherwise(rule.extend(merged, length)).alias("value"),
         F.when(stays_linked, new_via).alias("via"),
         F.when(stays_linked, F.when(can_bypass, longer).otherwise(length)).alias("length"),
         moved.alias("moved"),
         (is_own & target_is_final & (F.col("seekers") == 0)).alias("is_finished"),
-    )
+    ]

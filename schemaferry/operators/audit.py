@@ -1,7 +1,6 @@
 """Checks on the history itself: rows that break its rules, and totals to reconcile copies."""
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,29 +50,20 @@ def control_totals(history: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def resolutions(history: DataFrame) -> DataFrame:
-    """Each object's ``last_success_at`` per process and catalog, with the ``last_pass`` there."""
+def mark_resolved(failures: DataFrame, history: DataFrame) -> DataFrame:
+    """Add ``is_resolved``: the object has since succeeded in the same process and catalog.
+
+    A failure in the last pass of its process never counts as resolved, because the next re-run
+    starts from there.
+    """
     last_passes = history.groupBy("process").agg(F.max("pass_number").alias("last_pass"))
     successes = (
         history.where(is_named() & succeeded())
         .groupBy(STATUS_KEY)
         .agg(F.max("timestamp").alias("last_success_at"))
     )
-    return join_on_hot_key(successes, last_passes, ["process"])
-
-
-def mark_archivable(rows: DataFrame, resolved: DataFrame, before: datetime) -> DataFrame:
-    """Add ``archivable``: the row is a failure older than ``before`` that a success followed.
-
-    ``resolved`` holds the ``resolutions`` of the whole history. The last pass of each process
-    always stays, because its next re-run starts from there.
-    """
-    archivable = (
-        failed()
-        & (F.col("timestamp") < F.lit(before))
-        & (F.col("timestamp") < F.col("last_success_at"))
-        & (F.col("pass_number") != F.col("last_pass"))
-    )
-    return join_on_hot_key(rows, resolved, STATUS_KEY, "left").select(
-        *HISTORY_COLUMNS, F.coalesce(archivable, F.lit(False)).alias("archivable")
+    is_resolved = F.expr("(timestamp < last_success_at AND pass_number < last_pass) IS TRUE")
+    with_success = join_on_hot_key(failures, successes, STATUS_KEY, "left")
+    return join_on_hot_key(with_success, last_passes, ["process"], "left").select(
+        *HISTORY_COLUMNS, is_resolved.alias("is_resolved")
     )

@@ -3,8 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schemaferry.functions.history_rows import failed, has_text, is_extraction, succeeded
-from schemaferry.model import OBJECT_KEY
+from schemaferry.functions.history_rows import (
+    failed,
+    has_text,
+    in_process,
+    is_extraction,
+    is_named,
+    succeeded,
+)
+from schemaferry.model import APPLY, OBJECT_KEY
 from schemaferry.operators.inventory import extractable_entries
 from schemaferry.operators.status import extraction_times
 
@@ -48,19 +55,41 @@ def coverage_by_database(scope: DataFrame, history: DataFrame) -> DataFrame:
 
 def catalog_drift(dictionary: DataFrame, history: DataFrame) -> DataFrame:
     """The objects whose ``drift`` is unextracted, dropped or altered."""
-    changed_at = F.max(F.greatest("createtimestamp", "lastaltertimestamp"))
-    source = (
-        extractable_entries(dictionary)
-        .groupBy(OBJECT_KEY)
-        .agg(changed_at.alias("changed_at"), F.lit(True).alias("in_source"))
-    )
     drift = (
         F.when(F.col("extracted_at").isNull(), "unextracted")
         .when(F.col("in_source").isNull(), "dropped")
         .when(F.col("changed_at") > F.col("extracted_at"), "altered")
     )
     return (
-        source.join(extraction_times(history), OBJECT_KEY, "full")
+        _last_changes(dictionary)
+        .join(extraction_times(history), OBJECT_KEY, "full")
         .select(*OBJECT_KEY, drift.alias("drift"), "changed_at", "extracted_at")
         .where("drift IS NOT NULL")
     )
+
+
+def stale_deployments(dictionary: DataFrame, history: DataFrame) -> DataFrame:
+    """What each target catalog holds that the source has dropped, or altered since the apply."""
+    applied = (
+        history.where(in_process(APPLY) & is_named() & succeeded())
+        .groupBy(*OBJECT_KEY, "catalog")
+        .agg(F.max("timestamp").alias("applied_at"))
+    )
+    reason = F.when(F.col("in_source").isNull(), "dropped").when(
+        F.col("changed_at") > F.col("applied_at"), "altered"
+    )
+    return (
+        applied.join(_last_changes(dictionary), OBJECT_KEY, "left")
+        .select(*OBJECT_KEY, "catalog", reason.alias("reason"), "applied_at", "changed_at")
+        .where("reason IS NOT NULL")
+    )
+
+
+def _last_changes(dictionary: DataFrame) -> DataFrame:
+    """Each extractable object with ``changed_at``, and ``in_source`` to survive an outer join."""
+    changed_at = F.max(F.greatest("createtimestamp", "lastaltertimestamp"))
+    return (
+        extractable_entries(dictionary)
+        .groupBy(OBJECT_KEY)
+        .agg(changed_at.alias("changed_at"), F.lit(True).alias("in_source"))
+    )

@@ -32,10 +32,10 @@ def error_families(history: DataFrame) -> DataFrame:
             "timestamp",
             "error_message",
             error_code(F.col("error_message")).alias("error_code"),
-            _masked_message().alias("shape"),
+            _masked_message().alias("masked"),
         )
-    )
-    templates = _learn_templates(failures.groupBy(_SHAPE).agg(F.count("*").alias("rows")))
+    ).withColumn("shape", F.sha2("masked", 256))
+    templates = _learn_templates(failures.groupBy(*_SHAPE, "masked").count())
     return (
         join_on_hot_key(failures, templates, _SHAPE)
         .groupBy("process", "error_code", "template")
@@ -65,9 +65,10 @@ def _masked_message() -> Column:
 
 
 def _learn_templates(shapes: DataFrame) -> DataFrame:
-    """The ``template`` of each distinct masked message, given how many ``rows`` have it."""
+    """The ``template`` of each distinct masked message, given the ``count`` of its rows."""
     vocabulary = ["process", "error_code", "word"]
-    words = shapes.select("*", F.posexplode(F.split("shape", " ")).alias("place", "word"))
+    each_word = F.posexplode(F.split("masked", " ")).alias("place", "word")
+    words = shapes.select(*_SHAPE, F.col("count").alias("rows"), each_word)
     frequencies = (
         words.drop("place").distinct().groupBy(vocabulary).agg(F.sum("rows").alias("frequency"))
     )
@@ -76,7 +77,8 @@ def _learn_templates(shapes: DataFrame) -> DataFrame:
     shared_frequency = F.when(frequency > F.col("rows"), frequency)
     typical = F.mode(shared_frequency, deterministic=True).over(Window.partitionBy(_SHAPE))
     mostly_shared = F.avg(shared_frequency.isNotNull().cast("int")).over(Window.partitionBy(_SHAPE))
-    is_variable = (mostly_shared > 0.5) & (frequency < typical * _VARIABLE_BELOW)
+    is_rare = (mostly_shared > 0.5) & (frequency < typical * _VARIABLE_BELOW)
+    is_variable = is_rare & (F.col("word") != TRACE)
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     return (
         join_on_hot_key(words, frequencies, vocabulary)

@@ -8,21 +8,21 @@ from schemaferry.sources.warehouse import DefinitionSource
 
 
 def fetch_definitions(
-    objects: DataFrame, source: DefinitionSource, all_reply_rows: bool = False
+    objects: DataFrame, source: DefinitionSource, all_reply_rows: bool = False, few: bool = False
 ) -> DataFrame:
     """Ask once for each of the distinct objects: ``ddl_output``, ``error_message``.
 
     A refused request gives empty text and the source's message. A reply without rows gives
     empty text and no error. The source sends long texts in several rows; histories have
     traditionally stored the first, and ``unread_rows`` counts the rest. With
-    ``all_reply_rows`` they are joined to the whole text instead.
+    ``all_reply_rows`` they are joined to the whole text instead. ``few`` goes to the source.
     """
     answered = F.col("error_text").isNull() & F.col("reply_rows").isNotNull()
     if all_reply_rows:
         text, unread = _whole_text(), F.lit(0)
     else:
         text, unread = _first_row(), F.greatest(F.size("reply_rows") - 1, F.lit(0))
-    return source.answer(objects.select(OBJECT_KEY)).select(
+    return source.answer(objects.select(OBJECT_KEY), few).select(
         *OBJECT_KEY,
         F.when(answered, text).otherwise("").alias("ddl_output"),
         F.col("error_text").alias("error_message"),
@@ -34,8 +34,22 @@ def verify_definitions(definitions: DataFrame, source: DefinitionSource) -> Data
     """Compare stored definitions with the source's whole present text.
 
     The ``verdict`` is unavailable, same, cut_short (only the first reply row was stored) or
-    changed. The stored side travels as a digest and a length, not as text.
+    changed.
     """
+    source_chars = F.length("present").cast("long").alias("source_chars")
+    compared = _compared(definitions, source)
+    return compared.select(*OBJECT_KEY, "verdict", "stored_chars", source_chars)
+
+
+def corrected_definitions(definitions: DataFrame, source: DefinitionSource) -> DataFrame:
+    """The whole present text, as a fetched outcome, of those that are cut short or changed."""
+    wrong = _compared(definitions, source).where(F.col("verdict").isin("cut_short", "changed"))
+    no_error = F.lit(None).cast("string").alias("error_message")
+    return wrong.select(*OBJECT_KEY, F.col("present").alias("ddl_output"), no_error)
+
+
+def _compared(definitions: DataFrame, source: DefinitionSource) -> DataFrame:
+    """Each object's ``present`` text and ``verdict``. The stored text travels only as a digest."""
     stored = definitions.select(
         *OBJECT_KEY,
         F.sha2("ddl_output", 256).alias("digest"),
@@ -48,16 +62,7 @@ def verify_definitions(definitions: DataFrame, source: DefinitionSource) -> Data
         .when(F.sha2(_first_row(), 256) == F.col("digest"), "cut_short")
         .otherwise("changed")
     )
-    return (
-        source.answer(stored)
-        .withColumn("present", present)
-        .select(
-            *OBJECT_KEY,
-            verdict.alias("verdict"),
-            "stored_chars",
-            F.length("present").cast("long").alias("source_chars"),
-        )
-    )
+    return source.answer(stored).withColumn("present", present).withColumn("verdict", verdict)
 
 
 def _first_row() -> Column:

@@ -3,11 +3,13 @@
 The source pads names with spaces. They are trimmed here, once; case is kept and matters.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from schemaferry.functions.names import target_name, type_of_kind
-from schemaferry.model import OBJECT_KEY, TYPE_OF_KIND
+from schemaferry.model import OBJECT_KEY, OBJECT_TYPES, TYPE_OF_KIND
 from schemaferry.operators.ordering import totals_before
 from schemaferry.operators.skew import join_on_hot_key
 
@@ -55,15 +57,20 @@ def extractable_objects(dictionary: DataFrame) -> DataFrame:
     return extractable_entries(dictionary).select(OBJECT_KEY).distinct()
 
 
-def objects_in(dictionary: DataFrame, dbs: DataFrame) -> DataFrame:
-    """The distinct extractable objects of the spaces named in the ``db`` column of ``dbs``."""
-    entries = extractable_entries(dictionary).select(OBJECT_KEY)
-    return join_on_hot_key(entries, dbs, ["db"], "left_semi").distinct()
+def objects_in(
+    dictionary: DataFrame, dbs: DataFrame, types: Collection[str] = tuple(OBJECT_TYPES)
+) -> DataFrame:
+    """The distinct objects of these ``types`` in the spaces named by the ``db`` of ``dbs``."""
+    kinds = [kind for kind, object_type in TYPE_OF_KIND.items() if object_type in types]
+    entries = dictionary_entries(dictionary.where(F.col("tablekind").isin(kinds)))
+    return join_on_hot_key(entries.select(OBJECT_KEY), dbs, ["db"], "left_semi").distinct()
 
 
-def inventory(databases: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """The distinct extractable objects of all databases, leaving out those of users."""
-    return objects_in(dictionary, database_names(databases))
+def inventory(
+    databases: DataFrame, dictionary: DataFrame, types: Collection[str] = tuple(OBJECT_TYPES)
+) -> DataFrame:
+    """The distinct objects of these ``types`` in all databases, leaving out those of users."""
+    return objects_in(dictionary, database_names(databases), types)
 
 
 def counts_by_type(databases: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from schemaferry.functions import table_ddl
 from schemaferry.functions.sql_text import limit_nesting
-from schemaferry.model import NAME_KEY
+from schemaferry.model import NAME_KEY, OBJECT_KEY
 from schemaferry.operators.groups import name_groups
 from schemaferry.workspace import materialize
 
@@ -16,28 +16,24 @@ def table_texts(definitions: DataFrame) -> DataFrame:
     return tables.withColumn("ddl", limit_nesting(F.col("ddl_output")))
 
 
-def table_columns(definitions: DataFrame, *keep: str) -> DataFrame:
+def table_columns(definitions: DataFrame) -> DataFrame:
     """One row per column: ``position`` from 1, ``column_name``, ``data_type``, ``not_null``."""
     item = F.col("item")
-    items = F.posexplode(table_ddl.column_items(F.col("ddl"))).alias("index", "item")
-    return (
-        table_texts(definitions)
-        .select(*NAME_KEY, *keep, items)
-        .select(
-            *NAME_KEY,
-            *keep,
-            (F.col("index") + 1).alias("position"),
-            table_ddl.column_name(item).alias("column_name"),
-            table_ddl.column_type(item).alias("data_type"),
-            table_ddl.is_not_null(item).alias("not_null"),
-        )
+    return _declarations(definitions).select(
+        *NAME_KEY,
+        (F.col("index") + 1).alias("position"),
+        table_ddl.column_name(item).alias("column_name"),
+        table_ddl.column_type(item).alias("data_type"),
+        table_ddl.is_not_null(item).alias("not_null"),
     )
 
 
-def type_usage(columns: DataFrame) -> DataFrame:
+def type_usage(definitions: DataFrame) -> DataFrame:
     """For each data type, the columns, tables and databases that use it."""
     return (
-        columns.groupBy("data_type", *NAME_KEY)
+        _declarations(definitions)
+        .withColumn("data_type", table_ddl.column_type(F.col("item")))
+        .groupBy(*OBJECT_KEY, "data_type")
         .agg(F.count("data_type").alias("columns"))
         .where("columns > 0")
         .groupBy("data_type", "db")
@@ -124,6 +120,11 @@ def physical_design(definitions: DataFrame) -> DataFrame:
     )
 
 
+def _declarations(definitions: DataFrame) -> DataFrame:
+    items = F.posexplode(table_ddl.column_items(F.col("ddl"))).alias("index", "item")
+    return table_texts(definitions).select(*OBJECT_KEY, items)
+
+
 def _columns(ddl: Column) -> Column:
     return F.transform(
         table_ddl.column_items(ddl),

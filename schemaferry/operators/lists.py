@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 
 from schemaferry.functions.names import split_qualified_name
 from schemaferry.model import OBJECT_KEY, OBJECT_TYPES, WILDCARD
-from schemaferry.operators.inventory import dictionary_entries, extractable_entries
+from schemaferry.operators.inventory import (
+    dictionary_entries,
+    extractable_entries,
+    extractable_objects,
+)
 from schemaferry.operators.skew import join_on_hot_key
 
 USABLE_VERDICTS = ["wildcard", "explicit"]
@@ -66,6 +70,13 @@ def wildcard_databases(entries: DataFrame, per: Sequence[str] = ()) -> DataFrame
     return parse_entries(entries).where("verdict = 'wildcard'").select(*per, "db").distinct()
 
 
+def wildcard_reach(entries: DataFrame, dictionary: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The databases that a list takes whole, each with the number of ``objects`` that means."""
+    sizes = extractable_objects(dictionary).groupBy("db").agg(F.count("*").alias("objects"))
+    reach = wildcard_databases(entries, per).join(sizes, "db", "left")
+    return reach.select(*per, "db", F.zeroifnull("objects").alias("objects"))
+
+
 def named_objects(entries: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The objects that a list names one by one, repeats included, whether or not they exist."""
     explicit = parse_entries(entries).where("verdict = 'explicit'")

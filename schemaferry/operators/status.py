@@ -107,6 +107,12 @@ def object_status(history: DataFrame) -> DataFrame:
 
 
 def newest_rows(history: DataFrame, count: int) -> DataFrame:
-    """The newest rows. All other columns break ties, so the choice is repeatable."""
+    """The newest rows. All other columns break ties, so the choice is repeatable.
+
+    Their times are found first, so that the texts of older row groups are never read.
+    """
+    newest_times = history.select("timestamp").orderBy(F.desc("timestamp")).limit(count)
+    since = newest_times.agg(F.unix_micros(F.min("timestamp"))).first()[0]
+    recent = history.where(F.col("timestamp") >= F.timestamp_micros(F.lit(since).cast("long")))
     others = [column for column in HISTORY_COLUMNS if column != "timestamp"]
-    return history.orderBy(F.desc("timestamp"), *others).limit(count)
+    return recent.orderBy(F.desc("timestamp"), *others).limit(count)

@@ -10,15 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from schemaferry.functions.times import utc_now
-from schemaferry.model import EXTRACTION, FIRST_PASS, SELECTIVE_PASS
+from schemaferry.model import EXTRACTION, FIRST_PASS, OBJECT_KEY, SELECTIVE_PASS
 from schemaferry.operators.coverage import not_logged_in, out_of_date
-from schemaferry.operators.fetch import fetch_definitions
+from schemaferry.operators.definitions import current_definitions
+from schemaferry.operators.fetch import corrected_definitions, fetch_definitions
 from schemaferry.operators.lists import both_lists, unusable_entries
 from schemaferry.operators.scope import full_scope, selected_scope
 from schemaferry.operators.status import failures_of_pass, last_numbered_pass
 from schemaferry.sources.history_table import HistoryTable, Run, RunReport
 from schemaferry.sources.list_files import read_list
 from schemaferry.sources.warehouse import Warehouse
+from schemaferry.workspace import materialize
 
 
 class Flow(StrEnum):
@@ -50,19 +52,24 @@ def decide_flow(history: HistoryTable, has_include_list: bool) -> Decision:
 class Extraction:
     """Runs passes from a warehouse into a history table.
 
-    Each pass is a single Spark plan from the listings to the append, so every definition is
-    requested once and no object list leaves the executors. A refused request fails its row; a
-    failed connection fails the run, which then logs nothing. List entries that cannot be used
-    are appended, with the reason, to the table ``<history>_rejects``.
+    Every definition is requested once, and no object list leaves the executors. A refused
+    request fails its row; a failed connection fails the run, and nothing of the append under way
+    is logged. List entries that cannot be used go, with the reason, to ``<history>_rejects``.
 
     ``all_reply_rows`` stores long definitions whole, instead of the first row of the reply.
+    ``instalments`` logs a first pass in so many appends, so that a stop costs only one of them.
     """
 
     warehouse: Warehouse
     history: HistoryTable
     all_reply_rows: bool = False
+    instalments: int = 1
     clock: Callable[[], datetime] = utc_now
 
+    def __post_init__(self):
+        if self.instalments < 1:
+            raise ValueError("a pass takes at least one instalment")
+
     def run(self, include_path: str | None = None, exclude_path: str | None = None) -> RunReport:
         """Do the next run of the migration, as ``decide_flow`` chooses it."""
         flow, pass_number = decide_flow(self.history, bool(include_path))
@@ -78,8 +85,9 @@ class Extraction:
         On a new history that is all of them. After a pass that stopped it is the remainder.
         """
         run = self._start(FIRST_PASS, exclude_path=exclude_path)
-        scope = self._full_scope(exclude_path)
-        return self._extract(run, not_logged_in(scope, self.history.read(), FIRST_PASS))
+        due = not_logged_in(self._full_scope(exclude_path), self.history.read(), FIRST_PASS)
+        parts = (self._fetch(part, few=False) for part in _dealt(due, self.instalments))
+        return self.history.log_in_parts(run, parts)
 
     def selective_pass(self, include_path: str, exclude_path: str | None = None) -> RunReport:
         """Extract the objects of an include list, less the exclusions."""
@@ -92,6 +100,16 @@ class Extraction:
         run = self._start(SELECTIVE_PASS, exclude_path=exclude_path)
         return self._extract(run, out_of_date(self._full_scope(exclude_path), self.history.read()))
 
+    def repair_pass(self) -> RunReport:
+        """Log anew, as a selective run, the stored definitions that are cut short or outdated.
+
+        Every object that has a definition is requested, and its whole text is compared. One that
+        the source now refuses keeps what is stored.
+        """
+        stored = current_definitions(self.history.read())
+        corrections = corrected_definitions(stored, self.warehouse.definitions)
+        return self.history.log(self._start(SELECTIVE_PASS), corrections)
+
     def rerun(self) -> RunReport | None:
         """Retry the failures of the last numbered pass; None if there was no first pass.
 
@@ -115,8 +133,10 @@ class Extraction:
         return self._extract(self._start(failed_pass + 1), failures)
 
     def _extract(self, run: Run, objects: DataFrame) -> RunReport:
-        outcomes = fetch_definitions(objects, self.warehouse.definitions, self.all_reply_rows)
-        return self.history.log(run, outcomes)
+        return self.history.log(run, self._fetch(objects, few=True))
+
+    def _fetch(self, objects: DataFrame, few: bool) -> DataFrame:
+        return fetch_definitions(objects, self.warehouse.definitions, self.all_reply_rows, few)
 
     def _start(
         self, pass_number: int, include_path: str | None = None, exclude_path: str | None = None
@@ -141,3 +161,12 @@ class Extraction:
 
     def _list(self, path: str | None) -> DataFrame:
         return read_list(self.history.spark, path)
+
+
+def _dealt(objects: DataFrame, parts: int) -> list[DataFrame]:
+    """The objects in so many parts of about equal size. The listings are read only once."""
+    if parts == 1:
+        return [objects]
+    part = F.pmod(F.xxhash64(*OBJECT_KEY), parts).alias("part")
+    stored = materialize(objects.select(*OBJECT_KEY, part), partition_by=["part"])
+    return [stored.where(F.col("part") == number) for number in range(parts)]

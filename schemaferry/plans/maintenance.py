@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from schemaferry.functions.history_rows import failed
 from schemaferry.functions.names import translate_value
 from schemaferry.model import HISTORY_COLUMNS, HISTORY_SCHEMA, OBJECT_KEY
-from schemaferry.operators.audit import REPEATED, audit_rows, mark_archivable, resolutions
+from schemaferry.operators.audit import REPEATED, audit_rows, mark_resolved
 from schemaferry.sources.appends import insert_into
 from schemaferry.sources.folders import Editions
 from schemaferry.sources.history_table import HistoryTable
@@ -87,11 +87,10 @@ class Archive:
         _require_pass_folders(self._history)
         move = self._next_move()
         rows = self._history.read()
-        resolved = materialize(resolutions(rows))
-        old_failures = rows.where(failed() & (F.col("timestamp") < F.lit(before)))
-        leaving = materialize(
-            mark_archivable(old_failures, resolved, before).where("archivable").drop("archivable")
-        )
+        is_old_failure = failed() & (F.col("timestamp") < F.lit(before))
+        # Only the failures are joined. The other rows, which hold the texts, are not shuffled.
+        old_failures = materialize(mark_resolved(rows.where(is_old_failure), rows))
+        leaving = old_failures.where("is_resolved").drop("is_resolved")
         passes = leaving.agg(F.collect_set("pass_number")).first()[0]
 
         retired = []
@@ -99,9 +98,10 @@ class Archive:
             copied = self._spark.table(self._name).where(F.col("move") == move).drop("move")
             uncopied = leaving if copied.isEmpty() else leaving.exceptAll(copied)
             insert_into(self._name, uncopied, move=move)
-            touched = rows.where(F.col("pass_number").isin(passes))
-            staying = mark_archivable(touched, resolved, before).where("NOT archivable")
-            retired = self._history.replace_passes(passes, staying.drop("archivable"))
+            unresolved = old_failures.where("NOT is_resolved").drop("is_resolved")
+            staying = rows.where(~is_old_failure.eqNullSafe(True)).unionByName(unresolved)
+            touched = F.col("pass_number").isin(passes)
+            retired = self._history.replace_passes(passes, staying.where(touched))
         completed = f"'{_COMPLETED_MOVES}' = {move}"
         self._spark.sql(f"ALTER TABLE {self._name} SET TBLPROPERTIES ({completed})")
         return retired

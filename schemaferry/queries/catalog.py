@@ -58,3 +58,9 @@ def catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The objects that were never extracted, have changed since, or are gone."""
     snapshot = Snapshot(spark, data_dir)
     return coverage.catalog_drift(snapshot.dictionary, snapshot.history)
+
+
+def stale_deployments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The objects in each target catalog that the source has since altered or dropped."""
+    snapshot = Snapshot(spark, data_dir)
+    return coverage.stale_deployments(snapshot.dictionary, snapshot.history)

@@ -78,14 +78,27 @@ SELECT db, count(*) AS in_scope,
        count(*) FILTER (class = 'extracted') / count(*) AS coverage
 FROM classed GROUP BY db"""
 
-CATALOG_DRIFT = f"""
-WITH {DICTIONARY}, {HISTORY},
+_PRESENT = """
 present AS (
   SELECT db, object, object_type, true AS in_source,
          greatest(max(createtimestamp), max(lastaltertimestamp)) AS changed_at
-  FROM dictionary WHERE object_type IS NOT NULL GROUP BY ALL)
+  FROM dictionary WHERE object_type IS NOT NULL GROUP BY ALL)"""
+
+CATALOG_DRIFT = f"""
+WITH {DICTIONARY}, {HISTORY}, {_PRESENT}
 SELECT db, object, object_type,
        CASE WHEN extracted_at IS NULL THEN 'unextracted' WHEN in_source IS NULL THEN 'dropped'
             WHEN changed_at > extracted_at THEN 'altered' END AS drift,
        changed_at, extracted_at
 FROM present FULL JOIN extracted USING (db, object, object_type) WHERE drift IS NOT NULL"""
+
+STALE_DEPLOYMENTS = f"""
+WITH {DICTIONARY}, {HISTORY}, {_PRESENT},
+applied AS (
+  SELECT db, object, object_type, catalog, max(timestamp) AS applied_at FROM named
+  WHERE process = 'ddl_apply' AND result = 'Success' GROUP BY ALL)
+SELECT db, object, object_type, catalog,
+       CASE WHEN in_source IS NULL THEN 'dropped'
+            WHEN changed_at > applied_at THEN 'altered' END AS reason,
+       applied_at, changed_at
+FROM applied LEFT JOIN present USING (db, object, object_type) WHERE reason IS NOT NULL"""

@@ -21,7 +21,7 @@ def table_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_type_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source data types in use, and so the type mappings that the conversion needs."""
-    return layouts.type_usage(table_columns(spark, data_dir))
+    return layouts.type_usage(_definitions(spark, data_dir))
 
 
 def table_schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,6 +61,16 @@ SELECT ref_db, ref_object, dependents,
             ELSE 'never_requested' END AS reason
 FROM unmet"""
 
+EXCLUSION_IMPACT = f"""
+WITH {_REFERENCES}, {SCOPE},
+users AS (
+  SELECT ref_db, ref_object, count(*) AS dependents, min([db, object]) AS example FROM refs
+  WHERE [db, object] NOT IN (SELECT [lower(db), lower(object)] FROM kept_out) GROUP BY ALL)
+SELECT db, object, object_type, by_wildcard, by_name, dependents,
+       example[1] AS example_db, example[2] AS example_object
+FROM listed JOIN users ON ref_db = lower(db) AND ref_object = lower(object)
+WHERE list_name = 'exclude'"""
+
 DATABASE_COUPLING = f"""
 WITH {_GRAPH},
 coupled AS (

@@ -29,6 +29,13 @@ def validate_lists(
     return lists.validate_entries(entries, ["list_name"])
 
 
+def wildcard_databases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The databases that each list takes whole, and how many objects each such entry stands for."""
+    snapshot = Snapshot(spark, data_dir)
+    entries = _entries_of_both_lists(snapshot)
+    return lists.wildcard_reach(entries, snapshot.dictionary, ["list_name"])
+
+
 def excluded_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The objects that the exclude list keeps out, and by which sort of entry."""
     snapshot = Snapshot(spark, data_dir)

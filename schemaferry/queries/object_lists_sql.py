@@ -17,6 +17,12 @@ SELECT list_name, entry, entry_type, n AS copies,
             ELSE 'unknown_type' END AS verdict
 FROM counted"""
 
+WILDCARD_DATABASES = f"""
+WITH {SCOPE}
+SELECT list_name, db, count(object) AS objects
+FROM (SELECT DISTINCT list_name, db FROM entries WHERE name = '*') LEFT JOIN extractable USING (db)
+GROUP BY ALL"""
+
 EXCLUDED_SET = f"WITH {SCOPE} SELECT * EXCLUDE (list_name) FROM listed WHERE list_name = 'exclude'"
 
 SELECTIVE_PLAN = f"""

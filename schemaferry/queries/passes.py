@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from schemaferry.functions.history_rows import in_process
 from schemaferry.functions.names import show_request
-from schemaferry.model import EXTRACTION, FIRST_PASS, OBJECT_KEY
+from schemaferry.model import EXTRACTION, OBJECT_KEY
 from schemaferry.operators import fetch, status
 from schemaferry.operators.definitions import current_definitions
 from schemaferry.operators.inventory import extractable_objects, inventory
@@ -44,13 +44,10 @@ def incremental_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     return rehearsal.history.rows_of(report.run)
 
 
-def resume_stopped_pass(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that complete the saved first pass, taken as one that stopped midway."""
-    rehearsal = Rehearsal(spark, data_dir)
-    is_first_pass = in_process(EXTRACTION) & (F.col("pass_number") == FIRST_PASS)
-    rehearsal.history.append(rehearsal.snapshot.history.where(is_first_pass))
-    report = rehearsal.extraction().first_pass(rehearsal.exclude_file())
-    return rehearsal.history.rows_of(report.run)
+def repair_pass(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that a run appends for the stored definitions that are cut short or outdated."""
+    rehearsal = Rehearsal(spark, data_dir).with_saved_history()
+    return rehearsal.history.rows_of(rehearsal.extraction().repair_pass().run)
 
 
 def entry_point_runs(spark: SparkSession, data_dir: str) -> DataFrame:

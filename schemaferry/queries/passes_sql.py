@@ -19,9 +19,10 @@ last_failures AS (
   GROUP BY ALL)"""
 
 
-def _logged(objects: str, pass_number: str) -> str:
+def logged(objects: str, pass_number: str, text: str = _FIRST_ROW) -> str:
+    """SQL for the history rows that a rehearsed run logs for ``objects``."""
     return f"""
-SELECT db, object, object_type, if(error_text IS NULL, {_FIRST_ROW}, '') AS ddl_output,
+SELECT db, object, object_type, if(error_text IS NULL, {text}, '') AS ddl_output,
        error_text AS error_message, {pass_number} AS pass_number, 'ddl_extraction' AS process,
        '' AS catalog, TIMESTAMPTZ '2024-07-01 00:00:00+00' AS timestamp,
        if(error_text IS NULL, 'Success', 'Failure') AS result
@@ -35,11 +36,11 @@ def _error_of(row: str, request: str) -> str:
     AND r.attempt <= {request})"""
 
 
-GENERIC_PASS = f"WITH {SCOPE} {_logged('FROM scope', '0')}"
+GENERIC_PASS = f"WITH {SCOPE} {logged('FROM scope', '0')}"
 
-RERUN_PASS = f"WITH {HISTORY}, {_LAST_FAILURES} {_logged('FROM last_failures', 'pass_number + 1')}"
+RERUN_PASS = f"WITH {HISTORY}, {_LAST_FAILURES} {logged('FROM last_failures', 'pass_number + 1')}"
 
-SELECTIVE_PASS = f"WITH {SCOPE} {_logged('FROM included EXCEPT FROM kept_out', '-1')}"
+SELECTIVE_PASS = f"WITH {SCOPE} {logged('FROM included EXCEPT FROM kept_out', '-1')}"
 
 INCREMENTAL_PASS = f"""
 WITH {SCOPE}, {HISTORY},
@@ -48,12 +49,14 @@ due AS (
   FROM scope JOIN dictionary USING (db, object, object_type)
        LEFT JOIN extracted USING (db, object, object_type)
   WHERE extracted_at IS NULL OR lastaltertimestamp > extracted_at)
-{_logged("FROM due", "-1")}"""
+{logged("FROM due", "-1")}"""
 
-RESUME_STOPPED_PASS = f"""
-WITH {SCOPE}, {HISTORY},
-due AS (FROM scope EXCEPT SELECT db, object, object_type FROM extractions WHERE pass_number = 0)
-{_logged("FROM due", "0")}"""
+REPAIR_PASS = f"""
+WITH {HISTORY},
+due AS (
+  SELECT db, object, object_type FROM definitions {_FIRST_REPLY}
+  WHERE error_text IS NULL AND {_WHOLE_TEXT} NOT IN ('', ddl_output))
+{logged("FROM due", "-1", _WHOLE_TEXT)}"""
 
 ENTRY_POINT_RUNS = f"""
 WITH {SCOPE},

@@ -34,14 +34,14 @@ def stream_catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_object_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live status table after the whole history has streamed in."""
     board = StatusBoard(spark, work_folder(spark, "status").path)
-    replay_rows(Snapshot(spark, data_dir).history, board.start)
+    replay_rows(_outcomes(spark, data_dir), board.start)
     return board.read()
 
 
 def stream_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly failure rates and alerts after the whole history has streamed in."""
     monitor = FailureMonitor(spark, work_folder(spark, "failure_rates").path)
-    replay_rows(Snapshot(spark, data_dir).history, monitor.start)
+    replay_rows(_outcomes(spark, data_dir), monitor.start)
     return monitor.read()
 
 
@@ -56,5 +56,10 @@ def stream_history_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_stage_handoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each conversion with the applies of the following week, or with none."""
     tracker = HandoffTracker(spark, work_folder(spark, "handoffs").path)
-    replay_rows(Snapshot(spark, data_dir).history, tracker.start)
+    replay_rows(_outcomes(spark, data_dir), tracker.start)
     return tracker.read()
+
+
+def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All history rows, for the jobs that read neither texts nor messages."""
+    return Snapshot(spark, data_dir).history.drop("ddl_output", "error_message")

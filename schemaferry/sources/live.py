@@ -27,7 +27,7 @@ class LiveDefinitions:
 
     connector: Connector
 
-    def answer(self, objects: DataFrame) -> DataFrame:
+    def answer(self, objects: DataFrame, few: bool = False) -> DataFrame:
         return self.connector.execute_each(objects, safe_show_request(*map(F.col, OBJECT_KEY)))
 
 

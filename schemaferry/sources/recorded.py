@@ -18,9 +18,12 @@ class RecordedDefinitions:
 
     replies: DataFrame
 
-    def answer(self, objects: DataFrame) -> DataFrame:
-        first_replies = self.replies.where(F.col("attempt") == 1).select(*OBJECT_KEY, *_REPLY)
-        return objects.join(first_replies, OBJECT_KEY, "left")
+    def answer(self, objects: DataFrame, few: bool = False) -> DataFrame:
+        replies = self.replies.where(F.col("attempt") == 1).select(*OBJECT_KEY, *_REPLY)
+        if few:
+            objects = materialize(objects)
+            replies = _narrowed(replies, objects)
+        return objects.join(replies, OBJECT_KEY, "left")
 
 
 @dataclass
@@ -33,20 +36,31 @@ class ReplayedDefinitions:
     replies: DataFrame
     _requests: list[DataFrame] = field(default_factory=list, init=False, repr=False)
 
-    def answer(self, objects: DataFrame) -> DataFrame:
+    def answer(self, objects: DataFrame, few: bool = False) -> DataFrame:
         # The objects usually derive from the history, which will have changed by the next call.
-        objects = materialize(objects)
-        self._requests.append(objects)
-        asked = (
-            reduce(DataFrame.unionByName, self._requests)
-            .join(objects, OBJECT_KEY, "left_semi")
-            .groupBy(OBJECT_KEY)
-            .agg(F.count("*").alias("requests"))
-        )
-        usable_attempt = F.when(F.col("attempt") <= F.col("requests"), F.col("attempt"))
+        asked = materialize(self._with_request_number(objects))
+        self._requests.append(asked.select(OBJECT_KEY))
+        replies = _narrowed(self.replies, asked) if few else self.replies
+        usable_attempt = F.when(F.col("attempt") <= F.col("request"), F.col("attempt"))
         return (
-            asked.join(self.replies, OBJECT_KEY, "left")
-            .groupBy(OBJECT_KEY)
+            asked.join(replies, OBJECT_KEY, "left")
+            .groupBy(objects.columns)
             .agg(F.max_by(F.struct(*_REPLY), usable_attempt).alias("reply"))
-            .select(*OBJECT_KEY, "reply.*")
+            .select(*objects.columns, "reply.*")
         )
+
+    def _with_request_number(self, objects: DataFrame) -> DataFrame:
+        if not self._requests:
+            return objects.withColumn("request", F.lit(1))
+        earlier = reduce(DataFrame.unionByName, self._requests).groupBy(OBJECT_KEY).count()
+        request = (F.zeroifnull("count") + 1).alias("request")
+        return objects.join(earlier, OBJECT_KEY, "left").select(*objects.columns, request)
+
+
+def _narrowed(replies: DataFrame, stored_objects: DataFrame) -> DataFrame:
+    """Only the replies about these objects.
+
+    An outer join cannot broadcast the objects, and would shuffle the texts of the whole source.
+    This one can, and Spark does so if the stored objects are small enough.
+    """
+    return replies.join(stored_objects, OBJECT_KEY, "left_semi")

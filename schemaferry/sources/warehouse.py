@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 class DefinitionSource(Protocol):
     """Answers requests for definitions, a whole DataFrame of them at a time."""
 
-    def answer(self, objects: DataFrame) -> DataFrame:
+    def answer(self, objects: DataFrame, few: bool = False) -> DataFrame:
         """Add ``reply_rows`` and ``error_text`` to distinct (db, object, object_type) rows.
 
         ``reply_rows`` is the raw text, in as many rows as the source sent. ``error_text`` is
         null unless the request was refused. Every action on the result asks the source again.
+        ``few`` is a hint that the objects are a small part of the source.
         """
 
 

@@ -70,5 +70,5 @@ class ListDesk:
         history = self._history
         objects = wanted.select(OBJECT_KEY).distinct()
         due = objects.join(history.rows_of(run), OBJECT_KEY, "left_anti")
-        history.log(run, fetch_definitions(due, self._warehouse.definitions))
+        history.log(run, fetch_definitions(due, self._warehouse.definitions, few=True))
         self._receipts.merge(join_on_hot_key(wanted, history.rows_of(run), OBJECT_KEY))

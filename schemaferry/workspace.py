@@ -37,18 +37,18 @@ def unique_name(purpose: str) -> str:
     return f"schemaferry_{purpose}_{uuid.uuid4().hex}"
 
 
-def work_folder(spark: SparkSession, purpose: str) -> Folder:
-    """An unused path on shared storage."""
-    return Folder(spark, f"{shared_root(spark).rstrip('/')}/{unique_name(purpose)}")
-
-
 def scratch_folder(spark: SparkSession) -> Folder:
     """A new folder on shared storage that is removed when the application ends."""
-    folder = work_folder(spark, "scratch")
+    folder = Folder(spark, f"{shared_root(spark).rstrip('/')}/{unique_name('scratch')}")
     folder.create_temporary()
     return folder
 
 
+def work_folder(spark: SparkSession, purpose: str) -> Folder:
+    """A path that does not exist yet, inside a scratch folder of its own."""
+    return scratch_folder(spark) / purpose
+
+
 def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``frame`` to a scratch folder and read it back.
 

@@ -89,13 +89,13 @@ def run_sql(folder, sql):
 def assert_matches_sql(result, folder, sql):
     columns, expected = run_sql(folder, sql)
     assert result.columns == columns
-    inexact = {place for place, (_, kind) in enumerate(result.dtypes) if kind == "double"}
 
     def split(rows):
+        """The rows with a mark in place of each fraction, and all those fractions in order."""
         pairs = [
             (
-                tuple(value for place, value in enumerate(row) if place not in inexact),
-                [row[place] for place in sorted(inexact)],
+                tuple(float if isinstance(value, float) else value for value in row),
+                [value for value in row if isinstance(value, float)],
             )
             for row in map(comparable, rows)
         ]

@@ -4,11 +4,12 @@ from itertools import combinations
 
 import pytest
 
+from schemaferry.operators import similarity
 from schemaferry.operators.definitions import current_definitions
 from schemaferry.operators.dialect import dialect_features
 from schemaferry.operators.layouts import physical_design, table_columns
 from schemaferry.operators.references import defined_objects
-from schemaferry.operators.similarity import Likeness, similar_table_pairs
+from schemaferry.operators.similarity import Likeness, similar_table_pairs, table_families
 from tests.support import bag, history_frame, logged
 
 
@@ -46,8 +47,7 @@ def test_very_long_texts_are_read_to_their_end(spark):
     assert bag(mentions) == bag([("d", "t"), ("far", "away")])
 
 
-@pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2)])
-def test_no_similar_pair_is_missed_at_any_width(spark, threshold):
+def drifted_copies():
     pick = random.Random(8)
     tables = {}
     for width in (4, 5, 6, 10, 15, 26, 31, 33, 60, 66, 130):
@@ -56,14 +56,65 @@ def test_no_similar_pair_is_missed_at_any_width(spark, threshold):
             kept = pick.sample(original, width - pick.randint(0, width // 4))
             added = pick.sample(range(400), pick.randint(0, width // 5))
             tables[f"w{width}c{copy}"] = set(original) if copy < 3 else {*kept, *added}
-    expected = [
+    return tables
+
+
+def alike_pairs(tables, threshold):
+    return [
         ("db", a, "db", b, len(x & y) / len(x | y))
         for (a, x), (b, y) in combinations(sorted(tables.items()), 2)
         if min(len(x), len(y)) >= 5 and Fraction(len(x & y), len(x | y)) >= threshold
     ]
+
+
+def with_columns(spark, tables):
     texts = {name: f"({', '.join(f'c{n} INT' for n in names)})" for name, names in tables.items()}
-    pairs = similar_table_pairs(definitions(spark, **texts), Likeness(threshold), block_size=2)
-    assert bag(pairs) == bag(expected)
+    return definitions(spark, **texts)
+
+
+@pytest.fixture
+def comparisons(monkeypatch):
+    """The numbers of candidate pairs that the similarity search produces, repeats included."""
+    counts, verified = [], similarity._verified
+
+    def counted(candidates, *rest):
+        counts.append(candidates.count())
+        return verified(candidates, *rest)
+
+    monkeypatch.setattr(similarity, "_verified", counted)
+    return counts
+
+
+@pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2)])
+def test_no_similar_pair_is_missed_at_any_width(spark, threshold):
+    tables = drifted_copies()
+    pairs = similar_table_pairs(with_columns(spark, tables), Likeness(threshold), block_size=2)
+    assert bag(pairs) == bag(alike_pairs(tables, threshold))
+
+
+def test_families_are_what_all_alike_pairs_connect(spark):
+    pick = random.Random(9)
+    tables = {f"t{n}": set(pick.sample(range(13), pick.randint(5, 9))) for n in range(150)}
+    family = {name: {name} for name in tables}
+    for _, a, _, b, _ in alike_pairs(tables, Fraction(4, 5)):
+        family |= dict.fromkeys(joined := family[a] | family[b], joined)
+    found = table_families(with_columns(spark, tables), block_size=3)
+    assert bag(found.select("object", "group_object", "group_size")) == bag(
+        (name, min(members), len(members)) for name, members in family.items() if len(members) > 1
+    )
+
+
+def test_standard_columns_alone_do_not_make_tables_meet(spark, comparisons):
+    tables = {f"t{n}": {1, 2, 3, 4, 5, 100 + n} for n in range(500)}
+    assert similar_table_pairs(with_columns(spark, tables)).isEmpty()
+    assert sum(comparisons) == 0
+
+
+def test_a_large_family_is_found_without_comparing_all_its_members(spark, comparisons):
+    tables = {f"t{n}": {*range(12), 100 + n} for n in range(500)}
+    families = table_families(with_columns(spark, tables))
+    assert bag(families.select("group_object", "group_size")) == bag([("t0", 500)] * 500)
+    assert sum(comparisons) < 10 * 500
 
 
 def test_a_likeness_too_loose_for_an_exact_search_is_refused():

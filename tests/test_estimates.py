@@ -105,6 +105,7 @@ def test_error_templates_are_learned_with_and_without_a_code(spark):
     messages = [f"Cannot reach host {host} at the moment" for host in hosts]
     messages += [f"[Error 7] No rights on db.t{n} for 'user {n}'" for n in range(6, 9)]
     messages += [f"Timeout after {n} ms" + "\n\tat step(Channel:4)" * n for n in (1, 2, 30)]
+    messages += [f"Timeout after {n} ms" for n in range(9)]
     messages += ["The disk is full at last", "", None]
     rows = [failure(f"t{n}", error_message=message) for n, message in enumerate(messages)]
     families = error_families(history_frame(spark, [*rows, logged()]))
@@ -113,6 +114,7 @@ def test_error_templates_are_learned_with_and_without_a_code(spark):
             ("none", "Cannot reach host <*> at the moment", 6),
             ("7", "[Error 7] No rights on <*> for <*>", 3),
             ("none", "Timeout after <*> ms <trace>", 3),
+            ("none", "Timeout after <*> ms", 9),
             ("none", "The disk is full at last", 1),
             ("none", "<no message>", 2),
         ]

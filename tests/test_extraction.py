@@ -1,6 +1,9 @@
+from dataclasses import replace
+
 import pytest
 
 from schemaferry.model import DATABASES_SCHEMA, DICTIONARY_SCHEMA, REPLIES_SCHEMA
+from schemaferry.operators.inventory import inventory, objects_in
 from schemaferry.plans.extraction import Extraction, Flow, decide_flow
 from schemaferry.queries.rehearsal import hourly_clock
 from schemaferry.sources.recorded import ReplayedDefinitions
@@ -105,3 +108,39 @@ def test_reruns_stop_after_the_first_pass_that_cures_nothing(extraction):
 def test_long_definitions_can_be_stored_whole(extraction):
     Extraction(extraction.warehouse, extraction.history, all_reply_rows=True).run()
     assert extraction.history.read().where("object = 'fine'").first().ddl_output == "onetwo"
+
+
+def test_a_first_pass_in_instalments_keeps_what_it_had_done(extraction, monkeypatch):
+    job, log, logged_parts = replace(extraction, instalments=3), extraction.history.log, []
+
+    def log_until_stopped(run, outcomes):
+        if any(report.objects for report in logged_parts):
+            raise InterruptedError
+        logged_parts.append(log(run, outcomes))
+        return logged_parts[-1]
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(job.history, "log", log_until_stopped)
+        job.first_pass()
+    done = job.history.read().count()
+    assert 0 < done < 4
+    assert job.first_pass().objects == 4 - done
+    assert job.history.read().select("object").distinct().count() == 4
+
+
+def test_a_repair_logs_only_what_differs_from_the_source(extraction):
+    extraction.run()
+    repaired = extraction.history.rows_of(extraction.repair_pass().run)
+    assert bag(repaired.select("object", "ddl_output", "result")) == bag(
+        [("fine", "onetwo", "Success")]
+    )
+    assert extraction.repair_pass().objects == 0
+
+
+def test_objects_can_be_listed_by_type_and_by_space(spark):
+    databases = frame(spark, DATABASES_SCHEMA, [("a", "D", "root"), ("u", "U", "root")])
+    rows = [(db, f"{kind}1  ", kind, None, None) for db in ("a ", "u") for kind in "TVI"]
+    dictionary, user = frame(spark, DICTIONARY_SCHEMA, rows), frame(spark, "db string", [("u",)])
+    assert bag(inventory(databases, dictionary, ["view"])) == bag([("a", "V1", "view")])
+    assert bag(objects_in(dictionary, user, ["table"])) == bag([("u", "T1", "table")])
+    assert bag(objects_in(dictionary, user)) == bag([("u", "T1", "table"), ("u", "V1", "view")])

@@ -1,9 +1,19 @@
 import pytest
 
-from schemaferry.model import HISTORY_COLUMNS
+from schemaferry.model import HISTORY_COLUMNS, HISTORY_SCHEMA
 from schemaferry.operators.status import failures_of_pass
-from schemaferry.sources.history_table import HistoryTable, TableName
-from tests.support import bag, executed_plan, failure, history_frame, logged, settings
+from schemaferry.sources.history_table import HistoryTable, Run, TableName
+from schemaferry.workspace import unique_name
+from tests.support import (
+    at,
+    bag,
+    executed_plan,
+    failure,
+    history_frame,
+    logged,
+    settings,
+    write_parquet,
+)
 
 ROWS = [logged(), logged(), failure(None, pass_number=-1, ddl_output=None, process=""), failure()]
 
@@ -54,3 +64,38 @@ def test_a_rerun_reads_one_partition_and_no_text(spark, history):
     assert "= 0)" in plan.partition("PartitionFilters: [")[2].partition("]")[0]
     assert "EqualTo(result,Failure)" in plan
     assert "ddl_output" not in plan
+
+
+@pytest.fixture
+def placed_history(spark, tmp_path):
+    """An empty history table in the folder ``history`` of the test's own folder."""
+    history = HistoryTable(spark, f"{unique_name('test')}.history", database_location=str(tmp_path))
+    history.create()
+    return history
+
+
+def test_unpublished_files_of_a_killed_append_stay_out(spark, placed_history, tmp_path):
+    task = tmp_path / "history" / "_temporary" / "0" / "task_20240304_0001_m_000000"
+    write_parquet(task / "pass_number=0" / "part-0.parquet", HISTORY_SCHEMA, [logged()])
+    placed_history.append(history_frame(spark, [logged()]))
+    assert bag(placed_history.read()) == bag([logged()])
+
+
+def test_published_files_of_a_killed_run_are_seen(spark, placed_history, tmp_path, monkeypatch):
+    def publish_and_die(*_, **__):
+        write_parquet(tmp_path / "history/pass_number=0/part-0.parquet", HISTORY_SCHEMA, [logged()])
+        raise InterruptedError
+
+    monkeypatch.setattr("schemaferry.sources.history_table.insert_into", publish_and_die)
+    with pytest.raises(InterruptedError):
+        placed_history.log(Run("ddl_extraction", 0, at()), history_frame(spark, [logged()]))
+    assert bag(placed_history.read()) == bag([logged()])
+
+
+def test_a_run_is_logged_to_a_table_without_partitions(spark, history):
+    spark.sql(f"CREATE DATABASE {history.name.database}")
+    history_frame(spark, [logged("old")]).write.saveAsTable(str(history.name))
+    report = history.log(Run("ddl_extraction", 0, at()), history_frame(spark, [logged("new")]))
+    assert str(report) == "ddl_extraction pass 0: 1 objects, 0 failed"
+    assert bag(history.read()) == bag([logged("old"), logged("new")])
+    assert not history.has_pass_folders()

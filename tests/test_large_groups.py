@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from schemaferry.operators.ordering import exact_percentiles, stretches, totals_before
-from schemaferry.operators.skew import join_on_hot_key
+from schemaferry.operators.skew import join_many_to_many, join_on_hot_key
 from tests.support import at, bag, executed_plan, frame, many_tasks, settings
 
 
@@ -28,6 +28,14 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark):
         assert "skew=true" in executed_plan(joined.agg(F.sum("count")))
 
 
+def test_a_key_frequent_on_both_sides_is_joined_by_all_tasks(spark):
+    rows = spark.range(600).selectExpr("if(id % 3 = 0, 0, id) AS k", "id")
+    joined = join_many_to_many(rows, rows.withColumnRenamed("id", "other"), ["k"], block_size=5)
+    shares = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == joined.distinct().count() == 200 * 200 + 400
+    assert max(shares) < sum(shares) / 2
+
+
 def test_running_totals_carry_over_between_ranges(spark):
     pick = random.Random(3)
     rows = [(pick.choice("aHHHHHHz"), place, pick.randint(0, 9)) for place in range(400)]

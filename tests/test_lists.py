@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from schemaferry.model import DICTIONARY_SCHEMA, LIST_LINES_SCHEMA, LIST_SCHEMA
 from schemaferry.operators.spelling import suggest_names
 from schemaferry.sources.list_files import (
@@ -54,9 +56,11 @@ def edit_distance(a, b):
     return row[-1]
 
 
-def test_suggestions_equal_those_of_comparing_all_pairs(spark):
+@pytest.mark.parametrize("crowd_size", [500, 1])
+def test_suggestions_equal_those_of_comparing_all_pairs(spark, crowd_size):
     pick, letters = random.Random(2), "abB_É😀"
     names = {"".join(pick.choices(letters, k=pick.randint(1, 16))) for _ in range(120)}
+    names |= {f"daily_sales_snapshot_{pick.randrange(10**7)}" for _ in range(40)}
 
     def misspell(name):
         for _ in range(pick.randint(1, 3)):
@@ -72,4 +76,5 @@ def test_suggestions_equal_those_of_comparing_all_pairs(spark):
 
     entries = [(f"db.{name}", None) for name in typed] + [("other.a", None), ("db.*", None)]
     dictionary = frame(spark, DICTIONARY_SCHEMA, [("db", name, "I", None, None) for name in names])
-    assert bag(suggest_names(frame(spark, LIST_SCHEMA, entries), dictionary)) == bag(expected)
+    suggestions = suggest_names(frame(spark, LIST_SCHEMA, entries), dictionary, crowd_size)
+    assert bag(suggestions) == bag(expected)

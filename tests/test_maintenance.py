@@ -57,6 +57,22 @@ def test_a_large_pass_is_compacted_into_several_files(spark, history):
     assert history.read().count() == 600
 
 
+def test_a_history_in_orc_is_compacted_too(spark, history):
+    history.table_format = "orc"
+    history.append(history_frame(spark, RESOLVED + KEPT).repartition(8))
+    assert compact(history).files_after == 4
+    assert bag(history.read()) == bag(RESOLVED + KEPT)
+
+
+def test_a_table_of_another_layout_is_left_alone(spark, history):
+    spark.sql(f"CREATE DATABASE {history.name.database}")
+    history_frame(spark, RESOLVED + KEPT).write.saveAsTable(str(history.name))
+    for job in (compact, lambda table: Archive(table).take_resolved_failures(at(100))):
+        with pytest.raises(ValueError, match="one folder of plain files per pass"):
+            job(history)
+    assert bag(history.read()) == bag(RESOLVED + KEPT)
+
+
 def test_a_stop_during_compaction_loses_no_row(filled, stop_at_swap):
     stop_at_swap(2)
     with pytest.raises(InterruptedError):

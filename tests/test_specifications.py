@@ -1,22 +1,17 @@
 """Every query that has a SQL specification gives exactly its rows."""
 
-import inspect
 from importlib import import_module
 
 import pytest
 
+from schemaferry.queries.index import all_queries
 from tests.support import assert_matches_sql
 
-TOPICS = "passes catalog object_lists history reports conversion dependencies streams".split()
-
 
 def specified_queries():
-    for topic in TOPICS:
-        queries = import_module(f"schemaferry.queries.{topic}")
-        statements = vars(import_module(f"schemaferry.queries.{topic}_sql"))
-        for name, query in inspect.getmembers(queries, inspect.isfunction):
-            if name.upper() in statements:
-                yield pytest.param(query, statements[name.upper()], id=name)
+    for name, query in all_queries().items():
+        if sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None):
+            yield pytest.param(query, sql, id=name)
 
 
 @pytest.mark.parametrize("snapshot", ["awkward_snapshot", "sample_snapshot"])
