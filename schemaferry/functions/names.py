@@ -53,7 +53,7 @@ def safe_show_request(db: Column, name: Column, object_type: Column) -> Column:
 
 def target_name(name: Column) -> Column:
     """The name in a target that allows only lower-case ASCII letters, digits and underscores."""
-    return F.lower(F.regexp_replace(name, "[^A-Za-z0-9_]", "_"))
+    return F.lower(F.regexp_replace(name, r"\W", "_"))
 
 
 def folder_name(name: Column) -> Column:

@@ -8,8 +8,9 @@ any length is matched without recursion. Searches are anchored and move on in wh
 characters, written ``(?>[...]+)``, which is several times faster than trying every position.
 """
 
+import re
 import string
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ GAP = rf"(?:(?>\s+)|{COMMENT})*+"
 # Patterns follow parentheses to this depth. ``limit_nesting`` takes care of deeper ones, which
 # it swaps for two code points that Unicode reserves for a program's own use.
 _PATTERN_DEPTH = 5
-_DEEP_OPENING, _DEEP_CLOSING = "﷐", "﷑"
+_DEEP_OPENING, _DEEP_CLOSING = "\ufdd0", "\ufdd1"
 
 
 def anything_but(characters: str) -> str:
@@ -58,6 +59,17 @@ def keywords(*words: str) -> str:
     return GAP.join(f"(?i:{word}){WORD_END}" for word in words)
 
 
+def any_keyword(words: Collection[str]) -> str:
+    """``keywords`` for one of many words. Most other words are told apart by two letters."""
+
+    def letters_at(place: int) -> str:
+        letters = "".join(sorted({word[place].upper() for word in words}))
+        return f"[{letters}{letters.lower()}]"
+
+    opening = "".join(map(letters_at, range(min(2, *map(len, words)))))
+    return f"(?={opening}){keywords('|'.join(map(re.escape, words)))}"
+
+
 def up_to(words: str) -> str:
     """A pattern that skips ahead to where ``keywords`` occur outside quotes and parentheses."""
     return f"(?:(?!{words}){WORD}|{anything_but(WORD_CHARS + '(')}|{PARENTHESISED})*+"
@@ -80,9 +92,9 @@ def find_words(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(rf"\G(?:{skipped}{separators})*+({pattern})"), 1)
 
 
-def words_in_code(text: Column, words: Iterable[str]) -> Column:
+def words_in_code(text: Column, words: Collection[str]) -> Column:
     """Every use of one of ``words``, as it was written."""
-    return find_words(text, keywords("|".join(words)))
+    return find_words(text, any_keyword(words))
 
 
 def dotted_names(text: Column) -> Column:

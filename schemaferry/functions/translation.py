@@ -22,6 +22,7 @@ from schemaferry.functions.sql_text import (
     WORD,
     WORD_CHARS,
     WORD_END,
+    any_keyword,
     anything_but,
     first_match,
     keywords,
@@ -40,8 +41,7 @@ _DECIMAL = r"(?:DECIMAL|DEC|NUMERIC|NUMBER)\s*"
 
 # Source data types and the Spark types that hold their values. The first match wins.
 TYPE_RULES = [
-    ("BYTEINT", "TINYINT"),
-    ("(SMALLINT|BIGINT|DATE)", "$1"),
+    ("(TINYINT|SMALLINT|BIGINT|DATE)", "$1"),
     ("INTEGER|INT", "INT"),
     (r"FLOAT|REAL|DOUBLE\s+PRECISION", "DOUBLE"),
     (rf"{_DECIMAL}\(\s*(\d+)\s*,\s*(\d+)\s*\)", "DECIMAL($1,$2)"),
@@ -58,7 +58,7 @@ TYPE_RULES = [
     (r"PERIOD\s*\(\s*(DATE|TIMESTAMP)", "STRUCT<PERIOD_BEGIN: $1, PERIOD_END: $1>"),
 ]
 
-# Abbreviations and function names that only need another spelling.
+# Abbreviations, operators, types and functions that only need another spelling.
 WORD_RULES = {
     "SEL": "SELECT",
     "INS": "INSERT",
@@ -66,12 +66,24 @@ WORD_RULES = {
     "DEL": "DELETE",
     "MINUS": "EXCEPT",
     "EXEC": "CALL",
+    "EQ": "=",
+    "NE": "<>",
+    "LT": "<",
+    "LE": "<=",
+    "GT": ">",
+    "GE": ">=",
+    "BYTEINT": "TINYINT",
+    "CHARS": "char_length",
     "OREPLACE": "replace",
     "OTRANSLATE": "translate",
 }
 
 # Words whose meaning Spark cannot reproduce. A statement that still holds one is not converted.
-UNSUPPORTED_WORDS = ["HASHROW", "HASHBUCKET", "HASHAMP", "QUALIFY", "SAMPLE", "TOP", "LOCKING"]
+UNSUPPORTED_WORDS = [
+    *["HASHROW", "HASHBUCKET", "HASHAMP", "CSUM", "MAVG", "MDIFF", "MSUM"],
+    *["QUALIFY", "SAMPLE", "TOP", "LOCKING", "NORMALIZE"],
+    *["MOD", "OVERLAPS", "CASESPECIFIC", "FORMAT", "NAMED", "TITLE"],
+]
 
 _DOTTED = rf"{NAME}(?:\.{NAME})*+"
 
@@ -116,7 +128,7 @@ def respell(text: Column) -> Column:
         )
 
     # Only tokens that change stand alone; the text between them stays in one piece.
-    plain_word = rf"(?!{keywords('|'.join(WORD_RULES))})(?>\w+)(?![$#])"
+    plain_word = rf"(?!{any_keyword(WORD_RULES)})(?>\w+)(?![$#])"
     plain = rf"""(?:(?>[^{WORD_CHARS}'"/-]+)|{plain_word}|-(?!-)|/(?!\*))++"""
     tokens = F.regexp_extract_all(text, F.lit(f"{plain}|{HIDDEN}|{WORD}"), 0)
     return F.array_join(F.transform(tokens, respell_token), "")

@@ -12,6 +12,7 @@ from schemaferry.functions.names import target_name, type_of_kind
 from schemaferry.model import OBJECT_KEY, OBJECT_TYPES, TYPE_OF_KIND
 from schemaferry.operators.ordering import totals_before
 from schemaferry.operators.skew import join_on_hot_key
+from schemaferry.workspace import materialize
 
 # The listing's letter for a database; users, who can hold objects too, have another.
 DATABASE_KIND = "D"
@@ -98,7 +99,7 @@ def with_target_names(objects: DataFrame) -> DataFrame:
 def name_collisions(objects: DataFrame) -> DataFrame:
     """Those of the distinct objects whose target name another has too, with ``group_size``."""
     target = ["target_db", "target_name"]
-    renamed = with_target_names(objects)
+    renamed = materialize(with_target_names(objects))
     shared_names = (
         renamed.groupBy(target).agg(F.count("*").alias("group_size")).where("group_size > 1")
     )

@@ -8,19 +8,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from schemaferry.functions.times import utc_now
-from schemaferry.model import APPLY, TRANSPILE
+from schemaferry.model import APPLY, OBJECT_KEY, TRANSPILE
 from schemaferry.operators.conversion import convert_definitions
 from schemaferry.operators.definitions import current_definitions
 from schemaferry.operators.deployment import plan_release
 from schemaferry.operators.inventory import listed_spaces
+from schemaferry.operators.progress import stage_backlog
+from schemaferry.operators.skew import join_on_hot_key
 from schemaferry.plans.targets import Target
 from schemaferry.sources.history_table import HistoryTable, Run, RunReport
+from schemaferry.workspace import materialize
 
 
-def transpile(history: HistoryTable, clock: Callable[[], datetime] = utc_now) -> RunReport:
-    """Convert every current definition, and log the results as the next transpile pass."""
+def transpile(
+    history: HistoryTable, pending_only: bool = False, clock: Callable[[], datetime] = utc_now
+) -> RunReport:
+    """Convert the current definitions, and log the results as the next transpile pass.
+
+    ``pending_only`` leaves out those whose present text has been converted successfully before.
+    """
     run = Run(TRANSPILE, history.next_pass(TRANSPILE), clock())
-    return history.log(run, convert_definitions(current_definitions(history.read())))
+    rows = history.read()
+    if pending_only:
+        pending = stage_backlog(rows).where(F.col("next_process") == TRANSPILE)
+        rows = join_on_hot_key(rows, materialize(pending), OBJECT_KEY, "left_semi")
+    return history.log(run, convert_definitions(current_definitions(rows)))
 
 
 def deploy(

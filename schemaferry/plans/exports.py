@@ -21,6 +21,13 @@ from schemaferry.workspace import materialize, shuffle_width
 SCRIPT_ORDER = ["table", "udf", "view", "macro", "procedure"]
 SCRIPT_SEPARATOR = "\n\n"
 
+# Scripts are for people. On a mounted disk Hadoop would put a checksum file beside each one,
+# and refuse to read it once it has been edited.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 @dataclass(frozen=True)
 class ScriptExport:
@@ -68,7 +75,7 @@ class ScriptExport:
         )
         with Editions(self.spark, self.path).publish() as edition:
             index.write.parquet((edition / "index").path)
-            by_database = scripts.write.partitionBy("db")
+            by_database = scripts.write.options(**_NO_CHECKSUM_FILES).partitionBy("db")
             by_database.text((edition / "scripts").path, lineSep=SCRIPT_SEPARATOR)
 
     @property

@@ -7,6 +7,7 @@ delete no files; they return the folders that the table no longer uses.
 import math
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import accumulate
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -23,6 +24,9 @@ from schemaferry.workspace import materialize
 
 _COMPLETED_MOVES = "schemaferry.completed_moves"
 
+# To keep the cluster busy, a small table is compacted into files of down to this size.
+_SMALLEST_FILE_BYTES = 16 * 2**20
+
 
 @dataclass(frozen=True)
 class Compaction:
@@ -36,32 +40,39 @@ class Compaction:
 def compact(history: HistoryTable, target_file_bytes: int = 256 * 2**20) -> Compaction:
     """Rewrite the passes that have more files than their size calls for, keeping every row.
 
-    A large pass is spread over as many tasks as it gets files. Rows are sorted by process and
-    time within each file, so that filters on those can skip row groups.
+    Every new file is written by a task of its own, however unequal the passes are. Rows are
+    sorted by process and time within it, so that filters on those can skip row groups.
     """
     _require_pass_folders(history)
     sizes = history.files().groupBy("pass_number").agg(F.count("*"), F.sum("file_size")).collect()
     files_before = sum(files for _, files, _ in sizes)
+    bytes_per_core = sum(size for *_, size in sizes) / history.spark.sparkContext.defaultParallelism
+    file_bytes = min(target_file_bytes, max(bytes_per_core, _SMALLEST_FILE_BYTES))
     wanted_files = {
         number: wanted
         for number, files, size in sizes
-        if (wanted := math.ceil(size / target_file_bytes)) < files
+        if (wanted := math.ceil(size / file_bytes)) < files
     }
     if not wanted_files:
         return Compaction(files_before, files_before, [])
+    retired = history.replace_passes(wanted_files, _dealt_to_files(history.read(), wanted_files))
+    return Compaction(files_before, history.files().count(), retired)
 
+
+def _dealt_to_files(rows: DataFrame, files_of_pass: dict[int, int]) -> DataFrame:
+    """The rows of these passes, in one sorted partition for each file."""
+    number = F.col("pass_number")
+    first_file = dict(zip(files_of_pass, accumulate(files_of_pass.values(), initial=0)))
     # The split that a row comes from spreads even identical rows, and is the same on a retry.
-    place = F.xxhash64("_metadata.file_path", "_metadata.file_block_start", *OBJECT_KEY)
-    rows = (
-        history.read()
-        .where(F.col("pass_number").isin(*wanted_files))
-        .withColumn("file", F.pmod(place, translate_value(F.col("pass_number"), wanted_files)))
-        .repartition(sum(wanted_files.values()), "pass_number", "file")
+    lot = F.xxhash64("_metadata.file_path", "_metadata.file_block_start", *OBJECT_KEY, "timestamp")
+    file = translate_value(number, first_file) + F.pmod(lot, translate_value(number, files_of_pass))
+    return (
+        rows.where(number.isin(*files_of_pass))
+        .select(*HISTORY_COLUMNS, file.cast("int").alias("file"))
+        .repartitionById(sum(files_of_pass.values()), "file")
         .sortWithinPartitions("pass_number", "process", "timestamp")
-        .select(HISTORY_COLUMNS)
+        .drop("file")
     )
-    retired = history.replace_passes(wanted_files, rows)
-    return Compaction(files_before, history.files().count(), retired)
 
 
 class Archive:

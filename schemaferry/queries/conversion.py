@@ -62,7 +62,7 @@ def definition_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def transpile_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows logged by converting every stored definition to Spark SQL."""
     history = Rehearsal(spark, data_dir).with_saved_history().history
-    return history.rows_of(transpile(history, hourly_clock()).run)
+    return history.rows_of(transpile(history, clock=hourly_clock()).run)
 
 
 def apply_definitions(spark: SparkSession, data_dir: str, catalog: str = "rehearsal") -> DataFrame:

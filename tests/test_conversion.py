@@ -5,7 +5,7 @@ import pytest
 from schemaferry.operators import conversion, deployment
 from schemaferry.operators.conversion import convert_definitions
 from schemaferry.operators.definitions import current_definitions
-from schemaferry.plans.deployment import deploy
+from schemaferry.plans.deployment import deploy, transpile
 from schemaferry.plans.targets import ConnectedTarget
 from schemaferry.queries.common_sql import HISTORY
 from schemaferry.queries.conversion import apply_definitions, transpile_definitions
@@ -23,7 +23,7 @@ CONVERTIBLE = {
         replace VIEW Shop.Best AS LOCKING ROW FOR ACCESS
         SEL a.item#, OREPLACE(a.note, '--', 'sel') AS note FROM shop."Price List" a
         QUALIFY ROW_NUMBER() OVER (PARTITION BY a.item# ORDER BY a."net, (kg)" DESC) = 1
-        UNION ALL SEL 9, 'it''s \\ "x"'
+        UNION ALL SEL 9, 'it''s \\ "x"' WHERE CHARS('ab') GT CAST(1 AS BYTEINT)
         MINUS SEL item#, note FROM "Shop"."Price List" QUALIFY RANK() OVER (ORDER BY item#) = 3;""",
     ("Twice", "udf"): """REPLACE FUNCTION Shop.Twice (x DECIMAL(18,2), y BYTEINT)
         RETURNS DECIMAL(18,2) LANGUAGE SQL DETERMINISTIC /* ; */ RETURN x * 2 + y;""",
@@ -109,6 +109,17 @@ def test_every_definition_is_logged_and_every_conversion_parses(spark, sample_sn
         parser.parsePlan(statement.split("LANGUAGE SQL\n")[-1])
 
 
+def test_a_later_conversion_can_keep_to_what_has_changed(spark, history):
+    def table(name, hours, column):
+        return logged(name, hours, ddl_output=f"CREATE TABLE db.{name} ({column} INTEGER)")
+
+    rows = [table(name, 0, "a") for name in ("same", "changed", "new")]
+    rows += [logged(name, 1, process="transpile") for name in ("same", "changed")]
+    history.append(history_frame(spark, [*rows, table("same", 2, "a"), table("changed", 2, "b")]))
+    converted = history.rows_of(transpile(history, pending_only=True).run)
+    assert bag(converted.select("object", "pass_number")) == bag([("changed", 1), ("new", 1)])
+
+
 def test_objects_are_released_after_everything_they_use(spark, tiny_snapshot):
     rows = apply_definitions(spark, tiny_snapshot).collect()
     defined = run_sql(tiny_snapshot, f"WITH {HISTORY} SELECT * FROM definitions")[1]
