@@ -198,13 +198,12 @@ class HistoryTable:
         by pass. Wherever the job stops, each pass is wholly old or wholly new. No file is
         deleted, so running readers finish undisturbed. This needs ``has_pass_folders``.
         """
-        details = dict(self._description())
         partitions = {number: f"PARTITION (pass_number = {number:d})" for number in passes}
-        retired = [dict(self._description(one))["Location"] for one in partitions.values()]
+        retired = [self._detail("Location", partition) for partition in partitions.values()]
 
         files_before = set(self.read().inputFiles())
-        staged = Folder(self.spark, details["Location"]) / f"_{unique_name('rewrite')}"
-        rows.write.format(details["Provider"]).partitionBy("pass_number").save(staged.path)
+        staged = Folder(self.spark, self._detail("Location")) / f"_{unique_name('rewrite')}"
+        rows.write.format(self._detail("Provider")).partitionBy("pass_number").save(staged.path)
         if set(self.read().inputFiles()) != files_before:
             raise RuntimeError(f"{self.name} changed during the rewrite and was left as it is")
 
@@ -236,6 +235,10 @@ class HistoryTable:
         self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
         return True
 
+    def _detail(self, label: str, partition: str = "") -> str:
+        # A partition's description goes on with that of its table, under the same labels.
+        return next(value for key, value in self._description(partition) if key == label)
+
     def _description(self, partition: str = "") -> list[tuple[str, str]]:
         lines = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} {partition}").collect()
         return [(line.col_name, line.data_type) for line in lines]

@@ -40,7 +40,9 @@ class ReplayedDefinitions:
         # The objects usually derive from the history, which will have changed by the next call.
         asked = materialize(self._with_request_number(objects))
         self._requests.append(asked.select(OBJECT_KEY))
-        replies = _narrowed(self.replies, asked) if few else self.replies
+        replies = self.replies.where(F.col("attempt") <= len(self._requests))
+        if few:
+            replies = _narrowed(replies, asked)
         usable_attempt = F.when(F.col("attempt") <= F.col("request"), F.col("attempt"))
         return (
             asked.join(replies, OBJECT_KEY, "left")

@@ -3,9 +3,10 @@ from pathlib import Path
 import pytest
 
 from schemaferry.cli import main
+from schemaferry.model import HISTORY_SCHEMA
 from schemaferry.queries.index import all_queries
 from schemaferry.sources.list_files import read_list
-from tests.support import bag
+from tests.support import bag, failure, logged, write_parquet
 
 # A client module for a source with one table. Its log-in is made up for the test.
 CLIENT = '''
@@ -77,6 +78,19 @@ def test_a_migration_from_first_pass_to_release(spark, history, run, tiny_snapsh
     )
 
 
+def test_arriving_rows_are_ingested_watched_audited_and_archived(history, run, tmp_path, capsys):
+    rows = [failure("a"), logged("a", 1, pass_number=1), logged("*")]
+    write_parquet(tmp_path / "inbox" / "rows.parquet", HISTORY_SCHEMA, rows * 2)
+    run("ingest", "--inbox", tmp_path / "inbox", "--state", tmp_path / "ingest")
+    assert bag(history.read()) == bag(rows)
+
+    main(["watch", "status", "--inbox", str(tmp_path / "inbox"), "--state", str(tmp_path / "view")])
+    assert capsys.readouterr().out.count("Success") == 2
+    assert "bad_name" in run("audit", "--out", tmp_path / "audit")
+    assert "no longer used" in run("archive", "--before", "2024-04-01")
+    assert bag(history.read()) == bag(rows[1:])
+
+
 def test_a_client_module_gets_its_log_in_from_the_environment(
     spark, history, run, tmp_path, monkeypatch
 ):

@@ -1,3 +1,6 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 from schemaferry.plans.maintenance import Archive, audit, compact
@@ -44,6 +47,10 @@ def test_compaction_keeps_every_row_and_the_table_takes_appends(spark, filled):
     result = compact(filled)
     assert result.files_before > result.files_after == 4
     assert all(Folder(spark, folder).exists() for folder in result.retired_folders)
+    retired = {Path(urlparse(folder).path) for folder in result.retired_folders}
+    live_files = [Path(urlparse(file).path) for file in filled.read().inputFiles()]
+    assert len(retired) == 4
+    assert not any(retired & set(file.parents) for file in live_files)
     assert compact(filled).retired_folders == []
     filled.append(history_frame(spark, KEPT))
     assert bag(filled.read()) == bag(2 * RESOLVED + 3 * KEPT)
