@@ -60,6 +60,7 @@ def _history(command: ArgumentParser) -> None:
 def _source(command: ArgumentParser) -> None:
     _add_client(command, "--snapshot", "ask a snapshot folder instead of the live source")
     command.add_argument("--jdbc-url", help="read the listings over JDBC instead of the client")
+    _add_pairs(command, "--jdbc", "a property of the JDBC connection")
 
 
 def _target(command: ArgumentParser) -> None:

@@ -2,6 +2,7 @@
 
 import os
 from argparse import Namespace
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -14,7 +15,7 @@ from schemaferry.plans.targets import ConnectedTarget, StoredTarget
 from schemaferry.sources.connections import ClientModule, Connector, Credentials
 from schemaferry.sources.history_table import HistoryTable
 from schemaferry.sources.list_files import read_list
-from schemaferry.sources.live import JdbcListings, live_warehouse
+from schemaferry.sources.live import ALL_KINDS, EXTRACTABLE_KINDS, JdbcListings, live_warehouse
 from schemaferry.sources.snapshot import Snapshot
 from schemaferry.sources.warehouse import Warehouse
 from schemaferry.streaming.change_queue import ChangeQueue
@@ -127,7 +128,7 @@ def watch(spark: SparkSession, options: Namespace) -> None:
 def snapshot(spark: SparkSession, options: Namespace) -> None:
     """Save the source's listings, the lists and the history to a new folder, for queries."""
     Snapshot(spark, options.out).save(
-        _warehouse(spark, options),
+        _warehouse(spark, options, ALL_KINDS),
         _history(spark, options).read(),
         read_list(spark, options.include),
         read_list(spark, options.exclude),
@@ -147,12 +148,15 @@ def _history(spark: SparkSession, options: Namespace) -> HistoryTable:
     return HistoryTable(spark, options.history, options.format)
 
 
-def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
+def _warehouse(
+    spark: SparkSession, options: Namespace, slices: Sequence[str] = EXTRACTABLE_KINDS
+) -> Warehouse:
     if options.snapshot:
         return Snapshot(spark, options.snapshot).warehouse()
-    connector = _connector(options, "SOURCE")
-    listings = JdbcListings(options.jdbc_url, connector.credentials) if options.jdbc_url else None
-    return live_warehouse(spark, connector, listings)
+    connector, listings = _connector(options, "SOURCE"), None
+    if options.jdbc_url:
+        listings = JdbcListings(options.jdbc_url, connector.credentials, dict(options.jdbc))
+    return live_warehouse(spark, connector, listings, slices)
 
 
 def _connector(options: Namespace, side: str) -> Connector:

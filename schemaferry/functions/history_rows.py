@@ -45,8 +45,9 @@ def holds_definition() -> Column:
 
 def row_digest() -> Column:
     """The SHA-256 of all ten columns, which tells a null from an empty text."""
-    others = [column for column in HISTORY_COLUMNS if column != "timestamp"]
-    return F.unhex(F.sha2(F.to_json(F.struct(*others, F.unix_micros("timestamp"))), 256))
+    stand_ins = {"ddl_output": F.sha2("ddl_output", 256), "timestamp": F.unix_micros("timestamp")}
+    fields = [stand_ins.get(column, F.col(column)).alias(column) for column in HISTORY_COLUMNS]
+    return F.unhex(F.sha2(F.to_json(F.struct(fields)), 256))
 
 
 def result_of(error_message: Column) -> Column:

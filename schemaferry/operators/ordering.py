@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from schemaferry.functions.times import utc_day
@@ -94,63 +94,76 @@ def stretches(runs: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     another day, so at most two rows per day of a group ever meet in one task.
     """
     within_day = Window.partitionBy(*group, "day").orderBy("timestamp")
-    across_days = Window.partitionBy(*group, "lane").orderBy("timestamp")
-    whole_stretch = Window.partitionBy(*group, "lane", "lane_number")
-    part, timestamp = F.col("part"), F.col("timestamp")
+    number = F.first("lane_number").over(within_day) + F.col("part") - 1
+    return (
+        _joined_across_days(_daily_parts(runs, group, value), group, value)
+        .withColumn("number", number.cast("int"))
+        .where("opens")
+        .select(
+            *group,
+            value,
+            "number",
+            F.expr("part = 1 AND lane_number = 1").alias("is_first"),
+            F.col("timestamp").alias("started_at"),
+            "ended_at",
+            "runs",
+        )
+    )
 
-    def differs_from_previous(window) -> Column:
-        return ~F.col(value).eqNullSafe(F.lag(value).over(window))
 
-    next_run = F.coalesce(F.lead("run").over(within_day), F.col("runs_of_day") + 1)
-    daily = (
-        runs.select(*group, value, timestamp, utc_day(timestamp).alias("day"))
+def _daily_parts(runs: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """The stretches within each ``day``, numbered by ``part``. The last has no ``ended_at``."""
+    whole_day = Window.partitionBy(*group, "day")
+    in_order = whole_day.orderBy("timestamp")
+    next_run = F.coalesce(F.lead("run").over(in_order), F.col("runs_of_day") + 1)
+    return (
+        runs.select(*group, value, "timestamp", utc_day(F.col("timestamp")).alias("day"))
         .withColumns(
             {
-                "run": F.row_number().over(within_day),
-                "runs_of_day": F.count("*").over(Window.partitionBy(*group, "day")),
-                "opens": differs_from_previous(within_day),
+                "run": F.row_number().over(in_order),
+                "runs_of_day": F.count("*").over(whole_day),
+                "opens": _differs_from_previous(value, in_order),
             }
         )
         .where("opens")
         .withColumns(
             {
-                "part": F.row_number().over(within_day),
+                "part": F.row_number().over(in_order),
                 "runs": next_run - F.col("run"),
-                "ended_at": F.lead(timestamp).over(within_day),
+                "ended_at": F.lead("timestamp").over(in_order),
             }
         )
     )
 
-    # Stretches enclosed in a day keep to that day's lane; the others share the null lane.
+
+def _joined_across_days(parts: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Give each part the ``runs`` and ``ended_at`` of its whole stretch; the first one ``opens``.
+
+    Parts enclosed in a day keep to that day's lane. The others share the null lane, where
+    ``lane_number`` is the number of their stretch, the enclosed ones counted in.
+    """
+    part = F.col("part")
+    in_lane = Window.partitionBy(*group, "lane").orderBy("timestamp")
+    whole_stretch = Window.partitionBy(*group, "lane", "lane_number")
     is_enclosed = (part > 1) & F.col("ended_at").isNotNull()
     advance = F.when(part > 1, part - 1).otherwise(F.col("opens").cast("int"))
-    stitched = (
-        daily.withColumn("lane", F.when(is_enclosed, F.col("day")))
+    return (
+        parts.withColumn("lane", F.when(is_enclosed, F.col("day")))
         .withColumns(
             {
-                "opens": (part > 1) | differs_from_previous(across_days),
-                "ended_at": F.coalesce("ended_at", F.lead(timestamp).over(across_days)),
+                "opens": (part > 1) | _differs_from_previous(value, in_lane),
+                "ended_at": F.coalesce("ended_at", F.lead("timestamp").over(in_lane)),
             }
         )
-        .withColumn("lane_number", F.sum(advance).over(across_days))
+        .withColumn("lane_number", F.sum(advance).over(in_lane))
         .withColumns(
             {
                 "runs": F.sum("runs").over(whole_stretch),
-                "ended_at": F.max_by("ended_at", timestamp).over(whole_stretch),
+                "ended_at": F.max_by("ended_at", "timestamp").over(whole_stretch),
             }
         )
     )
-    number = F.first("lane_number").over(within_day) + part - 1
-    return (
-        stitched.withColumn("number", number.cast("int"))
-        .where("opens")
-        .select(
-            *group,
-            value,
-            "number",
-            ((part == 1) & (F.col("lane_number") == 1)).alias("is_first"),
-            timestamp.alias("started_at"),
-            "ended_at",
-            "runs",
-        )
-    )
+
+
+def _differs_from_previous(value: str, window: WindowSpec) -> Column:
+    return ~F.col(value).eqNullSafe(F.lag(value).over(window))

@@ -148,44 +148,12 @@ def stage_backlog(history: DataFrame) -> DataFrame:
     A conversion counts only if it came after the current text first appeared, and an apply only
     if it came after the last conversion.
     """
-    newest_text = F.max(F.struct("last_seen", "ddl_output", "first_seen"))
-    texts = (
-        sightings(history)
-        .groupBy(*OBJECT_KEY, "ddl_output")
-        .agg(F.min("extracted_at").alias("first_seen"), F.max("extracted_at").alias("last_seen"))
-        .groupBy(OBJECT_KEY)
-        .agg(newest_text["first_seen"].alias("text_since"))
-    )
-    later_stages = history.where(is_named() & F.col("process").isin(TRANSPILE, APPLY))
-    last_successes = (
-        later_stages.where(succeeded())
-        .groupBy(OBJECT_KEY)
-        .agg(
-            F.max(F.when(in_process(TRANSPILE), F.col("timestamp"))).alias("converted_at"),
-            F.max(F.when(in_process(APPLY), F.col("timestamp"))).alias("applied_at"),
-        )
-    )
-
-    def is_behind(done_at: str, due_at: str) -> Column:
-        return F.col(done_at).isNull() | (F.col(done_at) < F.col(due_at))
-
-    def task(process: str, due_at: str) -> Column:
-        return F.struct(F.lit(process).alias("next_process"), F.col(due_at).alias("waiting_since"))
-
-    next_task = F.when(is_behind("converted_at", "text_since"), task(TRANSPILE, "text_since")).when(
-        is_behind("applied_at", "converted_at"), task(APPLY, "converted_at")
-    )
+    waiting = materialize(_next_tasks(history))
     failed_runs = (
-        later_stages.where(failed())
+        history.where(is_named() & failed() & F.col("process").isin(TRANSPILE, APPLY))
         .select(*OBJECT_KEY, F.col("process").alias("next_process"), "timestamp")
         .distinct()
     )
-    waiting = materialize(
-        texts.join(last_successes, OBJECT_KEY, "left")
-        .withColumn("task", next_task)
-        .where("task IS NOT NULL")
-        .select(*OBJECT_KEY, "task.*")
-    )
     return (
         join_on_hot_key(failed_runs, waiting, [*OBJECT_KEY, "next_process"])
         .where("timestamp >= waiting_since")
@@ -220,3 +188,38 @@ def stage_lead_times(history: DataFrame) -> DataFrame:
     )
     percentiles = exact_percentiles(leads, group, "hours", {"median_hours": 0.5, "p90_hours": 0.9})
     return counts.join(percentiles, group, "left")
+
+
+def _next_tasks(history: DataFrame) -> DataFrame:
+    """The objects that are not done, with their ``next_process`` and ``waiting_since``."""
+    newest_text = F.max(F.struct("last_seen", "ddl_output", "first_seen"))
+    texts = (
+        sightings(history)
+        .groupBy(*OBJECT_KEY, "ddl_output")
+        .agg(F.min("extracted_at").alias("first_seen"), F.max("extracted_at").alias("last_seen"))
+        .groupBy(OBJECT_KEY)
+        .agg(newest_text["first_seen"].alias("text_since"))
+    )
+    last_successes = (
+        history.where(is_named() & succeeded() & F.col("process").isin(TRANSPILE, APPLY))
+        .groupBy(OBJECT_KEY)
+        .agg(
+            F.max(F.when(in_process(TRANSPILE), F.col("timestamp"))).alias("converted_at"),
+            F.max(F.when(in_process(APPLY), F.col("timestamp"))).alias("applied_at"),
+        )
+    )
+
+    def if_behind(process: str, done_at: str, due_at: str) -> Column:
+        task = F.struct(F.lit(process).alias("next_process"), F.col(due_at).alias("waiting_since"))
+        return F.when(F.col(done_at).isNull() | (F.col(done_at) < F.col(due_at)), task)
+
+    next_task = F.coalesce(
+        if_behind(TRANSPILE, done_at="converted_at", due_at="text_since"),
+        if_behind(APPLY, done_at="applied_at", due_at="converted_at"),
+    )
+    return (
+        texts.join(last_successes, OBJECT_KEY, "left")
+        .withColumn("task", next_task)
+        .where("task IS NOT NULL")
+        .select(*OBJECT_KEY, "task.*")
+    )

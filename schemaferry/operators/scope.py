@@ -30,33 +30,14 @@ def plan_selection(include: DataFrame, exclude: DataFrame, dictionary: DataFrame
 
     The flags are ``by_wildcard``, ``by_name``, ``in_dictionary`` and ``excluded``. A wildcard
     stands only for objects in the dictionary, so it never excludes a named object missing there.
-    Both lists are settled in one scan of the dictionary.
     """
-    entries = both_lists(include, exclude)
-    includes = F.col("list_name") == "include"
-    wildcards = (
-        parse_entries(entries)
-        .where("verdict = 'wildcard'")
-        .groupBy("db")
-        .agg(F.bool_or(includes).alias("by_wildcard"), F.bool_or(~includes).alias("excluded"))
-    )
-    known = extractable_entries(dictionary).select(*OBJECT_KEY, F.lit(True).alias("in_dictionary"))
-    named = named_objects(entries, ["list_name"]).select(
-        *OBJECT_KEY, includes.alias("by_name"), (~includes).alias("excluded")
-    )
-    flags = ["by_wildcard", "by_name", "in_dictionary", "excluded"]
-    return (
-        join_on_hot_key(known, wildcards, ["db"], "left")
-        .unionByName(named, allowMissingColumns=True)
-        .groupBy(OBJECT_KEY)
-        .agg(*[(F.count_if(flag) > 0).alias(flag) for flag in flags])
-        .where("by_wildcard OR by_name")
-    )
+    return _settle(both_lists(include, exclude), dictionary, whole_dictionary=True)
 
 
 def selected_scope(include: DataFrame, exclude: DataFrame, dictionary: DataFrame) -> DataFrame:
     """The distinct objects that the include list stands for and the exclude list does not."""
-    return plan_selection(include, exclude, dictionary).where("NOT excluded").select(OBJECT_KEY)
+    settled = _settle(both_lists(include, exclude), dictionary, whole_dictionary=False)
+    return settled.where("NOT excluded").select(OBJECT_KEY)
 
 
 def scope_ledger(databases: DataFrame, dictionary: DataFrame, exclude: DataFrame) -> DataFrame:
@@ -78,3 +59,30 @@ def scope_ledger(databases: DataFrame, dictionary: DataFrame, exclude: DataFrame
         .join(excluded_objects, OBJECT_KEY, "left")
         .select("db", "object", "tablekind", disposition.alias("disposition"))
     )
+
+
+def _settle(entries: DataFrame, dictionary: DataFrame, whole_dictionary: bool) -> DataFrame:
+    """Settle both lists in one scan of the dictionary.
+
+    Unless the ``whole_dictionary`` is wanted, only databases with a wildcard are shuffled, and
+    ``in_dictionary`` is known for those alone.
+    """
+    includes = F.col("list_name") == "include"
+    wildcards = (
+        parse_entries(entries)
+        .where("verdict = 'wildcard'")
+        .groupBy("db")
+        .agg(F.bool_or(includes).alias("by_wildcard"), F.bool_or(~includes).alias("excluded"))
+    )
+    known = extractable_entries(dictionary).select(*OBJECT_KEY, F.lit(True).alias("in_dictionary"))
+    named = named_objects(entries, ["list_name"]).select(
+        *OBJECT_KEY, includes.alias("by_name"), (~includes).alias("excluded")
+    )
+    flags = ["by_wildcard", "by_name", "in_dictionary", "excluded"]
+    return (
+        join_on_hot_key(known, wildcards, ["db"], "left" if whole_dictionary else "inner")
+        .unionByName(named, allowMissingColumns=True)
+        .groupBy(OBJECT_KEY)
+        .agg(*[(F.count_if(flag) > 0).alias(flag) for flag in flags])
+        .where("by_wildcard OR by_name")
+    )

@@ -54,15 +54,7 @@ def similar_table_pairs(
     with_itself = layouts.where("copies > 1").selectExpr(
         "layout AS layout_a", "layout AS layout_b", "1D AS similarity"
     )
-    sizes = layouts.select("layout", F.ceil(F.col("copies") / block_size).alias("blocks"))
-    members = join_on_hot_key(tables, sizes, ["layout"]).select(
-        "layout",
-        F.pmod(F.xxhash64(*NAME_KEY), "blocks").alias("block"),
-        F.struct(*NAME_KEY).alias("table"),
-    )
-    blocks = members.groupBy("layout", "block").agg(F.collect_list("table").alias("tables"))
-    blocks = materialize(blocks)
-
+    blocks = materialize(_in_blocks(tables, layouts, block_size))
     half_tiles = join_on_hot_key(alike.unionByName(with_itself), _side(blocks, "a"), ["layout_a"])
     pairs = (
         join_many_to_many(_side(blocks, "b"), half_tiles, ["layout_b"], block_size=1)
@@ -124,6 +116,16 @@ def _layouts(definitions: DataFrame, likeness: Likeness) -> tuple[DataFrame, Dat
     return numbered.select(*NAME_KEY, "layout"), layouts.drop("digest")
 
 
+def _in_blocks(tables: DataFrame, layouts: DataFrame, block_size: int) -> DataFrame:
+    """The ``tables`` of each layout, in arrays of about ``block_size``."""
+    sizes = layouts.select("layout", F.ceil(F.col("copies") / block_size).alias("blocks"))
+    return (
+        join_on_hot_key(tables, sizes, ["layout"])
+        .groupBy("layout", F.pmod(F.xxhash64(*NAME_KEY), "blocks").alias("block"))
+        .agg(F.collect_list(F.struct(*NAME_KEY)).alias("tables"))
+    )
+
+
 def _signatures(layouts: DataFrame, likeness: Likeness) -> DataFrame:
     """Hashes of triples of names, such that any two alike layouts have one in common.
 
@@ -155,35 +157,49 @@ def _signatures(layouts: DataFrame, likeness: Likeness) -> DataFrame:
         in_reach = name["place"] < F.greatest("reach_as_narrower", "reach_as_wider")
         return in_reach & (name["frequency"] > 1)
 
-    def is_in_class(name: Column) -> Column:
-        return F.pmod(F.xxhash64(name["name"]), F.col("classes")) == F.col("class")
+    prefixes = (
+        _rare_names_first(layouts)
+        .withColumns({"reach_as_narrower": reach_as_narrower, "reach_as_wider": reach_as_wider})
+        .withColumns({"names": F.filter("names", is_usable), "classes": classes_for(size)})
+    )
+    return _triples_within_classes(prefixes).select(
+        "layout",
+        "size",
+        F.xxhash64("first.name", "second.name", "third.name").alias("signature"),
+        (last < F.col("reach_as_narrower")).alias("as_narrower"),
+        (last < F.col("reach_as_wider")).alias("as_wider"),
+    )
 
-    def after(skipped: Column) -> Column:
-        return F.slice("names", skipped + 1, size)
 
+def _rare_names_first(layouts: DataFrame) -> DataFrame:
+    """Each layout's ``size``, and its ``names`` in order as (frequency, name, place)."""
     names = layouts.select("layout", F.explode("names").alias("name"))
     frequencies = names.groupBy("name").agg(F.count("*").alias("frequency"))
-    rare_first = F.sort_array(F.collect_list(F.struct("frequency", "name")))
-    placed = F.transform(rare_first, lambda name, place: name.withField("place", place))
+    in_order = F.sort_array(F.collect_list(F.struct("frequency", "name")))
+    placed = F.transform(in_order, lambda name, place: name.withField("place", place))
     return (
         join_on_hot_key(names, frequencies, ["name"])
         .repartition(shuffle_width(layouts.sparkSession), "layout")
         .groupBy("layout")
         .agg(placed.alias("names"), F.count("*").cast("int").alias("size"))
-        .withColumns({"reach_as_narrower": reach_as_narrower, "reach_as_wider": reach_as_wider})
-        .withColumns({"names": F.filter("names", is_usable), "classes": classes_for(size)})
-        .withColumn("class", F.explode(F.sequence(F.lit(0), F.col("classes") - 1)))
+    )
+
+
+def _triples_within_classes(prefixes: DataFrame) -> DataFrame:
+    """Every ``first``, ``second`` and ``third`` of a layout's names that hash to one class."""
+
+    def is_in_class(name: Column) -> Column:
+        return F.pmod(F.xxhash64(name["name"]), F.col("classes")) == F.col("class")
+
+    def after(skipped: Column) -> Column:
+        return F.slice("names", skipped + 1, F.col("size"))
+
+    return (
+        prefixes.withColumn("class", F.explode(F.sequence(F.lit(0), F.col("classes") - 1)))
         .withColumn("names", F.filter("names", is_in_class))
         .select("*", F.posexplode("names").alias("i", "first"))
         .select("*", F.posexplode(after(F.col("i") + 1)).alias("j", "second"))
         .select("*", F.explode(after(F.col("i") + F.col("j") + 2)).alias("third"))
-        .select(
-            "layout",
-            "size",
-            F.xxhash64("first.name", "second.name", "third.name").alias("signature"),
-            (last < F.col("reach_as_narrower")).alias("as_narrower"),
-            (last < F.col("reach_as_wider")).alias("as_wider"),
-        )
     )
 
 

@@ -20,6 +20,7 @@ from schemaferry.workspace import materialize, shuffle_width
 # Types in the order of a script: what others tend to use comes first.
 SCRIPT_ORDER = ["table", "udf", "view", "macro", "procedure"]
 SCRIPT_SEPARATOR = "\n\n"
+_PLACE_IN_SCRIPT = ["rank", "object", "object_type"]
 
 # Scripts are for people. On a mounted disk Hadoop would put a checksum file beside each one,
 # and refuse to read it once it has been edited.
@@ -53,28 +54,14 @@ class ScriptExport:
                 F.octet_length("ddl_output").cast("long").alias("byte_length"),
             )
         )
-        order = ["rank", "object", "object_type"]
-        index = totals_before(
-            entries.drop("ddl_output"),
-            ["db"],
-            order,
-            earlier=F.lit(1),
-            byte_offset=F.col("byte_length") + len(SCRIPT_SEPARATOR),
-        ).select(
-            *OBJECT_KEY,
-            (F.col("earlier") + 1).alias("position"),
-            "byte_offset",
-            "byte_length",
-            "folder",
-        )
         scripts = (
             entries.withColumn("db", F.col("folder"))
-            .repartitionByRange(shuffle_width(self.spark), "db", *order)
-            .sortWithinPartitions("db", *order)
+            .repartitionByRange(shuffle_width(self.spark), "db", *_PLACE_IN_SCRIPT)
+            .sortWithinPartitions("db", *_PLACE_IN_SCRIPT)
             .select("db", "ddl_output")
         )
         with Editions(self.spark, self.path).publish() as edition:
-            index.write.parquet((edition / "index").path)
+            _script_index(entries).write.parquet((edition / "index").path)
             by_database = scripts.write.options(**_NO_CHECKSUM_FILES).partitionBy("db")
             by_database.text((edition / "scripts").path, lineSep=SCRIPT_SEPARATOR)
 
@@ -88,6 +75,18 @@ class ScriptExport:
         return self.spark.read.parquet((Editions(self.spark, self.path).current() / "index").path)
 
 
+def _script_index(entries: DataFrame) -> DataFrame:
+    placed = totals_before(
+        entries.drop("ddl_output"),
+        ["db"],
+        _PLACE_IN_SCRIPT,
+        earlier=F.lit(1),
+        byte_offset=F.col("byte_length") + len(SCRIPT_SEPARATOR),
+    )
+    position = (F.col("earlier") + 1).alias("position")
+    return placed.select(*OBJECT_KEY, position, "byte_offset", "byte_length", "folder")
+
+
 def export_retry_list(history: DataFrame, path: str) -> None:
     """Write the open extraction failures to a new folder, as the list for a selective run.
 

@@ -20,6 +20,7 @@ from schemaferry.operators.audit import REPEATED, audit_rows, mark_resolved
 from schemaferry.sources.appends import insert_into
 from schemaferry.sources.folders import Editions
 from schemaferry.sources.history_table import HistoryTable
+from schemaferry.sources.pass_folders import PassFolders
 from schemaferry.workspace import materialize
 
 _COMPLETED_MOVES = "schemaferry.completed_moves"
@@ -43,8 +44,8 @@ def compact(history: HistoryTable, target_file_bytes: int = 256 * 2**20) -> Comp
     Every new file is written by a task of its own, however unequal the passes are. Rows are
     sorted by process and time within it, so that filters on those can skip row groups.
     """
-    _require_pass_folders(history)
-    sizes = history.files().groupBy("pass_number").agg(F.count("*"), F.sum("file_size")).collect()
+    folders = _pass_folders(history)
+    sizes = folders.files().groupBy("pass_number").agg(F.count("*"), F.sum("file_size")).collect()
     files_before = sum(files for _, files, _ in sizes)
     bytes_per_core = sum(size for *_, size in sizes) / history.spark.sparkContext.defaultParallelism
     file_bytes = min(target_file_bytes, max(bytes_per_core, _SMALLEST_FILE_BYTES))
@@ -55,8 +56,8 @@ def compact(history: HistoryTable, target_file_bytes: int = 256 * 2**20) -> Comp
     }
     if not wanted_files:
         return Compaction(files_before, files_before, [])
-    retired = history.replace_passes(wanted_files, _dealt_to_files(history.read(), wanted_files))
-    return Compaction(files_before, history.files().count(), retired)
+    retired = folders.replace(wanted_files, _dealt_to_files(history.read(), wanted_files))
+    return Compaction(files_before, folders.files().count(), retired)
 
 
 def _dealt_to_files(rows: DataFrame, files_of_pass: dict[int, int]) -> DataFrame:
@@ -94,8 +95,7 @@ class Archive:
 
     def take_resolved_failures(self, before: datetime) -> list[str]:
         """Move the old failures that a success has followed; return the folders now unused."""
-        self._history.create()
-        _require_pass_folders(self._history)
+        folders = _pass_folders(self._history)
         move = self._next_move()
         rows = self._history.read()
         is_old_failure = failed() & (F.col("timestamp") < F.lit(before))
@@ -112,7 +112,7 @@ class Archive:
             unresolved = old_failures.where("NOT is_resolved").drop("is_resolved")
             staying = rows.where(~is_old_failure.eqNullSafe(True)).unionByName(unresolved)
             touched = F.col("pass_number").isin(passes)
-            retired = self._history.replace_passes(passes, staying.where(touched))
+            retired = folders.replace(passes, staying.where(touched))
         completed = f"'{_COMPLETED_MOVES}' = {move}"
         self._spark.sql(f"ALTER TABLE {self._name} SET TBLPROPERTIES ({completed})")
         return retired
@@ -164,9 +164,10 @@ def audit(history: DataFrame, path: str) -> Audit:
     )
 
 
-def _require_pass_folders(history: HistoryTable) -> None:
-    if not history.has_pass_folders():
-        raise ValueError(
-            f"{history.name} is not kept in one folder of plain files per pass; "
-            "use the maintenance commands of its own format"
-        )
+def _pass_folders(history: HistoryTable) -> PassFolders:
+    if folders := history.pass_folders():
+        return folders
+    raise ValueError(
+        f"{history.name} is not kept in one folder of plain files per pass; "
+        "use the maintenance commands of its own format"
+    )

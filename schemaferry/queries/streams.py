@@ -1,7 +1,9 @@
 """The streaming jobs, fed with a snapshot in several deliveries and restarted for each."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from schemaferry.model import DICTIONARY_SCHEMA, HISTORY_SCHEMA
 from schemaferry.operators.audit import control_totals
 from schemaferry.queries.rehearsal import Rehearsal
 from schemaferry.sources.snapshot import Snapshot
@@ -10,10 +12,13 @@ from schemaferry.streaming.failure_monitor import FailureMonitor
 from schemaferry.streaming.handoffs import HandoffTracker
 from schemaferry.streaming.history_ingest import HistoryIngest
 from schemaferry.streaming.list_desk import ListDesk
-from schemaferry.streaming.replay import replay_lists, replay_rows
+from schemaferry.streaming.replay import replay_lists, replay_table
 from schemaferry.streaming.status_board import StatusBoard
 from schemaferry.workspace import work_folder
 
+# The history's columns for the jobs that read neither texts nor messages.
+_OUTCOMES = StructType([c for c in HISTORY_SCHEMA if c.name not in ("ddl_output", "error_message")])
+
 
 def stream_list_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The receipts for the teams' lists: each file's objects and how their extraction went."""
@@ -27,21 +32,21 @@ def stream_catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queue of new and altered objects after the whole dictionary has streamed in."""
     snapshot = Snapshot(spark, data_dir)
     queue = ChangeQueue(snapshot.databases, snapshot.history, work_folder(spark, "changes").path)
-    replay_rows(snapshot.dictionary, queue.start)
+    replay_table(spark, snapshot.dictionary_path, DICTIONARY_SCHEMA, queue.start)
     return queue.read()
 
 
 def stream_object_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live status table after the whole history has streamed in."""
     board = StatusBoard(spark, work_folder(spark, "status").path)
-    replay_rows(_outcomes(spark, data_dir), board.start)
+    replay_table(spark, Snapshot(spark, data_dir).history_path, _OUTCOMES, board.start)
     return board.read()
 
 
 def stream_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly failure rates and alerts after the whole history has streamed in."""
     monitor = FailureMonitor(spark, work_folder(spark, "failure_rates").path)
-    replay_rows(_outcomes(spark, data_dir), monitor.start)
+    replay_table(spark, Snapshot(spark, data_dir).history_path, _OUTCOMES, monitor.start)
     return monitor.read()
 
 
@@ -49,17 +54,12 @@ def stream_history_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per process and pass of a table that took in each history row once."""
     rehearsal = Rehearsal(spark, data_dir)
     ingest = HistoryIngest(rehearsal.history, rehearsal.path("ingest"))
-    replay_rows(rehearsal.snapshot.history, ingest.start)
+    replay_table(spark, rehearsal.snapshot.history_path, HISTORY_SCHEMA, ingest.start)
     return control_totals(rehearsal.history.read(), ["process", "pass_number"]).drop("error_rows")
 
 
 def stream_stage_handoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each conversion with the applies of the following week, or with none."""
     tracker = HandoffTracker(spark, work_folder(spark, "handoffs").path)
-    replay_rows(_outcomes(spark, data_dir), tracker.start)
+    replay_table(spark, Snapshot(spark, data_dir).history_path, _OUTCOMES, tracker.start)
     return tracker.read()
-
-
-def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All history rows, for the jobs that read neither texts nor messages."""
-    return Snapshot(spark, data_dir).history.drop("ddl_output", "error_message")

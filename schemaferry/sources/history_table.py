@@ -1,10 +1,8 @@
 """The migration history: an append-only catalog table with one row per object and run."""
 
-import re
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
-from itertools import dropwhile, takewhile
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,41 +10,9 @@ from pyspark.sql import functions as F
 from schemaferry.functions.history_rows import failed, in_process, result_of, row_digest
 from schemaferry.model import FIRST_PASS, HISTORY_COLUMNS, HISTORY_SCHEMA
 from schemaferry.sources.appends import insert_into
-from schemaferry.sources.folders import Folder
+from schemaferry.sources.pass_folders import PassFolders
 from schemaferry.sources.relations import empty_relation
-from schemaferry.workspace import unique_name
-
-_NAME_PART = r"(?:\w+|`(?:[^`]|``)+`)"
-
-# Formats whose partitions are plain folders of files, which the catalog can point elsewhere.
-_PLAIN_FORMATS = {"parquet", "orc"}
-
-
-@dataclass(frozen=True)
-class TableName:
-    """``database.table`` or ``catalog.database.table``."""
-
-    parts: tuple[str, ...]
-
-    @classmethod
-    def parse(cls, name: str) -> "TableName":
-        """Read a name whose parts are words or stand in backticks."""
-        if not re.fullmatch(rf"{_NAME_PART}(?:\.{_NAME_PART}){{1,2}}", name):
-            raise ValueError(f"expected database.table or catalog.database.table, got {name!r}")
-        parts = re.findall(_NAME_PART, name)
-        return cls(tuple(p[1:-1].replace("``", "`") if p[0] == "`" else p for p in parts))
-
-    @property
-    def database(self) -> str:
-        """The quoted name of the database, with its catalog if there is one."""
-        return _quoted(self.parts[:-1])
-
-    def sibling(self, suffix: str) -> "TableName":
-        """The name of a companion table in the same database."""
-        return TableName((*self.parts[:-1], f"{self.parts[-1]}_{suffix}"))
-
-    def __str__(self) -> str:
-        return _quoted(self.parts)
+from schemaferry.sources.table_names import TableName, sql_literal
 
 
 @dataclass(frozen=True)
@@ -112,7 +78,7 @@ class HistoryTable:
         """Create the database and the table, unless they exist."""
         if self.exists():
             return
-        place = f"LOCATION {_sql_literal(self.database_location)}" if self.database_location else ""
+        place = f"LOCATION {sql_literal(self.database_location)}" if self.database_location else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name.database} {place}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({HISTORY_SCHEMA.toDDL()}) "
@@ -166,7 +132,9 @@ class HistoryTable:
         )
         known = stored.select(row_digest().alias("digest")).distinct()
         batch = rows.withColumn("digest", row_digest()).dropDuplicates(["digest"])
-        self._open_partitions(span.passes)
+        self.create()
+        if folders := self.pass_folders():
+            folders.register(span.passes)
         self.append(batch.join(known, "digest", "left_anti"))
 
     def log(self, run: Run, outcomes: DataFrame) -> RunReport:
@@ -175,7 +143,9 @@ class HistoryTable:
         rows = _history_columns(run.history_rows(outcomes)).observe(
             counts, F.count("*").alias("objects"), F.count_if(failed()).alias("failures")
         )
-        if self._open_partitions([run.pass_number]):
+        self.create()
+        if folders := self.pass_folders():
+            folders.register([run.pass_number])
             insert_into(str(self.name), rows, pass_number=run.pass_number)
         else:
             insert_into(str(self.name), rows)
@@ -186,73 +156,12 @@ class HistoryTable:
         reports = [self.log(run, part) for part in parts]
         return RunReport(run, sum(r.objects for r in reports), sum(r.failures for r in reports))
 
-    def files(self) -> DataFrame:
-        """The data files, as (pass_number, file_path, file_size)."""
-        columns = ["pass_number", "_metadata.file_path", "_metadata.file_size"]
-        return self.read().select(columns).distinct()
-
-    def replace_passes(self, passes: Collection[int], rows: DataFrame) -> list[str]:
-        """Make ``rows`` the whole content of the given passes; return the folders now unused.
-
-        The rows are written beside the live files, and then the catalog is pointed at them, pass
-        by pass. Wherever the job stops, each pass is wholly old or wholly new. No file is
-        deleted, so running readers finish undisturbed. This needs ``has_pass_folders``.
-        """
-        partitions = {number: f"PARTITION (pass_number = {number:d})" for number in passes}
-        retired = [self._detail("Location", partition) for partition in partitions.values()]
-
-        files_before = set(self.read().inputFiles())
-        staged = Folder(self.spark, self._detail("Location")) / f"_{unique_name('rewrite')}"
-        rows.write.format(self._detail("Provider")).partitionBy("pass_number").save(staged.path)
-        if set(self.read().inputFiles()) != files_before:
-            raise RuntimeError(f"{self.name} changed during the rewrite and was left as it is")
-
-        for number, partition in partitions.items():
-            folder = staged / f"pass_number={number}"
-            folder.create()
-            location = _sql_literal(folder.path)
-            self.spark.sql(f"ALTER TABLE {self.name} {partition} SET LOCATION {location}")
-        return retired
-
-    def has_pass_folders(self) -> bool:
-        """Whether each pass is a folder of plain files, as in a table made with the defaults."""
-        lines = self._description()
-        section = dropwhile("# Partition Information".__ne__, (label for label, _ in lines))
-        partitioned_by = [label for label in takewhile(bool, section) if label[0] != "#"]
-        file_format = dict(lines).get("Provider", "").lower()
-        return partitioned_by == ["pass_number"] and file_format in _PLAIN_FORMATS
-
-    def _open_partitions(self, passes: Iterable[int]) -> bool:
-        """Tell the catalog of the passes, if it keeps their folders, and say whether it does.
-
-        Spark would do so only after the write. Files of a job that is killed in between would be
-        hidden from the job that takes over, and turn up beside the rows which that one redid.
-        """
-        self.create()
-        if not self.has_pass_folders():
-            return False
-        partitions = " ".join(f"PARTITION (pass_number = {number:d})" for number in passes)
-        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
-        return True
-
-    def _detail(self, label: str, partition: str = "") -> str:
-        # A partition's description goes on with that of its table, under the same labels.
-        return next(value for key, value in self._description(partition) if key == label)
-
-    def _description(self, partition: str = "") -> list[tuple[str, str]]:
-        lines = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} {partition}").collect()
-        return [(line.col_name, line.data_type) for line in lines]
+    def pass_folders(self) -> PassFolders | None:
+        """The existing table's files, if it has the layout of a new table and a plain format."""
+        return PassFolders.of(self.spark, self.name)
 
 
 def _history_columns(rows: DataFrame) -> DataFrame:
     if missing := [column for column in HISTORY_COLUMNS if column not in rows.columns]:
         raise ValueError(f"the batch lacks the history columns {missing}")
     return rows.select(HISTORY_COLUMNS)
-
-
-def _sql_literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _quoted(parts: tuple[str, ...]) -> str:
-    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)

@@ -1,6 +1,6 @@
 """The live warehouse: listings over JDBC or DB-API, definitions over DB-API."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -18,6 +18,11 @@ from schemaferry.sources.warehouse import Warehouse
 DATABASES_VIEW = "DBC.DatabasesV"
 DICTIONARY_VIEW = "DBC.TablesV"
 
+# Ways to split the reading of the dictionary over tasks, as SQL conditions. They go to the source
+# as text, because Spark does not push down filters on padded CHAR columns.
+EXTRACTABLE_KINDS = tuple(f"tablekind = '{kind}'" for kind in TYPE_OF_KIND)
+ALL_KINDS = (*EXTRACTABLE_KINDS, f"NOT ({' OR '.join(EXTRACTABLE_KINDS)})")
+
 _FETCH_SIZE = 10_000
 
 
@@ -44,7 +49,7 @@ class JdbcListings:
     properties: Mapping[str, str] = field(default_factory=dict)
 
     def read(
-        self, spark: SparkSession, view: str, schema: StructType, slices: list[str]
+        self, spark: SparkSession, view: str, schema: StructType, slices: Sequence[str]
     ) -> DataFrame:
         """Read ``view`` in one task for each SQL condition in ``slices``."""
         properties = {
@@ -59,12 +64,15 @@ class JdbcListings:
 
 @dataclass(frozen=True)
 class CursorListings:
-    """Reads system views through the DB-API client, for clusters that have no JDBC jar."""
+    """Reads system views through the DB-API client, for clusters that have no JDBC jar.
+
+    Times that the client returns without a zone are taken as UTC.
+    """
 
     connector: Connector
 
     def read(
-        self, spark: SparkSession, view: str, schema: StructType, slices: list[str]
+        self, spark: SparkSession, view: str, schema: StructType, slices: Sequence[str]
     ) -> DataFrame:
         """Read ``view`` with one query for each SQL condition in ``slices``, a page at a time."""
         connector, page_size, arrow_schema = self.connector, _FETCH_SIZE, to_arrow_schema(schema)
@@ -86,19 +94,18 @@ def live_warehouse(
     spark: SparkSession,
     connector: Connector,
     listings: JdbcListings | CursorListings | None = None,
+    slices: Sequence[str] = EXTRACTABLE_KINDS,
     databases_view: str = DATABASES_VIEW,
     dictionary_view: str = DICTIONARY_VIEW,
 ) -> Warehouse:
-    """The warehouse behind ``connector``, with the objects of the extractable kinds.
+    """The warehouse behind ``connector``.
 
     A pass reads each view once, however many databases and wildcards there are. The dictionary
-    is split by kind; the conditions go to the source as text, because Spark does not push down
-    filters on padded CHAR columns.
+    is read in ``slices``; for a very large one, give finer conditions, such as ranges of names.
     """
     listings = listings or CursorListings(connector)
-    by_kind = [f"tablekind = '{kind}'" for kind in TYPE_OF_KIND]
     return Warehouse(
         databases=listings.read(spark, databases_view, DATABASES_SCHEMA, ["1 = 1"]),
-        dictionary=listings.read(spark, dictionary_view, DICTIONARY_SCHEMA, by_kind),
+        dictionary=listings.read(spark, dictionary_view, DICTIONARY_SCHEMA, slices),
         definitions=LiveDefinitions(connector),
     )

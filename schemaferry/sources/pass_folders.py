@@ -1,0 +1,89 @@
+"""The files of a history table that keeps each pass in a folder of its own."""
+
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from schemaferry.sources.folders import Folder
+from schemaferry.sources.table_names import TableName, sql_literal
+from schemaferry.workspace import unique_name
+
+# Formats whose partitions are plain folders of files, which the catalog can point elsewhere.
+_PLAIN_FORMATS = {"parquet", "orc"}
+
+# The labels with which Spark describes a table that is partitioned by pass and nothing else.
+_PARTITIONED_BY_PASS = "# Partition Information\n# col_name\npass_number\n\n"
+
+
+@dataclass(frozen=True)
+class PassFolders:
+    """Registers and replaces the partitions of a table. Get one with ``of``."""
+
+    spark: SparkSession
+    table: TableName
+    file_format: str
+    location: str
+
+    @classmethod
+    def of(cls, spark: SparkSession, table: TableName) -> "PassFolders | None":
+        """The folders of an existing table; None if it has another layout or format."""
+        description = _describe(spark, str(table))
+        details, labels = dict(description), "\n".join(label for label, _ in description)
+        file_format = details.get("Provider", "").lower()
+        if file_format in _PLAIN_FORMATS and _PARTITIONED_BY_PASS in labels:
+            return cls(spark, table, file_format, details["Location"])
+        return None
+
+    def register(self, passes: Iterable[int]) -> None:
+        """Tell the catalog of passes that are about to be written.
+
+        Spark would do so only afterwards. Files of a job that is killed in between would be
+        hidden from the job that takes over, and turn up beside the rows which that one redid.
+        """
+        partitions = " ".join(map(_partition, passes))
+        self.spark.sql(f"ALTER TABLE {self.table} ADD IF NOT EXISTS {partitions}")
+
+    def files(self) -> DataFrame:
+        """The files that hold rows, as (pass_number, file_path, file_size)."""
+        columns = ["pass_number", "_metadata.file_path", "_metadata.file_size"]
+        return self._rows().select(columns).distinct()
+
+    def replace(self, passes: Collection[int], rows: DataFrame) -> list[str]:
+        """Make ``rows`` the whole content of the given passes; return the folders now unused.
+
+        The rows are written beside the live files, and then the catalog is pointed at them, pass
+        by pass. Wherever the job stops, each pass is wholly old or wholly new. No file is
+        deleted, so running readers finish undisturbed.
+        """
+        retired = [self._folder_of(number) for number in passes]
+        files_before = set(self._rows().inputFiles())
+        staged = Folder(self.spark, self.location) / f"_{unique_name('rewrite')}"
+        rows.write.format(self.file_format).partitionBy("pass_number").save(staged.path)
+        if set(self._rows().inputFiles()) != files_before:
+            raise RuntimeError(f"{self.table} changed during the rewrite and was left as it is")
+
+        for number in passes:
+            folder = staged / f"pass_number={number}"
+            folder.create()
+            location = sql_literal(folder.path)
+            self.spark.sql(f"ALTER TABLE {self.table} {_partition(number)} SET LOCATION {location}")
+        return retired
+
+    def _folder_of(self, pass_number: int) -> str:
+        # A partition's description goes on with that of its table, under the same labels.
+        description = _describe(self.spark, f"{self.table} {_partition(pass_number)}")
+        return next(value for label, value in description if label == "Location")
+
+    def _rows(self) -> DataFrame:
+        self.spark.catalog.refreshTable(str(self.table))
+        return self.spark.table(str(self.table))
+
+
+def _partition(pass_number: int) -> str:
+    return f"PARTITION (pass_number = {pass_number:d})"
+
+
+def _describe(spark: SparkSession, subject: str) -> list[tuple[str, str]]:
+    lines = spark.sql(f"DESCRIBE TABLE EXTENDED {subject}").collect()
+    return [(line.col_name, line.data_type) for line in lines]

@@ -53,6 +53,16 @@ class Snapshot:
         """The log of every extraction, conversion and apply."""
         return self._read("migration_history", model.HISTORY_SCHEMA)
 
+    @property
+    def dictionary_path(self) -> str:
+        """Where the dictionary lies, for reading it as a stream."""
+        return self._path("source_objects")
+
+    @property
+    def history_path(self) -> str:
+        """Where the history lies, for reading it as a stream."""
+        return self._path("migration_history")
+
     def warehouse(
         self, source: Callable[[DataFrame], DefinitionSource] = RecordedDefinitions
     ) -> Warehouse:

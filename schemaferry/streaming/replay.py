@@ -1,14 +1,15 @@
-"""Feeding stored data to a streaming job, to fill its tables or to try it out.
+"""Feeding stored data to a streaming job in several batches, to fill its tables or to try it out.
 
-The data is dealt to several deliveries without regard to time, so much of it arrives late. The
-job is started anew from its checkpoint for each delivery.
+The batches pay no regard to time, so much of the data arrives late.
 """
 
+import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from schemaferry.sources.folders import Folder
 from schemaferry.sources.list_files import write_list_lines
@@ -16,15 +17,28 @@ from schemaferry.streaming.runner import arriving_rows
 from schemaferry.workspace import scratch_folder
 
 
-def replay_rows(
-    rows: DataFrame, start: Callable[[DataFrame], StreamingQuery], deliveries: int = 3
+def replay_table(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    start: Callable[[DataFrame], StreamingQuery],
+    deliveries: int = 3,
 ) -> None:
-    """Run ``start`` on a stream of all ``rows``."""
-    spark = rows.sparkSession
+    """Run ``start`` on a stream of all rows of a Parquet table.
+
+    A folder of enough files is streamed where it lies. Any other table is first dealt to
+    deliveries, and the job is started anew from its checkpoint for each of them.
+    """
+    files = sum(name.endswith(".parquet") for name in Folder(spark, path).children())
+    if files >= deliveries:
+        reader = spark.readStream.option("maxFilesPerTrigger", math.ceil(files / deliveries))
+        start(reader.schema(schema).parquet(path)).awaitTermination()
+        return
     folder = scratch_folder(spark)
-    dealt = rows.withColumn("delivery", F.pmod(F.monotonically_increasing_id(), deliveries))
+    delivery = F.pmod(F.monotonically_increasing_id(), deliveries)
+    dealt = spark.read.schema(schema).parquet(path).withColumn("delivery", delivery)
     dealt.write.partitionBy("delivery").parquet((folder / "waiting").path)
-    _deliver_in_turn(folder, lambda inbox: start(arriving_rows(spark, inbox, rows.schema)))
+    _deliver_in_turn(folder, lambda inbox: start(arriving_rows(spark, inbox, schema)))
 
 
 def replay_lists(

@@ -1,3 +1,4 @@
+import re
 from pathlib import Path
 
 import pytest
@@ -112,6 +113,11 @@ def test_an_include_list_is_refused_where_it_would_be_ignored(run, tiny_snapshot
         run("extract", "--snapshot", tiny_snapshot, "--mode", "resume", "--include", "list.csv")
 
 
+def test_the_guide_describes_every_query():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == set(all_queries())
+
+
 def test_the_help_lists_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])

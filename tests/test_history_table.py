@@ -2,7 +2,8 @@ import pytest
 
 from schemaferry.model import HISTORY_COLUMNS, HISTORY_SCHEMA
 from schemaferry.operators.status import failures_of_pass
-from schemaferry.sources.history_table import HistoryTable, Run, TableName
+from schemaferry.sources.history_table import HistoryTable, Run
+from schemaferry.sources.table_names import TableName
 from schemaferry.workspace import unique_name
 from tests.support import (
     at,
@@ -98,4 +99,4 @@ def test_a_run_is_logged_to_a_table_without_partitions(spark, history):
     report = history.log(Run("ddl_extraction", 0, at()), history_frame(spark, [logged("new")]))
     assert str(report) == "ddl_extraction pass 0: 1 objects, 0 failed"
     assert bag(history.read()) == bag([logged("old"), logged("new")])
-    assert not history.has_pass_folders()
+    assert history.pass_folders() is None

@@ -7,7 +7,7 @@ from schemaferry.operators.fetch import fetch_definitions
 from schemaferry.operators.inventory import inventory
 from schemaferry.plans.extraction import Extraction
 from schemaferry.sources.connections import Credentials
-from schemaferry.sources.live import JdbcListings, LiveDefinitions, live_warehouse
+from schemaferry.sources.live import ALL_KINDS, JdbcListings, LiveDefinitions, live_warehouse
 from tests.fake_database import LOG_IN, FakeDatabase
 from tests.support import bag, executed_plan, frame
 
@@ -105,3 +105,5 @@ def test_listings_over_jdbc(spark, tmp_path):
     assert warehouse.dictionary.columns == DICTIONARY_SCHEMA.fieldNames()
     assert warehouse.dictionary.rdd.getNumPartitions() == 5
     assert log_in.password not in executed_plan(objects) + repr(listings)
+    everything = live_warehouse(spark, FakeDatabase(tmp_path).connector(), listings, ALL_KINDS)
+    assert everything.dictionary.count() == 4

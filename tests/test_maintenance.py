@@ -58,7 +58,7 @@ def test_compaction_keeps_every_row_and_the_table_takes_appends(spark, filled):
 
 def test_a_large_pass_is_compacted_into_several_files(spark, history):
     history.append(history_frame(spark, [logged()] * 600).repartition(12))
-    size = sum(file.file_size for file in history.files().collect())
+    size = sum(file.file_size for file in history.pass_folders().files().collect())
     result = compact(history, target_file_bytes=size // 5)
     assert 1 < result.files_after <= 6
     assert history.read().count() == 600

@@ -10,6 +10,7 @@ from schemaferry.streaming.failure_monitor import FailureMonitor
 from schemaferry.streaming.handoffs import HandoffTracker
 from schemaferry.streaming.history_ingest import HistoryIngest
 from schemaferry.streaming.list_desk import ListDesk
+from schemaferry.streaming.replay import replay_table
 from schemaferry.streaming.runner import arriving_rows
 from schemaferry.streaming.status_board import StatusBoard
 from tests.fake_database import FakeDatabase
@@ -67,6 +68,27 @@ def test_each_history_row_is_stored_once(spark, history, job_path, feed):
     assert bag(history.read()) == bag([old, odd, new])
 
 
+def test_rows_that_differ_in_the_least_way_are_all_stored(history, job_path, feed):
+    rows = [logged(ddl_output=None), logged(ddl_output=""), logged(hours=1 / 3.6e9), logged()]
+    rows += [logged(None, db="t"), logged("t", db=None), logged(error_message="")]
+    feed(HistoryIngest(history, job_path), rows[::2], rows)
+    assert bag(history.read()) == bag(rows)
+
+
+def test_a_folder_of_files_is_replayed_where_it_lies(spark, tmp_path, job_path):
+    for number in range(6):
+        write_parquet(tmp_path / "table" / f"{number}.parquet", HISTORY_SCHEMA, [failure()])
+    monitor, streams = FailureMonitor(spark, job_path), []
+
+    def start(rows):
+        streams.append(monitor.start(rows))
+        return streams[-1]
+
+    replay_table(spark, str(tmp_path / "table"), HISTORY_SCHEMA, start)
+    assert [batch.numInputRows for stream in streams for batch in stream.recentProgress] == [2] * 3
+    assert monitor.read().first().failures == 6
+
+
 def test_an_object_is_queued_once(spark, job_path, feed):
     databases = frame(spark, DATABASES_SCHEMA, [("db", "D", "root")])
     queue = ChangeQueue(databases, history_frame(spark, [logged("known", 5)]), job_path)
