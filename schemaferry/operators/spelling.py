@@ -6,11 +6,11 @@ are joined on that surviving text, and only the pairs that meet are measured. No
 distance is missed. The idea is that of Pass-Join (Li, Deng, Wang and Feng, VLDB 2011).
 
 Numbered or dated names differ in just one or two segments, so very many of them can have the same
-surviving text. Such a crowd is split by cutting up, in the same way, the rest in which they differ.
+surviving text. Within such a crowd, a name and an entry meet only if their spoiled segments
+become equal when up to two characters are deleted from each.
 """
 
-from functools import reduce
-from itertools import combinations
+from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,13 +52,10 @@ def suggest_names(entries: DataFrame, dictionary: DataFrame, crowd_size: int = 5
         .select("db", "name")
         .distinct()
         .join(objects, ["db", "name"], "left_anti")
-        .repartition(shuffle_width(entries.sparkSession), "db", "name")
     )
     candidates = join_on_hot_key(objects, unknown.select("db").distinct(), ["db"], "left_semi")
     nearest = (
         _meetings(unknown, candidates.withColumnRenamed("name", "suggestion"), crowd_size)
-        .withColumn("distance", F.levenshtein(F.lower("name"), F.lower("suggestion"), MAX_DISTANCE))
-        .where("distance >= 0")
         .groupBy("db", "name")
         .agg(F.min(F.struct("distance", "suggestion")).alias("best"))
     )
@@ -68,38 +65,47 @@ def suggest_names(entries: DataFrame, dictionary: DataFrame, crowd_size: int = 5
 
 
 def _meetings(unknown: DataFrame, candidates: DataFrame, crowd_size: int) -> DataFrame:
-    """(db, name, suggestion) for all pairs that may lie within the distance, and few others."""
-    sought = unknown.withColumns({"signature": F.xxhash64("db"), "rest": F.lower("name")})
-    offered = candidates.withColumns({"signature": F.xxhash64("db"), "rest": F.lower("suggestion")})
-    levels = []
-    while True:
-        sought = materialize(_cut_further(sought, _GROWTHS).distinct())
-        wanted = sought.select("signature").distinct()
-        offered = materialize(
-            join_on_hot_key(_cut_further(offered, _UNCHANGED), wanted, ["signature"], "left_semi")
-        )
-        # Names whose rest is this short all lie within the distance of each other.
-        divisible = offered.where(F.length("rest") > MAX_DISTANCE)
-        sizes = divisible.groupBy("signature").count()
-        crowds, counts = materialize_counting(
-            sizes.where(F.col("count") > crowd_size), crowds=F.lit(True)
-        )
-        settled = join_on_hot_key(offered, crowds, ["signature"], "left_anti").drop("rest")
-        levels.append(join_on_hot_key(sought, settled, ["db", "signature"]))
-        if not counts["crowds"]:
-            return reduce(DataFrame.unionByName, levels).select("db", "name", "suggestion")
-        sought = join_on_hot_key(sought, crowds, ["signature"], "left_semi")
-        offered = join_on_hot_key(offered, crowds, ["signature"], "left_semi")
-
-
-def _cut_further(names: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
-    """Cut each ``rest`` at every pair of spoiled segments, under every one of the ``growths``.
-
-    What survives is hashed into the ``signature``; the spoiled segments are the new ``rest``.
+    """All pairs that lie within the distance, each at least once with its true ``distance``."""
+    sought = materialize(_cut(_spread(unknown), "name", _GROWTHS).distinct())
+    wanted = sought.select("signature").distinct()
+    all_offers = _cut(candidates, "suggestion", _UNCHANGED)
+    offered = materialize(join_on_hot_key(all_offers, wanted, ["signature"], "left_semi"))
+    crowds, counts = materialize_counting(
+        offered.groupBy("signature").count().where(F.col("count") > crowd_size), crowds=F.lit(True)
+    )
+    if not counts["crowds"]:
+        return _meet(sought, offered)
+
+    uncrowded = join_on_hot_key(offered, crowds, ["signature"], "left_anti")
+    crowded_sides = [
+        _with_deletions(join_on_hot_key(side, crowds, ["signature"], "left_semi"))
+        for side in (sought, offered)
+    ]
+    return _meet(sought, uncrowded).unionByName(_meet(*crowded_sides))
+
+
+def _meet(sought: DataFrame, offered: DataFrame) -> DataFrame:
+    """The pairs with one signature, and the ``distance`` between their spoiled parts.
+
+    It is never below that of the whole names, and equals it where the edits really lie.
+    """
+    others = offered.withColumnRenamed("spoiled", "original")
+    return (
+        join_on_hot_key(sought, others, ["db", "signature"])
+        .withColumn("distance", F.levenshtein("spoiled", "original", MAX_DISTANCE))
+        .where("distance >= 0")
+        .select("db", "name", "suggestion", "distance")
+    )
+
+
+def _cut(names: DataFrame, column: str, growths: list[tuple[int, int]]) -> DataFrame:
+    """Cut each name at every pair of spoiled segments, under every one of the ``growths``.
+
+    What survives is hashed into the ``signature``; the two segments together are ``spoiled``.
     """
     first, second, shift = F.col("first"), F.col("second"), F.col("first_growth")
     growth = shift + F.col("second_growth")
-    length = F.length("rest") - growth
+    length = F.length("text") - growth
 
     def border(segment: Column) -> Column:
         return (segment * length / _SEGMENTS).cast("int")
@@ -112,16 +118,34 @@ def _cut_further(names: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
         border(second + 1) + growth,
         length + growth,
     ]
-    pieces = [F.substring("rest", start + 1, end - start) for start, end in zip(cuts, cuts[1:])]
-    signature = F.xxhash64("signature", length, first, second, *pieces[0::2])
+    pieces = [F.substring("text", start + 1, end - start) for start, end in pairwise(cuts)]
+    signature = F.xxhash64("db", length, first, second, *pieces[0::2]).alias("signature")
     return (
-        names.select("*", _each_of(_SPOILED_PAIRS, "first", "second"))
+        names.withColumn("text", F.lower(column))
+        .select("*", _each_of(_SPOILED_PAIRS, "first", "second"))
         .select("*", _each_of(growths, "first_growth", "second_growth"))
-        .withColumns({"signature": signature, "rest": F.concat(*pieces[1::2])})
-        .select(names.columns)
+        .select("db", column, signature, F.concat(*pieces[1::2]).alias("spoiled"))
     )
 
 
+def _with_deletions(names: DataFrame) -> DataFrame:
+    """A finer ``signature`` for every way to delete up to two characters from ``spoiled``."""
+    variants = _spread(names).withColumns({"place": F.lit(0), "rest": F.col("spoiled")})
+    for _ in range(MAX_DISTANCE):
+        # The place after the last character stands for deleting none.
+        places = F.explode(F.sequence("place", F.length("rest")))
+        shortened = F.overlay("rest", F.lit(""), F.col("place") + 1, 1)
+        variants = variants.withColumn("place", places).withColumn("rest", shortened)
+    signed = variants.withColumn("signature", F.xxhash64("signature", "rest"))
+    # Spark's size estimate ignores the variants, so it must not choose a broadcast by it.
+    return signed.select(names.columns).hint("merge")
+
+
+def _spread(names: DataFrame) -> DataFrame:
+    """The rows on all tasks, before each of them becomes many."""
+    return names.repartition(shuffle_width(names.sparkSession), *names.columns)
+
+
 def _each_of(pairs: list[tuple[int, int]], left: str, right: str) -> Column:
     structs = [F.struct(F.lit(a).alias(left), F.lit(b).alias(right)) for a, b in pairs]
     return F.inline(F.array(structs))

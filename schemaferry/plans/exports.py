@@ -12,7 +12,7 @@ from schemaferry.operators.definitions import newest_sighting, sightings
 from schemaferry.operators.lists import as_entries
 from schemaferry.operators.ordering import totals_before
 from schemaferry.operators.status import open_failures
-from schemaferry.sources.folders import Editions
+from schemaferry.sources.folders import EDITABLE_FILES, Editions
 from schemaferry.sources.list_files import write_list
 from schemaferry.sources.merged_table import MergedTable
 from schemaferry.workspace import materialize, shuffle_width
@@ -22,13 +22,6 @@ SCRIPT_ORDER = ["table", "udf", "view", "macro", "procedure"]
 SCRIPT_SEPARATOR = "\n\n"
 _PLACE_IN_SCRIPT = ["rank", "object", "object_type"]
 
-# Scripts are for people. On a mounted disk Hadoop would put a checksum file beside each one,
-# and refuse to read it once it has been edited.
-_NO_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
 
 @dataclass(frozen=True)
 class ScriptExport:
@@ -62,7 +55,7 @@ class ScriptExport:
         )
         with Editions(self.spark, self.path).publish() as edition:
             _script_index(entries).write.parquet((edition / "index").path)
-            by_database = scripts.write.options(**_NO_CHECKSUM_FILES).partitionBy("db")
+            by_database = scripts.write.options(**EDITABLE_FILES).partitionBy("db")
             by_database.text((edition / "scripts").path, lineSep=SCRIPT_SEPARATOR)
 
     @property

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 # Results never depend on these settings; speed under skew and memory use do.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

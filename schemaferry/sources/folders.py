@@ -6,6 +6,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Write options for files that people will edit. On a mounted disk Hadoop would put a checksum
+# file beside each one, and refuse to read it once it has changed.
+EDITABLE_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 _EDITION = re.compile(r"edition-(\d+)")
 _SEAL = "_PUBLISHED"
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from schemaferry.functions.names import double_quoted
 from schemaferry.model import LIST_SCHEMA
 from schemaferry.operators.skew import join_on_hot_key
-from schemaferry.sources.folders import Folder
+from schemaferry.sources.folders import EDITABLE_FILES, Folder
 from schemaferry.sources.relations import empty_relation
 from schemaferry.workspace import shuffle_width
 
@@ -46,7 +46,8 @@ def list_of(spark: SparkSession, entries: Iterable[tuple[str, str | None]]) -> D
 
 def write_list(entries: DataFrame, path: str) -> None:
     """Write a list to a new folder, such that ``read_list`` returns the same entries."""
-    entries.select(LIST_SCHEMA.fieldNames()).write.options(**_CSV_OPTIONS).csv(path)
+    fields = entries.select(LIST_SCHEMA.fieldNames())
+    fields.write.options(**_CSV_OPTIONS, **EDITABLE_FILES).csv(path)
     Folder(entries.sparkSession, path).mark(_SOUND_QUOTING)
 
 
@@ -97,7 +98,8 @@ def write_list_lines(
         .repartition(shuffle_width(lines.sparkSession), *piece)
         .sortWithinPartitions(*piece, "place")
         .drop("place")
-        .write.partitionBy(piece)
+        .write.options(**EDITABLE_FILES)
+        .partitionBy(piece)
         .text(path)
     )
 

@@ -37,6 +37,13 @@ def test_any_name_survives_being_written_and_read(spark, tmp_path):
     assert bag(read_list(spark, str(tmp_path / "list"))) == bag(entries)
 
 
+def test_a_written_list_can_be_edited_by_hand(spark, tmp_path):
+    write_list(frame(spark, LIST_SCHEMA, [("db.t", "table")]).coalesce(1), str(tmp_path / "list"))
+    [file] = (tmp_path / "list").glob("*.csv")
+    file.write_text(file.read_text().replace("db.t", "db.u"))
+    assert bag(read_list(spark, str(tmp_path / "list"))) == bag([("db.u", "table")])
+
+
 def test_a_long_list_is_restored_in_pieces_without_loss(spark, tmp_path):
     lines = [("big.csv", number, f"db.t{number},table") for number in range(25)]
     stored = frame(spark, LIST_LINES_SCHEMA, lines)
