@@ -56,6 +56,8 @@ def suggest_names(entries: DataFrame, dictionary: DataFrame, crowd_size: int = 5
     candidates = join_on_hot_key(objects, unknown.select("db").distinct(), ["db"], "left_semi")
     nearest = (
         _meetings(unknown, candidates.withColumnRenamed("name", "suggestion"), crowd_size)
+        .withColumn("distance", F.levenshtein(F.lower("name"), F.lower("suggestion"), MAX_DISTANCE))
+        .where("distance >= 0")
         .groupBy("db", "name")
         .agg(F.min(F.struct("distance", "suggestion")).alias("best"))
     )
@@ -65,7 +67,7 @@ def suggest_names(entries: DataFrame, dictionary: DataFrame, crowd_size: int = 5
 
 
 def _meetings(unknown: DataFrame, candidates: DataFrame, crowd_size: int) -> DataFrame:
-    """All pairs that lie within the distance, each at least once with its true ``distance``."""
+    """(db, name, suggestion) for all pairs that lie within the distance, and few others."""
     sought = materialize(_cut(_spread(unknown), "name", _GROWTHS).distinct())
     wanted = sought.select("signature").distinct()
     all_offers = _cut(candidates, "suggestion", _UNCHANGED)
@@ -85,16 +87,12 @@ def _meetings(unknown: DataFrame, candidates: DataFrame, crowd_size: int) -> Dat
 
 
 def _meet(sought: DataFrame, offered: DataFrame) -> DataFrame:
-    """The pairs with one signature, and the ``distance`` between their spoiled parts.
-
-    It is never below that of the whole names, and equals it where the edits really lie.
-    """
+    """The pairs with one signature, if their short spoiled parts lie within the distance."""
     others = offered.withColumnRenamed("spoiled", "original")
     return (
         join_on_hot_key(sought, others, ["db", "signature"])
-        .withColumn("distance", F.levenshtein("spoiled", "original", MAX_DISTANCE))
-        .where("distance >= 0")
-        .select("db", "name", "suggestion", "distance")
+        .where(F.levenshtein("spoiled", "original", MAX_DISTANCE) >= 0)
+        .select("db", "name", "suggestion")
     )
 
 
