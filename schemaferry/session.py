@@ -21,6 +21,7 @@ RECOMMENDED_SETTINGS = {
 # These cannot be changed once the session runs.
 _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
 

@@ -30,7 +30,7 @@ def replay_table(
     deliveries, and the job is started anew from its checkpoint for each of them.
     """
     files = sum(name.endswith(".parquet") for name in Folder(spark, path).children())
-    if files >= deliveries:
+    if files >= max(deliveries, 2):
         reader = spark.readStream.option("maxFilesPerTrigger", math.ceil(files / deliveries))
         start(reader.schema(schema).parquet(path)).awaitTermination()
         return
