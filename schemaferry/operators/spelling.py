@@ -101,27 +101,28 @@ def _cut(names: DataFrame, column: str, growths: list[tuple[int, int]]) -> DataF
 
     What survives is hashed into the ``signature``; the two segments together are ``spoiled``.
     """
-    first, second, shift = F.col("first"), F.col("second"), F.col("first_growth")
+    first, second, shift, length = map(F.col, ["first", "second", "first_growth", "length"])
     growth = shift + F.col("second_growth")
-    length = F.length("text") - growth
 
     def border(segment: Column) -> Column:
         return (segment * length / _SEGMENTS).cast("int")
 
-    cuts = [
-        F.lit(0),
-        border(first),
-        border(first + 1) + shift,
-        border(second) + shift,
-        border(second + 1) + growth,
-        length + growth,
-    ]
-    pieces = [F.substring("text", start + 1, end - start) for start, end in pairwise(cuts)]
+    cuts = {
+        "first_start": border(first),
+        "first_end": border(first + 1) + shift,
+        "second_start": border(second) + shift,
+        "second_end": border(second + 1) + growth,
+        "text_end": length + growth,
+    }
+    bounds = pairwise([F.lit(0), *map(F.col, cuts)])
+    pieces = [F.substring("text", start + 1, end - start) for start, end in bounds]
     signature = F.xxhash64("db", length, first, second, *pieces[0::2]).alias("signature")
     return (
         names.withColumn("text", F.lower(column))
         .select("*", _each_of(_SPOILED_PAIRS, "first", "second"))
         .select("*", _each_of(growths, "first_growth", "second_growth"))
+        .withColumn("length", F.length("text") - growth)
+        .withColumns(cuts)
         .select("db", column, signature, F.concat(*pieces[1::2]).alias("spoiled"))
     )
 
