@@ -54,13 +54,23 @@ class Folder:
         if not self._files.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
-    def create_temporary(self) -> None:
-        """Make a new folder that disappears when the application ends."""
+
+class OwnFolder(Folder):
+    """A new folder. Only a folder that this run has made itself can be removed."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(self.path)
         self.create()
+
+    def remove_at_exit(self) -> None:
         self._files.deleteOnExit(self._hadoop_path)
 
+    def remove(self) -> None:
+        self._files.delete(self._hadoop_path, True)
+        self._files.cancelDeleteOnExit(self._hadoop_path)
+
 
 class Editions:
     """An output that is replaced as a whole, without readers ever seeing half of it.

@@ -3,14 +3,17 @@
 import tempfile
 import uuid
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from schemaferry.sources.folders import Folder
+from schemaferry.sources.folders import Folder, OwnFolder
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_tables: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session gets a default."""
@@ -37,10 +40,10 @@ def unique_name(purpose: str) -> str:
     return f"schemaferry_{purpose}_{uuid.uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession) -> Folder:
+def scratch_folder(spark: SparkSession) -> OwnFolder:
     """A new folder on shared storage that is removed when the application ends."""
-    folder = Folder(spark, f"{shared_root(spark).rstrip('/')}/{unique_name('scratch')}")
-    folder.create_temporary()
+    folder = OwnFolder(spark, f"{shared_root(spark).rstrip('/')}/{unique_name('scratch')}")
+    folder.remove_at_exit()
     return folder
 
 
@@ -58,7 +61,19 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     spark = frame.sparkSession
     folder = scratch_folder(spark)
     frame.write.parquet(folder.path, mode="append", partitionBy=list(partition_by))
-    return spark.read.schema(frame.schema).parquet(folder.path)
+    stored = spark.read.schema(frame.schema).parquet(folder.path)
+    _scratch_tables[stored] = folder
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Free the storage of frames that ``materialize`` returned. Other frames are passed over.
+
+    Nothing that is derived from a released frame can be computed afterwards.
+    """
+    for frame in frames:
+        if folder := _scratch_tables.pop(frame, None):
+            folder.remove()
 
 
 def materialize_counting(
