@@ -1,14 +1,15 @@
 """Learning from the history which objects will need a person's attention.
 
-An example is a set of terms. Counting finds the few terms that tell most about the outcome, and
-a logistic regression weighs those. Examples that agree on all of them are merged into one
-weighted row first, so the iterations of the fit never go over the examples themselves.
+An example is a set of terms. Counting finds the terms that tell something about the outcome, and
+a logistic regression over hashed, sparse vectors weighs all of those. Examples that agree on them
+are merged into one weighted row first. No vocabulary leaves the executors.
 """
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +18,11 @@ from schemaferry.functions.sql_text import WORD, find_words
 from schemaferry.model import FIRST_PASS, OBJECT_KEY, TRANSPILE
 from schemaferry.operators.definitions import first_and_current_definitions
 from schemaferry.operators.failures import retry_outcomes
-from schemaferry.workspace import materialize, materialize_counting
+from schemaferry.operators.skew import join_on_hot_key
+from schemaferry.workspace import materialize, materialize_counting, release, work_folder
 
-_MAX_TERMS = 48
+# Terms that hash alike share a weight; none is left out.
+_WEIGHTS = 2**16
 
 # Of the many words in definitions, most have no bearing. Such a word reaches this chi-squared
 # value once in a thousand times.
@@ -97,42 +100,59 @@ def _forecast(examples: DataFrame, label: str, min_evidence: float = 0.0) -> Dat
     """
     is_lesson = F.col("is_past") & F.col(label).isNotNull()
     stored, seen = materialize_counting(examples, total=is_lesson, hits=is_lesson & F.col(label))
-    lessons = stored.where(is_lesson).select("terms", F.col(label).cast("double").alias("label"))
     total, hits = seen["total"], seen["hits"]
-    terms = _telling_terms(lessons, total, hits, min_evidence) if 0 < hits < total else []
-    probability = _fit(lessons, terms) if terms else F.lit((hits + 1) / (total + 2))
-    return (
-        stored.where("NOT is_past")
-        .withColumn("probability", F.round(probability, _PROBABILITY_DIGITS))
-        .drop("terms", "is_past")
+    scored = stored.withColumn("probability", F.lit((hits + 1) / (total + 2)))
+    if 0 < hits < total:
+        outcome = F.col(label).cast("double").alias("label")
+        lessons = stored.where(is_lesson).select("terms", outcome)
+        telling, found = materialize_counting(
+            _telling_terms(lessons, total, hits, min_evidence), terms=F.lit(True)
+        )
+        if found["terms"]:
+            reduced = materialize(_keeping_only(telling, stored))
+            release(stored)
+            scored = _scored(reduced, reduced.where(is_lesson).select("terms", outcome))
+        release(telling)
+    return scored.where("NOT is_past").select(
+        *examples.drop("terms", "is_past").columns,
+        F.round("probability", _PROBABILITY_DIGITS).alias("probability"),
     )
 
 
-def _telling_terms(lessons: DataFrame, total: int, hits: int, min_evidence: float) -> list[str]:
-    """The terms whose examples differ most from the rest, by a chi-squared test."""
+def _telling_terms(lessons: DataFrame, total: int, hits: int, min_evidence: float) -> DataFrame:
+    """Every ``term`` whose examples differ from the rest, by a chi-squared test."""
     share, count = hits / total, F.count("*")
     surplus = F.greatest(F.abs(F.sum("label") - count * share) - 0.5, F.lit(0))
     variance = count * share * (1 - share) * (1 - count / total)
-    ranked = (
+    return (
         lessons.select(F.explode("terms").alias("term"), "label")
         .groupBy("term")
         .agg(F.try_divide(surplus**2, variance).alias("evidence"))
         .where(F.col("evidence") >= min_evidence)
-        .orderBy(F.desc("evidence"), "term")
     )
-    return [row.term for row in ranked.take(_MAX_TERMS)]
 
 
-def _fit(lessons: DataFrame, terms: list[str]) -> Column:
-    """A logistic regression on the presence of ``terms``, as an expression for the probability."""
-    vocabulary = F.lit(terms)
-    present = F.array_intersect(vocabulary, "terms")
-    flags = F.transform(vocabulary, lambda term: F.array_contains("present", term).cast("double"))
-    merged = lessons.groupBy(present.alias("present"), "label").count()
-    patterns = materialize(merged.sortWithinPartitions("present", "label"))
-    learner = LogisticRegression(weightCol="count", regParam=_PENALTY, maxIter=_MAX_ITERATIONS)
-    model = learner.fit(patterns.withColumn("features", array_to_vector(flags)))
+def _keeping_only(telling: DataFrame, examples: DataFrame) -> DataFrame:
+    """The examples, with just those of their ``terms`` that are telling."""
+    others = examples.drop("terms").columns
+    uses = examples.select(*others, F.explode_outer("terms").alias("term"))
+    kept = F.collect_set(F.when(F.col("evidence").isNotNull(), F.col("term")))
+    return (
+        join_on_hot_key(uses, telling, ["term"], "left")
+        .groupBy(others)
+        .agg(F.sort_array(kept).alias("terms"))
+    )
 
-    weights = F.map_from_arrays(vocabulary, F.lit(model.coefficients.toArray().tolist()))
-    logit = F.aggregate(present, F.lit(model.intercept), lambda total, term: total + weights[term])
-    return 1 / (1 + F.exp(-logit))
+
+def _scored(examples: DataFrame, lessons: DataFrame) -> DataFrame:
+    """The examples with their ``probability`` under a logistic regression fitted to the lessons."""
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_WEIGHTS, binary=True)
+    merged = lessons.groupBy("terms", "label").count()
+    patterns = materialize(merged.sortWithinPartitions("terms", "label"))
+    learner = LogisticRegression(weightCol="count", regParam=_PENALTY, maxIter=_MAX_ITERATIONS)
+    # A freshly fitted model holds on to its session, which cannot be sent to the executors.
+    saved = work_folder(examples.sparkSession, "model").path
+    learner.fit(hashing.transform(patterns)).save(saved)
+    release(patterns)
+    predictions = LogisticRegressionModel.load(saved).transform(hashing.transform(examples))
+    return predictions.withColumn("probability", vector_to_array("probability")[1])

@@ -119,3 +119,15 @@ def test_error_templates_are_learned_with_and_without_a_code(spark):
             ("none", "<no message>", 2),
         ]
     )
+
+
+def test_every_telling_word_counts_however_many_there_are(spark):
+    words = [f"w{n}" for n in range(120)]
+    rows = [logged(word, ddl_output=word) for word in words]
+    for number, word in enumerate(words):
+        outcome = failure if number % 2 else logged
+        for name in (f"{word}_{copy}" for copy in range(15)):
+            rows += [logged(name, ddl_output=word), outcome(name, 1, process="transpile")]
+    result = predict_transpile_failure(history_frame(spark, rows), learn_before=at(5))
+    chances = dict(result.select("object", "probability").collect())
+    assert all(abs(chances[word] - number % 2) < 0.2 for number, word in enumerate(words))
