@@ -36,19 +36,18 @@ def double_quoted(text: Column) -> Column:
 
 
 def show_request(db: Column, name: Column, object_type: Column) -> Column:
-    """The statement that asks the source for a definition: ``SHOW view SALES."Trip List"``."""
-    keyword = F.coalesce(translate_value(object_type, SHOW_KEYWORDS), object_type)
-    return F.concat(F.lit("SHOW "), keyword, F.lit(" "), db, F.lit("."), double_quoted(name))
+    """The statement that asks the source for a definition: ``SHOW view SALES."Trip List"``.
 
-
-def safe_show_request(db: Column, name: Column, object_type: Column) -> Column:
-    """``show_request`` for untrusted input: a part that is not a plain word cannot read as SQL."""
+    A part that is not a plain word is quoted, so that it cannot read as SQL.
+    """
 
     def guarded(word: Column) -> Column:
         is_plain = word.rlike(r"\A[A-Za-z_$#][A-Za-z0-9_$#]*\z")
         return F.when(is_plain, word).otherwise(double_quoted(word))
 
-    return show_request(guarded(db), name, guarded(object_type))
+    keyword = F.coalesce(translate_value(object_type, SHOW_KEYWORDS), guarded(object_type))
+    qualified = F.concat(guarded(db), F.lit("."), double_quoted(name))
+    return F.concat(F.lit("SHOW "), keyword, F.lit(" "), qualified)
 
 
 def target_name(name: Column) -> Column:

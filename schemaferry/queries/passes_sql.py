@@ -102,7 +102,9 @@ FROM last_failures LEFT JOIN extracted USING (db, object, object_type)"""
 
 DEFINITION_REQUESTS = f"""
 WITH {DICTIONARY}
-SELECT *, 'SHOW ' || if(object_type = 'udf', 'function', object_type) || ' ' || db
+SELECT *, 'SHOW ' || if(object_type = 'udf', 'function', object_type) || ' '
+          || if(db SIMILAR TO '[A-Za-z_$#][A-Za-z0-9_$#]*', db,
+                '"' || replace(db, '"', '""') || '"')
           || '."' || replace(object, '"', '""') || '"' AS request
 FROM inventory"""
 

@@ -1,7 +1,7 @@
 """Run one SQL statement per row over DB-API connections, from the executors."""
 
 import sys
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from importlib import import_module
@@ -60,10 +60,30 @@ class ClientModule:
         return import_module(self.name).connect(**self.arguments, **log_in)
 
 
+@dataclass(frozen=True)
+class JdbcBridge:
+    """Opens connections through a JDBC jar, for a source that has no Python client.
+
+    ``module`` is a DB-API bridge on the executors whose ``connect`` takes the class, the URL, the
+    connection properties and the jars. The log-in travels as properties, never in the URL.
+    """
+
+    driver_class: str
+    url: str
+    jars: Sequence[str] = ()
+    properties: Mapping[str, str] = field(default_factory=dict)
+    module: str = "jaydebeapi"
+
+    def __call__(self, credentials: Credentials) -> Any:
+        properties = {**self.properties, "user": credentials.user, "password": credentials.password}
+        bridge = import_module(self.module)
+        return bridge.connect(self.driver_class, self.url, properties, list(self.jars))
+
+
 def is_broken_connection(error: Exception) -> bool:
-    """Whether an error is a socket failure or the client's DB-API ``InterfaceError``."""
+    """Whether an error is a socket failure, a time-out or the DB-API's ``InterfaceError``."""
     class_names = {cls.__name__ for cls in type(error).__mro__}
-    return isinstance(error, ConnectionError) or "InterfaceError" in class_names
+    return isinstance(error, OSError) or "InterfaceError" in class_names
 
 
 @dataclass(frozen=True)
@@ -72,13 +92,17 @@ class Connector:
 
     ``connect`` takes the credentials and returns a DB-API 2.0 connection; it is pickled and
     called on the executors. At most ``max_sessions`` connections are open at a time.
-    ``is_fatal`` tells a broken connection from a refused statement.
+
+    ``is_fatal`` knows the errors that always mean a broken connection. Clients report others, such
+    as ``OperationalError``, for refusals and disconnects alike. After those the cheap statement
+    ``probe`` is sent, and the error counts as a refusal only if the session still answers.
     """
 
     connect: Callable[[Credentials], Any]
     credentials: Credentials
     max_sessions: int = 16
     is_fatal: Callable[[Exception], bool] = is_broken_connection
+    probe: str = "SELECT 1"
 
     @contextmanager
     def cursor(self) -> Iterator[Any]:
@@ -134,5 +158,7 @@ class Connector:
         except Exception as error:
             if self.is_fatal(error):
                 raise
+            cursor.execute(self.probe)
+            cursor.fetchall()
             return None, self.credentials.redact(str(error))
         return [row[0] for row in reply], None

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from schemaferry.functions.names import safe_show_request
+from schemaferry.functions.names import show_request
 from schemaferry.model import DATABASES_SCHEMA, DICTIONARY_SCHEMA, OBJECT_KEY, TYPE_OF_KIND
 from schemaferry.sources.connections import Connector, Credentials
 from schemaferry.sources.warehouse import Warehouse
@@ -33,7 +33,7 @@ class LiveDefinitions:
     connector: Connector
 
     def answer(self, objects: DataFrame, few: bool = False) -> DataFrame:
-        return self.connector.execute_each(objects, safe_show_request(*map(F.col, OBJECT_KEY)))
+        return self.connector.execute_each(objects, show_request(*map(F.col, OBJECT_KEY)))
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,5 @@
 from datetime import datetime
+from sqlite3 import OperationalError
 
 import pytest
 
@@ -6,7 +7,7 @@ from schemaferry.model import DATABASES_SCHEMA, DICTIONARY_SCHEMA
 from schemaferry.operators.fetch import fetch_definitions
 from schemaferry.operators.inventory import inventory
 from schemaferry.plans.extraction import Extraction
-from schemaferry.sources.connections import Credentials
+from schemaferry.sources.connections import Connector, Credentials
 from schemaferry.sources.live import ALL_KINDS, JdbcListings, LiveDefinitions, live_warehouse
 from tests.fake_database import LOG_IN, FakeDatabase
 from tests.support import bag, executed_plan, frame
@@ -56,6 +57,7 @@ def test_a_pass_asks_everything_once_over_few_connections_and_closes_them(spark,
 
     assert (report.objects, report.failures) == (31, 1)
     statements, sessions = database.statements(), database.sessions()
+    statements.remove(Connector.probe)
     assert len(statements) == len(set(statements)) == 31 + 1 + 5
     assert sum(steps[1].startswith("SHOW") for steps in sessions) <= 3
     assert all(steps[0] == "OPEN" and steps[-1] == "CLOSE" for steps in sessions)
@@ -73,6 +75,26 @@ def test_a_failed_connection_fails_the_run_without_showing_credentials(
     assert history.read().isEmpty()
 
 
+@pytest.mark.parametrize("error", [OperationalError, TimeoutError, OSError])
+def test_a_session_that_dies_midway_fails_the_run_and_logs_nothing(spark, history, tmp_path, error):
+    script = {**LISTINGS, '"t7"': error("gone"), Connector.probe: error("gone")}
+    warehouse = live_warehouse(spark, FakeDatabase(tmp_path, script).connector())
+    with pytest.raises(Exception, match=f"{error.__name__}: gone"):
+        Extraction(warehouse, history).run()
+    assert history.read().isEmpty()
+
+
+def test_the_same_error_on_a_healthy_session_fails_only_its_row(spark, tmp_path):
+    connector = FakeDatabase(tmp_path, {'"b"': OperationalError("no rights")}).connector(1)
+    objects = frame(spark, OBJECTS, [("db", name, "table") for name in "abc"])
+    outcomes = fetch_definitions(objects, LiveDefinitions(connector))
+    assert dict(outcomes.select("object", "error_message").collect()) == {
+        "a": None,
+        "b": "no rights",
+        "c": None,
+    }
+
+
 def test_credentials_stay_out_of_stored_messages_and_printed_objects(spark, tmp_path):
     message = f"{LOG_IN.user} denied, url=db?p=not%20a%20real/password&q=not+a+real%2Fpassword"
     connector = FakeDatabase(tmp_path, {"SHOW": RuntimeError(message)}).connector()
