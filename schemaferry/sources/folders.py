@@ -1,7 +1,7 @@
 """Folders on any file system that Spark can reach, and outputs published in numbered editions."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -76,37 +76,42 @@ class Editions:
     """An output that is replaced as a whole, without readers ever seeing half of it.
 
     Each edition is written to a new numbered folder and counts once it is sealed. A job that
-    stops leaves an unsealed folder, which readers pass over. Earlier editions are left for the
-    owner's retention policy. There must be one writer at a time.
+    stops leaves an unsealed folder, which readers pass over. Editions of earlier runs are left for
+    the owner's retention policy. There must be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.root = Folder(spark, path)
+        self._own: dict[int, OwnFolder] = {}
 
-    def newest_first(self) -> Iterator[Folder]:
-        """The sealed editions."""
-        for number in sorted(self._numbers(), reverse=True):
-            edition = self._edition(number)
-            if (edition / _SEAL).exists():
-                yield edition
+    def numbers(self) -> list[int]:
+        """The numbers of all editions, sealed or not, newest first."""
+        matches = map(_EDITION.fullmatch, reversed(self.root.children()))
+        return [int(match[1]) for match in matches if match]
+
+    def sealed(self, number: int) -> Folder | None:
+        """The edition of that number, if it is complete."""
+        edition = Folder(self.root.spark, self._path(number))
+        return edition if (edition / _SEAL).exists() else None
 
     def current(self) -> Folder:
         """The edition in force."""
-        for edition in self.newest_first():
+        for edition in filter(None, map(self.sealed, self.numbers())):
             return edition
         raise FileNotFoundError(f"nothing has been published in {self.root.path}")
 
     @contextmanager
     def publish(self) -> Iterator[Folder]:
         """Give a new folder to write into, and seal it if the block ends without an error."""
-        edition = self._edition(max(self._numbers(), default=0) + 1)
-        edition.create()
+        number = max(self.numbers(), default=0) + 1
+        edition = self._own[number] = OwnFolder(self.root.spark, self._path(number))
         yield edition
         edition.mark(_SEAL)
 
-    def _numbers(self) -> list[int]:
-        matches = map(_EDITION.fullmatch, self.root.children())
-        return [int(match[1]) for match in matches if match]
+    def remove_own(self, keep: Collection[int]) -> None:
+        """Remove the editions that this object has published, but for the numbers to ``keep``."""
+        for number in self._own.keys() - keep:
+            self._own.pop(number).remove()
 
-    def _edition(self, number: int) -> Folder:
-        return self.root / f"edition-{number:08d}"
+    def _path(self, number: int) -> str:
+        return f"{self.root.path}/edition-{number:08d}"

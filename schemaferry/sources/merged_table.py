@@ -1,6 +1,6 @@
 """A Parquet table that batches are merged into, for clusters without a MERGE statement."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 from schemaferry.sources.folders import Editions, Folder
 from schemaferry.sources.relations import empty_relation
 
-_MAX_PENDING_BATCHES = 64
+# An edition's rows lie in a folder named for the edition below it; 0 stands for none.
+_ON_TOP_OF = "on-"
 
 
 class MergedTable:
@@ -17,9 +18,10 @@ class MergedTable:
     ``combine`` keeps the schema and must not care about the order, grouping or repetition of
     rows, like a maximum per key. Then late batches and batches merged twice do no harm.
 
-    A merge writes only its own batch, as one edition that appears whole or not at all. Once the
-    pending batches outweigh the rest, the next merge folds everything into a new base. So the
-    cost of merging follows the size of the batches, not that of the table.
+    The table is a stack of layers. A merge writes one new layer, which appears whole or not at all
+    and takes in the top layers if they are of similar size. So a table has few layers, and a row
+    is rewritten about log n times. Layers that this object wrote are removed one merge after they
+    were taken in, so a result of ``read`` stays valid throughout the next merge.
     """
 
     def __init__(
@@ -36,37 +38,44 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         """The table as of the last complete merge."""
-        layers = self._layers()
+        layers = self._layers().values()
         return self._combine(self._rows_of(layers)) if len(layers) > 1 else self._rows_of(layers)
 
+    def uncombined(self) -> DataFrame:
+        """The rows of all layers, for a reader that narrows them down before it shuffles."""
+        return self._rows_of(self._layers().values())
+
     def merge(self, rows: DataFrame) -> None:
         """Merge a batch in. A stop midway leaves the table as it was."""
-        rows = rows.select(self._schema.fieldNames())
         layers = self._layers()
-        folds = not layers or _is_due_for_folding(*layers)
-        if folds:
-            rows = rows.unionByName(self._rows_of(layers))
+        self._editions.remove_own(keep=layers)
+        taken = _layers_to_fold([layer.size() for layer in layers.values()])
+        below = [*layers, 0][taken]
+        folded = self._rows_of(list(layers.values())[:taken])
+        rows = rows.select(self._schema.fieldNames()).unionByName(folded)
         with self._editions.publish() as edition:
-            self._combine(rows).write.parquet((edition / ("base" if folds else "batch")).path)
-
-    def _layers(self) -> list[Folder]:
-        """The newest base, followed by the batches merged since."""
-        batches = []
-        for edition in self._editions.newest_first():
-            if (edition / "base").exists():
-                return [edition / "base", *batches]
-            batches.append(edition / "batch")
-        if batches:
-            raise FileNotFoundError(f"the base of {self._editions.root.path} is missing")
-        return []
-
-    def _rows_of(self, layers: list[Folder]) -> DataFrame:
+            self._combine(rows).write.parquet((edition / f"{_ON_TOP_OF}{below}").path)
+
+    def _layers(self) -> dict[int, Folder]:
+        """The layers in force by the number of their edition, from the top down."""
+        layers, below = {}, None
+        for number in self._editions.numbers():
+            if below in (None, number) and (edition := self._editions.sealed(number)):
+                [name] = [name for name in edition.children() if name.startswith(_ON_TOP_OF)]
+                layers[number], below = edition / name, int(name.removeprefix(_ON_TOP_OF))
+        if below:
+            raise FileNotFoundError(f"edition {below} of {self._editions.root.path} is missing")
+        return layers
+
+    def _rows_of(self, layers: Collection[Folder]) -> DataFrame:
         if not layers:
             return empty_relation(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*[layer.path for layer in layers])
 
 
-def _is_due_for_folding(base: Folder, *batches: Folder) -> bool:
-    if len(batches) >= _MAX_PENDING_BATCHES:
-        return True
-    return sum(batch.size() for batch in batches) >= base.size()
+def _layers_to_fold(sizes: list[int]) -> int:
+    """How many layers from the top are each at most twice as large as all above them together."""
+    count = 1
+    while count < len(sizes) and sizes[count] <= 2 * sum(sizes[:count]):
+        count += 1
+    return count if count > 1 else 0

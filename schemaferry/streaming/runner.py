@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from schemaferry.workspace import scratch_scope
+
 
 def arriving_rows(
     spark: SparkSession, path: str, schema: StructType, max_batch_bytes: int = 256 * 2**30
@@ -22,10 +24,16 @@ def launch(
 
     With ``every``, such as "5 minutes", it keeps running. Without, it ends once it has worked
     off what has arrived, which suits a scheduled job. After a stop the last batch may come again.
+    The scratch tables that a batch makes are freed when it is done.
     """
+
+    def handle_in_scope(batch: DataFrame, _: int) -> None:
+        with scratch_scope():
+            handle(batch)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        writer.foreachBatch(lambda batch, _: handle(batch))
+        writer.foreachBatch(handle_in_scope)
         .option("checkpointLocation", f"{job_path}/checkpoint")
         .trigger(**trigger)
         .start()

@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,6 +15,7 @@ from schemaferry.sources.folders import Folder, OwnFolder
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scratch_tables: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame]] = ContextVar("scratch_scope")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -63,6 +66,7 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     frame.write.parquet(folder.path, mode="append", partitionBy=list(partition_by))
     stored = spark.read.schema(frame.schema).parquet(folder.path)
     _scratch_tables[stored] = folder
+    _scope.get([]).append(stored)
     return stored
 
 
@@ -76,6 +80,17 @@ def release(*frames: DataFrame) -> None:
             folder.remove()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release, at the end of the block, all that this thread has materialized within it."""
+    token = _scope.set([])
+    try:
+        yield
+    finally:
+        release(*_scope.get())
+        _scope.reset(token)
+
+
 def materialize_counting(
     frame: DataFrame, **conditions: Column
 ) -> tuple[DataFrame, dict[str, int]]:

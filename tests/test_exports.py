@@ -70,3 +70,12 @@ def test_a_stopped_merge_leaves_the_last_complete_state(spark, tmp_path):
     assert bag(table.read().select("object")) == bag([("a",)])
     table.merge(batch)
     assert DefinitionsTable(spark, str(tmp_path)).read().count() == 3
+
+
+def test_a_table_that_is_merged_often_keeps_few_editions_and_those_of_others(spark, tmp_path):
+    DefinitionsTable(spark, str(tmp_path)).merge(history_frame(spark, [logged("earlier run")]))
+    table = DefinitionsTable(spark, str(tmp_path))
+    for number in range(12):
+        table.merge(history_frame(spark, [logged(str(number))]))
+    assert table.read().count() == 13
+    assert len(list(tmp_path.iterdir())) <= 5 and (tmp_path / "edition-00000001").exists()
