@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schemaferry.operators.skew import join_on_hot_key
-from schemaferry.workspace import materialize_counting
+from schemaferry.workspace import materialize, materialize_counting, release
 
 # Lengths keep doubling around a cycle. No real path is this long, so they can be held here.
 _LENGTH_CEILING = 2**60
@@ -83,32 +83,37 @@ def propagate(values: DataFrame, links: DataFrame, rule: Rule) -> DataFrame:
             allowMissingColumns=True,
         )
         .fillna({"is_own": False})
+        .withColumn("is_fresh", F.lit(True))
     )
     step, is_link, has_moved = _stepper(rule), F.col("via").isNotNull(), F.col("moved")
-    finished = []
+    steps = []
     while True:
         stored, counts = materialize_counting(step(state), links=is_link, moved=has_moved)
-        finished.append(stored.where("is_finished"))
+        steps.append(stored)
         state = stored.where("NOT is_finished")
         # Values that the first step sends are merged by the second.
-        if not counts["links"] or (len(finished) > 1 and not counts["moved"]):
+        if not counts["links"] or (len(steps) > 1 and not counts["moved"]):
             break
 
     remaining = state.groupBy("node").agg(
         rule.merge(F.col("value")).alias("value"), (F.count("via") == 0).alias("settled")
     )
-    settled = reduce(DataFrame.unionByName, finished).withColumn("settled", F.lit(True))
-    return remaining.unionByName(settled.select(remaining.columns))
+    finished = reduce(DataFrame.unionByName, steps).where("is_finished")
+    result = materialize(remaining.union(finished.select("node", "value", F.lit(True))))
+    release(*steps)
+    return result
 
 
 def _stepper(rule: Rule) -> Callable[[DataFrame], DataFrame]:
     """A function that advances the state by one aggregation and one join.
 
-    The state has each node's own row, with its value so far, and a row per link, with the value
-    last received over it. A node is finished, and leaves the state, once no link touches it.
+    The state has each node's own row, with its value so far, and a row per link. A link carries a
+    value only if its target has changed or ``is_fresh`` to it. A node is finished, and leaves the
+    state, once no link touches it.
     """
     summary = [
         rule.merge(F.col("value")).alias("merged"),
+        F.first(F.when(F.col("is_own"), F.col("value")), ignorenulls=True).alias("before"),
         F.min("via").alias("first_via"),
         F.max("via").alias("last_via"),
         rule.pick_length(F.col("length")).alias("onward_length"),
@@ -120,11 +125,7 @@ def _stepper(rule: Rule) -> Callable[[DataFrame], DataFrame]:
         sought = state.where("via IS NOT NULL").selectExpr("via AS node", "true AS is_sought")
         nodes = state.unionByName(sought, allowMissingColumns=True).groupBy("node").agg(*summary)
         rows = state.where("is_own OR via IS NOT NULL").selectExpr(
-            "node",
-            "is_own",
-            "length",
-            "coalesce(via, node) AS target",
-            "if(is_own, value, NULL) AS before",
+            "node", "is_own", "is_fresh", "length", "coalesce(via, node) AS target"
         )
         targets = nodes.withColumnRenamed("node", "target")
         return join_on_hot_key(rows, targets, ["target"]).select(next_row)
@@ -140,6 +141,7 @@ def _next_row(rule: Rule) -> list[Column]:
     can_bypass = F.col("first_via") == F.col("last_via")
     new_via = F.when(can_bypass, F.col("first_via")).otherwise(F.col("target"))
     longer = F.least(length + F.col("onward_length"), F.lit(_LENGTH_CEILING))
+    is_news = F.col("is_fresh") | ~merged.eqNullSafe(before)
     if rule.improves:
         moved = is_own & merged.isNotNull() & (before.isNull() | rule.improves(merged, before))
     else:
@@ -147,7 +149,8 @@ def _next_row(rule: Rule) -> list[Column]:
     return [
         F.col("node"),
         is_own,
-        F.when(is_own, merged).otherwise(rule.extend(merged, length)).alias("value"),
+        F.when(is_own, merged).when(is_news, rule.extend(merged, length)).alias("value"),
+        (stays_linked & can_bypass).alias("is_fresh"),
         F.when(stays_linked, new_via).alias("via"),
         F.when(stays_linked, F.when(can_bypass, longer).otherwise(length)).alias("length"),
         moved.alias("moved"),

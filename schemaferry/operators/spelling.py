@@ -1,5 +1,7 @@
 """Suggestions for misspelt list entries, without comparing every entry with every object.
 
+Entries within one edit of a name are settled first, and only the others are searched further.
+
 Each object name is cut into segments. Two edits can spoil at most two of them, so the text
 before, between and after those two must appear unchanged in the misspelling. Names and entries
 are joined on that surviving text, and only the pairs that meet are measured. Nothing within the
@@ -53,17 +55,48 @@ def suggest_names(entries: DataFrame, dictionary: DataFrame, crowd_size: int = 5
         .distinct()
         .join(objects, ["db", "name"], "left_anti")
     )
-    candidates = join_on_hot_key(objects, unknown.select("db").distinct(), ["db"], "left_semi")
-    nearest = (
-        _meetings(unknown, candidates.withColumnRenamed("name", "suggestion"), crowd_size)
-        .withColumn("distance", F.levenshtein(F.lower("name"), F.lower("suggestion"), MAX_DISTANCE))
+    objects = objects.withColumnRenamed("name", "suggestion")
+    near = materialize(_nearest(_close_meetings(unknown, _in_databases_of(unknown, objects))))
+    rest = materialize(unknown.join(near, ["db", "name"], "left_anti"))
+    far = _nearest(_meetings(rest, _in_databases_of(rest, objects), crowd_size))
+    return unknown.join(near.union(far), ["db", "name"], "left").select(
+        "db", "name", "best.suggestion", "best.distance"
+    )
+
+
+def _in_databases_of(entries: DataFrame, objects: DataFrame) -> DataFrame:
+    return join_on_hot_key(objects, entries.select("db").distinct(), ["db"], "left_semi")
+
+
+def _nearest(pairs: DataFrame) -> DataFrame:
+    """The ``best`` suggestion for each entry that is paired with one within the distance."""
+    distance = F.levenshtein(F.lower("name"), F.lower("suggestion"), MAX_DISTANCE)
+    return (
+        pairs.withColumn("distance", distance)
         .where("distance >= 0")
         .groupBy("db", "name")
         .agg(F.min(F.struct("distance", "suggestion")).alias("best"))
     )
-    return unknown.join(nearest, ["db", "name"], "left").select(
-        "db", "name", "best.suggestion", "best.distance"
-    )
+
+
+def _close_meetings(unknown: DataFrame, candidates: DataFrame) -> DataFrame:
+    """(db, name, suggestion) for the pairs within one edit, which spares most entries the rest.
+
+    Such names have the same text before and after a gap of at most one character. However dense
+    the names lie, only as many share such a gap as there are characters.
+    """
+
+    def around_gaps(names: DataFrame, column: str) -> DataFrame:
+        text, place = F.lower(column), F.col("place")
+        before, after = F.left(text, place), F.substr(text, place + F.col("gap") + 1)
+        return (
+            names.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(text))))
+            .withColumn("gap", F.explode(F.lit([0, 1])))
+            .select("db", column, F.xxhash64(before, after).alias("signature"))
+        )
+
+    sought = materialize(around_gaps(unknown, "name"))
+    return sought.join(around_gaps(candidates, "suggestion"), ["db", "signature"])
 
 
 def _meetings(unknown: DataFrame, candidates: DataFrame, crowd_size: int) -> DataFrame:
