@@ -10,7 +10,7 @@ characters, written ``(?>[...]+)``, which is several times faster than trying ev
 
 import re
 import string
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -97,12 +97,36 @@ def words_in_code(text: Column, words: Collection[str]) -> Column:
     return find_words(text, any_keyword(words))
 
 
+def with_value(value: Column, function: Callable[[Column], Column]) -> Column:
+    """``function(value)``, with ``value`` computed once however often the function uses it."""
+    return F.transform(F.array(value), function)[0]
+
+
+def code_only(text: Column) -> Column:
+    """The text with spaces for comments and empty literals for all, after ``limit_nesting``."""
+    code = rf"""(?:(?>[^{_OPENING_CHARS}]+)|{QUOTED_NAME}|-(?!-)|/(?!\*))*+"""
+    blanked = F.regexp_replace(text, rf"\G({code})(?=('?))(?:{LITERAL}|{COMMENT})", "$1 $2$2 ")
+    return with_value(blanked, limit_nesting)
+
+
 def dotted_names(text: Column) -> Column:
     """The first two parts of every chain of names joined directly by dots, as written."""
+    pattern = rf"\G{_between_dotted_names()}({NAME}\.{NAME})(?:\.{NAME})*+"
+    return F.regexp_extract_all(text, F.lit(pattern), 1)
+
+
+def around_dotted_names(text: Column) -> Column:
+    """The pieces of a text before, between and after its ``dotted_names``."""
+    between = _between_dotted_names()
+    after = F.lit(rf"\G(?:\A{between})?+{NAME}\.{NAME}((?:\.{NAME})*+{between})")
+    first = F.regexp_extract(text, rf"\A{between}", 0)
+    return F.concat(F.array(first), F.regexp_extract_all(text, after, 1))
+
+
+def _between_dotted_names() -> str:
     # Run to the next dot, quote or comment, and step back to the start of the word before it.
     leap = f"(?>[^.{_OPENING_CHARS}]*[^.{_OPENING_CHARS}{WORD_CHARS}])"
-    skipped = rf"""(?:{leap}|{NAME}(?!\.[\w$#"])|{LITERAL}|{COMMENT}|[./-])*+"""
-    return F.regexp_extract_all(text, F.lit(rf"\G{skipped}({NAME}\.{NAME})(?:\.{NAME})*+"), 1)
+    return rf"""(?:{leap}|{NAME}(?!\.[\w$#"])|{LITERAL}|{COMMENT}|[./-])*+"""
 
 
 def name_after(text: Column, prefix: str) -> Column:

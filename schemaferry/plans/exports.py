@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
 from schemaferry.functions.names import folder_name, translate_value
-from schemaferry.model import HISTORY_SCHEMA, OBJECT_KEY
+from schemaferry.model import HISTORY_SCHEMA, NAME_KEY, OBJECT_KEY
+from schemaferry.operators import renaming
 from schemaferry.operators.definitions import newest_sighting, sightings
 from schemaferry.operators.lists import as_entries
 from schemaferry.operators.ordering import totals_before
+from schemaferry.operators.references import fold_names
 from schemaferry.operators.status import open_failures
 from schemaferry.sources.folders import EDITABLE_FILES, Editions
 from schemaferry.sources.list_files import write_list
@@ -107,3 +109,18 @@ class DefinitionsTable:
     def read(self) -> DataFrame:
         """The same rows as ``current_definitions`` of all batches together."""
         return self._table.read()
+
+
+def export_renamed(history: DataFrame, path: str) -> DataFrame:
+    """Publish ``names``, the map to the target's names, and the rewritten ``definitions``.
+
+    Both are Parquet tables in one new edition under ``path``. The second is returned.
+    """
+    spark = history.sparkSession
+    texts = fold_names(sightings(history))
+    names = renaming.unique_target_names(texts.select(NAME_KEY).distinct())
+    rewritten = renaming.rewrite_mentions(newest_sighting(texts, NAME_KEY), names)
+    with Editions(spark, path).publish() as edition:
+        names.write.parquet((edition / "names").path)
+        rewritten.write.parquet((edition / "definitions").path)
+    return spark.read.schema(rewritten.schema).parquet((edition / "definitions").path)
