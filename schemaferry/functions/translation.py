@@ -5,7 +5,6 @@ so that such objects are reported for manual work instead of being converted wro
 column names included, is rewritten with ``target_name``, so uses keep matching declarations.
 """
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -28,7 +27,9 @@ from schemaferry.functions.sql_text import (
     keywords,
     limit_nesting,
     name_after,
+    occurs_at_top_level,
     up_to,
+    with_value,
 )
 
 # All of a statement, up to the semicolon that ends it.
@@ -72,17 +73,18 @@ WORD_RULES = {
     "LE": "<=",
     "GT": ">",
     "GE": ">=",
+    "MOD": "%",
     "BYTEINT": "TINYINT",
     "CHARS": "char_length",
     "OREPLACE": "replace",
     "OTRANSLATE": "translate",
 }
 
-# Words whose meaning Spark cannot reproduce. A statement that still holds one is not converted.
+# Common words whose meaning Spark cannot reproduce. They are named as the cause of a refusal.
 UNSUPPORTED_WORDS = [
     *["HASHROW", "HASHBUCKET", "HASHAMP", "CSUM", "MAVG", "MDIFF", "MSUM"],
     *["QUALIFY", "SAMPLE", "TOP", "LOCKING", "NORMALIZE"],
-    *["MOD", "OVERLAPS", "CASESPECIFIC", "FORMAT", "NAMED", "TITLE"],
+    *["CALL", "OVERLAPS", "CASESPECIFIC", "FORMAT", "NAMED", "TITLE"],
 ]
 
 _DOTTED = rf"{NAME}(?:\.{NAME})*+"
@@ -107,11 +109,6 @@ _OPENING_WORDS = "SET|MULTISET|GLOBAL|TEMPORARY|TABLE|VIEW|MACRO|PROCEDURE|FUNCT
 _LOCK = rf"(?i:LOCK(?:ING)?\s+(?:ROW|(?:(?:TABLE|VIEW|DATABASE)\s+)?{_DOTTED})\s+(?:FOR|IN)\s+\w+)"
 
 
-def with_value(value: Column, function: Callable[[Column], Column]) -> Column:
-    """``function(value)``, with ``value`` computed once however often the function uses it."""
-    return F.transform(F.array(value), function)[0]
-
-
 def respell(text: Column) -> Column:
     """Drop comments, spell words out and rename identifiers. Quoting stays that of the source.
 
@@ -169,13 +166,21 @@ def spark_declaration(item: Column) -> Column:
 
 
 def column_attribute(item: Column, word: str, spark_word: str) -> Column:
-    """An attribute whose value is a plain literal or number, under its Spark name; else empty."""
+    """An attribute whose value is a constant or today's date, under its Spark name; else empty."""
     attribute = keywords(word)
-    pattern = rf"\A{up_to(attribute)}{attribute}\s*({LITERAL}|[-+]?[0-9.]++){WORD_END}"
+    constant = rf"(?i:DATE\s*+)?{LITERAL}|[-+]?[0-9.]++|(?i:NULL|CURRENT_DATE)"
+    pattern = rf"\A{up_to(attribute)}{attribute}\s*({constant}){WORD_END}"
     value = F.when(_may_hold(item, word), first_match(item, pattern))
     return F.coalesce(F.concat(F.lit(f" {spark_word} "), value), F.lit(""))
 
 
+def lost_attribute(item: Column) -> Column:
+    """Whether a column gets its values in a way that ``column_attribute`` does not carry over."""
+    has_default = _may_hold(item, "DEFAULT") & occurs_at_top_level(item, keywords("DEFAULT"))
+    is_generated = _may_hold(item, "GENERATED") & occurs_at_top_level(item, keywords("GENERATED"))
+    return is_generated | (has_default & (column_attribute(item, "DEFAULT", "DEFAULT") == ""))
+
+
 def without_declared_name(definition: Column) -> Column:
     """A stored definition without the dotted name that its opening words declare."""
     opening = rf"\A({GAP}{keywords('CREATE|REPLACE')}(?:\s++{keywords(_OPENING_WORDS)})++\s*+)"
@@ -189,12 +194,16 @@ def without_locks(statement: Column) -> Column:
 
 
 def without_qualify(statement: Column) -> Column:
-    """Turn each top-level QUALIFY into a filter around a subquery that computes its condition."""
+    """Turn each top-level QUALIFY into a filter around a subquery that computes its condition.
+
+    One before ORDER BY stays, since the order may name columns that the subquery would hide.
+    """
     select, source, qualify = keywords("SELECT"), keywords("FROM"), keywords("QUALIFY")
     branch_end = keywords("UNION|EXCEPT|INTERSECT|ORDER")
     branch = (
         rf"\G({up_to(select)}(?:{select}{up_to(f'{select}|{qualify}')}(?!{qualify}))*+)"
         rf"({select}{up_to(source)})({up_to(qualify)}){qualify}({up_to(branch_end)})"
+        rf"(?!{keywords('ORDER')})"
     )
     subquery = "(\n$2, ($4) AS _qualifies\n$3)"
     wrapped = f"$1SELECT * EXCEPT (_qualifies) FROM {subquery} WHERE _qualifies\n"
@@ -202,9 +211,23 @@ def without_qualify(statement: Column) -> Column:
     return F.when(_may_hold(statement, "QUALIFY"), rewritten).otherwise(statement)
 
 
+def without_top(statement: Column) -> Column:
+    """Turn the TOP n of a statement with one SELECT into a LIMIT."""
+    select = keywords("SELECT")
+    rest = up_to(keywords("UNION|EXCEPT|INTERSECT|QUALIFY|PERCENT|TIES"))
+    pattern = rf"\A({up_to(select)}{select})\s++{keywords('TOP')}\s++(\d++){WORD_END}({rest})\z"
+    limited = F.regexp_replace(statement, pattern, "$1$3\nLIMIT $2")
+    return F.when(_may_hold(statement, "TOP"), limited).otherwise(statement)
+
+
+def spark_query(statement: Column) -> Column:
+    """A statement with the clauses that Spark lacks expressed in others."""
+    return with_value(with_value(statement, without_top), without_qualify)
+
+
 def spark_statement(statement: Column) -> Column:
     """One statement of a routine's body."""
-    return with_value(_first_matching_rule(statement, STATEMENT_RULES), without_qualify)
+    return spark_query(_first_matching_rule(statement, STATEMENT_RULES))
 
 
 def split_statements(body: Column) -> Column:

@@ -1,9 +1,9 @@
-"""Converting stored definitions to Spark SQL statements that can safely be run twice.
+"""Converting stored definitions to Spark SQL.
 
-Tables keep their columns, NOT NULL, plain defaults and titles; indexes, constraints and storage
-options have no counterpart and are dropped. Views and SQL functions keep their logic. Macros and
-procedures become procedures whose body is a Spark SQL script; creating those needs a target that
-has stored procedures.
+Tables keep their columns, NOT NULL, constant defaults and titles. Indexes, constraints and storage
+options have no counterpart; a comment names each that is dropped. Views and SQL functions keep
+their logic. Spark stores no procedures, so a macro or procedure becomes a SQL script that takes
+named parameters. Whatever falls outside ``portable_sql`` fails its row, for manual work.
 """
 
 from typing import NamedTuple
@@ -11,12 +11,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from schemaferry.functions import table_ddl, translation
+from schemaferry.functions import portable_sql, table_ddl, translation
+from schemaferry.functions.names import translate_value
 from schemaferry.functions.sql_text import (
     BALANCED,
     HIDDEN,
     NAME,
-    PARENTHESISED,
     WORD_START,
     keywords,
     restore_nesting,
@@ -29,16 +29,40 @@ UNREADABLE = "ConvertError: [Error 9100] The definition is cut off or has an unk
 NO_RULE = "ConvertError: [Error 9101] No rule converts: "
 NO_TYPE = "ConvertError: [Error 9102] The target has no data type for: "
 NAME_CLASH = "ConvertError: [Error 9103] Two columns would get the same name."
+TEMPORARY = "ConvertError: [Error 9104] The target has no table whose rows belong to one session."
+
+# What a table loses in the target, by the word that declares it.
+DROPPED_PROPERTIES = {
+    "FALLBACK": "fallback option",
+    "JOURNAL": "journal options",
+    "CHECKSUM": "checksum option",
+    "INDEX": "indexes",
+    "UNIQUE": "uniqueness",
+    "KEY": "keys",
+    "REFERENCES": "references",
+    "CHECK": "check constraints",
+    "PARTITION": "partitioning",
+    "CASESPECIFIC": "case rules (text compares exactly)",
+    "UPPERCASE": "conversion to upper case",
+    "FORMAT": "display formats",
+    "COMPRESS": "value compression",
+}
 
 _END = r"[\s;]*+\z"
+_NAME_LIST = rf"\(\s*+{NAME}\s*+(?:,\s*+{NAME}\s*+)*+\)"
 
 
 class _Conversion(NamedTuple):
-    """Expressions for one type of object. ``statement`` is null if a part has no rule."""
+    """Expressions for one type of object. ``statement`` is null if a part has no rule.
+
+    ``steps`` are the pieces of logic. ``is_portable`` judges each of the ``converted_steps``.
+    """
 
     is_readable: Column
     declarations: Column
     steps: Column
+    converted_steps: Column
+    is_portable: Column
     statement: Column
 
 
@@ -64,16 +88,21 @@ def convert_definitions(definitions: DataFrame) -> DataFrame:
 
     def first_without_rule(originals: str, conversions: str) -> Column:
         pairs = F.filter(F.arrays_zip(originals, conversions), lambda p: p[conversions].isNull())
-        return F.trim(F.regexp_replace(F.get(pairs, 0)[originals], r"\s+", " "))
+        return _in_one_line(F.get(pairs, 0)[originals])
 
     names = F.transform("declared", lambda declaration: F.substring_index(declaration, " ", 1))
     unsupported = words_in_code(F.col("statement"), translation.UNSUPPORTED_WORDS)
+    lost = F.filter("declarations", translation.lost_attribute)
+    is_temporary = table_ddl.has_table_modifier(F.col("text"), "TEMPORARY|VOLATILE")
     error = F.coalesce(
         F.when(~for_own_type("is_readable").eqNullSafe(True), UNREADABLE),
         F.concat(F.lit(NO_TYPE), first_without_rule("declarations", "declared")),
         F.when(F.size(F.array_distinct(names)) < F.size("declared"), NAME_CLASH),
         F.concat(F.lit(NO_RULE), first_without_rule("steps", "converted_steps")),
         F.concat(F.lit(NO_RULE), F.upper(F.get(unsupported, 0))),
+        F.concat(F.lit(NO_RULE), first_without_rule("steps", "is_portable")),
+        F.concat(F.lit(NO_RULE), _in_one_line(F.get(lost, 0))),
+        F.when((F.col("object_type") == "table") & is_temporary, TEMPORARY),
     )
     finished = translation.spark_quoting(restore_nesting(F.col("statement")))
     return (
@@ -81,8 +110,8 @@ def convert_definitions(definitions: DataFrame) -> DataFrame:
         .withColumn("text", translation.prepare(F.col("ddl_output")))
         .withColumns({part: for_own_type(part) for part in ("declarations", "steps")})
         .withColumn("declared", F.transform("declarations", translation.spark_declaration))
-        .withColumn("converted_steps", F.transform("steps", translation.spark_statement))
-        .withColumn("statement", for_own_type("statement"))
+        .withColumn("converted_steps", for_own_type("converted_steps"))
+        .withColumns({part: for_own_type(part) for part in ("is_portable", "statement")})
         .withColumn("error_message", error)
         .withColumn("ddl_output", F.when(F.col("error_message").isNull(), finished))
         .select(*definitions.columns, "error_message", "target_db", "target_name")
@@ -103,18 +132,34 @@ def _table() -> _Conversion:
         is_readable=F.size("declarations") > 0,
         declarations=table_ddl.column_items(F.col("text")),
         steps=F.array(),
-        statement=_join("CREATE TABLE IF NOT EXISTS ", _own_name(), " (\n  ", columns, "\n)"),
+        converted_steps=F.array(),
+        is_portable=F.array(),
+        statement=_join(
+            _notes_on_dropped_properties(),
+            _join("CREATE TABLE IF NOT EXISTS ", _own_name(), " (\n  ", columns, "\n)"),
+        ),
     )
 
 
+def _notes_on_dropped_properties() -> Column:
+    text = F.col("text")
+    words = F.array_distinct(words_in_code(F.upper(text), DROPPED_PROPERTIES))
+    dropped = F.transform(words, lambda word: translate_value(word, DROPPED_PROPERTIES))
+    set_rule = F.when(table_ddl.has_table_modifier(text, "SET"), "rule against duplicate rows")
+    properties = F.array_prepend(dropped, set_rule)
+    notes = F.transform(properties, lambda name: _join("-- Dropped: ", name, "\n"))
+    return F.array_join(notes, "")
+
+
 def _view() -> _Conversion:
-    shape = rf"{_head('VIEW')}({PARENTHESISED})?\s*{keywords('AS')}({translation.STATEMENT}){_END}"
-    unlocked = translation.without_locks(_part(shape, 2))
-    query = translation.with_value(unlocked, translation.without_qualify)
+    shape = rf"{_head('VIEW')}({_NAME_LIST})?\s*{keywords('AS')}({translation.STATEMENT}){_END}"
+    query = F.col("converted_steps")[0]
     return _Conversion(
         is_readable=_has_shape(shape),
         declarations=F.array(),
-        steps=F.array(),
+        steps=F.array(translation.without_locks(_part(shape, 2))),
+        converted_steps=F.transform("steps", translation.spark_query),
+        is_portable=_true_where_portable(portable_sql.QUERY),
         statement=_join("CREATE OR REPLACE VIEW ", _own_name(), _part(shape, 1), " AS\n", query),
     )
 
@@ -133,7 +178,9 @@ def _function() -> _Conversion:
         declarations=F.array_append(
             _parameters(_part(shape, 1)), _join("_result ", _part(shape, 2))
         ),
-        steps=F.array(),
+        steps=F.array(_part(shape, 3)),
+        converted_steps=F.col("steps"),
+        is_portable=_true_where_portable(portable_sql.EXPRESSION),
         statement=_join(
             _join("CREATE OR REPLACE FUNCTION ", _own_name(), "(", parameters, ")\n"),
             _join("RETURNS ", result_type, "\nRETURN", _part(shape, 3)),
@@ -148,24 +195,39 @@ def _routine() -> _Conversion:
         rf"{_head('MACRO|PROCEDURE')}(?:\(({BALANCED})\))?\s*"
         rf"(?:{macro_body}|{procedure_body}){_END}"
     )
-    # ``:name`` is qualified with the routine's name, so that no column can be mistaken for it.
+    # ``:name`` is qualified with the script's label, so that no column can be mistaken for it.
     body = F.regexp_replace(
         F.array_join("converted_steps", ";\n  "),
         F.lit(rf"""\G((?:(?>[^:'"]+)|{HIDDEN})*+):"""),
-        _join('$1"', F.col("target_name"), '".'),
+        F.lit("$1routine."),
     )
-    parameters = F.array_join("declared", ", ")
+
+    def assigned(declared: Column) -> Column:
+        name = F.substring_index(declared, " ", 1)
+        return _join("SET ", name, " = :", name, ";\n  ")
+
+    declarations = F.transform("declared", lambda declared: _join("DECLARE ", declared, ";\n  "))
+    variables = F.concat_ws("", declarations, F.transform("declared", assigned))
     return _Conversion(
         is_readable=_has_shape(shape) & (F.size("steps") > 0),
         declarations=_parameters(_part(shape, 1)),
         steps=translation.split_statements(F.concat(_part(shape, 2), _part(shape, 3))),
-        statement=_join(
-            _join("CREATE OR REPLACE PROCEDURE ", _own_name(), "(", parameters, ")\n"),
-            _join("LANGUAGE SQL\nBEGIN\n  ", body, ";\nEND"),
-        ),
+        converted_steps=F.transform("steps", translation.spark_statement),
+        is_portable=_true_where_portable(portable_sql.STATEMENT),
+        statement=_join("BEGIN routine: BEGIN\n  ", variables, body, ";\nEND; END"),
     )
 
 
+def _true_where_portable(form: str) -> Column:
+    return F.transform(
+        "converted_steps", lambda step: F.when(portable_sql.is_portable(step, form), True)
+    )
+
+
+def _in_one_line(text: Column) -> Column:
+    return F.trim(F.regexp_replace(text, r"\s+", " "))
+
+
 def _head(object_word: str) -> str:
     return rf"\A\s*{keywords('CREATE|REPLACE', object_word)}\s*{NAME}(?:\.{NAME})?\s*"
 

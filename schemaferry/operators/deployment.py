@@ -9,6 +9,7 @@ from schemaferry.functions.translation import without_declared_name
 from schemaferry.graph.propagation import LONGEST_PATH, propagate
 from schemaferry.model import NAME_KEY, OBJECT_KEY
 from schemaferry.operators.conversion import convert_definitions
+from schemaferry.operators.lineage import view_faults
 from schemaferry.operators.references import REFERENCE_KEY, as_reference, fold_names, mentions_in
 from schemaferry.operators.skew import join_on_hot_key
 from schemaferry.workspace import materialize
@@ -17,6 +18,8 @@ NOT_CONVERTED = "ApplyError: [Error 9200] The definition could not be converted.
 LACKS_OBJECT = "ApplyError: [Error 9201] It uses an object that has no stored definition: "
 NAME_TAKEN = "ApplyError: [Error 9202] Another object gets the same name in the target."
 HELD_UP = "ApplyError: [Error 9203] It lies on a cycle or uses an object that cannot be created."
+IS_SCRIPT = "ApplyError: [Error 9204] The target stores no procedures; run the converted script."
+BAD_VIEW = "ApplyError: [Error 9205] The view "
 
 _TARGET_KEY = ["target_db", "target_name"]
 
@@ -51,7 +54,8 @@ def plan_release(definitions: DataFrame, dbs: DataFrame) -> Release:
     """
     # A renamed object still declares its former name, which is no use of another object.
     mentions = F.array_distinct(mentions_in(without_declared_name(F.col("ddl_output"))))
-    converted = convert_definitions(definitions.withColumn("mentions", mentions))
+    originals = definitions.withColumns({"mentions": mentions, "original": F.col("ddl_output")})
+    converted = convert_definitions(originals)
     objects = materialize(converted.withColumn("node", F.monotonically_increasing_id()))
     uses = materialize(_uses(objects, dbs))
     links = uses.where("via IS NOT NULL").select("node", "via")
@@ -92,13 +96,17 @@ def _obstacles(objects: DataFrame, uses: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.min(F.concat_ws(".", *REFERENCE_KEY)).alias("lacking"))
     )
+    faults = view_faults(objects.withColumn("ddl_output", F.col("original")))
     obstacle = (
         F.when(F.col("error_message").isNotNull(), NOT_CONVERTED)
+        .when(F.col("object_type").isin("macro", "procedure"), IS_SCRIPT)
         .when(F.col("node") != F.col("holder"), NAME_TAKEN)
-        .otherwise(F.concat(F.lit(LACKS_OBJECT), F.col("lacking")))
+        .when(F.col("lacking").isNotNull(), F.concat(F.lit(LACKS_OBJECT), F.col("lacking")))
+        .otherwise(F.concat(F.lit(BAD_VIEW), F.col("fault")))
     )
     return (
-        join_on_hot_key(objects, holders, _TARGET_KEY)
+        join_on_hot_key(fold_names(objects), holders, _TARGET_KEY)
+        .join(faults, NAME_KEY, "left")
         .join(lacking, "node", "left")
         .select("node", obstacle.alias("obstacle"))
         .where("obstacle IS NOT NULL")

@@ -29,6 +29,12 @@ def last_numbered_pass(history: DataFrame) -> int | None:
     return last_rerun[0] or FIRST_PASS
 
 
+def next_pass(history: DataFrame, process: str) -> int:
+    """The number after the greatest pass of a process; the first pass if it has none."""
+    passes = history.where(in_process(process) & (F.col("pass_number") >= FIRST_PASS))
+    return passes.agg(F.coalesce(F.max("pass_number") + 1, F.lit(FIRST_PASS))).first()[0]
+
+
 def failures_of_pass(history: DataFrame, pass_number: int | None) -> DataFrame:
     """The objects that failed in an extraction pass, with ``failure_rows`` and ``failed_at``."""
     return (

@@ -8,27 +8,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from schemaferry.functions.times import utc_now
-from schemaferry.model import APPLY, OBJECT_KEY, TRANSPILE
+from schemaferry.model import APPLY, HISTORY_COLUMNS, OBJECT_KEY, TRANSPILE
 from schemaferry.operators.conversion import convert_definitions
 from schemaferry.operators.definitions import current_definitions
-from schemaferry.operators.deployment import plan_release
+from schemaferry.operators.deployment import Release, plan_release
 from schemaferry.operators.inventory import listed_spaces
 from schemaferry.operators.progress import stage_backlog
 from schemaferry.operators.skew import join_on_hot_key
-from schemaferry.plans.targets import Target
+from schemaferry.operators.status import next_pass
+from schemaferry.plans.targets import ConnectedTarget
 from schemaferry.sources.history_table import HistoryTable, Run, RunReport
 from schemaferry.workspace import materialize
 
+# The result of an object that is ready but has not been sent. Reports count it as neither.
+STAGED = "Staged"
+
 
 def transpile(
-    history: HistoryTable, pending_only: bool = False, clock: Callable[[], datetime] = utc_now
+    history: HistoryTable,
+    pending_only: bool = False,
+    clock: Callable[[], datetime] = utc_now,
+    earlier: DataFrame | None = None,
 ) -> RunReport:
     """Convert the current definitions, and log the results as the next transpile pass.
 
     ``pending_only`` leaves out those whose present text has been converted successfully before.
+    ``earlier`` is the history to work from, where that is not the one written to.
     """
-    run = Run(TRANSPILE, history.next_pass(TRANSPILE), clock())
-    rows = history.read()
+    rows = history.read() if earlier is None else earlier
+    run = Run(TRANSPILE, next_pass(rows, TRANSPILE), clock())
     if pending_only:
         pending = stage_backlog(rows).where(F.col("next_process") == TRANSPILE)
         rows = join_on_hot_key(rows, materialize(pending), OBJECT_KEY, "left_semi")
@@ -37,7 +45,7 @@ def transpile(
 
 def deploy(
     history: HistoryTable,
-    target: Target,
+    target: ConnectedTarget,
     databases: DataFrame | None = None,
     clock: Callable[[], datetime] = utc_now,
 ) -> RunReport:
@@ -47,13 +55,44 @@ def deploy(
     work is never sent. With the source's listing of ``databases``, uses of spaces that were never
     extracted are recognised as well.
     """
-    run = Run(APPLY, history.next_pass(APPLY), clock(), target.catalog)
     rows = history.read()
-    dbs = rows.select("db")
-    if databases is not None:
-        dbs = dbs.unionByName(listed_spaces(databases).select("db"))
-    release = plan_release(current_definitions(rows), dbs)
-
+    run = Run(APPLY, next_pass(rows, APPLY), clock(), target.catalog)
+    release = _release_of(rows, databases)
     note = F.when(F.col("error_message").isNull(), F.format_string("-- created in wave %d", "wave"))
     outcomes = chain([release.left_out], target.create(release))
     return history.log_in_parts(run, (part.withColumn("ddl_output", note) for part in outcomes))
+
+
+def stage_release(
+    history: DataFrame,
+    catalog: str,
+    path: str,
+    databases: DataFrame | None = None,
+    clock: Callable[[], datetime] = utc_now,
+) -> DataFrame:
+    """Write what ``deploy`` would send to a new folder, for review or for a deployment tool.
+
+    ``statements`` is a Parquet table partitioned by wave. ``log``, which is returned, has a row in
+    the history's form for each object: a Failure if it cannot work, else ``STAGED``. No target has
+    accepted anything, so there is no Success, and nothing is added to the history itself.
+    """
+    release = _release_of(history, databases)
+    columns = ["wave", "target_db", "target_name", "object_type", "ddl_output"]
+    release.planned.select(columns).write.partitionBy("wave").parquet(f"{path}/statements")
+
+    is_ready = F.col("error_message").isNull()
+    outcome = {
+        "ddl_output": F.when(is_ready, F.format_string("-- to be created in wave %d", "wave")),
+        "result": F.when(is_ready, STAGED).otherwise(F.col("result")),
+    }
+    run = Run(APPLY, next_pass(history, APPLY), clock(), catalog)
+    log = run.history_rows(release.objects).withColumns(outcome).select(HISTORY_COLUMNS)
+    log.write.parquet(f"{path}/log")
+    return history.sparkSession.read.schema(log.schema).parquet(f"{path}/log")
+
+
+def _release_of(history: DataFrame, databases: DataFrame | None) -> Release:
+    dbs = history.select("db")
+    if databases is not None:
+        dbs = dbs.unionByName(listed_spaces(databases).select("db"))
+    return plan_release(current_definitions(history), dbs)

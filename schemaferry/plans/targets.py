@@ -1,8 +1,7 @@
-"""Catalogs in which converted objects are created."""
+"""A catalog in which converted objects are created."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,15 +12,6 @@ from schemaferry.sources.connections import Connector
 from schemaferry.workspace import materialize, materialize_counting
 
 
-class Target(Protocol):
-    """A catalog that takes the objects of a release, each after those it uses."""
-
-    catalog: str
-
-    def create(self, release: Release) -> Iterator[DataFrame]:
-        """Create the planned objects. Yield them once done, the refused with ``error_message``."""
-
-
 @dataclass(frozen=True)
 class ConnectedTarget:
     """A SQL endpoint. Its connections must commit by themselves and start in ``catalog``.
@@ -33,6 +23,7 @@ class ConnectedTarget:
     connector: Connector
 
     def create(self, release: Release) -> Iterator[DataFrame]:
+        """Create the planned objects. Yield them once done, the refused with ``error_message``."""
         self._create_databases(release.planned.select("target_db").distinct())
         blocked = release.links.select("node").limit(0)
         for wave in range(release.planned.agg(F.zeroifnull(F.max("wave") + 1)).first()[0]):
@@ -60,20 +51,3 @@ class ConnectedTarget:
         return held_up.withColumn("error_message", F.lit(HELD_UP)).unionByName(
             sent.withColumn("error_message", F.col("error_text")).select(objects.columns)
         )
-
-
-@dataclass(frozen=True)
-class StoredTarget:
-    """A catalog kept as a Parquet table of statements, partitioned by wave.
-
-    Nothing is executed. Use it to review a release, or to hand one to a deployment tool; give
-    each release a ``path`` of its own.
-    """
-
-    catalog: str
-    path: str
-
-    def create(self, release: Release) -> Iterator[DataFrame]:
-        columns = ["wave", "target_db", "target_name", "object_type", "ddl_output"]
-        release.planned.select(columns).write.partitionBy("wave").parquet(self.path)
-        yield release.planned

@@ -8,10 +8,11 @@ from schemaferry.operators.definitions import (
     first_and_current_definitions,
     size_quantiles,
 )
-from schemaferry.plans.deployment import deploy, transpile
-from schemaferry.plans.targets import StoredTarget
+from schemaferry.plans.deployment import stage_release, transpile
+from schemaferry.plans.exports import export_renamed
 from schemaferry.queries.rehearsal import Rehearsal, hourly_clock
 from schemaferry.sources.snapshot import Snapshot
+from schemaferry.workspace import work_folder
 
 
 def table_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,16 +62,20 @@ def definition_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transpile_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows logged by converting every stored definition to Spark SQL."""
-    history = Rehearsal(spark, data_dir).with_saved_history().history
-    return history.rows_of(transpile(history, clock=hourly_clock()).run)
+    rehearsal = Rehearsal(spark, data_dir)
+    transpile(rehearsal.history, clock=hourly_clock(), earlier=rehearsal.snapshot.history)
+    return rehearsal.history.read()
 
 
 def apply_definitions(spark: SparkSession, data_dir: str, catalog: str = "rehearsal") -> DataFrame:
-    """The rows logged by releasing the converted objects to a stored catalog, in waves."""
-    rehearsal = Rehearsal(spark, data_dir).with_saved_history()
-    target = StoredTarget(catalog, rehearsal.path("target"))
-    report = deploy(rehearsal.history, target, rehearsal.snapshot.databases, hourly_clock())
-    return rehearsal.history.rows_of(report.run)
+    """The log of a release: each object's wave in the target, or why it cannot be created there."""
+    snapshot, path = Snapshot(spark, data_dir), work_folder(spark, "release").path
+    return stage_release(snapshot.history, catalog, path, snapshot.databases, hourly_clock())
+
+
+def rename_for_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A unique name in the target for every object, and its definition rewritten to those names."""
+    return export_renamed(Snapshot(spark, data_dir).history, work_folder(spark, "renamed").path)
 
 
 def _definitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,19 @@
 """Converted statements are checked by letting Spark parse and run them."""
 
+from datetime import date
+
 import pytest
+from pyspark.errors import AnalysisException
 
 from schemaferry.operators import conversion, deployment
 from schemaferry.operators.conversion import convert_definitions
 from schemaferry.operators.definitions import current_definitions
-from schemaferry.plans.deployment import deploy, transpile
+from schemaferry.plans.deployment import STAGED, deploy, stage_release, transpile
 from schemaferry.plans.targets import ConnectedTarget
 from schemaferry.queries.common_sql import HISTORY
 from schemaferry.queries.conversion import apply_definitions, transpile_definitions
 from schemaferry.queries.dependencies_sql import DEFINITION_REFERENCES
+from schemaferry.sources.snapshot import Snapshot
 from tests.fake_database import FakeDatabase
 from tests.support import bag, history_frame, logged, run_sql
 
@@ -27,9 +31,15 @@ CONVERTIBLE = {
         MINUS SEL item#, note FROM "Shop"."Price List" QUALIFY RANK() OVER (ORDER BY item#) = 3;""",
     ("Twice", "udf"): """REPLACE FUNCTION Shop.Twice (x DECIMAL(18,2), y BYTEINT)
         RETURNS DECIMAL(18,2) LANGUAGE SQL DETERMINISTIC /* ; */ RETURN x * 2 + y;""",
-    ("Load", "macro"): """CREATE MACRO Shop.Load (flag INTEGER) AS (
-        DEL FROM Shop.Old ALL; INS INTO Shop.Old SEL ':no;' FROM Shop.Best WHERE flag = :flag;
-        COLLECT STATISTICS ON Shop.Old COLUMN (a); EXEC Shop.Next(:flag););""",
+    ("Load", "macro"): """CREATE MACRO Shop.Load (n INTEGER) AS (
+        INS INTO Shop.Days (n, note) SEL n MOD 4, ':no;' FROM Shop.Days WHERE n = :n;
+        COLLECT STATISTICS ON Shop.Days COLUMN (n););""",
+    ("Empty", "procedure"): "CREATE PROCEDURE Shop.Empty () BEGIN DEL Shop.Days ALL; END;",
+    ("Days", "table"): """CREATE MULTISET TABLE Shop.Days (
+        n INTEGER, note VARCHAR(9), since DATE NOT NULL DEFAULT DATE '2020-01-02');""",
+    ("Last", "view"): """CREATE VIEW Shop.Last AS SEL TOP 1 d.n, d.since,
+        CASE WHEN d.n IN (SEL MAX(n) FROM Shop.Days) AND d.n BETWEEN 1 AND (((((((9)))))))
+        THEN COUNT(*) OVER () ELSE -1 END total FROM Shop.Days d ORDER BY d.n DESC;""",
 }
 
 # These definitions are made up for the test; some are cut off on purpose.
@@ -45,6 +55,31 @@ INCONVERTIBLE = {
         conversion.NO_RULE + "QUALIFY"
     ),
     ("CREATE MACRO a.b AS (HELP TABLE a.c;);", "macro"): conversion.NO_RULE + "HELP TABLE a.c",
+    ("CREATE MACRO a.b AS (EXEC a.c(1););", "macro"): conversion.NO_RULE + "CALL",
+    ("CREATE GLOBAL TEMPORARY TABLE a.b (x INT)", "table"): conversion.TEMPORARY,
+    ("CREATE FUNCTION a.b (x INT) RETURNS INT RETURN x/2;", "udf"): conversion.NO_RULE + "x/2",
+    ("CREATE VIEW a.b AS SEL 1 FROM c x QUALIFY y ORDER BY x.a", "view"): (
+        conversion.NO_RULE + "QUALIFY"
+    ),
+    ("CREATE VIEW a.b AS SEL TOP 5 PERCENT x FROM c", "view"): conversion.NO_RULE + "TOP",
+}
+INCONVERTIBLE |= {
+    (f"CREATE VIEW a.b AS {body}", "view"): conversion.NO_RULE + body
+    for body in [
+        "SELECT a/b FROM c",
+        "SELECT CAST(s AS CHAR(2)) FROM c",
+        "SELECT a**2 FROM c",
+        "SELECT INDEX(s,'b') FROM c",
+        "SELECT a FROM c WHERE a = 1 AND",
+        "this is not sql at all",
+    ]
+}
+INCONVERTIBLE |= {
+    (f"CREATE TABLE a.b ({column})", "table"): conversion.NO_RULE + column
+    for column in [
+        "x TIMESTAMP(0) NOT NULL DEFAULT CURRENT_TIMESTAMP(0)",
+        "x INTEGER NOT NULL GENERATED ALWAYS AS IDENTITY",
+    ]
 }
 
 
@@ -54,6 +89,7 @@ def convert(spark, rows):
 
 @pytest.fixture(scope="module")
 def statements(spark):
+    spark.sql("CREATE DATABASE shop")
     rows = [
         logged(name, db="Shop", object_type=object_type, ddl_output=text)
         for (name, object_type), text in CONVERTIBLE.items()
@@ -62,7 +98,6 @@ def statements(spark):
 
 
 def test_converted_tables_views_and_functions_work_in_spark(spark, statements):
-    spark.sql("CREATE DATABASE shop")
     for name in ["Price List", "Best", "Twice"] * 2:
         spark.sql(statements[name])
     assert spark.table("shop.price_list").dtypes == [
@@ -81,14 +116,26 @@ def test_converted_tables_views_and_functions_work_in_spark(spark, statements):
     assert spark.sql("SELECT shop.twice(2.5, 1)").first()[0] == 6
 
 
-def test_a_macro_becomes_a_procedure(statements):
-    assert " ".join(statements["Load"].split()) == (
-        "CREATE OR REPLACE PROCEDURE `shop`.`load`(`flag` INT) LANGUAGE SQL BEGIN "
-        "DELETE FROM Shop.Old; "
-        "INSERT INTO Shop.Old SELECT ':no;' FROM Shop.Best WHERE flag = `load`.flag; "
-        "ANALYZE TABLE Shop.Old COMPUTE STATISTICS FOR COLUMNS a; "
-        "CALL Shop.Next(`load`.flag); END"
-    )
+def test_a_macro_becomes_a_script_and_defaults_mod_and_top_keep_their_values(spark, statements):
+    spark.sql(statements["Days"])
+    spark.sql(statements["Last"])
+    spark.sql("INSERT INTO shop.days (n) VALUES (7), (5)")
+    spark.sql(statements["Load"], args={"n": 7})
+    assert bag(spark.table("shop.days").drop("since")) == bag([(7, None), (5, None), (3, ":no;")])
+    assert bag(spark.table("shop.last")) == bag([(7, date(2020, 1, 2), 3)])
+    assert statements["Empty"] == "BEGIN routine: BEGIN\n  DELETE FROM Shop.Days;\nEND; END"
+
+
+def test_dropped_table_properties_are_named(statements):
+    notes = [line for line in statements["Price List"].splitlines() if line.startswith("--")]
+    assert [note.removeprefix("-- Dropped: ") for note in notes] == [
+        "rule against duplicate rows",
+        "fallback option",
+        "case rules (text compares exactly)",
+        "value compression",
+        "check constraints",
+        "indexes",
+    ]
 
 
 def test_what_cannot_be_converted_fails_its_own_row(spark):
@@ -106,7 +153,7 @@ def test_every_definition_is_logged_and_every_conversion_parses(spark, sample_sn
     assert len(converted) > 0.9 * len(rows)
     parser = spark._jsparkSession.sessionState().sqlParser()
     for statement in converted:
-        parser.parsePlan(statement.split("LANGUAGE SQL\n")[-1])
+        parser.parsePlan(statement)
 
 
 def test_a_later_conversion_can_keep_to_what_has_changed(spark, history):
@@ -127,13 +174,54 @@ def test_objects_are_released_after_everything_they_use(spark, tiny_snapshot):
     waves = {
         (row.db.lower(), row.object.lower()): int(row.ddl_output.split()[-1])
         for row in rows
-        if row.result == "Success"
+        if row.result != "Failure"
     }
+    assert {row.result for row in rows} == {STAGED, "Failure"}
     uses = [use for use in run_sql(tiny_snapshot, DEFINITION_REFERENCES)[1] if use[:2] in waves]
     assert uses
     assert all(waves[use[2:4]] < waves[use[:2]] for use in uses)
 
 
+def test_spark_takes_a_staged_release_unless_a_view_mixes_types(spark, tiny_snapshot, tmp_path):
+    snapshot, session = Snapshot(spark, tiny_snapshot), spark.newSession()
+    stage_release(snapshot.history, "lake", str(tmp_path), snapshot.databases)
+    released = spark.read.parquet(str(tmp_path / "statements")).orderBy("wave").collect()
+    refused = []
+    for row in released:
+        session.sql(f"CREATE SCHEMA IF NOT EXISTS `{row.target_db}`")
+        try:
+            session.sql(row.ddl_output)
+        except AnalysisException as error:
+            lacks_refused = any(f"`{name}`" in error.getMessage().lower() for name in refused)
+            assert "TYPE" in error.getCondition() or lacks_refused, row.ddl_output
+            refused.append(row.target_name)
+    assert len(refused) <= 0.02 * len(released)
+
+
+def test_a_release_leaves_out_routines_and_views_whose_columns_do_not_fit(spark, tmp_path):
+    def view(name, body):
+        return logged(name, object_type="view", ddl_output=f"CREATE VIEW db.{name} AS {body};")
+
+    bad_view = deployment.BAD_VIEW
+    expected = {
+        logged("t", ddl_output="CREATE TABLE db.t (a INT, b INT)"): None,
+        view("whole", "SEL * FROM db.t"): None,
+        view("typo", "SEL x.a FROM db.whole x WHERE x.c = 1"): (
+            bad_view + "reads an unknown column: db.whole.c"
+        ),
+        view("uneven", "SEL a FROM db.t MINUS SEL * FROM db.whole"): (
+            bad_view + "combines SELECTs with different numbers of columns."
+        ),
+        view("twice", "SEL a, b AS a FROM db.t"): bad_view + "has two columns of one name.",
+        view("above", "SEL a FROM db.typo"): deployment.HELD_UP,
+        logged("m", object_type="macro", ddl_output="CREATE MACRO db.m AS (DEL db.t;);"): (
+            deployment.IS_SCRIPT
+        ),
+    }
+    log = stage_release(history_frame(spark, expected), "lake", str(tmp_path))
+    assert bag(log.select("object", "error_message")) == bag((r[1], e) for r, e in expected.items())
+
+
 def test_the_target_is_sent_only_what_can_work(spark, history, tmp_path):
     def view(name, source, hours=0):
         text = f"CREATE VIEW db.x AS SEL * FROM {source};"
@@ -160,5 +248,5 @@ def test_the_target_is_sent_only_what_can_work(spark, history, tmp_path):
     outcomes = history.rows_of(report.run).select("object", "catalog", "error_message")
     assert bag(outcomes) == bag((row[1], "lake", error) for row, error in expected.items())
     assert (report.objects, report.failures) == (12, 9)
-    sent = [statement.split("`")[-2] for statement in database.statements()]
-    assert sent == ["db", "a_b", "base", "refused", "top"]
+    sent = [statement.split("`")[-2:][0] for statement in database.statements()]
+    assert sent == ["db", "a_b", "base", "refused", "SELECT 1", "top"]
