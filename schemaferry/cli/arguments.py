@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 
 from schemaferry.cli import commands
 from schemaferry.queries.index import all_queries
-from schemaferry.sources.connections import Connector
+from schemaferry.sources.connections import Connector, JdbcBridge
 
 _DESCRIPTION = """Extract, track and analyse the object definitions of a data warehouse.
 Log-ins come from the environment, never from arguments, which other users can see:
@@ -38,6 +38,7 @@ def build_parser() -> ArgumentParser:
         (commands.audit, [_history, _out]),
         (commands.export_scripts, [_history, _out]),
         (commands.export_retry_list, [_history, _out]),
+        (commands.export_renamed, [_history, _out]),
         (commands.serve_lists, [_history, _source, _stream]),
         (commands.queue_changes, [_history, _source, _stream]),
         (commands.ingest, [_history, _stream]),
@@ -59,8 +60,6 @@ def _history(command: ArgumentParser) -> None:
 
 def _source(command: ArgumentParser) -> None:
     _add_client(command, "--snapshot", "ask a snapshot folder instead of the live source")
-    command.add_argument("--jdbc-url", help="read the listings over JDBC instead of the client")
-    _add_pairs(command, "--jdbc", "a property of the JDBC connection")
 
 
 def _target(command: ArgumentParser) -> None:
@@ -125,7 +124,12 @@ def _add_command(subparsers, name: str, function: Callable) -> ArgumentParser:
 def _add_client(command: ArgumentParser, alternative: str, meaning: str) -> None:
     choice = command.add_mutually_exclusive_group(required=True)
     choice.add_argument("--client", metavar="MODULE", help="DB-API module on the executors")
+    choice.add_argument("--jdbc-class", help="JDBC class to connect through, instead of a client")
     choice.add_argument(alternative, help=meaning)
+    command.add_argument("--jdbc-url", help="beside --client, it serves only the source's listings")
+    command.add_argument("--jdbc-jar", action="append", default=[], help="jar on the executors")
+    command.add_argument("--jdbc-bridge", default=JdbcBridge.module, help="DB-API module for JDBC")
+    _add_pairs(command, "--jdbc", "a property of the JDBC connection")
     _add_pairs(command, "--connect", "an argument of the client's connect(), such as the host")
     command.add_argument("--max-sessions", type=int, default=Connector.max_sessions)
 

@@ -11,8 +11,8 @@ from schemaferry.operators.definitions import current_definitions
 from schemaferry.operators.status import newest_rows
 from schemaferry.plans import deployment, exports, maintenance
 from schemaferry.plans.extraction import Extraction
-from schemaferry.plans.targets import ConnectedTarget, StoredTarget
-from schemaferry.sources.connections import ClientModule, Connector, Credentials
+from schemaferry.plans.targets import ConnectedTarget
+from schemaferry.sources.connections import ClientModule, Connector, Credentials, JdbcBridge
 from schemaferry.sources.history_table import HistoryTable
 from schemaferry.sources.list_files import read_list
 from schemaferry.sources.live import ALL_KINDS, EXTRACTABLE_KINDS, JdbcListings, live_warehouse
@@ -55,11 +55,13 @@ def transpile(spark: SparkSession, options: Namespace) -> None:
 
 def deploy(spark: SparkSession, options: Namespace) -> None:
     """Create the converted objects in a target, each after everything it uses."""
-    if options.client:
-        target = ConnectedTarget(options.catalog, _connector(options, "TARGET"))
+    history = _history(spark, options)
+    if options.out:
+        log = deployment.stage_release(history.read(), options.catalog, options.out)
+        log.groupBy("result").count().orderBy("result").show()
     else:
-        target = StoredTarget(options.catalog, options.out)
-    print(deployment.deploy(_history(spark, options), target))
+        target = ConnectedTarget(options.catalog, _connector(options, "TARGET"))
+        print(deployment.deploy(history, target))
 
 
 def preview(spark: SparkSession, options: Namespace) -> None:
@@ -71,7 +73,7 @@ def compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite the history into fewer files."""
     done = maintenance.compact(_history(spark, options))
     print(f"{done.files_before} files became {done.files_after}")
-    _print_unused(done.retired_folders)
+    _print_unused(done.retired_folder)
 
 
 def archive(spark: SparkSession, options: Namespace) -> None:
@@ -98,6 +100,11 @@ def export_retry_list(spark: SparkSession, options: Namespace) -> None:
     exports.export_retry_list(_history(spark, options).read(), options.out)
 
 
+def export_renamed(spark: SparkSession, options: Namespace) -> None:
+    """Write unique target names, and the stored definitions rewritten to use them."""
+    exports.export_renamed(_history(spark, options).read(), options.out)
+
+
 def serve_lists(spark: SparkSession, options: Namespace) -> None:
     """Run a selective extraction for every include list that arrives in a folder."""
     desk = ListDesk(_warehouse(spark, options), _history(spark, options), options.state)
@@ -154,7 +161,7 @@ def _warehouse(
     if options.snapshot:
         return Snapshot(spark, options.snapshot).warehouse()
     connector, listings = _connector(options, "SOURCE"), None
-    if options.jdbc_url:
+    if options.jdbc_url and options.client:
         listings = JdbcListings(options.jdbc_url, connector.credentials, dict(options.jdbc))
     return live_warehouse(spark, connector, listings, slices)
 
@@ -164,10 +171,16 @@ def _connector(options: Namespace, side: str) -> Connector:
     if missing := [variable for variable in variables if variable not in os.environ]:
         raise SystemExit(f"set {' and '.join(missing)}")
     credentials = Credentials(*(os.environ[variable] for variable in variables))
-    client = ClientModule(options.client, dict(options.connect))
+    if options.client:
+        client = ClientModule(options.client, dict(options.connect))
+    elif options.jdbc_url:
+        settings = options.jdbc_url, options.jdbc_jar, dict(options.jdbc), options.jdbc_bridge
+        client = JdbcBridge(options.jdbc_class, *settings)
+    else:
+        raise SystemExit("--jdbc-class needs --jdbc-url")
     return Connector(client, credentials, options.max_sessions)
 
 
-def _print_unused(folders: list[str]) -> None:
-    for folder in folders:
+def _print_unused(folder: str | None) -> None:
+    if folder:
         print(f"no longer used: {folder}")

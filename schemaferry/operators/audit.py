@@ -50,6 +50,17 @@ def control_totals(history: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def archive_balance(history: DataFrame, archive: DataFrame) -> DataFrame:
+    """For each process and pass, the ``kept_rows`` and the ``archived_rows``."""
+    kept = F.col("kept")
+    return (
+        history.withColumn("kept", F.lit(True))
+        .unionByName(archive.withColumn("kept", F.lit(False)))
+        .groupBy("process", "pass_number")
+        .agg(F.count_if(kept).alias("kept_rows"), F.count_if(~kept).alias("archived_rows"))
+    )
+
+
 def mark_resolved(failures: DataFrame, history: DataFrame) -> DataFrame:
     """Add ``is_resolved``: the object has since succeeded in the same process and catalog.
 

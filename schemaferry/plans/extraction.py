@@ -1,5 +1,6 @@
 """The extraction job: choose objects, fetch their definitions, log one row for each."""
 
+import warnings
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
@@ -22,6 +23,8 @@ from schemaferry.sources.list_files import read_list
 from schemaferry.sources.warehouse import Warehouse
 from schemaferry.workspace import materialize
 
+_FIRST_PASS_STATE = "schemaferry.first_pass"
+
 
 class Flow(StrEnum):
     """What a run extracts: everything, the last pass's failures, or an include list."""
@@ -77,6 +80,8 @@ class Extraction:
             return self.selective_pass(include_path, exclude_path)
         if flow is Flow.GENERIC:
             return self.first_pass(exclude_path)
+        if self.history.note(_FIRST_PASS_STATE) == "open":
+            warnings.warn("the first pass stopped midway; resume it for the rest", stacklevel=2)
         return self._retry(pass_number - 1)
 
     def first_pass(self, exclude_path: str | None = None) -> RunReport:
@@ -87,7 +92,10 @@ class Extraction:
         run = self._start(FIRST_PASS, exclude_path=exclude_path)
         due = not_logged_in(self._full_scope(exclude_path), self.history.read(), FIRST_PASS)
         parts = (self._fetch(part, few=False) for part in _dealt(due, self.instalments))
-        return self.history.log_in_parts(run, parts)
+        self.history.set_note(_FIRST_PASS_STATE, "open")
+        report = self.history.log_in_parts(run, parts)
+        self.history.set_note(_FIRST_PASS_STATE, "complete")
+        return report
 
     def selective_pass(self, include_path: str, exclude_path: str | None = None) -> RunReport:
         """Extract the objects of an include list, less the exclusions."""
@@ -100,13 +108,14 @@ class Extraction:
         run = self._start(SELECTIVE_PASS, exclude_path=exclude_path)
         return self._extract(run, out_of_date(self._full_scope(exclude_path), self.history.read()))
 
-    def repair_pass(self) -> RunReport:
+    def repair_pass(self, earlier: DataFrame | None = None) -> RunReport:
         """Log anew, as a selective run, the stored definitions that are cut short or outdated.
 
         Every object that has a definition is requested, and its whole text is compared. One that
-        the source now refuses keeps what is stored.
+        the source now refuses keeps what is stored. ``earlier`` is the history to check, where that
+        is not the one written to.
         """
-        stored = current_definitions(self.history.read())
+        stored = current_definitions(self.history.read() if earlier is None else earlier)
         corrections = corrected_definitions(stored, self.warehouse.definitions)
         return self.history.log(self._start(SELECTIVE_PASS), corrections)
 

@@ -1,7 +1,7 @@
 """Keeping the history table in shape: compaction, archiving and audit.
 
 Nothing else may write to the history while it is being compacted or archived. These jobs
-delete no files; they return the folders that the table no longer uses.
+delete no files. They move superseded ones out of the table's folder, and say where to.
 """
 
 import math
@@ -10,7 +10,7 @@ from datetime import datetime
 from itertools import accumulate
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schemaferry.functions.history_rows import failed
@@ -20,8 +20,8 @@ from schemaferry.operators.audit import REPEATED, audit_rows, mark_resolved
 from schemaferry.sources.appends import insert_into
 from schemaferry.sources.folders import Editions
 from schemaferry.sources.history_table import HistoryTable
-from schemaferry.sources.pass_folders import PassFolders
-from schemaferry.workspace import materialize
+from schemaferry.sources.table_folders import TableFolders
+from schemaferry.workspace import materialize, release
 
 _COMPLETED_MOVES = "schemaferry.completed_moves"
 
@@ -31,46 +31,48 @@ _SMALLEST_FILE_BYTES = 16 * 2**20
 
 @dataclass(frozen=True)
 class Compaction:
-    """The number of data files before and after, and the folders that fell out of use."""
+    """The number of data files before and after, and where the superseded ones went, if any."""
 
     files_before: int
     files_after: int
-    retired_folders: list[str]
+    retired_folder: str | None
 
 
 def compact(history: HistoryTable, target_file_bytes: int = 256 * 2**20) -> Compaction:
-    """Rewrite the passes that have more files than their size calls for, keeping every row.
+    """Rewrite the passes, or the unpartitioned table, with more files than their size calls for.
 
     Every new file is written by a task of its own, however unequal the passes are. Rows are
     sorted by process and time within it, so that filters on those can skip row groups.
     """
-    folders = _pass_folders(history)
-    sizes = folders.files().groupBy("pass_number").agg(F.count("*"), F.sum("file_size")).collect()
-    files_before = sum(files for _, files, _ in sizes)
-    bytes_per_core = sum(size for *_, size in sizes) / history.spark.sparkContext.defaultParallelism
+    folders = _folders(history)
+    totals = [F.count("*").alias("files"), F.sum("file_size").alias("size"), F.max("is_away")]
+    parts = folders.files().groupBy("part").agg(*totals).collect()
+    files_before = sum(part.files for part in parts)
+    cores = history.spark.sparkContext.defaultParallelism
+    bytes_per_core = sum(part.size for part in parts) / cores
     file_bytes = min(target_file_bytes, max(bytes_per_core, _SMALLEST_FILE_BYTES))
     wanted_files = {
         number: wanted
-        for number, files, size in sizes
-        if (wanted := math.ceil(size / file_bytes)) < files
+        for number, files, size, is_away in parts
+        if (wanted := min(files, math.ceil(size / file_bytes))) < files or is_away
     }
     if not wanted_files:
-        return Compaction(files_before, files_before, [])
-    retired = folders.replace(wanted_files, _dealt_to_files(history.read(), wanted_files))
-    return Compaction(files_before, folders.files().count(), retired)
+        return Compaction(files_before, files_before, None)
+    dealt = _dealt_to_files(history.read(), folders.part, wanted_files)
+    retired = folders.replace(wanted_files, dealt)
+    return Compaction(files_before, len(history.read().inputFiles()), retired)
 
 
-def _dealt_to_files(rows: DataFrame, files_of_pass: dict[int, int]) -> DataFrame:
-    """The rows of these passes, in one sorted partition for each file."""
-    number = F.col("pass_number")
-    first_file = dict(zip(files_of_pass, accumulate(files_of_pass.values(), initial=0)))
+def _dealt_to_files(rows: DataFrame, part: Column, files_of_part: dict[int, int]) -> DataFrame:
+    """The rows of these parts, in one sorted partition for each file."""
+    first_file = dict(zip(files_of_part, accumulate(files_of_part.values(), initial=0)))
     # The split that a row comes from spreads even identical rows, and is the same on a retry.
     lot = F.xxhash64("_metadata.file_path", "_metadata.file_block_start", *OBJECT_KEY, "timestamp")
-    file = translate_value(number, first_file) + F.pmod(lot, translate_value(number, files_of_pass))
+    file = translate_value(part, first_file) + F.pmod(lot, translate_value(part, files_of_part))
     return (
-        rows.where(number.isin(*files_of_pass))
+        rows.where(part.isin(*files_of_part))
         .select(*HISTORY_COLUMNS, file.cast("int").alias("file"))
-        .repartitionById(sum(files_of_pass.values()), "file")
+        .repartitionById(sum(files_of_part.values()), "file")
         .sortWithinPartitions("pass_number", "process", "timestamp")
         .drop("file")
     )
@@ -93,26 +95,27 @@ class Archive:
         """The archived rows."""
         return self._spark.table(self._name).select(HISTORY_COLUMNS)
 
-    def take_resolved_failures(self, before: datetime) -> list[str]:
-        """Move the old failures that a success has followed; return the folders now unused."""
-        folders = _pass_folders(self._history)
+    def take_resolved_failures(self, before: datetime) -> str | None:
+        """Move the old failures that a success has followed; say where superseded files went."""
+        folders = _folders(self._history)
         move = self._next_move()
         rows = self._history.read()
         is_old_failure = failed() & (F.col("timestamp") < F.lit(before))
         # Only the failures are joined. The other rows, which hold the texts, are not shuffled.
         old_failures = materialize(mark_resolved(rows.where(is_old_failure), rows))
         leaving = old_failures.where("is_resolved").drop("is_resolved")
-        passes = leaving.agg(F.collect_set("pass_number")).first()[0]
+        strays = folders.files().where("is_away").select("part")
+        parts = strays.union(leaving.select(folders.part)).agg(F.collect_set("part")).first()[0]
 
-        retired = []
-        if passes:
+        retired = None
+        if parts:
             copied = self._spark.table(self._name).where(F.col("move") == move).drop("move")
             uncopied = leaving if copied.isEmpty() else leaving.exceptAll(copied)
             insert_into(self._name, uncopied, move=move)
             unresolved = old_failures.where("NOT is_resolved").drop("is_resolved")
             staying = rows.where(~is_old_failure.eqNullSafe(True)).unionByName(unresolved)
-            touched = F.col("pass_number").isin(passes)
-            retired = folders.replace(passes, staying.where(touched))
+            retired = folders.replace(parts, staying.where(folders.part.isin(parts)))
+        release(old_failures)
         completed = f"'{_COMPLETED_MOVES}' = {move}"
         self._spark.sql(f"ALTER TABLE {self._name} SET TBLPROPERTIES ({completed})")
         return retired
@@ -164,10 +167,10 @@ def audit(history: DataFrame, path: str) -> Audit:
     )
 
 
-def _pass_folders(history: HistoryTable) -> PassFolders:
-    if folders := history.pass_folders():
+def _folders(history: HistoryTable) -> TableFolders:
+    if folders := history.folders():
         return folders
     raise ValueError(
-        f"{history.name} is not kept in one folder of plain files per pass; "
+        f"{history.name} is not a table of plain files, unpartitioned or partitioned by pass; "
         "use the maintenance commands of its own format"
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schemaferry.operators import definitions, status
+from schemaferry.operators.audit import archive_balance
 from schemaferry.plans.exports import DefinitionsTable, ScriptExport
 from schemaferry.plans.maintenance import Archive, audit
 from schemaferry.queries.rehearsal import Rehearsal
@@ -36,14 +37,7 @@ def history_archive(spark: SparkSession, data_dir: str, before: datetime = _MAY)
     history = Rehearsal(spark, data_dir).with_saved_history().history
     archive = Archive(history)
     archive.take_resolved_failures(before)
-    kept = F.col("kept")
-    return (
-        history.read()
-        .withColumn("kept", F.lit(True))
-        .unionByName(archive.read().withColumn("kept", F.lit(False)))
-        .groupBy("process", "pass_number")
-        .agg(F.count_if(kept).alias("kept_rows"), F.count_if(~kept).alias("archived_rows"))
-    )
+    return archive_balance(history.read(), archive.read())
 
 
 def definitions_upsert(

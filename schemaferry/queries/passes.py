@@ -46,8 +46,9 @@ def incremental_pass(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a run appends for the stored definitions that are cut short or outdated."""
-    rehearsal = Rehearsal(spark, data_dir).with_saved_history()
-    return rehearsal.history.rows_of(rehearsal.extraction().repair_pass().run)
+    rehearsal = Rehearsal(spark, data_dir)
+    rehearsal.extraction().repair_pass(rehearsal.snapshot.history)
+    return rehearsal.history.read()
 
 
 def entry_point_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from schemaferry.functions.history_rows import failed, in_process, result_of, row_digest
-from schemaferry.model import FIRST_PASS, HISTORY_COLUMNS, HISTORY_SCHEMA
+from schemaferry.functions.history_rows import failed, in_process, result_of
+from schemaferry.model import HISTORY_COLUMNS, HISTORY_SCHEMA
 from schemaferry.sources.appends import insert_into
-from schemaferry.sources.pass_folders import PassFolders
 from schemaferry.sources.relations import empty_relation
+from schemaferry.sources.table_folders import TableFolders
 from schemaferry.sources.table_names import TableName, sql_literal
 
 
@@ -39,15 +39,17 @@ class Run:
 
 @dataclass(frozen=True)
 class RunReport:
-    """A logged run, with the number of its objects and of those that failed."""
+    """A logged run, with how many objects it had, how many failed, and how many were cut short."""
 
     run: Run
     objects: int
     failures: int
+    cut_texts: int = 0
 
     def __str__(self) -> str:
         title = f"{self.run.process} pass {self.run.pass_number}"
-        return f"{title}: {self.objects} objects, {self.failures} failed"
+        cut = f", {self.cut_texts} stored with only their first reply row" if self.cut_texts else ""
+        return f"{title}: {self.objects} objects, {self.failures} failed{cut}"
 
 
 class HistoryTable:
@@ -101,64 +103,53 @@ class HistoryTable:
             & (F.col("timestamp") == F.lit(run.started_at))
         )
 
-    def next_pass(self, process: str) -> int:
-        """The number after the greatest pass of a process; the first pass if it has none."""
-        passes = self.read().where(in_process(process) & (F.col("pass_number") >= FIRST_PASS))
-        return passes.agg(F.coalesce(F.max("pass_number") + 1, F.lit(FIRST_PASS))).first()[0]
-
     def append(self, rows: DataFrame) -> None:
         """Store rows, matching columns by name. A batch that lacks a column is refused whole."""
         rows = _history_columns(rows)
         self.create()
         insert_into(str(self.name), rows)
 
-    def append_new(self, rows: DataFrame) -> None:
-        """Store, once each, those of ``rows`` that the table does not hold yet.
-
-        A copy has the pass and timestamp of its original, so only the partitions and row groups
-        within the batch's span of those are read, and their rows are shuffled as digests.
-        ``rows`` is computed twice.
-        """
-        span = rows.agg(
-            F.collect_set("pass_number").alias("passes"),
-            F.unix_micros(F.min("timestamp")).alias("first"),
-            F.unix_micros(F.max("timestamp")).alias("last"),
-        ).first()
-        if not span.passes:
-            return
-        first, last = (F.timestamp_micros(F.lit(micros)) for micros in (span.first, span.last))
-        stored = self.read().where(
-            F.col("pass_number").isin(span.passes) & F.col("timestamp").between(first, last)
-        )
-        known = stored.select(row_digest().alias("digest")).distinct()
-        batch = rows.withColumn("digest", row_digest()).dropDuplicates(["digest"])
-        self.create()
-        if folders := self.pass_folders():
-            folders.register(span.passes)
-        self.append(batch.join(known, "digest", "left_anti"))
-
     def log(self, run: Run, outcomes: DataFrame) -> RunReport:
         """Append the outcomes of a run. They are computed once, and counted on their way."""
         counts = Observation()
-        rows = _history_columns(run.history_rows(outcomes)).observe(
-            counts, F.count("*").alias("objects"), F.count_if(failed()).alias("failures")
+        is_cut = F.col("unread_rows") > 0 if "unread_rows" in outcomes.columns else F.lit(False)
+        counted = run.history_rows(outcomes).observe(
+            counts,
+            F.count("*").alias("objects"),
+            F.count_if(failed()).alias("failures"),
+            F.count_if(is_cut).alias("cut_texts"),
         )
-        self.create()
-        if folders := self.pass_folders():
-            folders.register([run.pass_number])
-            insert_into(str(self.name), rows, pass_number=run.pass_number)
-        else:
-            insert_into(str(self.name), rows)
+        is_by_pass = self.prepare_passes([run.pass_number])
+        partition = {"pass_number": run.pass_number} if is_by_pass else {}
+        insert_into(str(self.name), _history_columns(counted), **partition)
         return RunReport(run, **counts.get)
 
     def log_in_parts(self, run: Run, parts: Iterable[DataFrame]) -> RunReport:
         """Append each part as it comes, so that a run that stops keeps what it has done."""
-        reports = [self.log(run, part) for part in parts]
-        return RunReport(run, sum(r.objects for r in reports), sum(r.failures for r in reports))
+        reports = (self.log(run, part) for part in parts)
+        counts = [(report.objects, report.failures, report.cut_texts) for report in reports]
+        return RunReport(run, *map(sum, zip(*counts)))
 
-    def pass_folders(self) -> PassFolders | None:
-        """The existing table's files, if it has the layout of a new table and a plain format."""
-        return PassFolders.of(self.spark, self.name)
+    def prepare_passes(self, passes: Iterable[int]) -> bool:
+        """Make the table ready for rows of these passes; say whether it is partitioned by pass."""
+        self.create()
+        folders = self.folders()
+        if is_by_pass := bool(folders and folders.is_by_pass):
+            folders.register(passes)
+        return is_by_pass
+
+    def folders(self) -> TableFolders | None:
+        """The existing table's files, if they are plain ones, unpartitioned or split by pass."""
+        return TableFolders.of(self.spark, self.name)
+
+    def note(self, key: str) -> str | None:
+        """A property of the existing table."""
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get(key)
+
+    def set_note(self, key: str, value: str) -> None:
+        self.create()
+        setting = f"{sql_literal(key)} = {sql_literal(value)}"
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({setting})")
 
 
 def _history_columns(rows: DataFrame) -> DataFrame:

@@ -43,6 +43,14 @@ def connect(host, user, password):
     return Session(host)
 '''
 
+# The same source behind a JDBC bridge.
+BRIDGE = f"""{CLIENT}
+
+def connect(class_name, url, properties, jars):
+    assert properties == dict(user="reader", password="made-up", mode="x")
+    return Session(" ".join([class_name, url, *jars]))
+"""
+
 
 @pytest.fixture
 def run(spark, history, capsys):
@@ -67,9 +75,10 @@ def test_a_migration_from_first_pass_to_release(spark, history, run, tiny_snapsh
 
     scripts = run("export-scripts", "--out", tmp_path / "scripts").strip()
     assert any(Path(scripts).glob("db=*/part-*"))
-    assert run("deploy", "--catalog", "lake", "--out", tmp_path / "release").startswith("ddl_apply")
+    assert "Staged" in run("deploy", "--catalog", "lake", "--out", tmp_path / "release")
+    assert history.read().where("process = 'ddl_apply'").isEmpty()
     assert "files became" in run("compact")
-    assert "lake" in run("preview")
+    assert "ddl_extraction" in run("preview")
 
     run("snapshot", *source, "--out", tmp_path / "saved")
     main(["query", "pass_summary", str(tmp_path / "saved"), "--out", str(tmp_path / "summary")])
@@ -108,6 +117,16 @@ def test_a_client_module_gets_its_log_in_from_the_environment(
     assert bag(history.read().select("ddl_output")) == bag([('SHOW table shop."t" on north',)])
 
 
+def test_a_jdbc_jar_is_enough_to_extract(spark, history, run, tmp_path, monkeypatch):
+    (tmp_path / "one_table_bridge.py").write_text(BRIDGE)
+    spark.sparkContext.addPyFile(str(tmp_path / "one_table_bridge.py"))
+    monkeypatch.setenv("SCHEMAFERRY_SOURCE_USER", "reader")
+    monkeypatch.setenv("SCHEMAFERRY_SOURCE_PASSWORD", "made-up")
+    source = "--jdbc-class a.B --jdbc-url jdbc:a --jdbc-jar a.jar --jdbc-jar b.jar --jdbc mode=x"
+    run("extract", *source.split(), "--jdbc-bridge", "one_table_bridge")
+    assert history.read().first().ddl_output == 'SHOW table shop."t" on a.B jdbc:a a.jar b.jar'
+
+
 def test_an_include_list_is_refused_where_it_would_be_ignored(run, tiny_snapshot):
     with pytest.raises(SystemExit, match="does not go with"):
         run("extract", "--snapshot", tiny_snapshot, "--mode", "resume", "--include", "list.csv")

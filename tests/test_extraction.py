@@ -105,6 +105,10 @@ def test_reruns_stop_after_the_first_pass_that_cures_nothing(extraction):
     assert list(map(summary, extraction.rerun_until_settled())) == [(1, 3, 2), (2, 2, 1), (3, 1, 1)]
 
 
+def test_a_run_reports_the_texts_that_it_cut_short(extraction):
+    assert str(extraction.run()).endswith("3 failed, 1 stored with only their first reply row")
+
+
 def test_long_definitions_can_be_stored_whole(extraction):
     Extraction(extraction.warehouse, extraction.history, all_reply_rows=True).run()
     assert extraction.history.read().where("object = 'fine'").first().ddl_output == "onetwo"
@@ -124,6 +128,8 @@ def test_a_first_pass_in_instalments_keeps_what_it_had_done(extraction, monkeypa
         job.first_pass()
     done = job.history.read().count()
     assert 0 < done < 4
+    with pytest.warns(UserWarning, match="first pass stopped midway"):
+        job.run()
     assert job.first_pass().objects == 4 - done
     assert job.history.read().select("object").distinct().count() == 4
 

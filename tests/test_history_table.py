@@ -99,4 +99,4 @@ def test_a_run_is_logged_to_a_table_without_partitions(spark, history):
     report = history.log(Run("ddl_extraction", 0, at()), history_frame(spark, [logged("new")]))
     assert str(report) == "ddl_extraction pass 0: 1 objects, 0 failed"
     assert bag(history.read()) == bag([logged("old"), logged("new")])
-    assert history.pass_folders() is None
+    assert not history.folders().is_by_pass

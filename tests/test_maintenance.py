@@ -3,8 +3,8 @@ from urllib.parse import urlparse
 
 import pytest
 
+from schemaferry.model import HISTORY_COLUMNS
 from schemaferry.plans.maintenance import Archive, audit, compact
-from schemaferry.sources.folders import Folder
 from tests.support import at, bag, failure, history_frame, logged
 
 RESOLVED = [failure("a"), failure("a"), failure("a", 1, pass_number=1)]
@@ -19,7 +19,7 @@ KEPT = [
 
 @pytest.fixture
 def stop_at_swap(spark, monkeypatch):
-    """Make the job stop, once, just before it points the n-th partition at its new files."""
+    """Make the job stop, once, just before it points a part at other files for the n-th time."""
 
     def arm(n):
         swaps, run_sql = [], spark.sql
@@ -36,29 +36,39 @@ def stop_at_swap(spark, monkeypatch):
     return arm
 
 
-@pytest.fixture
-def filled(spark, history):
+@pytest.fixture(params=["by pass", "unpartitioned"])
+def filled(request, spark, history):
+    if request.param == "unpartitioned":
+        spark.sql(f"CREATE DATABASE {history.name.database}")
+        history_frame(spark, []).select(HISTORY_COLUMNS[::-1]).write.saveAsTable(str(history.name))
     for _ in range(2):
         history.append(history_frame(spark, RESOLVED + KEPT))
     return history
 
 
+def assert_folder_is_the_table(history):
+    home = Path(urlparse(history.folders().home).path)
+    live_files = {Path(urlparse(file).path) for file in history.read().inputFiles()}
+    assert set(home.rglob("*.parquet")) == live_files
+    assert bag(history.spark.read.parquet(str(home)).select(HISTORY_COLUMNS)) == bag(history.read())
+
+
 def test_compaction_keeps_every_row_and_the_table_takes_appends(spark, filled):
+    columns = spark.table(str(filled.name)).columns
     result = compact(filled)
-    assert result.files_before > result.files_after == 4
-    assert all(Folder(spark, folder).exists() for folder in result.retired_folders)
-    retired = {Path(urlparse(folder).path) for folder in result.retired_folders}
-    live_files = [Path(urlparse(file).path) for file in filled.read().inputFiles()]
-    assert len(retired) == 4
-    assert not any(retired & set(file.parents) for file in live_files)
-    assert compact(filled).retired_folders == []
+    assert result.files_before > result.files_after == (4 if filled.folders().is_by_pass else 1)
+    retired = Path(urlparse(result.retired_folder).path)
+    assert len(list(retired.rglob("*.parquet"))) >= result.files_before
+    assert compact(filled).retired_folder is None
     filled.append(history_frame(spark, KEPT))
     assert bag(filled.read()) == bag(2 * RESOLVED + 3 * KEPT)
+    assert spark.table(str(filled.name)).columns == columns
+    assert_folder_is_the_table(filled)
 
 
 def test_a_large_pass_is_compacted_into_several_files(spark, history):
     history.append(history_frame(spark, [logged()] * 600).repartition(12))
-    size = sum(file.file_size for file in history.pass_folders().files().collect())
+    size = sum(file.file_size for file in history.folders().files().collect())
     result = compact(history, target_file_bytes=size // 5)
     assert 1 < result.files_after <= 6
     assert history.read().count() == 600
@@ -73,19 +83,23 @@ def test_a_history_in_orc_is_compacted_too(spark, history):
 
 def test_a_table_of_another_layout_is_left_alone(spark, history):
     spark.sql(f"CREATE DATABASE {history.name.database}")
-    history_frame(spark, RESOLVED + KEPT).write.saveAsTable(str(history.name))
+    history_frame(spark, RESOLVED + KEPT).write.saveAsTable(str(history.name), partitionBy="db")
     for job in (compact, lambda table: Archive(table).take_resolved_failures(at(100))):
-        with pytest.raises(ValueError, match="one folder of plain files per pass"):
+        with pytest.raises(ValueError, match="unpartitioned or partitioned by pass"):
             job(history)
     assert bag(history.read()) == bag(RESOLVED + KEPT)
 
 
-def test_a_stop_during_compaction_loses_no_row(filled, stop_at_swap):
-    stop_at_swap(2)
+@pytest.mark.parametrize("swap", [1, 2, 3])
+def test_a_stop_during_compaction_loses_no_row(spark, filled, stop_at_swap, swap):
+    stop_at_swap(swap)
     with pytest.raises(InterruptedError):
         compact(filled)
-    assert bag(filled.read()) == bag(2 * (RESOLVED + KEPT))
-    assert compact(filled).files_after == 4
+    filled.append(history_frame(spark, KEPT))
+    assert bag(filled.read()) == bag(2 * RESOLVED + 3 * KEPT)
+    assert compact(filled).files_after == (4 if filled.folders().is_by_pass else 1)
+    assert bag(filled.read()) == bag(2 * RESOLVED + 3 * KEPT)
+    assert_folder_is_the_table(filled)
 
 
 @pytest.mark.parametrize("swap", [1, 2])
@@ -98,6 +112,7 @@ def test_a_stopped_move_to_the_archive_neither_loses_nor_doubles(filled, stop_at
         archive.take_resolved_failures(at(3))
         assert bag(archive.read()) == bag(2 * RESOLVED)
         assert bag(filled.read()) == bag(2 * KEPT)
+    assert_folder_is_the_table(filled)
 
 
 def test_a_late_copy_of_an_archived_row_is_archived_too(spark, filled):
