@@ -37,7 +37,7 @@ class ChangeQueue:
         extracted = materialize(extraction_times(self.history))
 
         def enqueue(batch: DataFrame) -> None:
-            due = self._due(batch, extracted).join(self.read(), OBJECT_KEY, "left_anti")
+            due = self._due(batch, extracted)
             due.write.options(**own_attempt()).mode("append").parquet(self._queue.path)
 
         return launch(dictionary.writeStream, enqueue, self.path, every)
@@ -55,15 +55,23 @@ class ChangeQueue:
         return Folder(self.history.sparkSession, self.path) / "queue"
 
     def _due(self, dictionary: DataFrame, extracted: DataFrame) -> DataFrame:
+        """The batch's objects that are to be queued.
+
+        The large tables are first narrowed to those objects. Outer and anti joins could not
+        broadcast a small batch, and would shuffle them whole.
+        """
         dbs = database_names(self.databases)
+        seen = materialize(
+            join_on_hot_key(extractable_entries(dictionary), dbs, ["db"], "left_semi")
+            .groupBy(OBJECT_KEY)
+            .agg(F.max("lastaltertimestamp").alias("altered_at"))
+        )
         reason = F.when(F.col("extracted_at").isNull(), "new").when(
             F.col("altered_at") > F.col("extracted_at"), "altered"
         )
         return (
-            join_on_hot_key(extractable_entries(dictionary), dbs, ["db"], "left_semi")
-            .groupBy(OBJECT_KEY)
-            .agg(F.max("lastaltertimestamp").alias("altered_at"))
-            .join(extracted, OBJECT_KEY, "left")
+            seen.join(extracted.join(seen, OBJECT_KEY, "left_semi"), OBJECT_KEY, "left")
             .select(*OBJECT_KEY, reason.alias("reason"), "extracted_at")
             .where("reason IS NOT NULL")
+            .join(self.read().join(seen, OBJECT_KEY, "left_semi"), OBJECT_KEY, "left_anti")
         )

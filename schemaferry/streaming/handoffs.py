@@ -3,15 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from schemaferry.functions.history_rows import in_process, is_named, succeeded
 from schemaferry.functions.times import HOUR_MICROS, period_number
 from schemaferry.model import APPLY, HISTORY_SCHEMA, OBJECT_KEY, STATUS_KEY, TRANSPILE
+from schemaferry.operators.skew import join_many_to_many
 from schemaferry.sources.merged_table import MergedTable
 from schemaferry.sources.relations import empty_relation
 from schemaferry.streaming.runner import launch
+from schemaferry.workspace import materialize
 
 _CONVERSION = [*OBJECT_KEY, "transpiled_at"]
+_PAIRS = (
+    "db STRING, object STRING, object_type STRING, "
+    "transpiled_at TIMESTAMP, catalog STRING, applied_at TIMESTAMP"
+)
+_CONVERSIONS_PER_TASK = 500
 
 
 class HandoffTracker:
@@ -19,7 +27,7 @@ class HandoffTracker:
 
     Either side may come first and arbitrarily late, which a stream-stream join could only allow
     by holding every row in its state. Here the events are kept in a table below ``path``, and a
-    batch is joined with just those that lie close enough to it in time.
+    batch is joined with just those of its own objects that lie close enough to it in time.
     """
 
     def __init__(self, spark: SparkSession, path: str, within_hours: int = 168):
@@ -27,7 +35,7 @@ class HandoffTracker:
         self._reach = within_hours * HOUR_MICROS
         no_events = _events(empty_relation(spark, HISTORY_SCHEMA))
         self._events = MergedTable(spark, f"{path}/events", no_events.schema)
-        self._pairs = MergedTable(spark, f"{path}/pairs", self._match(no_events, no_events).schema)
+        self._pairs = MergedTable(spark, f"{path}/pairs", StructType.fromDDL(_PAIRS))
 
     def start(self, history: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start matching the stream of history rows."""
@@ -38,35 +46,51 @@ class HandoffTracker:
         return _conversions(self._events.read()).join(self._pairs.read(), _CONVERSION, "left")
 
     def _absorb(self, batch: DataFrame) -> None:
+        batch = materialize(batch)
         micros = F.unix_micros("timestamp")
         first, last = batch.agg(F.min(micros), F.max(micros)).first()
         if first is None:
             return
-        self._events.merge(batch)
         span = [F.timestamp_micros(F.lit(end)) for end in (first - self._reach, last + self._reach)]
-        nearby = self._events.read().where(F.col("timestamp").between(*span))
-        self._pairs.merge(self._match(batch, nearby).unionByName(self._match(nearby, batch)))
+        earlier = (
+            self._events.uncombined()
+            .where(F.col("timestamp").between(*span))
+            .join(batch, OBJECT_KEY, "left_semi")
+        )
+        events = (
+            batch.withColumn("is_new", F.lit(True))
+            .unionByName(earlier.withColumn("is_new", F.lit(False)))
+            .groupBy(batch.columns)
+            .agg(F.max("is_new").alias("is_new"))
+        )
+        self._pairs.merge(self._new_pairs(materialize(events)))
+        self._events.merge(batch)
 
-    def _match(self, earlier: DataFrame, later: DataFrame) -> DataFrame:
-        """Pair the conversions among ``earlier`` with the applies among ``later``.
+    def _new_pairs(self, events: DataFrame) -> DataFrame:
+        """The pairs of a conversion and an apply of which at least one ``is_new``.
 
         Time is cut into slots as long as the reach, and a conversion looks only in its own slot
-        and the next. So a busy object does not compare all its conversions with all its applies.
+        and the next. New conversions meet all applies there, and earlier ones only the new.
         """
-        slot = period_number(F.col("transpiled_at"), self._reach)
-        conversions = _conversions(earlier).withColumn("slot", F.explode(F.array(slot, slot + 1)))
-        applies = (
-            later.where(in_process(APPLY))
-            .select(*OBJECT_KEY, "catalog", F.col("timestamp").alias("applied_at"))
-            .distinct()
-            .withColumn("slot", period_number(F.col("applied_at"), self._reach))
+        is_new, slot = F.col("is_new"), period_number(F.col("timestamp"), self._reach)
+        conversions = events.where(in_process(TRANSPILE)).select(
+            *OBJECT_KEY,
+            F.col("timestamp").alias("transpiled_at"),
+            F.explode(F.array(slot, slot + 1)).alias("slot"),
+            is_new.alias("conversion_is_new"),
         )
-        delay = F.unix_micros("applied_at") - F.unix_micros("transpiled_at")
-        return (
-            conversions.join(applies, [*OBJECT_KEY, "slot"])
-            .where(delay.between(0, self._reach))
-            .select(*_CONVERSION, "catalog", "applied_at")
+        meets = F.when(is_new, F.lit([True, False])).otherwise(F.lit([True]))
+        applies = events.where(in_process(APPLY)).select(
+            *OBJECT_KEY,
+            "catalog",
+            F.col("timestamp").alias("applied_at"),
+            slot.alias("slot"),
+            F.explode(meets).alias("conversion_is_new"),
         )
+        delay = F.unix_micros("applied_at") - F.unix_micros("transpiled_at")
+        key = [*OBJECT_KEY, "slot", "conversion_is_new"]
+        pairs = join_many_to_many(conversions, applies, key, _CONVERSIONS_PER_TASK)
+        return pairs.where(delay.between(0, self._reach))
 
 
 def _events(history: DataFrame) -> DataFrame:

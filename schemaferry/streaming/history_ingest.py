@@ -2,11 +2,17 @@
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from schemaferry.functions.history_rows import row_digest
+from schemaferry.sources.appends import own_attempt
+from schemaferry.sources.folders import Folder
 from schemaferry.sources.history_table import HistoryTable
 from schemaferry.streaming.runner import launch
+from schemaferry.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -14,8 +20,9 @@ class HistoryIngest:
     """Appends each distinct row of a stream to ``history`` once; progress is kept in ``path``.
 
     Copies may come arbitrarily late, so streaming state would have to remember every row for
-    ever. The table already does. Each batch is checked against the part of it that could hold
-    copies, which also makes a batch that is repeated after a stop harmless.
+    ever. Instead a narrow side table holds a digest of each stored row. It catches up with the
+    history's files before each batch, so a stored text is read once, whoever wrote it, and a batch
+    that is repeated after a stop is harmless.
     """
 
     history: HistoryTable
@@ -23,4 +30,32 @@ class HistoryIngest:
 
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start appending the stream."""
-        return launch(rows.writeStream, self.history.append_new, self.path, every)
+        return launch(rows.writeStream, self.append_new, self.path, every)
+
+    def append_new(self, batch: DataFrame) -> None:
+        """Store, once each, the rows of a batch that the history has not held yet."""
+        rows = batch.withColumn("digest", row_digest())
+        keys = materialize(rows.select("digest", "pass_number"))
+        passes = keys.agg(F.collect_set("pass_number")).first()[0]
+        if not passes:
+            return
+        self.history.prepare_passes(passes)
+        stored = self._stored_digests().where(F.col("pass_number").isin(passes))
+        known = stored.join(keys, "digest", "left_semi").select("digest").distinct()
+        self.history.append(rows.dropDuplicates(["digest"]).join(known, "digest", "left_anti"))
+
+    def _stored_digests(self) -> DataFrame:
+        """The side table, after taking in the files of the history that it does not list yet."""
+        spark, rows = self.history.spark, self.history.read()
+        digests, listed = (Folder(spark, self.path) / name for name in ("digests", "files"))
+        for folder in (digests, listed):
+            folder.create()
+        entries = [row_digest().alias("digest"), "pass_number"]
+        done = {row.name for row in spark.read.schema("name STRING").parquet(listed.path).collect()}
+        if names := {file.rpartition("/")[2] for file in rows.inputFiles()} - done:
+            new = rows.where(F.col("_metadata.file_name").isin(*names))
+            writer = new.select(entries).write.options(**own_attempt())
+            writer.parquet(digests.path, mode="append", partitionBy="pass_number")
+            files = spark.createDataFrame(pa.table({"name": sorted(names)})).coalesce(1)
+            files.write.options(**own_attempt()).parquet(listed.path, mode="append")
+        return spark.read.schema(rows.select(entries).schema).parquet(digests.path)

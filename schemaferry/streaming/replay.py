@@ -3,7 +3,6 @@
 The batches pay no regard to time, so much of the data arrives late.
 """
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,14 +25,8 @@ def replay_table(
 ) -> None:
     """Run ``start`` on a stream of all rows of a Parquet table.
 
-    A folder of enough files is streamed where it lies. Any other table is first dealt to
-    deliveries, and the job is started anew from its checkpoint for each of them.
+    The rows are dealt to deliveries, and the job is started anew from its checkpoint for each.
     """
-    files = sum(name.endswith(".parquet") for name in Folder(spark, path).children())
-    if files >= max(deliveries, 2):
-        reader = spark.readStream.option("maxFilesPerTrigger", math.ceil(files / deliveries))
-        start(reader.schema(schema).parquet(path)).awaitTermination()
-        return
     folder = scratch_folder(spark)
     delivery = F.pmod(F.monotonically_increasing_id(), deliveries)
     dealt = spark.read.schema(schema).parquet(path).withColumn("delivery", delivery)

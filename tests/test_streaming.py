@@ -1,6 +1,11 @@
 """A batch that Spark repeats after a stop must not double anything."""
 
+import re
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from schemaferry.model import DATABASES_SCHEMA, DICTIONARY_SCHEMA, HISTORY_SCHEMA
 from schemaferry.sources.live import LiveDefinitions
@@ -14,7 +19,7 @@ from schemaferry.streaming.replay import replay_table
 from schemaferry.streaming.runner import arriving_rows
 from schemaferry.streaming.status_board import StatusBoard
 from tests.fake_database import FakeDatabase
-from tests.support import at, bag, failure, frame, history_frame, logged, write_parquet
+from tests.support import at, bag, failure, frame, history_frame, logged, settings, write_parquet
 
 
 @pytest.fixture
@@ -75,9 +80,11 @@ def test_rows_that_differ_in_the_least_way_are_all_stored(history, job_path, fee
     assert bag(history.read()) == bag(rows)
 
 
-def test_a_folder_of_files_is_replayed_where_it_lies(spark, tmp_path, job_path):
-    for number in range(6):
-        write_parquet(tmp_path / "table" / f"{number}.parquet", HISTORY_SCHEMA, [failure()])
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_restarts_the_job_for_each_delivery(spark, tmp_path, job_path, files):
+    for number in range(files):
+        rows = [failure()] * (18 // files)
+        write_parquet(tmp_path / "table" / f"{number}.parquet", HISTORY_SCHEMA, rows)
     monitor, streams = FailureMonitor(spark, job_path), []
 
     def start(rows):
@@ -85,8 +92,70 @@ def test_a_folder_of_files_is_replayed_where_it_lies(spark, tmp_path, job_path):
         return streams[-1]
 
     replay_table(spark, str(tmp_path / "table"), HISTORY_SCHEMA, start)
-    assert [batch.numInputRows for stream in streams for batch in stream.recentProgress] == [2] * 3
-    assert monitor.read().first().failures == 6
+    assert [[batch.batchId for batch in s.recentProgress] for s in streams] == [[0], [1], [2]]
+    assert monitor.read().first().failures == 18
+
+
+def test_a_late_row_is_ingested_without_reading_stored_texts(spark, history, job_path):
+    ingest = HistoryIngest(history, job_path)
+    ingest.append_new(history_frame(spark, [logged(str(n)) for n in range(3000)]))
+    files = [Path(urlparse(file).path) for file in history.read().inputFiles()]
+    ingest.append_new(history_frame(spark, [logged("second")]))
+
+    # The stored files are deliberately made unreadable for the length of one batch.
+    contents = {file: file.read_bytes() for file in files}
+    for file in files:
+        file.write_bytes(b"unreadable")
+    ingest.append_new(history_frame(spark, [logged("late"), logged("0")]))
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert history.read().count() == 3002
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plan of each Parquet write, in a session that broadcasts only the smallest tables."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        yield plans
+
+
+def narrowed_scans(plans):
+    """How many scans go straight into a broadcast semi join by object, ahead of any shuffle."""
+    scan = r"BroadcastHashJoin \[db#\d+, object.*LeftSemi.*\n(?:.*Filter.*\n)?.*FileScan"
+    return len(re.findall(scan, "".join(plans)))
+
+
+def test_a_late_handoff_does_not_shuffle_the_stored_events(spark, job_path, feed, written_plans):
+    tracker = HandoffTracker(spark, job_path)
+    rows = [logged(str(n), 5, process="ddl_apply") for n in range(3000)]
+    feed(tracker, rows, [logged("7", process="transpile")])
+    assert narrowed_scans(written_plans) == 1
+    assert bag(tracker.read().select("object", "applied_at")) == bag([("7", at(5))])
+
+
+def test_a_late_change_shuffles_neither_history_nor_queue(spark, job_path, feed, written_plans):
+    databases = frame(spark, DATABASES_SCHEMA, [("db", "D", "root")])
+    extracted = history_frame(spark, [logged(str(n)) for n in range(3000)])
+    queue = ChangeQueue(databases, extracted, job_path)
+    rows = [("db", str(n), "T", None, at(1)) for n in range(3001)]
+    feed(queue, rows[:-1], rows[-2:], DICTIONARY_SCHEMA)
+    assert narrowed_scans(written_plans) == 2
+    assert queue.read().count() == 3001
+
+
+def test_a_busy_object_keeps_all_its_handoffs(spark, job_path, feed):
+    converted = [logged(hours=n / 1000, process="transpile") for n in range(1200)]
+    applied = [logged(hours=2 + n, process="ddl_apply") for n in range(4)]
+    tracker = HandoffTracker(spark, job_path)
+    feed(tracker, converted[:600] + applied[:2], converted[600:] + applied[2:])
+    assert tracker.read().count() == 1200 * 4
 
 
 def test_an_object_is_queued_once(spark, job_path, feed):
@@ -130,7 +199,7 @@ def test_a_repeated_batch_of_lists_asks_and_logs_nothing_again(spark, history, t
     (inbox / "two.csv").write_text("object,object_type\ndb.a,table\n")
     desk.start(str(inbox)).awaitTermination()
 
-    assert len(database.statements()) == 3
+    assert sum(statement.startswith("SHOW") for statement in database.statements()) == 3
     assert bag(history.read().select("object", "pass_number")) == bag((name, -1) for name in "aab")
     assert bag(desk.receipts().select("list_file", "object", "result")) == bag(
         [("one.csv", "a", "Success"), ("one.csv", "b", "Failure"), ("two.csv", "a", "Success")]
