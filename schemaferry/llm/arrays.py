@@ -7,11 +7,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1 << 19
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 @dataclass(frozen=True)
 class Ragged:
@@ -99,7 +101,9 @@ def slices_of(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*cuts, len(sizes)]))
 
 
-def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[slice, pa.Array]]:
+def text_chunks(
+    texts: pa.Array, chunk_bytes: int = CHUNK_BYTES
+) -> Iterator[tuple[slice, pa.Array]]:
     """Whole texts in chunks that keep working memory small. Nulls become empty texts."""
     texts = texts.fill_null("") if texts.null_count else texts
     for rows in slices_of(pc.binary_length(texts).to_numpy() + 64, chunk_bytes):
@@ -133,3 +137,27 @@ def key_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
             pending_key = keys[start]
     if pending:
         yield pa.Table.from_batches(pending)
+
+
+def packed(rows: pa.RecordBatch | pa.Table) -> bytes:
+    """Rows as one compressed value, which is far smaller in a shuffle than the rows themselves."""
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+    options.use_threads = False
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+        writer.write(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def unpacked(value: pa.BinaryScalar) -> pa.RecordBatch:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    return pa.concat_batches(pa.ipc.open_stream(value.as_buffer(), options=options))
+
+
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have Spark send Python 4 MiB at a time, unless the session has a limit of its own.
+
+    The default suits narrow rows. With whole documents, every worker would hold several copies
+    of tens of megabytes.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")

@@ -12,10 +12,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from schemaferry.llm.pieces import PieceModel
+from schemaferry.llm.pieces import MAX_WORD_CHARS, PieceModel
 
 # Closes every cost, so that a path which makes a further merge sorts before one that does not.
-_NO_MORE_MERGES = 2**31 - 1
+# Read as a merge, it closes the cut before the word, where no piece ends anyway.
+_NO_MORE_MERGES = 2**31 - MAX_WORD_CHARS
 
 
 def segment_words(words: DataFrame, model: PieceModel, key: Sequence[str] = ("word",)) -> DataFrame:
@@ -24,58 +25,77 @@ def segment_words(words: DataFrame, model: PieceModel, key: Sequence[str] = ("wo
     ``key`` tells the rows apart and includes the word. If they are partitioned by it, nothing is
     shuffled. Other columns ride on a word's first edge alone.
     """
+    start, end = F.col("start"), F.col("end")
     others = [name for name in words.columns if name not in key]
-    return (
+    lattices = (
         _edges(words, model)
-        .withColumns({name: F.when(F.col("edge.end") == 1, F.col(name)) for name in others})
+        .select(
+            *key,
+            *(F.when(end == 1, F.col(name)).alias(name) for name in others),
+            "id",
+            F.when(F.col("id").isNotNull(), _span(start, end)).alias("span"),
+            F.when(end - start > 1, F.struct(start, end, "merges")).alias("edge"),
+        )
         .groupBy(*key)
         .agg(
-            F.collect_list("edge").alias("edges"),
             *(F.first(name, ignorenulls=True).alias(name) for name in others),
+            F.collect_list("id").alias("span_ids"),
+            F.collect_list("span").alias("spans"),
+            F.collect_list("edge").alias("edges"),
         )
-        .select(*words.columns, _best_path(F.col("edges"), F.length("word")).alias("ids"))
     )
+    positions = F.sequence(F.lit(1), F.length("word"))
+    closed = F.transform(_least_cost(F.col("edges"), positions), lambda m: m % MAX_WORD_CHARS)
+    paths = lattices.withColumn("ends", F.array_except(positions, closed))
+    return paths.select(*words.columns, _ids_of_path(model).alias("ids"))
 
 
 def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Each substring that is a piece, and each character that is none, spelt in bytes."""
+    """Each substring that is a piece. The first character stays even if it is none."""
     longest = pc.max(pc.utf8_length(model.table["piece"])).as_py()
     start, end = F.col("start"), F.col("end")
-    substrings = (
+    return (
         words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
         .withColumn("start", F.explode(F.sequence(F.greatest(end - longest, F.lit(0)), end - 1)))
         .withColumn("piece", F.substring("word", start + 1, end - start))
-    )
-    pieces = F.broadcast(words.sparkSession.createDataFrame(model.table))
-    byte_ids = F.transform(
-        F.regexp_extract_all(F.hex("piece"), F.lit(".."), 0),
-        lambda byte: F.conv(byte, 16, 10).cast("int") + model.first_byte_id,
-    )
-    ids = F.when(F.col("id").isNull(), byte_ids).otherwise(F.array("id"))
-    merges = F.transform(F.coalesce("merges", F.array()), lambda merge: merge + start)
-    edge = F.struct(start, end, ids.alias("ids"), merges.alias("merges"))
-    return (
-        substrings.join(pieces, "piece", "left")
-        .where(F.col("id").isNotNull() | (end - start == 1))
-        .select(*words.columns, edge.alias("edge"))
+        .join(F.broadcast(words.sparkSession.createDataFrame(model.table)), "piece", "left")
+        .where(F.col("id").isNotNull() | (end == 1))
     )
 
 
-def _best_path(edges: Column, length: Column) -> Column:
-    """Fold over the positions of a word, keeping the best path to each."""
+def _span(start: Column, end: Column) -> Column:
+    return end * MAX_WORD_CHARS + start
 
-    def path(cost: Column, ids: Column) -> Column:
-        return F.struct(cost.alias("cost"), ids.alias("ids"))
+
+def _least_cost(edges: Column, positions: Column) -> Column:
+    """Viterbi: fold over the positions of a word, keeping the cost of the best path to each.
+
+    A step over one character merges nothing, so it needs no edge. A cost names the cuts that its
+    path closes, so it needs no back pointers.
+    """
 
     def advance(best: Column, position: Column) -> Column:
-        def extended(edge: Column) -> Column:
-            before = best[edge["start"]]
-            cost = F.sort_array(F.concat(before["cost"], edge["merges"]))
-            return path(cost, F.concat(before["ids"], edge["ids"]))
+        def cost_through(edge: Column) -> Column:
+            merges = F.transform(edge["merges"], lambda merge: merge + edge["start"])
+            return F.sort_array(F.concat(best[edge["start"]], merges))
+
+        arriving = F.transform(F.filter(edges, lambda edge: edge["end"] == position), cost_through)
+        return F.concat(best, F.array(F.least(best[position - 1], F.array_min(arriving))))
 
-        arriving = F.filter(edges, lambda edge: edge["end"] == position)
-        return F.concat(best, F.array(F.array_min(F.transform(arriving, extended))))
+    at_start = F.array(F.array(F.lit(_NO_MORE_MERGES)))
+    return F.element_at(F.aggregate(positions, at_start, advance), -1)
+
+
+def _ids_of_path(model: PieceModel) -> Column:
+    """The id of each piece up to the path's ``ends``; the bytes of a character that has none."""
+
+    def ids_of_piece(end: Column, number: Column) -> Column:
+        start = F.coalesce(F.get("ends", number - 1), F.lit(0))
+        piece_id = F.get("span_ids", F.array_position("spans", _span(start, end)).cast("int") - 1)
+        in_hex = F.regexp_extract_all(F.hex(F.substring("word", end, 1)), F.lit(".."), 0)
+        byte_ids = F.transform(
+            in_hex, lambda byte: F.conv(byte, 16, 10).cast("int") + model.first_byte_id
+        )
+        return F.when(piece_id.isNull(), byte_ids).otherwise(F.array(piece_id))
 
-    empty = path(F.array(F.lit(_NO_MORE_MERGES)), F.array().cast("array<int>"))
-    positions = F.sequence(F.lit(1), length)
-    return F.aggregate(positions, F.array(empty), advance, lambda best: best[length]["ids"])
+    return F.flatten(F.transform("ends", ids_of_piece))

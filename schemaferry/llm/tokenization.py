@@ -23,18 +23,22 @@ from schemaferry.llm.arrays import (
     binary_array,
     bytes_of,
     count_up,
+    key_runs,
+    limit_batch_bytes,
     offsets_of,
+    packed,
     slices_of,
     text_chunks,
+    unpacked,
 )
 from schemaferry.llm.lattice import segment_words
 from schemaferry.llm.pieces import MAX_WORD_CHARS, PieceModel
-from schemaferry.workspace import scratch_folder, shuffle_width, unique_name
+from schemaferry.workspace import shuffle_width, unique_name, work_folder
 
 _BLOCK = "block long, words array<string>, pages array<binary>"
 _PAGE_BYTES = 1 << 20
 _BLOCKS_PER_DISTRICT = 1024
-_WORDS_PER_TASK = 200_000
+_WORDS_PER_TASK = 80_000
 _IDS_PER_STEP = 1 << 19
 _PAIR_CLASSES = 2048
 
@@ -47,6 +51,7 @@ def encode(docs: DataFrame, model: PieceModel, block_bytes: int = 64 << 20) -> D
     not read as a space, and a run of over ``MAX_WORD_CHARS`` characters in which every two
     neighbours could share a piece is encoded in parts of that length.
     """
+    limit_batch_bytes(docs.sparkSession)
     rows = docs.drop("token_ids")
     pack = partial(_pack, cutter=WordCutter(model), block_bytes=block_bytes)
     blocks = _bucketed(rows.mapInArrow(pack, _BLOCK))
@@ -147,20 +152,27 @@ def _pack(
 
 
 def _block(pages: list[tuple[pa.RecordBatch, pa.ListArray]]) -> pa.RecordBatch:
-    """Give the pages one dictionary, and compress each."""
-    united = pa.concat_arrays([coded.values.dictionary for _, coded in pages]).dictionary_encode()
-    sizes = np.array([len(coded.values.dictionary) for _, coded in pages])
-    packed = []
-    for (others, coded), slots in zip(pages, Ragged(united.indices.to_numpy(), offsets_of(sizes))):
-        numbers = _to_byte_planes(slots[coded.values.indices.to_numpy()])
+    """Give the pages one dictionary, with small numbers for frequent words, and compress each."""
+    united = pa.chunked_array([coded.values for _, coded in pages]).unify_dictionaries().chunks
+    words, counts = united[0].dictionary, 0
+    for uses in united:
+        counts += np.bincount(uses.indices, minlength=len(words))
+    by_frequency = [("count", "descending"), ("word", "ascending")]
+    order = pc.sort_indices(pa.table({"count": counts, "word": words}), by_frequency)
+    slots = np.argsort(order).astype(np.int32)
+
+    def renumbered(others: pa.RecordBatch, coded: pa.ListArray, uses: pa.Array) -> bytes:
+        numbers = _to_byte_planes(slots[uses.indices])
         texts = pa.ListArray.from_arrays(coded.offsets, numbers, mask=coded.is_null())
-        page = pa.record_batch([*others.columns, texts], [*others.schema.names, "text"])
-        sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
-        with pa.ipc.new_stream(sink, page.schema, options=options) as writer:
-            writer.write(page)
-        packed.append(sink.getvalue().to_pybytes())
-    words = pa.ListArray.from_arrays([0, len(united.dictionary)], united.dictionary)
-    return pa.record_batch({"block": [uuid.uuid4().int >> 65], "words": words, "pages": [packed]})
+        return packed(pa.record_batch([*others.columns, texts], [*others.schema.names, "text"]))
+
+    return pa.record_batch(
+        {
+            "block": [uuid.uuid4().int >> 65],
+            "words": pa.ListArray.from_arrays([0, len(words)], words.take(order)),
+            "pages": [[renumbered(*page, uses) for page, uses in zip(pages, united)]],
+        }
+    )
 
 
 def _to_byte_planes(numbers: np.ndarray) -> np.ndarray:
@@ -176,7 +188,8 @@ def _bucketed(blocks: DataFrame) -> DataFrame:
     """Store blocks in a scratch table that can be joined on ``block`` without a shuffle."""
     spark, name = blocks.sparkSession, unique_name("blocks")
     writer = blocks.write.bucketBy(shuffle_width(spark), "block")
-    writer.saveAsTable(name, "parquet", path=(scratch_folder(spark) / name).path, compression="zstd")
+    folder = work_folder(spark, "blocks")
+    writer.saveAsTable(name, "parquet", path=folder.path, compression="zstd")
     stored = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
     return stored
@@ -200,19 +213,29 @@ def _lexicons(blocks: DataFrame, model: PieceModel) -> DataFrame:
     return (
         segment_words(wanted, model, key=["word", "district"])
         .select(F.inline("uses"), "ids")
+        .sortWithinPartitions("block", "slot")
+        .mapInArrow(_parcels, "block long, parcel binary")
         .groupBy("block")
-        .agg(F.collect_list(F.struct("slot", "ids")).alias("lexicon"))
+        .agg(F.collect_list("parcel").alias("lexicon"))
     )
 
 
+def _parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All that one task has segmented for a block, as one row."""
+    for entries in key_runs(batches, "block"):
+        parcel = packed(entries.drop_columns("block"))
+        yield pa.record_batch({"block": [entries["block"][0].as_py()], "parcel": [parcel]})
+
+
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows of each block, with the ids of their words strung together."""
     for batch in batches:
-        for row in range(batch.num_rows):
-            entries = batch["lexicon"][row : row + 1].flatten()
-            lexicon = entries.field("ids").take(pc.sort_indices(entries.field("slot")))
-            for packed in batch["pages"][row].values:
-                page = pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
+        for parcels, pages in zip(batch["lexicon"], batch["pages"]):
+            lexicon = pa.array([], pa.list_(pa.int32()))
+            if parcels.is_valid:
+                entries = pa.concat_batches(map(unpacked, parcels.values))
+                lexicon = entries.sort_by("slot")["ids"]
+            for page in map(unpacked, pages.values):
                 texts = page["text"]
                 ids = lexicon.take(_from_byte_planes(texts.values.to_numpy()))
                 offsets = ids.offsets.take(texts.offsets)

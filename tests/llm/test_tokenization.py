@@ -43,7 +43,8 @@ def test_odd_rows_come_back_exactly(spark, model):
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_tables_without_words(spark, model, texts):
     docs = frame(spark, "text string", [(content,) for content in texts])
-    assert bag(encode(docs, model)) == bag([(None if content is None else [],) for content in texts])
+    expected = [(None if content is None else [],) for content in texts]
+    assert bag(encode(docs, model)) == bag(expected)
 
 
 def test_decoding_marks_what_it_cannot_read(spark, model, library):
