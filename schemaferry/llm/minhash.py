@@ -9,7 +9,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 
-from schemaferry.llm.arrays import Ragged, bytes_of, factorize, key_runs, mix
+from schemaferry.llm.arrays import Ragged, bytes_of, factorize, key_runs, list_array, mix
 from schemaferry.llm.words import shingle_sets
 
 SKETCH_TYPE = "struct<n_shingles: long, digest: binary, signature: binary>"
@@ -47,6 +47,11 @@ class MinHash:
         at_most = accumulate(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1))
         return sum(chance <= _SIGNATURE_MISS_RATE for chance in at_most)
 
+    def shingles(self, texts: pa.Array) -> pa.Array:
+        """Each text's set, as a list of hashes."""
+        sets = shingle_sets(texts, self.shingle_words)
+        return list_array(Ragged(sets.values.view(np.int64), sets.offsets))
+
     def sketch(self, texts: pa.Array) -> pa.Array:
         """Each text's set size, a digest of its whole set, and its signature."""
         sets = shingle_sets(texts, self.shingle_words)
@@ -81,7 +86,7 @@ class MinHash:
             )
             raw = bytes_of(tile["signature"].combine_chunks()).values
             signatures = raw.view(np.uint16).reshape(len(ids), -1)
-            left, right = (np.flatnonzero(blocks == block) for block in (blocks.min(), blocks.max()))
+            left, right = (np.flatnonzero(blocks == end) for end in (blocks.min(), blocks.max()))
             similar = _agreements(signatures[left], signatures[right]) >= needed
             rows, columns = np.nonzero(similar & (components[left, None] != components[right]))
             if len(rows):

@@ -3,13 +3,15 @@
 A band's bucket can hold a third of the corpus, so its pairs are never listed. Instead:
 
 1. Documents with equal sets are reduced to one representative.
-2. Each document that shares a bucket follows one *leader*, the most central member of its
-   buckets. A leader's followers are dealt into *homes* of bounded size and compared there with it
-   and each other. This linear pass joins up large groups of near copies.
-3. Buckets that still span several components are cut into tiles, where signatures are compared
+2. Of those that share a bucket, the ones with too many shingles of their own to reach the
+   threshold leave. This empties buckets that only a common passage has filled.
+3. Each of the others follows one *leader*, the most central member of its buckets. A leader's
+   followers are dealt into *homes* of bounded size and compared there with it and each other.
+   This linear pass joins up large groups of near copies.
+4. Buckets that still span several components are cut into tiles, where signatures are compared
    across components. Documents with likely partners visit those partners' homes to be confirmed.
 
-Step 3 covers every pair that shares a bucket, so step 2 is only a short cut. Its cost is the
+Step 4 covers every pair that shares a bucket, so step 3 is only a short cut. Its cost is the
 product of a bucket's size and its members outside the largest component, spread over many tasks.
 """
 
@@ -49,7 +51,8 @@ def near_duplicate_groups(
     """
     sketch = text_function(minhash.sketch, SKETCH_TYPE)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    sketches = materialize(texts.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*"))
+    sketched = texts.select("doc_id", sketch("text").alias("sketch"))
+    sketches = materialize(sketched.select("doc_id", "sketch.*"))
     classes = materialize(
         sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy("digest", "n_shingles", "signature")
@@ -86,19 +89,24 @@ def _link_classes(
     classes: DataFrame, texts: DataFrame, minhash: MinHash, tiling: Tiling
 ) -> DataFrame:
     """Links that connect whichever representatives are near duplicates, as a scratch table."""
-    candidates, counts = materialize_counting(_candidates(classes, minhash), rows=F.lit(True))
-    wanted = broadcast_if_few(candidates.select("doc_id"), counts["rows"])
-    texts = materialize(texts.where(F.col("text").rlike(r"\S")).join(wanted, "doc_id", "left_semi"))
+    sharing, counts = materialize_counting(_sharing_buckets(classes, minhash), rows=F.lit(True))
+    texts = materialize(
+        texts.where(F.col("text").rlike(r"\S"))
+        .join(broadcast_if_few(sharing.select("doc_id"), counts["rows"]), "doc_id", "left_semi")
+        .withColumn("text_no", F.monotonically_increasing_id())
+    )
+    candidates = materialize(sharing.join(_linkable(texts, minhash), "doc_id", "left_semi"))
 
     def confirmed(seats: DataFrame) -> DataFrame:
-        tiles = _by_tile(join_on_hot_key(seats, texts, ["doc_id"]).drop("doc_id"))
+        tiles = _by_tile(join_on_hot_key(seats, texts, ["doc_id"]).select("tile", "node", "text"))
         return tiles.mapInArrow(minhash.confirm_links, "node long, root long")
 
     housed = materialize(_with_homes(candidates, tiling))
     at_home = housed.select(
         F.col("home").alias("tile"), F.explode(F.array("doc_id", "leader")).alias("doc_id")
     )
-    settled = connected_components(confirmed(at_home.distinct().withColumn("node", F.col("doc_id"))))
+    seats = at_home.distinct().withColumn("node", F.col("doc_id"))
+    settled = connected_components(confirmed(seats))
 
     members = housed.join(settled, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id",
@@ -113,11 +121,11 @@ def _link_classes(
     both_homes = _tile_id(F.col("home"), F.col("other_home"))
     visiting = visits.select(both_homes.alias("tile"), "doc_id", "node").distinct()
     links = materialize(settled.union(confirmed(visiting)))
-    release(candidates, texts, housed, settled)
+    release(sharing, texts, candidates, housed, settled)
     return links
 
 
-def _candidates(classes: DataFrame, minhash: MinHash) -> DataFrame:
+def _sharing_buckets(classes: DataFrame, minhash: MinHash) -> DataFrame:
     """The representatives that share buckets, with those ``buckets`` and their total size."""
     width = minhash.band_rows * BYTES_PER_MINIMUM
     band = F.col("band").cast("int")
@@ -134,6 +142,22 @@ def _candidates(classes: DataFrame, minhash: MinHash) -> DataFrame:
     )
 
 
+def _linkable(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The texts of which enough shingles occur in others: a link shares that much of each side."""
+    shingles = text_function(minhash.shingles, "array<long>")
+    sets = texts.select("text_no", shingles("text").alias("set"))
+    lonely = (
+        sets.select("text_no", F.size("set").alias("size"), F.explode_outer("set").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("texts"), *(F.min(c).alias(c) for c in ("text_no", "size")))
+        .where("texts = 1")
+        .groupBy("text_no", "size")
+        .agg(F.count("*").alias("own"))
+        .where(100 * (F.col("size") - F.col("own")) < minhash.percent * F.col("size").cast("long"))
+    )
+    return texts.join(lonely, "text_no", "left_anti")
+
+
 def _with_homes(candidates: DataFrame, tiling: Tiling) -> DataFrame:
     """Add the ``leader``, which heads most of a document's buckets, and a ``home`` under it."""
     members = candidates.select("doc_id", "centrality", F.explode("buckets").alias("bucket"))
@@ -161,11 +185,15 @@ def _bucket_tiles(members: DataFrame, tiling: Tiling) -> DataFrame:
 
     The largest component of a bucket fills blocks of its own, which never meet each other.
     """
+
+    def blocks_for(count: Column) -> Column:
+        return F.ceil(count / tiling.signatures_per_block)
+
     shares = members.groupBy("bucket", "component").count()
     layouts = shares.groupBy("bucket").agg(
         F.max(F.struct("count", "component"))["component"].alias("main"),
-        F.ceil(F.max("count") / tiling.signatures_per_block).alias("main_blocks"),
-        F.ceil((F.sum("count") - F.max("count")) / tiling.signatures_per_block).alias("rest_blocks"),
+        blocks_for(F.max("count")).alias("main_blocks"),
+        blocks_for(F.sum("count") - F.max("count")).alias("rest_blocks"),
     )
     main_blocks, rest_blocks = F.col("main_blocks"), F.col("rest_blocks")
     is_main, salt = F.col("component") == F.col("main"), F.xxhash64("doc_id")
