@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from schemaferry.llm import loser_tree
-from schemaferry.llm.arrays import count_up, key_runs, offsets_of
+from schemaferry.llm.arrays import count_up, key_runs, offsets_of, packed, unpacked
 from schemaferry.workspace import materialize, materialize_counting, release
 
 _CAPTURE_COLUMNS = [
@@ -35,6 +35,10 @@ _CAPTURE_COLUMNS = [
 ]
 _SAMPLES_PER_RANGE = 16
 
+# These bound the splitters, which are broadcast. Beyond the first, ranges grow instead.
+_MAX_RANGES = 100_000
+_SPLITTER_CHARS = 512
+
 
 def url_key(url: Column) -> Column:
     """A URL in the sort-friendly form of web archives, as in ``org,example)/a?x=1&y=2``.
@@ -73,6 +77,7 @@ def capture_histories(records: DataFrame, captures_per_range: int = 20_000) -> D
     )
     sort_key = F.concat_ws(" ", "url_key", "timestamp", "archive", F.lpad("offset", 19, "0"))
     runs, counts = materialize_counting(captures.withColumn("key", sort_key), rows=F.lit(True))
+    captures_per_range = max(captures_per_range, math.ceil(counts["rows"] / _MAX_RANGES))
     ranges = max(1, math.ceil(counts["rows"] / captures_per_range))
     splitters = records.sparkSession.sparkContext.broadcast(_splitters(runs, captures_per_range))
 
@@ -97,7 +102,8 @@ def _splitters(runs: DataFrame, captures_per_range: int) -> list[str]:
     """About one key for each range, evenly spaced in a sample. They affect only the balance."""
     share = min(1.0, _SAMPLES_PER_RANGE / captures_per_range)
     step = round(share * captures_per_range)
-    sample = runs.select("key").sample(share, seed=0).orderBy("key")
+    keys = runs.select(F.left("key", F.lit(_SPLITTER_CHARS)).alias("key"))
+    sample = keys.sample(share, seed=0).orderBy("key")
     spaced = sample.where(F.monotonically_increasing_id() % step == step - 1)
     return [row.key for row in spaced.collect()]
 
@@ -107,27 +113,24 @@ def _cut_runs(batches: Iterator[pa.RecordBatch], splitters: Broadcast) -> Iterat
     for run in batches:
         start = 0
         for number, keys in groupby(run["key"].to_pylist(), partial(bisect_right, splitters.value)):
-            piece, sink = run.slice(start, len(list(keys))), pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, piece.schema) as writer:
-                writer.write(piece)
-            yield pa.record_batch({"range": [number], "piece": [sink.getvalue().to_pybytes()]})
+            piece = run.slice(start, len(list(keys)))
+            yield pa.record_batch({"range": [number], "piece": [packed(piece)]})
             start += piece.num_rows
 
 
 def _merge_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge each range's pieces, and number the captures as if no range came before."""
-    for packed in key_runs(batches, "range"):
-        pieces = [pa.ipc.open_stream(piece.as_buffer()).read_all() for piece in packed["piece"]]
+    for rows in key_runs(batches, "range"):
+        pieces = list(map(unpacked, rows["piece"]))
         starts = offsets_of(np.array(list(map(len, pieces)))).tolist()
         runs = [zip(piece["key"].to_pylist(), count(start)) for piece, start in zip(pieces, starts)]
-        merged = pa.concat_tables(pieces).take([row for _, row in loser_tree.merge(runs)])
-        histories = [len(list(rows)) for _, rows in groupby(merged["url_key"].to_pylist())]
-        yield from (
+        merged = pa.concat_batches(pieces).take([row for _, row in loser_tree.merge(runs)])
+        histories = [len(list(same)) for _, same in groupby(merged["url_key"].to_pylist())]
+        yield (
             merged.drop_columns("key")
-            .append_column("range", pa.repeat(packed["range"][0], merged.num_rows))
+            .append_column("range", pa.repeat(rows["range"][0], merged.num_rows))
             .append_column("position", pa.array(np.arange(merged.num_rows)))
             .append_column("capture_no", pa.array(count_up(np.array(histories)) + 1))
-            .to_batches()
         )
 
 

@@ -143,11 +143,11 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def web_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the pages, read the archives back, and list each page's capture from their index."""
     archives = work_folder(spark, "archives").path
-    pages = read_table(spark, folder, "pages")
-    warc.write_archives(pages.withColumn("fetched_at", F.lit(None).cast("timestamp")), archives)
+    warc.write_archives(read_table(spark, folder, "pages"), archives)
     index = capture_histories(warc.read_archives(spark, archives, with_payloads=False))
     responses = index.where("record_type = 'response'").select(
-        F.col("record_id").alias("refers_to"), F.struct("page_id", "payload_bytes").alias("original")
+        F.col("record_id").alias("refers_to"),
+        F.struct("page_id", "payload_bytes").alias("original"),
     )
     return join_on_hot_key(index, responses.distinct(), ["refers_to"], "left").select(
         "page_id",

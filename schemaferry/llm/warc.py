@@ -12,7 +12,7 @@ from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -39,15 +39,22 @@ RECORD_SCHEMA = pa.schema(
 
 _SUFFIX = ".warc.gz"
 _BLANK_LINE = b"\r\n\r\n"
+_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORDS_PER_BATCH = 512
 _READ_STEP = 1 << 13
 
 
 def write_archives(
-    pages: DataFrame, folder: str, min_revisit_bytes: int = 0, records_per_file: int = 10_000
+    pages: DataFrame,
+    folder: str,
+    fetched_at: Column | datetime | None = None,
+    min_revisit_bytes: int = 0,
+    records_per_file: int = 10_000,
 ) -> None:
-    """Write a record for each row of ``page_id, url, html, fetched_at`` into a new folder.
+    """Write a record for each row of ``page_id, url, html`` into a new folder.
+
+    ``fetched_at`` is the time of the captures: a column of the pages, or one time for all.
 
     Of the pages with one payload of at least ``min_revisit_bytes``, that with the smallest id is
     the response and the others revisit it. Ties go to the earlier time, then to the smaller URL,
@@ -59,7 +66,7 @@ def write_archives(
     capture = F.struct(
         F.col("page_id").isNull().alias("is_anonymous"),
         F.col("page_id").cast("long").alias("page_id"),
-        F.coalesce(F.unix_seconds("fetched_at"), F.lit(0)).alias("seconds"),
+        F.coalesce(F.unix_seconds(F.lit(fetched_at).cast("timestamp")), F.lit(0)).alias("seconds"),
         F.coalesce("url", F.lit("")).alias("url"),
     )
     payload = F.coalesce("html", F.lit("")).cast("binary")
@@ -124,7 +131,7 @@ def _record(capture: dict, original: dict | None, payload: bytes) -> bytes:
     digest = _digest(payload)
     record_id, date, uri = _identity(capture, digest)
     is_revisit = original is not None and original != capture
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}"
+    http = f"{_HTTP_HEAD}\r\nContent-Length: {len(payload)}"
     block = http.encode() + _BLANK_LINE + (b"" if is_revisit else payload)
     fields = {
         "WARC-Type": "revisit" if is_revisit else "response",
@@ -138,7 +145,8 @@ def _record(capture: dict, original: dict | None, payload: bytes) -> bytes:
     }
     if is_revisit:
         names = ["WARC-Refers-To", "WARC-Refers-To-Date", "WARC-Refers-To-Target-URI"]
-        fields |= {"WARC-Profile": _REVISIT_PROFILE, **dict(zip(names, _identity(original, digest)))}
+        fields["WARC-Profile"] = _REVISIT_PROFILE
+        fields.update(zip(names, _identity(original, digest)))
     lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
     return "\r\n".join(["WARC/1.1", *lines]).encode() + _BLANK_LINE + block + _BLANK_LINE
 
@@ -167,7 +175,8 @@ def _records(archive: str, content: memoryview) -> Iterator[dict]:
         end -= len(inflater.unused_data)
         for fields, block in _split_records(b"".join(parts)):
             if fields["warc-type"] in ("response", "revisit"):
-                yield {"archive": archive, "offset": offset, "length": end - offset} | _row(fields, block)
+                place = {"archive": archive, "offset": offset, "length": end - offset}
+                yield place | _row(fields, block)
         offset = end
 
 
@@ -196,5 +205,5 @@ def _row(fields: dict[str, str], block: bytes) -> dict:
     }
     if row["record_type"] == "response":
         payload = block.partition(_BLANK_LINE)[2]
-        row |= {"payload_digest": _digest(payload), "payload_bytes": len(payload), "payload": payload}
+        row.update(payload_digest=_digest(payload), payload_bytes=len(payload), payload=payload)
     return row

@@ -19,7 +19,7 @@ PAGES = "page_id long, url string, html string, fetched_at timestamp"
 
 def archived(spark, folder, rows, **options):
     pages = frame(spark, PAGES, rows).withColumns({"payload": F.lit(1), "capture": F.lit(2)})
-    write_archives(pages, str(folder), **options)
+    write_archives(pages, str(folder), F.col("fetched_at"), **options)
     return read_archives(spark, str(folder))
 
 
@@ -47,13 +47,13 @@ def test_url_keys(spark):
 def test_records_come_back_exactly_and_can_be_read_from_their_offsets(spark, tmp_path):
     tricky, huge = "é\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n\0", "x" * (17 << 20)
     rows = [(2, "http://a.example/\r\nX: y", tricky, at(1)), (1, None, tricky, None)]
-    rows += [(None, "n", tricky, None), (3, "u", None, at()), (4, "u", "", at()), (5, "v", huge, at())]
+    rows += [(None, "n", tricky, None), (3, "u", None, at()), (4, "u", "", at())]
+    rows.append((5, "v", huge, at()))
     records = archived(spark, tmp_path / "a", [*rows, rows[0]], min_revisit_bytes=1).collect()
     by_page = {record.page_id: record for record in records}
     assert len(records) == 7
-    assert {page: record.payload for page, record in by_page.items()} == {
-        **{1: tricky.encode(), 2: None, None: None, 3: b"", 4: b"", 5: huge.encode()}
-    }
+    payloads = {page: record.payload for page, record in by_page.items()}
+    assert payloads == {1: tricky.encode(), 2: None, None: None, 3: b"", 4: b"", 5: huge.encode()}
     assert by_page[2].refers_to == by_page[None].refers_to == by_page[1].record_id
     assert by_page[2].url == "http://a.example/%0D%0AX:%20y"
     assert (by_page[2].date, by_page[1].date) == ("2024-03-04T01:00:00Z", "1970-01-01T00:00:00Z")
@@ -93,4 +93,5 @@ def test_the_query_names_the_first_page_of_each_payload(spark, tmp_path, htmls):
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         role = ("response", None) if first == page_id else ("revisit", first)
         expected.append((page_id, len(payload), digest, *role))
-    assert bag(row[:5] for row in queries.web_archive(spark, str(tmp_path)).collect()) == bag(expected)
+    result = queries.web_archive(spark, str(tmp_path))
+    assert bag(row[:5] for row in result.collect()) == bag(expected)
