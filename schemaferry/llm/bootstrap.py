@@ -68,14 +68,16 @@ def _trusted_patterns(graph: DataFrame, known: DataFrame, settings: Bootstrap) -
         .agg(F.round(F.sum("confidence"), 9).alias("evidence"), F.count("*").alias("support"))
     )
     best = by_kind.groupBy("pattern", "size").agg(
-        F.max(F.struct("evidence", "support", "kind")).alias("best"), F.sum("support").alias("known")
+        F.max(F.struct("evidence", "support", "kind")).alias("best"),
+        F.sum("support").alias("known"),
     )
     support = F.col("best.support")
     against = settings.negative_weight * (F.col("known") - support)
     doubt = settings.unknown_weight * (F.col("size") - F.col("known"))
     confidence = F.col("best.evidence") / (support + against + doubt + 1)
-    trusted = best.where((support >= settings.min_support) & (confidence >= settings.min_confidence))
-    return trusted.select("pattern", "best.kind", confidence.alias("confidence")).dropna()
+    is_trusted = (support >= settings.min_support) & (confidence >= settings.min_confidence)
+    trusted = best.where(is_trusted & F.col("best.kind").isNotNull())
+    return trusted.select("pattern", "best.kind", confidence.alias("confidence"))
 
 
 def _instances(graph: DataFrame, trusted: DataFrame) -> DataFrame:

@@ -45,7 +45,8 @@ class LanguageProfiles:
             prototypes, trigrams = shared.value, letter_trigrams(texts)
             choices, scores = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
             if len(prototypes):
-                vectors = bundle(trigrams.values, trigrams.owners(), len(texts), prototypes.shape[1])
+                dimensions = prototypes.shape[1]
+                vectors = bundle(trigrams.values, trigrams.owners(), len(texts), dimensions)
                 cosines = _unit_length(vectors) @ prototypes.T
                 choices = np.where(trigrams.lengths() > 0, cosines.argmax(axis=1), choices)
                 scores = cosines.max(axis=1).clip(0, 1).round(9)

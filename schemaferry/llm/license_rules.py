@@ -40,29 +40,74 @@ _PINNED = [
 
 # Sentences from the licences' own texts.
 _WORDINGS = [
-    ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    (
+        "mit",
+        "hereby",
+        "permission is hereby granted free of charge to any person obtaining a copy of this "
+        "software",
+    ),
     ("mit", "portions", "shall be included in all copies or substantial portions of the software"),
     ("x11", "consortium", "the name of the x consortium shall not be used in advertising"),
     ("json", "evil", "the software shall be used for good not evil"),
     ("ncsa", "deal", "to deal with the software without restriction"),
-    ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this software"),
-    ("bsd-3-clause", "endorse", "be used to endorse or promote products derived from this software"),
-    ("bsd-3-clause-clear", "patent", "no express or implied licenses to any party s patent rights are granted"),
-    ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification"),
-    ("isc", "fee", "with or without fee is hereby granted provided that the above copyright notice"),
+    (
+        "bsd-4-clause",
+        "advertising",
+        "all advertising materials mentioning features or use of this software",
+    ),
+    (
+        "bsd-3-clause",
+        "endorse",
+        "be used to endorse or promote products derived from this software",
+    ),
+    (
+        "bsd-3-clause-clear",
+        "patent",
+        "no express or implied licenses to any party s patent rights are granted",
+    ),
+    (
+        "bsd",
+        "redistribution",
+        "redistribution and use in source and binary forms with or without modification",
+    ),
+    (
+        "isc",
+        "fee",
+        "with or without fee is hereby granted provided that the above copyright notice",
+    ),
     ("0bsd", "fee", "with or without fee is hereby granted the software is provided"),
-    ("hpnd", "documentation", "this software and its documentation for any purpose and without fee is hereby granted"),
+    (
+        "hpnd",
+        "documentation",
+        "this software and its documentation for any purpose and without fee is hereby granted",
+    ),
     ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
-    ("bsl-1", "organization", "free of charge to any person or organization obtaining a copy of the software"),
-    ("apache-2", "asf", "licensed to the apache software foundation asf under one or more contributor"),
+    (
+        "bsl-1",
+        "organization",
+        "free of charge to any person or organization obtaining a copy of the software",
+    ),
+    (
+        "apache-2",
+        "asf",
+        "licensed to the apache software foundation asf under one or more contributor",
+    ),
     ("apache-2", "reproduction", "terms and conditions for use reproduction and distribution"),
-    ("apache-1.1", "apache", "this product includes software developed by the apache software foundation"),
+    (
+        "apache-1.1",
+        "apache",
+        "this product includes software developed by the apache software foundation",
+    ),
     ("mpl-2", "mpl", "if a copy of the mpl was not distributed with this file"),
     ("cddl", "cddl", "include this cddl header (?:notice )?in each file"),
     ("gpl-3", "copyleft", "the gnu general public license is a free copyleft license"),
     ("agpl-3", "remote", "remote network interaction use with the gnu general public license"),
     ("gfdl", "invariant", "with no invariant sections (?:with )?no front cover texts"),
-    ("fsfap", "royalty", "are permitted in any medium without royalty provided the copyright notice"),
+    (
+        "fsfap",
+        "royalty",
+        "are permitted in any medium without royalty provided the copyright notice",
+    ),
     ("fsful", "unlimited", "gives unlimited permission to copy (?:and or )?distribute"),
     ("unlicense", "unencumbered", "free and unencumbered software released into the public domain"),
     ("cc0", "waived", "ha(?:s|ve) waived all copyright and related or neighbou?ring rights"),
@@ -70,7 +115,11 @@ _WORDINGS = [
     ("blessing", "blessing", "in place of a legal notice here is a blessing"),
     ("ofl", "font", "to any person obtaining a copy of the font software"),
     ("openssl", "openssl", "this product includes software developed by the openssl project"),
-    ("postgresql", "agreement", "for any purpose without fee and without a written agreement is hereby granted"),
+    (
+        "postgresql",
+        "agreement",
+        "for any purpose without fee and without a written agreement is hereby granted",
+    ),
     ("psf", "python", "this license agreement is between the python software foundation"),
     ("php", "php", "this product includes php(?: software)? freely available from"),
     ("artistic", "perl", "under the same terms as perl itself"),
@@ -78,11 +127,28 @@ _WORDINGS = [
     ("unicode", "unicode", "to any person obtaining a copy of the unicode data files"),
     ("ijg", "jpeg", "based in part on the work of the independent jpeg group"),
     ("tcl", "verbatim", "and that this notice is included verbatim in any distributions"),
-    ("fair", "instrument", "usage of the works is permitted provided that this instrument is retained"),
+    (
+        "fair",
+        "instrument",
+        "usage of the works is permitted provided that this instrument is retained",
+    ),
     ("commons-clause", "sell", "does not grant to you the right to sell the software"),
-    ("cc-by", "unrestricted", "permits unrestricted use distribution and reproduction in any medium provided"),
-    ("proprietary", "reproduced", "no part of this (?:publication|book|document|work|website) may be reproduced"),
-    ("proprietary", "prohibited", r"unauthori[sz]ed (?:copying|reproduction|distribution)(?: \S+){0,8} is (?:strictly )?prohibited"),
+    (
+        "cc-by",
+        "unrestricted",
+        "permits unrestricted use distribution and reproduction in any medium provided",
+    ),
+    (
+        "proprietary",
+        "reproduced",
+        "no part of this (?:publication|book|document|work|website) may be reproduced",
+    ),
+    (
+        "proprietary",
+        "prohibited",
+        r"unauthori[sz]ed (?:copying|reproduction|distribution)(?: \S+){0,8} is (?:strictly "
+        r")?prohibited",
+    ),
     ("proprietary", "rewritten", "may not be published broadcast rewritten or redistributed"),
 ]
 
@@ -95,12 +161,20 @@ _NAMES = [
     ("x11", "x11", "x11 licen[cs]e"),
     ("0bsd", "0bsd", "0bsd"),
     ("0bsd", "bsd", "(?:zero clause bsd|bsd zero clause)(?: licen[cs]e)?"),
-    ("bsd-2-clause", "bsd", "(?:bsd (?:2|two) clause|(?:2|two) clause bsd|simplified bsd)(?: licen[cs]e)?"),
+    (
+        "bsd-2-clause",
+        "bsd",
+        "(?:bsd (?:2|two) clause|(?:2|two) clause bsd|simplified bsd)(?: licen[cs]e)?",
+    ),
     ("bsd-2-clause", "freebsd", "freebsd licen[cs]e"),
     ("bsd-3-clause-clear", "bsd", "(?:bsd 3 clause clear|clear bsd)(?: licen[cs]e)?"),
     ("bsd-3-clause", "bsd", "(?:bsd (?:3|three) clause|(?:3|three) clause bsd)(?: licen[cs]e)?"),
     ("bsd-3-clause", "bsd", "(?:new|revised|modified) bsd licen[cs]e"),
-    ("bsd-4-clause", "bsd", "(?:bsd (?:4|four) clause|(?:4|four) clause bsd|original bsd)(?: licen[cs]e)?"),
+    (
+        "bsd-4-clause",
+        "bsd",
+        "(?:bsd (?:4|four) clause|(?:4|four) clause bsd|original bsd)(?: licen[cs]e)?",
+    ),
     ("bsd", "bsd", "bsd (?:style )?licen[cs]ed?"),
     ("isc", "isc", "isc licen[cs]ed?"),
     ("zlib", "zlib", "zlib (?:libpng )?licen[cs]e"),
@@ -167,7 +241,11 @@ _NAMES = [
     ("all-rights-reserved", "reserved", "all rights reserved"),
     ("all-rights-reserved", "vorbehalten", "alle rechte vorbehalten"),
     ("all-rights-reserved", "droits", "tous droits r[ée]serv[ée]s"),
-    ("all-rights-reserved", "reservados", "todos los derechos reservados|reservados todos los derechos"),
+    (
+        "all-rights-reserved",
+        "reservados",
+        "todos los derechos reservados|reservados todos los derechos",
+    ),
     ("all-rights-reserved", "direitos", "todos os direitos reservados"),
     ("all-rights-reserved", "riservati", "tutti i diritti (?:sono )?riservati"),
     ("all-rights-reserved", "voorbehouden", "alle rechten voorbehouden"),
@@ -256,10 +334,18 @@ _HINTS = [
     ("public-domain", "domaine", "dans le domaine public"),
     ("public-domain", "dominio", "(?:de|en el) dominio p[úu]blico"),
     ("non-commercial", "only", "for (?:personal (?:and )?)?non ?commercial (?:use|purposes) only"),
-    ("non-commercial", "commercial", "not for commercial use|commercial use is (?:prohibited|not permitted)"),
+    (
+        "non-commercial",
+        "commercial",
+        "not for commercial use|commercial use is (?:prohibited|not permitted)",
+    ),
     ("research-only", "research", "for (?:academic )?research (?:use|purposes) only"),
     ("proprietary", "proprietary", "proprietary and confidential|confidential and proprietary"),
-    ("no-mining", "mining", "text and data mining (?:rights )?(?:is |are )?(?:expressly )?(?:prohibited|reserved)"),
+    (
+        "no-mining",
+        "mining",
+        "text and data mining (?:rights )?(?:is |are )?(?:expressly )?(?:prohibited|reserved)",
+    ),
     ("copyright", "copyright", "copyright (?:c |© ?)?(?:19|20)[0-9]{2}"),
     ("copyright", "©", "© (?:19|20)[0-9]{2}"),
 ]

@@ -16,7 +16,7 @@ CONFIDENCE = {Evidence.HINT: 0.3, Evidence.NAME: 0.8, Evidence.WORDING: 0.95, Ev
 
 # Digits, a to z, and everything outside ASCII.
 _WORD = r"[0-9a-z\x{80}-\x{10FFFF}]++"
-_RULE_SCHEMA = "rule int, label string, keyword string, pattern string, evidence int, pinned boolean"
+_RULE = "rule int, label string, keyword string, pattern string, evidence int, pinned boolean"
 
 
 def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -92,7 +92,7 @@ def _rule_table(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
         {**asdict(rule), "rule": number, "pattern": f" (?:{rule.pattern})(?= )"}
         for number, rule in enumerate(rules)
     ]
-    parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{_RULE_SCHEMA}>>")
+    parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{_RULE}>>")
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 

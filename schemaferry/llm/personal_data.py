@@ -88,7 +88,8 @@ def find_personal_data(
     """
     keys = docs.select(document_key().alias("document"))
     found = join_on_hot_key(keys, _spans(docs, seeds, settings), ["document"], "left")
-    return found.select("document.doc_id", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"))
+    spans = F.coalesce("spans", F.array().cast(_SPANS))
+    return found.select("document.doc_id", spans.alias("spans"))
 
 
 def mask_personal_data(
@@ -126,7 +127,8 @@ def _spans(docs: DataFrame, seeds: DataFrame | None, settings: Bootstrap) -> Dat
     known = discover(edges, examples, settings).select("value", "kind")
 
     candidates = mentions.where(F.col("rule") == _CANDIDATE).drop("kind")
-    spans = by_rule.where("kind IS NOT NULL").unionByName(join_on_hot_key(candidates, known, ["value"]))
+    discovered = join_on_hot_key(candidates, known, ["value"])
+    spans = by_rule.where("kind IS NOT NULL").unionByName(discovered)
     span = F.struct("start", "end", "kind", (F.col("rule") != _CANDIDATE).alias("is_seed"))
     in_order = F.sort_array(F.collect_list(F.struct("start", "rule", span.alias("span"))))
     return spans.groupBy("document").agg(in_order["span"].alias("spans"))
@@ -218,7 +220,7 @@ def _masked(text: Column, spans: Column) -> Column:
         gap = F.substring(text, done + 1, span["start"] - done)
         mask = F.concat(gap, F.lit("<"), F.upper(span["kind"]), F.lit(">"))
         return F.struct(
-            F.concat(state["text"], F.when(span["start"] >= done, mask).otherwise("")).alias("text"),
+            F.concat_ws("", state["text"], F.when(span["start"] >= done, mask)).alias("text"),
             F.greatest(done, span["end"]).alias("done"),
         )
 

@@ -6,12 +6,14 @@ _LOWER_CASE = (
 
 NEAR_DUPLICATES = rf"""
 WITH RECURSIVE
-words AS (SELECT doc_id, regexp_extract_all({_LOWER_CASE}, '[^\x20\x09-\x0D]+') AS w FROM documents),
+words AS (
+    SELECT doc_id, regexp_extract_all({_LOWER_CASE}, '[^\x20\x09-\x0D]+') AS w FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id, array_to_string(w[i:i + 3], ' ') AS shingle
     FROM words, unnest(range(1, greatest(len(w) - 2, 2))) AS starts(i) WHERE len(w) > 0),
 sizes AS (
-    SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
+    SELECT doc_id, count(shingle) AS n
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
 shared AS (
     SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
     FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),

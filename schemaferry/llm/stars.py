@@ -46,5 +46,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node with a smaller neighbour has no other neighbour."""
     ends = edges.select(F.posexplode(F.array("root", "node")).alias("is_leaf", "id"))
-    degrees = ends.groupBy("id").agg(F.max("is_leaf").alias("is_leaf"), F.count("*").alias("degree"))
+    degrees = ends.groupBy("id").agg(F.max("is_leaf"), F.count("*")).toDF("id", "is_leaf", "degree")
     return degrees.where("is_leaf = 1 AND degree > 1").count() == 0

@@ -138,7 +138,9 @@ def _products(queries: np.ndarray, vectors: np.ndarray):
     queries, vectors = queries[:, :width].astype(number), vectors[:, :width].astype(number)
     for start in range(0, len(queries), _QUERIES_PER_PRODUCT):
         scores = queries[start : start + _QUERIES_PER_PRODUCT] @ vectors.T
-        yield from scores.clip(-_LONG.max, _LONG.max).astype(np.int64) if number is object else scores
+        if number is object:
+            scores = scores.clip(-_LONG.max, _LONG.max).astype(np.int64)
+        yield from scores
 
 
 def _largest(scores: np.ndarray, k: int) -> np.ndarray:

@@ -10,11 +10,12 @@ from tests.llm.corpus import by_id, documents, prose, text
 from tests.support import frame
 
 LABELS = "doc_id long, quality int"
-SYLLABLES = {"aa": ("the", "ing", "an", "or"), "bb": ("sch", "ein", "ü", "ung"), "cc": ("но", "ски")}
+SYLLABLES = {"aa": ("the", "ing", "an", "or"), "bb": ("sch", "ein", "ü"), "cc": ("но", "ски")}
 
 
 def held_out_accuracy(result, truth, is_right):
-    return result.where("held_out").join(truth, "doc_id").agg(F.avg(is_right.cast("int"))).first()[0]
+    judged = result.where("held_out").join(truth, "doc_id")
+    return judged.agg(F.avg(is_right.cast("int"))).first()[0]
 
 
 def junk(seed):

@@ -80,14 +80,16 @@ def test_overlaps_are_resolved_as_by_comparing_all_pairs(spark):
         Rule(f"r{n}", words[0], " ".join(words), chance.choice(list(Evidence)), pinned=n == 0)
         for n, words in enumerate(phrases)
     ]
-    assert_equals_brute_force(spark, [" ".join(chance.choices("abc", k=15)) for _ in range(60)], rules)
+    texts = [" ".join(chance.choices("abc", k=15)) for _ in range(60)]
+    assert_equals_brute_force(spark, texts, rules)
 
 
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (None, "cc by"), (3, "cc by"), (3, "cc by"), (3, "é, cc by")]
     rows.append((4, f"{text(1, 200_000)} {'cc by ' * 5000}"))
     result = scan_licenses(documents(spark, rows))
-    summary = result.selectExpr("doc_id", "n_words", "size(detections)", "get(detections, 0).first_word")
+    first_word = "get(detections, 0).first_word"
+    summary = result.selectExpr("doc_id", "n_words", "size(detections)", first_word)
     expected = [(1, 0, 0, None), (2, 0, 0, None), (None, 2, 1, 0), (3, 2, 1, 0), (3, 3, 1, 1)]
     assert bag(summary) == bag([*expected, (4, 210_000, 5000, 200_000)])
     assert scan_licenses(documents(spark, [])).count() == 0

@@ -47,7 +47,7 @@ def discovered(spark, texts, seeds=None):
 
 def test_seed_spans_equal_plain_regular_expressions(spark):
     parts = ["a@b.example", "4111111111111111", "4111 1111-1111 1111", "+1 (555) 555-0100", "😀"]
-    parts += ["192.0.2.1", "256.1.1.1", "0001.2.3.4", "9" * 30, "é", "x", "7", *" \n.-+@_%", " ", " "]
+    parts += ["192.0.2.1", "256.1.1.1", "0001.2.3.4", "9" * 30, *"éx7 \n.-+@_%  "]
     chance = random.Random(3)
     texts = ["".join(chance.choices(parts, k=chance.randint(1, 14))) for _ in range(400)]
     texts += [None, "", "a@b.c_d@e.f", "+41111111111114"]

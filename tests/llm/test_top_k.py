@@ -24,7 +24,8 @@ def brute_force(asked, rows, k):
 def test_ties_and_large_numbers_through_a_deep_merge_tree(spark, largest):
     chance = random.Random(9)
     rows = [(n, [chance.randint(-largest, largest) for _ in range(3)]) for n in range(150)]
-    result = top_k(vectors(spark, rows[::7]), vectors(spark, rows), 12, tiling=SearchTiling(8, 20, 3))
+    asked, tiling = vectors(spark, rows[::7]), SearchTiling(8, 20, 3)
+    result = top_k(asked, vectors(spark, rows), 12, tiling=tiling)
     assert bag(result) == bag(brute_force(rows[::7], rows, 12))
 
 
