@@ -76,19 +76,20 @@ class MinHash:
     def verify_signatures(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Tell each document of a tile in which homes it has likely partners.
 
-        A partner is in the tile's other block and another component, and has a similar signature.
+        A partner is in the other block, of another party and home, and has a similar signature.
         Naming homes instead of partners keeps the output from growing with the number of pairs.
         """
         needed = self.least_agreement()
         for tile in key_runs(batches, "tile"):
-            ids, homes, components, blocks = (
-                tile[name].to_numpy() for name in ("doc_id", "home", "component", "block")
+            ids, homes, components, parties, blocks = (
+                tile[name].to_numpy() for name in ("doc_id", "home", "component", "party", "block")
             )
             raw = bytes_of(tile["signature"].combine_chunks()).values
             signatures = raw.view(np.uint16).reshape(len(ids), -1)
             left, right = (np.flatnonzero(blocks == end) for end in (blocks.min(), blocks.max()))
             similar = _agreements(signatures[left], signatures[right]) >= needed
-            rows, columns = np.nonzero(similar & (components[left, None] != components[right]))
+            apart = (parties[left, None] != parties[right]) & (homes[left, None] != homes[right])
+            rows, columns = np.nonzero(similar & apart)
             if len(rows):
                 names, home_of = np.unique(homes, return_inverse=True)
                 visits = np.zeros((len(ids), len(names)), bool)

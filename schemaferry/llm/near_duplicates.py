@@ -8,11 +8,12 @@ A band's bucket can hold a third of the corpus, so its pairs are never listed. I
 3. Each of the others follows one *leader*, the most central member of its buckets. A leader's
    followers are dealt into *homes* of bounded size and compared there with it and each other.
    This linear pass joins up large groups of near copies.
-4. Buckets that still span several components are cut into tiles, where signatures are compared
-   across components. Documents with likely partners visit those partners' homes to be confirmed.
+4. The components under one leader form a *clan*. Signatures are compared in tiles: once within
+   each clan, across its components, and in each bucket only across clans. Documents with likely
+   partners visit those partners' homes to be confirmed.
 
-Step 4 covers every pair that shares a bucket, so step 3 is only a short cut. Its cost is the
-product of a bucket's size and its members outside the largest component, spread over many tasks.
+Step 4 covers every pair that shares a bucket, so step 3 is only a short cut. For a clan it costs
+its size times its members outside the largest component, spread over many tasks.
 """
 
 from dataclasses import dataclass
@@ -108,20 +109,14 @@ def _link_classes(
     seats = at_home.distinct().withColumn("node", F.col("doc_id"))
     settled = connected_components(confirmed(seats))
 
-    members = housed.join(settled, F.col("doc_id") == F.col("node"), "left").select(
-        "doc_id",
-        "home",
-        "signature",
-        F.coalesce("root", "doc_id").alias("component"),
-        F.explode("buckets").alias("bucket"),
-    )
-    visits = _by_tile(_bucket_tiles(members, tiling)).mapInArrow(
+    members = materialize(_with_clans(housed, settled))
+    visits = _by_tile(_signature_tiles(_arenas(members), tiling)).mapInArrow(
         minhash.verify_signatures, "doc_id long, node long, home long, other_home long"
     )
     both_homes = _tile_id(F.col("home"), F.col("other_home"))
     visiting = visits.select(both_homes.alias("tile"), "doc_id", "node").distinct()
     links = materialize(settled.union(confirmed(visiting)))
-    release(sharing, texts, candidates, housed, settled)
+    release(sharing, texts, candidates, housed, settled, members)
     return links
 
 
@@ -180,31 +175,52 @@ def _with_homes(candidates: DataFrame, tiling: Tiling) -> DataFrame:
     )
 
 
-def _bucket_tiles(members: DataFrame, tiling: Tiling) -> DataFrame:
-    """Copy members into tiles, so that any two of a bucket meet unless they share a component.
+def _with_clans(housed: DataFrame, settled: DataFrame) -> DataFrame:
+    """Add each document's ``component`` so far, and its ``clan``: the leader of that one's root."""
+    members = housed.join(settled, F.col("doc_id") == F.col("node"), "left").select(
+        "doc_id", "home", "signature", "buckets", F.coalesce("root", "doc_id").alias("component")
+    )
+    clans = housed.select("doc_id", "leader").toDF("component", "clan")
+    return join_on_hot_key(members, clans, ["component"])
+
+
+def _arenas(members: DataFrame) -> DataFrame:
+    """A row for each ``arena`` in which a document must meet all that are not of its ``party``."""
+
+    def seat(arena: Column, party: str) -> Column:
+        return F.struct(arena.alias("arena"), F.col(party).alias("party"))
+
+    in_buckets = F.transform("buckets", lambda bucket: seat(bucket, "clan"))
+    seats = F.array_append(in_buckets, seat(F.xxhash64("clan"), "component"))
+    return members.select("doc_id", "component", "home", "signature", F.inline(seats))
+
+
+def _signature_tiles(seats: DataFrame, tiling: Tiling) -> DataFrame:
+    """Copy documents into tiles, so that any two of an arena meet unless they share a party.
 
-    The largest component of a bucket fills blocks of its own, which never meet each other.
+    The largest party of an arena fills blocks of its own, which never meet each other. A block is
+    made of whole homes, so that a document learns of each home in one tile only.
     """
 
     def blocks_for(count: Column) -> Column:
         return F.ceil(count / tiling.signatures_per_block)
 
-    shares = members.groupBy("bucket", "component").count()
-    layouts = shares.groupBy("bucket").agg(
-        F.max(F.struct("count", "component"))["component"].alias("main"),
+    shares = seats.groupBy("arena", "party").count()
+    layouts = shares.groupBy("arena").agg(
+        F.max(F.struct("count", "party"))["party"].alias("main"),
         blocks_for(F.max("count")).alias("main_blocks"),
         blocks_for(F.sum("count") - F.max("count")).alias("rest_blocks"),
     )
     main_blocks, rest_blocks = F.col("main_blocks"), F.col("rest_blocks")
-    is_main, salt = F.col("component") == F.col("main"), F.xxhash64("doc_id")
+    is_main, salt = F.col("party") == F.col("main"), F.xxhash64("home")
     block = F.when(is_main, rest_blocks + F.pmod(salt, main_blocks))
     partners = rest_blocks + F.when(is_main, 0).otherwise(main_blocks)
     return (
-        join_on_hot_key(members, layouts.where("rest_blocks > 0"), ["bucket"])
+        join_on_hot_key(seats, layouts.where("rest_blocks > 0"), ["arena"])
         .withColumn("block", block.otherwise(F.pmod(salt, rest_blocks)))
         .withColumn("partner", each_below(partners))
-        .withColumn("tile", F.xxhash64("bucket", _tile_id(F.col("block"), F.col("partner"))))
-        .select("tile", "block", "doc_id", "component", "home", "signature")
+        .withColumn("tile", F.xxhash64("arena", _tile_id(F.col("block"), F.col("partner"))))
+        .select("tile", "block", "party", "doc_id", "component", "home", "signature")
     )
 
 
