@@ -5,6 +5,7 @@ seeds. The words around them induce patterns, and patterns that prove reliable d
 identifiers that no rule describes, such as a local phone number after "call me on".
 """
 
+import codecs
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -103,10 +104,12 @@ def mask_personal_data(
     suspects = docs.where(_may_hold_identifier()).select(
         document_key().alias("document"), F.struct("*").alias("row")
     )
-    text = F.col("row.text")
-    masked = F.when(F.col("spans").isNull(), text).otherwise(_masked(text, F.col("spans")))
+    text, spans = F.col("row.text"), F.col("spans")
+    masked = F.when(spans.isNull(), text).otherwise(_masked(F.col("wide"), spans, F.col("ends")))
     return (
         join_on_hot_key(suspects, _spans(docs, seeds, settings), ["document"], "left")
+        .withColumn("wide", F.when(spans.isNotNull(), F.encode(text, "UTF-32")))
+        .withColumn("ends", F.sort_array(spans["end"]))
         .select(F.inline(F.array(F.col("row").withField("text", masked))))
         .union(docs.where(~_may_hold_identifier()))
     )
@@ -212,20 +215,21 @@ def _patterns() -> Column:
     )
 
 
-def _masked(text: Column, spans: Column) -> Column:
-    """``text`` with the spans replaced, folding over them from the left."""
+def _masked(wide: Column, spans: Column, ends: Column) -> Column:
+    """A text with its spans replaced, given in UTF-32, where any slice is found at once.
 
-    def mask_next(state: Column, span: Column) -> Column:
-        done = state["done"]
-        gap = F.substring(text, done + 1, span["start"] - done)
-        mask = F.concat(gap, F.lit("<"), F.upper(span["kind"]), F.lit(">"))
-        return F.struct(
-            F.concat_ws("", state["text"], F.when(span["start"] >= done, mask)).alias("text"),
-            F.greatest(done, span["end"]).alias("done"),
-        )
+    With starts and ``ends`` each in order, text is left exactly where a start follows the end
+    before it.
+    """
+
+    def between(start: Column, end: Column) -> Column:
+        piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
+        return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
 
-    def add_rest(state: Column) -> Column:
-        return F.concat(state["text"], F.substr(text, state["done"] + 1))
+    def up_to_mask(span: Column, number: Column) -> Column:
+        done = F.coalesce(F.get(ends, number - 1), F.lit(0))
+        mask = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
+        return F.when(span["start"] >= done, F.concat(between(done, span["start"]), mask))
 
-    start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("done"))
-    return F.aggregate(spans, start, mask_next, add_rest)
+    rest = between(F.element_at(ends, -1), F.shiftright(F.length(wide), 2))
+    return F.concat_ws("", F.transform(spans, up_to_mask), rest)
