@@ -22,7 +22,7 @@ _LONG = np.iinfo(np.int64)
 class SearchTiling:
     """The sizes of a tile and of a merge step. The result does not depend on them."""
 
-    queries_per_block: int = 4096
+    queries_per_block: int = 16384
     vectors_per_shard: int = 16384
     lists_per_merge: int = 64
 
