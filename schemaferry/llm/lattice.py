@@ -23,24 +23,21 @@ def segment_words(words: DataFrame, model: PieceModel, key: Sequence[str] = ("wo
     """Add the ``ids`` of each ``word``, which has 1 to ``MAX_WORD_CHARS`` characters.
 
     ``key`` tells the rows apart and includes the word. If they are partitioned by it, nothing is
-    shuffled. Other columns ride on a word's first edge alone.
+    shuffled. Other columns ride on just one of a word's rows.
     """
     start, end = F.col("start"), F.col("end")
     others = [name for name in words.columns if name not in key]
+    edge = F.struct(start, end, _span(start, end).alias("span"), "id", "merges")
     lattices = (
         _edges(words, model)
         .select(
             *key,
             *(F.when(end == 1, F.col(name)).alias(name) for name in others),
-            "id",
-            F.when(F.col("id").isNotNull(), _span(start, end)).alias("span"),
-            F.when(end - start > 1, F.struct(start, end, "merges")).alias("edge"),
+            F.when(end > 1, edge).alias("edge"),
         )
         .groupBy(*key)
         .agg(
             *(F.first(name, ignorenulls=True).alias(name) for name in others),
-            F.collect_list("id").alias("span_ids"),
-            F.collect_list("span").alias("spans"),
             F.collect_list("edge").alias("edges"),
         )
     )
@@ -51,12 +48,13 @@ def segment_words(words: DataFrame, model: PieceModel, key: Sequence[str] = ("wo
 
 
 def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Each substring that is a piece. The first character stays even if it is none."""
+    """Each piece of several characters in a word, and for every word one row that ends at 1."""
     longest = pc.max(pc.utf8_length(model.table["piece"])).as_py()
     start, end = F.col("start"), F.col("end")
+    starts = F.sequence(F.greatest(end - longest, F.lit(0)), F.greatest(end - 2, F.lit(0)))
     return (
         words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumn("start", F.explode(F.sequence(F.greatest(end - longest, F.lit(0)), end - 1)))
+        .withColumn("start", F.explode(starts))
         .withColumn("piece", F.substring("word", start + 1, end - start))
         .join(F.broadcast(words.sparkSession.createDataFrame(model.table)), "piece", "left")
         .where(F.col("id").isNotNull() | (end == 1))
@@ -76,11 +74,13 @@ def _least_cost(edges: Column, positions: Column) -> Column:
 
     def advance(best: Column, position: Column) -> Column:
         def cost_through(edge: Column) -> Column:
-            merges = F.transform(edge["merges"], lambda merge: merge + edge["start"])
-            return F.sort_array(F.concat(best[edge["start"]], merges))
+            def add(cost: Column, merge: Column) -> Column:
+                return F.array_append(cost, merge + edge["start"])
+
+            return F.sort_array(F.aggregate(edge["merges"], best[edge["start"]], add))
 
         arriving = F.transform(F.filter(edges, lambda edge: edge["end"] == position), cost_through)
-        return F.concat(best, F.array(F.least(best[position - 1], F.array_min(arriving))))
+        return F.array_append(best, F.least(best[position - 1], F.array_min(arriving)))
 
     at_start = F.array(F.array(F.lit(_NO_MORE_MERGES)))
     return F.element_at(F.aggregate(positions, at_start, advance), -1)
@@ -88,14 +88,22 @@ def _least_cost(edges: Column, positions: Column) -> Column:
 
 def _ids_of_path(model: PieceModel) -> Column:
     """The id of each piece up to the path's ``ends``; the bytes of a character that has none."""
+    letters = model.table.filter(pc.utf8_length(pc.field("piece")) == 1).to_pydict()
+    alphabet = F.lit("".join(letters["piece"]))
+    letter_ids = F.from_json(F.lit(str(letters["id"])), "array<int>")
 
     def ids_of_piece(end: Column, number: Column) -> Column:
         start = F.coalesce(F.get("ends", number - 1), F.lit(0))
-        piece_id = F.get("span_ids", F.array_position("spans", _span(start, end)).cast("int") - 1)
-        in_hex = F.regexp_extract_all(F.hex(F.substring("word", end, 1)), F.lit(".."), 0)
+        letter = F.substring("word", end, 1)
+        place = F.array_position("edges.span", _span(start, end)).cast("int")
+        piece_id = F.when(end - start > 1, F.element_at("edges", place)["id"]).otherwise(
+            F.get(letter_ids, F.instr(alphabet, letter) - 1)
+        )
+        in_hex = F.regexp_extract_all(F.hex(letter), F.lit(".."), 0)
         byte_ids = F.transform(
             in_hex, lambda byte: F.conv(byte, 16, 10).cast("int") + model.first_byte_id
         )
-        return F.when(piece_id.isNull(), byte_ids).otherwise(F.array(piece_id))
+        is_known = (end - start > 1) | alphabet.contains(letter)
+        return F.when(is_known, F.array(piece_id)).otherwise(byte_ids)
 
     return F.flatten(F.transform("ends", ids_of_piece))

@@ -84,15 +84,13 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
-    model = load_piece_model()
     docs = read_table(spark, folder, "documents")
     digested = docs.select("doc_id", "text", F.xxhash64("text").alias("digest"))
-    decoded = tokenization.decode("token_ids", model)
-    return tokenization.encode(digested, model).select(
+    return tokenization.encode(digested, load_piece_model(), round_trip=True).select(
         "doc_id",
         F.array_size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",
-        (F.xxhash64(decoded) == F.col("digest")).alias("round_trip"),
+        (F.xxhash64("text") == F.col("digest")).alias("round_trip"),
     )
 
 

@@ -8,7 +8,7 @@ wait in a bucketed table and are never shuffled.
 
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -43,13 +43,18 @@ _IDS_PER_STEP = 1 << 19
 _PAIR_CLASSES = 2048
 
 
-def encode(docs: DataFrame, model: PieceModel, block_bytes: int = 64 << 20) -> DataFrame:
+def encode(
+    docs: DataFrame, model: PieceModel, round_trip: bool = False, block_bytes: int = 64 << 20
+) -> DataFrame:
     """Every row of ``docs``, with ``token_ids`` in place of ``text`` and of a column so named.
 
     A null text has null ids and an empty one has none. The ids are those of the SentencePiece
     library, with two exceptions that both decode exactly: a literal U+2581 is spelt in bytes and
     not read as a space, and a run of over ``MAX_WORD_CHARS`` characters in which every two
     neighbours could share a piece is encoded in parts of that length.
+
+    With ``round_trip`` the rows get back a ``text``, decoded from their ids as they are made. That
+    spares ``decode`` a second Python worker for each task.
     """
     limit_batch_bytes(docs.sparkSession)
     rows = docs.drop("token_ids")
@@ -57,7 +62,11 @@ def encode(docs: DataFrame, model: PieceModel, block_bytes: int = 64 << 20) -> D
     blocks = _bucketed(rows.mapInArrow(pack, _BLOCK))
     filled = blocks.drop("words").join(_lexicons(blocks, model).hint("merge"), "block", "left")
     token_ids = StructField("token_ids", ArrayType(IntegerType()))
-    return filled.mapInArrow(_unpack, StructType([*rows.drop("text").schema, token_ids]))
+    schema = StructType([*rows.drop("text").schema, token_ids])
+    if round_trip:
+        unpack = partial(_unpack, decoder=_decoder(model))
+        return filled.mapInArrow(unpack, schema.add("text", "string"))
+    return filled.mapInArrow(_unpack, schema)
 
 
 def decode(token_ids: Column | str, model: PieceModel) -> Column:
@@ -66,6 +75,10 @@ def decode(token_ids: Column | str, model: PieceModel) -> Column:
     Control ids give no text. Ids that are null or not in the model, and bytes that are not valid
     UTF-8, give U+FFFD.
     """
+    return F.arrow_udf(_decoder(model), "string")(token_ids)
+
+
+def _decoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
     surfaces = pa.concat_arrays([model.surfaces, pa.array(["\N{REPLACEMENT CHARACTER}".encode()])])
     prefix, unknown = model.prefix, len(model.surfaces)
 
@@ -76,11 +89,11 @@ def decode(token_ids: Column | str, model: PieceModel) -> Column:
         texts = [str(data, "utf-8", "replace").removeprefix(prefix) for data in raw]
         return pa.array(texts, pa.string(), mask=rows.is_null().to_numpy(zero_copy_only=False))
 
-    def apply(rows):
+    def in_steps(rows: pa.Array) -> pa.Array:
         steps = slices_of(_lengths(rows), _IDS_PER_STEP)
         return pa.concat_arrays([texts_of(rows[step]) for step in steps])
 
-    return F.arrow_udf(apply, "string")(token_ids)
+    return in_steps
 
 
 class WordCutter:
@@ -117,7 +130,7 @@ class WordCutter:
     @staticmethod
     def _pair_keys(points: np.ndarray) -> np.ndarray:
         """A key for each two neighbours. Where pairs share one, a possible cut is left out."""
-        classes = points % _PAIR_CLASSES
+        classes = points & _PAIR_CLASSES - 1
         return classes[:-1] * _PAIR_CLASSES + classes[1:]
 
 
@@ -149,6 +162,9 @@ def _pack(
                 pages, size = [], 0
     if pages:
         yield _block(pages)
+    pages.clear()
+    # The worker lives on, beside an executor that needs its memory for the lattice.
+    pa.default_memory_pool().release_unused()
 
 
 def _block(pages: list[tuple[pa.RecordBatch, pa.ListArray]]) -> pa.RecordBatch:
@@ -227,7 +243,9 @@ def _parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"block": [entries["block"][0].as_py()], "parcel": [parcel]})
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpack(
+    batches: Iterator[pa.RecordBatch], decoder: Callable[[pa.Array], pa.Array] | None = None
+) -> Iterator[pa.RecordBatch]:
     """The rows of each block, with the ids of their words strung together."""
     for batch in batches:
         for parcels, pages in zip(batch["lexicon"], batch["pages"]):
@@ -240,4 +258,5 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ids = lexicon.take(_from_byte_planes(texts.values.to_numpy()))
                 offsets = ids.offsets.take(texts.offsets)
                 token_ids = pa.ListArray.from_arrays(offsets, ids.values, mask=texts.is_null())
-                yield page.append_column("token_ids", token_ids).drop_columns("text")
+                rows = page.append_column("token_ids", token_ids).drop_columns("text")
+                yield rows.append_column("text", decoder(token_ids)) if decoder else rows
