@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schemaferry.operators.skew import join_on_hot_key
-from schemaferry.workspace import materialize, materialize_counting, release
+from schemaferry.workspace import materialize_counting, release_partition
 
 # Lengths keep doubling around a cycle. No real path is this long, so they can be held here.
 _LENGTH_CEILING = 2**60
@@ -88,7 +88,11 @@ def propagate(values: DataFrame, links: DataFrame, rule: Rule) -> DataFrame:
     step, is_link, has_moved = _stepper(rule), F.col("via").isNotNull(), F.col("moved")
     steps = []
     while True:
-        stored, counts = materialize_counting(step(state), links=is_link, moved=has_moved)
+        stored, counts = materialize_counting(
+            step(state), partition_by=["is_finished"], links=is_link, moved=has_moved
+        )
+        if steps:
+            release_partition(steps[-1], "is_finished=false")
         steps.append(stored)
         state = stored.where("NOT is_finished")
         # Values that the first step sends are merged by the second.
@@ -99,9 +103,7 @@ def propagate(values: DataFrame, links: DataFrame, rule: Rule) -> DataFrame:
         rule.merge(F.col("value")).alias("value"), (F.count("via") == 0).alias("settled")
     )
     finished = reduce(DataFrame.unionByName, steps).where("is_finished")
-    result = materialize(remaining.union(finished.select("node", "value", F.lit(True))))
-    release(*steps)
-    return result
+    return remaining.union(finished.select("node", "value", F.lit(True)))
 
 
 def _stepper(rule: Rule) -> Callable[[DataFrame], DataFrame]:
@@ -111,9 +113,13 @@ def _stepper(rule: Rule) -> Callable[[DataFrame], DataFrame]:
     value only if its target has changed or ``is_fresh`` to it. A node is finished, and leaves the
     state, once no link touches it.
     """
+    merged = rule.merge(F.col("value"))
+    before = F.first(F.when(F.col("is_own"), F.col("value")), ignorenulls=True)
+    is_better = before.isNull() | rule.improves(merged, before) if rule.improves else F.lit(False)
     summary = [
-        rule.merge(F.col("value")).alias("merged"),
-        F.first(F.when(F.col("is_own"), F.col("value")), ignorenulls=True).alias("before"),
+        merged.alias("merged"),
+        (~merged.eqNullSafe(before)).alias("has_changed"),
+        (merged.isNotNull() & is_better).alias("has_improved"),
         F.min("via").alias("first_via"),
         F.max("via").alias("last_via"),
         rule.pick_length(F.col("length")).alias("onward_length"),
@@ -135,17 +141,14 @@ def _stepper(rule: Rule) -> Callable[[DataFrame], DataFrame]:
 
 def _next_row(rule: Rule) -> list[Column]:
     """What becomes of a row of the state, given the summary of the node that it looks at."""
-    is_own, merged, before, length = map(F.col, ["is_own", "merged", "before", "length"])
+    is_own, merged, length = map(F.col, ["is_own", "merged", "length"])
     target_is_final = F.col("first_via").isNull()
     stays_linked = ~is_own & ~target_is_final
     can_bypass = F.col("first_via") == F.col("last_via")
     new_via = F.when(can_bypass, F.col("first_via")).otherwise(F.col("target"))
     longer = F.least(length + F.col("onward_length"), F.lit(_LENGTH_CEILING))
-    is_news = F.col("is_fresh") | ~merged.eqNullSafe(before)
-    if rule.improves:
-        moved = is_own & merged.isNotNull() & (before.isNull() | rule.improves(merged, before))
-    else:
-        moved = ~is_own & target_is_final
+    is_news = F.col("is_fresh") | F.col("has_changed")
+    moved = is_own & F.col("has_improved") if rule.improves else ~is_own & target_is_final
     return [
         F.col("node"),
         is_own,

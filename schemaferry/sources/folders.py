@@ -71,6 +71,10 @@ class OwnFolder(Folder):
         self._files.delete(self._hadoop_path, True)
         self._files.cancelDeleteOnExit(self._hadoop_path)
 
+    def remove_child(self, name: str) -> None:
+        if name in self.children():
+            self._files.delete((self / name)._hadoop_path, True)
+
 
 class Editions:
     """An output that is replaced as a whole, without readers ever seeing half of it.

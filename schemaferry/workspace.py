@@ -80,6 +80,11 @@ def release(*frames: DataFrame) -> None:
             folder.remove()
 
 
+def release_partition(frame: DataFrame, partition: str) -> None:
+    """Free one partition, such as ``day=3``, of a frame that ``materialize`` returned."""
+    _scratch_tables[frame].remove_child(partition)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Release, at the end of the block, all that this thread has materialized within it."""
@@ -92,9 +97,9 @@ def scratch_scope() -> Iterator[None]:
 
 
 def materialize_counting(
-    frame: DataFrame, **conditions: Column
+    frame: DataFrame, partition_by: Sequence[str] = (), **conditions: Column
 ) -> tuple[DataFrame, dict[str, int]]:
     """Materialize ``frame`` and, in the same job, count the rows that meet each condition."""
     observation = Observation()
     counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
-    return materialize(frame.observe(observation, *counts)), observation.get
+    return materialize(frame.observe(observation, *counts), partition_by), observation.get
