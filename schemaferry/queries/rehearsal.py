@@ -1,5 +1,6 @@
 """A private place to run writing jobs against a snapshot."""
 
+import atexit
 from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 from itertools import count
@@ -25,7 +26,10 @@ def hourly_clock(start: datetime = REHEARSAL_START) -> Callable[[], datetime]:
 
 
 class Rehearsal:
-    """A snapshot, with a new folder and a history table that does not exist yet."""
+    """A snapshot, with a new folder and a history table that does not exist yet.
+
+    Both are removed when the application ends.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.snapshot = Snapshot(spark, data_dir)
@@ -33,6 +37,7 @@ class Rehearsal:
         self.history = HistoryTable(
             spark, f"{unique_name('rehearsal')}.history", database_location=self.path("database")
         )
+        atexit.register(_drop_own_database, spark, self.history.name.database)
 
     def path(self, name: str) -> str:
         """A path inside the rehearsal's folder."""
@@ -58,3 +63,8 @@ class Rehearsal:
     ) -> Extraction:
         """The extraction job from the snapshot into the rehearsal's history."""
         return Extraction(self.snapshot.warehouse(source), self.history, clock=hourly_clock())
+
+
+def _drop_own_database(spark: SparkSession, database: str) -> None:
+    if SparkSession.getActiveSession() is spark:
+        spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")

@@ -68,7 +68,7 @@ class JdbcBridge:
     connection properties and the jars. The log-in travels as properties, never in the URL.
     """
 
-    driver_class: str
+    class_name: str
     url: str
     jars: Sequence[str] = ()
     properties: Mapping[str, str] = field(default_factory=dict)
@@ -77,7 +77,7 @@ class JdbcBridge:
     def __call__(self, credentials: Credentials) -> Any:
         properties = {**self.properties, "user": credentials.user, "password": credentials.password}
         bridge = import_module(self.module)
-        return bridge.connect(self.driver_class, self.url, properties, list(self.jars))
+        return bridge.connect(self.class_name, self.url, properties, list(self.jars))
 
 
 def is_broken_connection(error: Exception) -> bool:
