@@ -23,6 +23,7 @@ from schemaferry.llm.arrays import (
     bytes_of,
     factorize,
     key_runs,
+    limit_batch_bytes,
     list_array,
     offsets_of,
     slices_of,
@@ -67,6 +68,7 @@ def fit_language_model(
     make no hot spot. A null text is an empty one, and repeated rows count each time. With 10
     ``bits_per_event``, about one count in fifty reads a level too high.
     """
+    limit_batch_bytes(docs.sparkSession)
     texts = docs.select("text")
     # A word and its separator take about six bytes. This only sizes the tasks.
     [size] = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 6)).first()
@@ -103,6 +105,7 @@ def score_documents(
 
     A null text is an empty one: just the end token. Repeated rows give one row.
     """
+    limit_batch_bytes(docs.sparkSession)
     broadcast = docs.sparkSession.sparkContext.broadcast
     rows = docs.select(document_key().alias("document"), "text", F.lit(b"").alias("levels"))
     stored = []
@@ -222,7 +225,7 @@ def _build_segments(
     batches: Iterator[pa.RecordBatch], bits_per_event: int
 ) -> Iterator[pa.RecordBatch]:
     def totals(parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        keys, counts = (bytes_of(parts[name].combine_chunks()).values for name in ("keys", "counts"))
+        keys, counts = (bytes_of(parts[n].combine_chunks()).values for n in ("keys", "counts"))
         keys, places = np.unique(keys.view(np.uint64), return_inverse=True)
         return keys, np.bincount(places, counts.view(np.uint32)).astype(np.int64)
 
@@ -287,5 +290,6 @@ def _smoothed_probabilities(levels: np.ndarray, total: float, prior_weight: floa
         counts.append(np.minimum(bloom.expected_counts(longer), parts))
     probabilities = np.minimum((counts[0] + ADDED_COUNT) / total, 1)
     for shorter, longer in pairwise(counts):
-        probabilities = (longer + prior_weight * probabilities) / (np.roll(shorter, 1) + prior_weight)
+        context = np.roll(shorter, 1)
+        probabilities = (longer + prior_weight * probabilities) / (context + prior_weight)
     return probabilities
