@@ -1,11 +1,6 @@
-"""Scoring texts with an n-gram language model whose counts live in a Bloom filter.
-
-Tokens are runs of anything but ASCII white space, with A-Z in lower case, and one end token that
-closes each text. Tokens and n-grams are identified by 64-bit hashes.
-"""
+"""Scoring texts with an n-gram language model whose counts live in a Bloom filter."""
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -13,43 +8,26 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from schemaferry.llm import bloom
-from schemaferry.llm.arrays import (
-    Ragged,
-    binary_array,
-    bytes_of,
-    factorize,
-    key_runs,
-    limit_batch_bytes,
-    list_array,
-    offsets_of,
-    slices_of,
-    text_chunks,
-    text_function,
-)
+from schemaferry.llm.arrays import Ragged, bytes_of, factorize, list_array, text_function
 from schemaferry.llm.columns import document_key
-from schemaferry.llm.words import Words, ngrams, ngrams_ending
+from schemaferry.llm.ngram_filter import NgramFilter, build_filter, framed_tokens, probed
 from schemaferry.operators.skew import join_on_hot_key
-from schemaferry.workspace import materialize, release
+from schemaferry.workspace import materialize
 
 ADDED_COUNT = 0.1
 
-_END = np.uint64(0xE7037ED1A0B428DB)
-_NGRAMS_PER_FLUSH = 3_000_000
-_SEGMENT = "segment long, cells binary, size long, words array<long>, counts array<long>"
 _SCORES = "struct<n_tokens: long, frequent_log_sum: double, rare_words: array<long>, score: double>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted model. ``table`` holds the filter's ``segments`` and the exact word counts."""
+    """A fitted model: its n-gram counts, and how many tokens it saw, in all and distinct."""
 
-    table: DataFrame
-    segments: int
-    order: int
+    ngrams: NgramFilter
     tokens: int
     vocabulary: int
 
@@ -62,26 +40,15 @@ class LanguageModel:
 def fit_language_model(
     docs: DataFrame, order: int = 2, bits_per_event: int = 10, ngrams_per_segment: int = 2_000_000
 ) -> LanguageModel:
-    """Count every n-gram of up to ``order`` tokens in ``docs``. Nothing is pruned.
+    """Learn from every n-gram of up to ``order`` tokens in ``docs``.
 
-    Tasks count before they shuffle, and n-grams are dealt to segments by hash, so frequent ones
-    make no hot spot. A null text is an empty one, and repeated rows count each time. With 10
-    ``bits_per_event``, about one count in fifty reads a level too high.
+    A null text is an empty one, and repeated rows count each time. Without documents, every token
+    is the unknown one and has probability 1. With 10 ``bits_per_event``, about one count in fifty
+    reads a level too high.
     """
-    limit_batch_bytes(docs.sparkSession)
-    texts = docs.select("text")
-    # A word and its separator take about six bytes. This only sizes the tasks.
-    [size] = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 6)).first()
-    segments = max(1, math.ceil((size or 0) / 6 * max(order - 1, 1) / ngrams_per_segment))
-    count = partial(_count_ngrams, order=order, segments=segments)
-    table = materialize(
-        texts.mapInArrow(count, "segment long, of_words boolean, keys binary, counts binary")
-        .repartition(segments, "segment")
-        .sortWithinPartitions("segment")
-        .mapInArrow(partial(_build_segments, bits_per_event=bits_per_event), _SEGMENT)
-    )
-    tokens, vocabulary = _word_counts(table).agg(F.sum("count"), F.count("*")).first()
-    return LanguageModel(table, segments, order, tokens or 0, vocabulary)
+    ngrams = build_filter(docs, order, bits_per_event, ngrams_per_segment)
+    tokens, vocabulary = ngrams.word_counts().agg(F.sum("count"), F.count("*")).first()
+    return LanguageModel(ngrams, tokens or 0, vocabulary)
 
 
 def score_documents(
@@ -98,69 +65,38 @@ def score_documents(
     unigram model with 0.1 added to each count. ``base_score`` is that unigram model alone with
     exact counts, and ``n_known`` the number of tokens that it has seen.
 
-    The filter is broadcast in shards of about ``max_broadcast_bytes``, one pass over the texts for
-    each. Exact counts are broadcast for the words that make up at least 1 / ``max_broadcast_words``
-    of the training tokens, of which there cannot be more than that; rarer words are joined.
-    Neither bound changes the result, and texts are never shuffled.
+    The filter is broadcast if it fits ``max_broadcast_bytes``, and else probed where it lies. Exact
+    counts are broadcast for the words that make up at least 1 / ``max_broadcast_words`` of the
+    training tokens, of which there cannot be more than that; rarer words are joined. Neither bound
+    changes the result.
 
-    A null text is an empty one: just the end token. Repeated rows give one row.
+    A null text is an empty one: just the end token. Repeated rows give one row; rows that share
+    only their id, or have none, are scored separately.
     """
-    limit_batch_bytes(docs.sparkSession)
-    broadcast = docs.sparkSession.sparkContext.broadcast
-    rows = docs.select(document_key().alias("document"), "text", F.lit(b"").alias("levels"))
-    stored = []
-    for number, shard in enumerate(_filter_shards(model, max_broadcast_bytes)):
-        if number:
-            rows = materialize(rows)
-            release(*stored)
-            stored = [rows]
-            shared.destroy()
-        shared = broadcast((shard.values, shard.offsets))
-        probe = text_function(partial(_probe, shard=shared, order=model.order), "binary")
-        rows = rows.withColumn("levels", probe("text", "levels"))
-
-    counts = _word_counts(model.table)
+    counts = model.ngrams.word_counts()
     is_frequent = F.col("count") >= math.ceil(model.tokens / max_broadcast_words)
     frequent = counts.where(is_frequent).toArrow().sort_by("word")
-    scores = partial(
-        _score,
-        frequent=broadcast((frequent["word"].to_numpy(), frequent["count"].to_numpy())),
-        total=model.smoothed_total,
-        prior_weight=prior_weight,
+    shared = docs.sparkSession.sparkContext.broadcast([c.to_numpy() for c in frequent.columns])
+    scores = text_function(
+        partial(_score, frequent=shared, total=model.smoothed_total, prior_weight=prior_weight),
+        _SCORES,
     )
-    scored = rows.select("document", text_function(scores, _SCORES)("text", "levels").alias("s"))
-    scored = materialize(scored.select("document", "s.*").distinct())
-    release(*stored)
+    texts = docs.select(document_key().alias("document"), "text")
+    with probed(texts, model.ngrams, max_broadcast_bytes) as rows:
+        scored = rows.select("document", scores("text", "levels").alias("scores"))
+        scored = materialize(scored.select("document", "scores.*").distinct())
     shared.destroy()
     return _with_rare_words(scored, counts.where(~is_frequent), model.smoothed_total)
 
 
-def _word_counts(table: DataFrame) -> DataFrame:
-    return table.select(F.inline(F.arrays_zip("words", "counts"))).toDF("word", "count")
-
-
-def _filter_shards(model: LanguageModel, max_bytes: int) -> Iterator[Ragged]:
-    """The filter in parts. Each has a row for every segment, but cells only in its own."""
-    sizes = np.zeros(model.segments, np.int64)
-    for segment, size in model.table.select("segment", "size").collect():
-        sizes[segment] = size
-    for shard in slices_of(sizes * 8, max_bytes):
-        held = np.zeros_like(sizes)
-        held[shard] = sizes[shard]
-        cells = Ragged(np.empty(held.sum(), np.uint64), offsets_of(held))
-        wanted = model.table.where(F.col("segment").between(int(shard.start), int(shard.stop) - 1))
-        for segment, data in wanted.select("segment", "cells").toLocalIterator():
-            cells[segment][:] = np.frombuffer(data, np.uint64)
-        yield cells
-
-
 def _with_rare_words(scored: DataFrame, counts: DataFrame, total: float) -> DataFrame:
     """Finish the unigram score with the counts that were not broadcast."""
     uses = scored.select("document", F.explode("rare_words").alias("word"))
+    log_count = F.log10(F.col("count") + ADDED_COUNT)
     known = (
         join_on_hot_key(uses, counts, ["word"])
         .groupBy("document")
-        .agg(F.count("*").alias("rare_known"), _log_sum(F.col("count")).alias("rare_log_sum"))
+        .agg(F.count("*").alias("rare_known"), F.sum(log_count).alias("rare_log_sum"))
     )
     unknown = F.size("rare_words") - F.col("rare_known")
     log_sum = F.col("frequent_log_sum") + F.col("rare_log_sum") + unknown * math.log10(ADDED_COUNT)
@@ -177,89 +113,10 @@ def _with_rare_words(scored: DataFrame, counts: DataFrame, total: float) -> Data
     )
 
 
-def _log_sum(count: Column) -> Column:
-    return F.sum(F.log10(count + ADDED_COUNT))
-
-
-def _framed_tokens(texts: pa.Array) -> Ragged:
-    """Each text's tokens, after one more end token that is only the context of the first."""
-    words = Words(texts).hashes()
-    tokens = np.full(len(words.values) + 2 * len(words), _END)
-    tokens[np.arange(len(words.values)) + 2 * words.owners() + 1] = words.values
-    return Ragged(tokens, words.offsets + 2 * np.arange(len(words) + 1))
-
-
-def _count_ngrams(
-    batches: Iterator[pa.RecordBatch], order: int, segments: int
-) -> Iterator[pa.RecordBatch]:
-    """Partial counts, packed by segment. Words are kept apart from longer n-grams."""
-    pending: dict[bool, list[np.ndarray]] = {True: [], False: []}
-
-    def flush(of_words: bool) -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate(pending[of_words]), return_counts=True)
-        pending[of_words].clear()
-        cuts = np.searchsorted(bloom.segment_of(keys, segments), np.arange(segments + 1))
-        used = np.flatnonzero(np.diff(cuts))
-        cuts = np.append(cuts[used], len(keys))
-        return pa.record_batch(
-            {
-                "segment": used,
-                "of_words": np.full(len(used), of_words),
-                "keys": binary_array(Ragged(keys.view(np.uint8), cuts * 8)),
-                "counts": binary_array(Ragged(counts.astype(np.uint32).view(np.uint8), cuts * 4)),
-            }
-        )
-
-    for batch in batches:
-        for _, texts in text_chunks(batch["text"]):
-            tokens = _framed_tokens(texts)
-            pending[True].append(tokens.values[tokens.positions() > 0])
-            pending[False].extend(ngrams(tokens, width).values for width in range(2, order + 1))
-            for of_words, keys in pending.items():
-                if sum(map(len, keys)) >= _NGRAMS_PER_FLUSH:
-                    yield flush(of_words)
-    yield from (flush(of_words) for of_words, keys in pending.items() if keys)
-
-
-def _build_segments(
-    batches: Iterator[pa.RecordBatch], bits_per_event: int
-) -> Iterator[pa.RecordBatch]:
-    def totals(parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        keys, counts = (bytes_of(parts[n].combine_chunks()).values for n in ("keys", "counts"))
-        keys, places = np.unique(keys.view(np.uint64), return_inverse=True)
-        return keys, np.bincount(places, counts.view(np.uint32)).astype(np.int64)
-
-    for parts in key_runs(batches, "segment"):
-        cells = bloom.build_segment(*totals(parts), bits_per_event)
-        words, counts = totals(parts.filter(parts["of_words"]))
-        yield pa.record_batch(
-            {
-                "segment": [parts["segment"][0].as_py()],
-                "cells": [cells.tobytes()],
-                "size": [len(cells)],
-                "words": [words.view(np.int64)],
-                "counts": [counts],
-            }
-        )
-
-
-def _probe(texts: pa.Array, earlier: pa.Array, shard: Broadcast, order: int) -> pa.Array:
-    """For each token, the levels of the n-grams that end there: those found before, and now."""
-    tokens, segments = _framed_tokens(texts), Ragged(*shard.value)
-    levels = np.zeros((len(tokens.values), order), np.uint8)
-    for width in range(1, order + 1):
-        keys, places = factorize(ngrams_ending(tokens, width).values)
-        is_whole = tokens.positions() >= width - 1
-        levels[:, width - 1] = bloom.read_levels(segments, keys)[places] * is_whole
-    if len(found := bytes_of(earlier).values):
-        levels += found.reshape(levels.shape)
-    return binary_array(Ragged(levels.ravel(), tokens.offsets * order))
-
-
 def _score(
     texts: pa.Array, levels: pa.Array, frequent: Broadcast, total: float, prior_weight: float
 ) -> pa.Array:
-    framed = _framed_tokens(texts)
+    framed = framed_tokens(texts)
     is_token = framed.positions() > 0
     tokens = framed.where(is_token)
     levels = bytes_of(levels).values.reshape(len(framed.values), -1)

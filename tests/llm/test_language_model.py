@@ -38,7 +38,8 @@ def brute_force(training, content, order, prior_weight):
             chance = (rounded(gram) + prior_weight * chance) / (rounded(gram[:-1]) + prior_weight)
         score += math.log10(chance)
     exact = [counts[(token,)] for token in tokens(content)]
-    return len(exact), sum(map(bool, exact)), sum(math.log10((c + 0.1) / total) for c in exact), score
+    base_score = sum(math.log10((count + 0.1) / total) for count in exact)
+    return len(exact), sum(map(bool, exact)), base_score, score
 
 
 def test_levels_are_never_too_low_and_seldom_too_high():
@@ -50,15 +51,17 @@ def test_levels_are_never_too_low_and_seldom_too_high():
     assert (levels >= true_levels).all() and (levels > true_levels).mean() < 0.03
 
 
-@pytest.mark.parametrize("order", [2, 3])
-def test_scores_equal_brute_force_with_a_sharded_filter_and_joined_counts(spark, order):
+@pytest.mark.parametrize(("order", "bound"), [(2, 1), (3, 1), (3, 10**9)])
+def test_scores_equal_brute_force_whether_or_not_the_model_is_broadcast(spark, order, bound):
     chance, words = random.Random(8), prose(8, 40)
-    training = [" ".join(chance.choices(words, range(40), k=60)) for _ in range(30)] + [None, "", "É"]
+    training = [" ".join(chance.choices(words, range(40), k=60)) for _ in range(30)]
+    training += [None, "", "É"]
     texts = [*training[-6:], "unseen É é", training[0].upper(), " ".join(words) * 2000]
     model = fit_language_model(documents(spark, enumerate(training)), order, 2000, 1000)
     docs = documents(spark, [*enumerate(texts), (0, texts[0]), (None, texts[0])])
-    rows = score_documents(docs, model, 5.0, max_broadcast_bytes=1, max_broadcast_words=30).collect()
-    assert model.segments > 1 and len(rows) == len(texts) + 1
+    bounds = {"max_broadcast_bytes": bound, "max_broadcast_words": 30 * bound}
+    rows = score_documents(docs, model, 5.0, **bounds).collect()
+    assert model.ngrams.segments > 1 and len(rows) == len(texts) + 1
     for doc_id, *scores in rows:
         assert scores == pytest.approx(brute_force(training, texts[doc_id or 0], order, 5.0))
 
@@ -69,7 +72,8 @@ def test_word_order_counts_for_the_model_but_not_for_the_base(spark):
     backwards = " ".join(sentences[0].split()[::-1])
     scores = score_documents(documents(spark, [(1, sentences[0]), (2, backwards)]), model)
     fluent, garbled = sorted(scores.collect())
-    assert fluent.base_score == pytest.approx(garbled.base_score) and fluent.score > garbled.score + 5
+    assert fluent.base_score == pytest.approx(garbled.base_score)
+    assert fluent.score > garbled.score + 5
 
 
 def test_empty_tables(spark):
