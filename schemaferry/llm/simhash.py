@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from schemaferry.llm.arrays import Ragged, count_up, offsets_of
+from schemaferry.llm.arrays import Ragged, offsets_of
 from schemaferry.llm.words import NO_PUNCTUATION, Words, distinct, ngrams
 
 LEAK_TYPE = "struct<item_id: long, first_word: long, n_words: long, similarity: double>"
@@ -24,23 +24,31 @@ def plain_words(texts: pa.Array) -> Ragged:
     return Words(spaced, NO_PUNCTUATION).hashes()
 
 
-def window_fingerprints(features: np.ndarray, size: int) -> np.ndarray:
-    """The SimHash of each run of ``size`` feature hashes: the majority of each of their 64 bits.
+class Windows:
+    """SimHash over sliding windows of feature hashes: the majority of each of their 64 bits.
 
-    All 64 counters of a window are kept as binary digits in a few integers and added by carrying,
-    and the windows double in length until they reach ``size``.
+    The 64 counters of a window are kept as binary digits in a few integers and added by carrying.
+    A window is the sum of two shorter ones, so each further size costs about one addition.
     """
-    counts, covered = [features], 1
-    for digit in f"{size:b}"[1:]:
-        counts = _add([c[:-covered] for c in counts], [c[covered:] for c in counts])
-        covered *= 2
-        if digit == "1":
-            counts = _add([c[:-1] for c in counts], [features[covered:]])[:-1]
-            covered += 1
-    above_half = np.zeros_like(counts[0])
-    for place, count in enumerate(counts):
-        above_half = above_half & count if size // 2 >> place & 1 else above_half | count
-    return above_half
+
+    def __init__(self, features: np.ndarray):
+        self._counts = {1: [features]}
+
+    def fingerprints(self, size: int) -> np.ndarray:
+        """The fingerprint of each run of ``size`` features."""
+        counts = self._counts_of(size)
+        above_half = np.zeros_like(counts[0])
+        for place, count in enumerate(counts):
+            above_half = above_half & count if size // 2 >> place & 1 else above_half | count
+        return above_half
+
+    def _counts_of(self, size: int) -> list[np.ndarray]:
+        if size not in self._counts:
+            head = max((size + 1) // 2, *(known for known in self._counts if known < size))
+            heads = [digit[: head - size] for digit in self._counts_of(head)]
+            tails = [digit[head:] for digit in self._counts_of(size - head)]
+            self._counts[size] = _add(heads, tails)[: size.bit_length()]
+        return self._counts[size]
 
 
 def _add(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
@@ -81,12 +89,15 @@ class HammingIndex:
             hits = np.flatnonzero(occupied.take(keys))
             for start in range(0, len(hits), _WINDOWS_PER_STEP):
                 query = hits[start : start + _WINDOWS_PER_STEP]
-                firsts = offsets[keys[query]]
-                sizes = offsets[1:][keys[query]] - firsts
-                stored = entries[np.repeat(firsts, sizes) + count_up(sizes)]
-                query = np.repeat(query, sizes)
-                near = np.bitwise_count(queries[query] ^ self.fingerprints[stored]) <= self.radius
-                pairs.append(np.column_stack((query[near], stored[near])))
+                firsts = offsets.take(keys[query])
+                sizes = offsets[1:].take(keys[query]) - firsts
+                bounds = offsets_of(sizes)
+                stored = entries.take(np.arange(bounds[-1]) + (firsts - bounds[:-1]).repeat(sizes))
+                differences = queries[query].repeat(sizes) ^ self.fingerprints.take(stored)
+                near = np.flatnonzero(np.bitwise_count(differences) <= self.radius)
+                if len(near):
+                    askers = query[np.searchsorted(bounds, near, side="right") - 1]
+                    pairs.append(np.column_stack((askers, stored[near])))
         return np.concatenate(pairs)
 
 
@@ -123,7 +134,7 @@ class BenchmarkIndex:
         filed: dict[int, list[tuple]] = {}
         for item, pairs in enumerate(ngrams(words, 2)):
             size = window_size(len(pairs))
-            prints = window_fingerprints(pairs, size)
+            prints = Windows(pairs).fingerprints(size)
             filed.setdefault(size, []).extend((prints[at], item, at) for at in {0, len(prints) - 1})
         self.by_size = {}
         for size, entries in filed.items():
@@ -144,10 +155,10 @@ class BenchmarkIndex:
 
     def _candidates(self, pairs: Ragged) -> np.ndarray:
         """Sorted rows of a text, an item and the word of the text at which the item would start."""
-        lengths = pairs.lengths()
+        lengths, windows = pairs.lengths(), Windows(pairs.values)
         candidates = [np.empty((0, 3), np.int64)]
         for size, (index, items, starts) in self.by_size.items():
-            window, entry = index.search(window_fingerprints(pairs.values, size)).T
+            window, entry = index.search(windows.fingerprints(size)).T
             row = np.searchsorted(pairs.offsets, window, side="right") - 1
             start = window - pairs.offsets[row]
             placed = np.column_stack((row, items[entry], start - starts[entry]))
@@ -155,7 +166,7 @@ class BenchmarkIndex:
 
             # A text that is slightly shorter than the window may still be most of an item.
             for row in np.flatnonzero((lengths < size) & (lengths >= self.min_similarity * size)):
-                _, entry = index.search(window_fingerprints(pairs[row], int(lengths[row]))).T
+                _, entry = index.search(Windows(pairs[row]).fingerprints(int(lengths[row]))).T
                 candidates.extend([[row, item, 0]] for item in items[entry])
         return np.unique(np.concatenate(candidates), axis=0)
 

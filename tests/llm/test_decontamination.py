@@ -3,7 +3,7 @@ import pytest
 
 from schemaferry.llm import queries
 from schemaferry.llm.decontamination import LeakSearch, drop_contaminated, with_leaks
-from schemaferry.llm.simhash import HammingIndex, window_fingerprints
+from schemaferry.llm.simhash import HammingIndex, Windows
 from tests.llm.corpus import by_id, documents, edited, prose, text
 from tests.support import bag, frame, run_sql
 
@@ -22,7 +22,7 @@ def test_fingerprints_hold_the_majority_of_each_bit(size):
     bits = np.unpackbits(features.view(np.uint8)).reshape(-1, 64)
     majorities = (2 * bits[at : at + size].sum(axis=0) > size for at in range(301 - size))
     expected = [np.packbits(majority).view(np.uint64)[0] for majority in majorities]
-    assert window_fingerprints(features, size).tolist() == expected
+    assert Windows(features).fingerprints(size).tolist() == expected
 
 
 @pytest.mark.parametrize("radius", [0, 3, 8, 11])
@@ -36,16 +36,18 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
 
 def test_items_of_every_length_are_found_at_their_place_across_slabs(spark):
     items = {length: text(length, length) for length in [*range(5, 70), 400]}
-    rows = [(n, f"{text(f'a{n}', n % 7)} {item} {text(f'b{n}', n % 3)}") for n, item in items.items()]
+    rows = [(n, f"{text('a', n % 7)} {item} {text('b', n % 3)}") for n, item in items.items()]
     search = LeakSearch(slab_bytes=12_000)
-    found = by_id(with_leaks(documents(spark, rows), benchmark(spark, items.items()), search), "leaks")
+    result = with_leaks(documents(spark, rows), benchmark(spark, items.items()), search)
+    found = by_id(result, "leaks")
     assert found == {n: [(n, n % 7, n, 1.0)] for n in items}
 
 
 def test_reformatted_and_edited_copies_go_and_everything_else_stays(spark):
     words, short = prose(1, 58), prose(2, 22)
     item = " ".join(words)
-    items = [(1, item), (1, item), (2, None), (3, ""), (4, "yes"), (None, "Die große Straße führt weg")]
+    items = [(1, item), (1, item), (2, None), (3, ""), (4, "yes")]
+    items.append((None, "Die große Straße führt weg"))
     leaked = [
         f"{text(3, 200_000)} {item}",
         f"“{', '.join(words).upper()}”",
@@ -53,12 +55,19 @@ def test_reformatted_and_edited_copies_go_and_everything_else_stays(spark):
         " ".join(short[:-1]),
         "DIE GROSSE STRASSE FÜHRT WEG!",
     ]
-    clean = [None, "", "yes", "yes", " ".join(words[:25]), " ".join(words[25:]), " ".join(words[::-1])]
+    clean = [None, "", "yes", "yes", *map(" ".join, (words[:25], words[25:], words[::-1]))]
     docs = documents(spark, [(None, content) for content in leaked + clean])
     kept = drop_contaminated(docs, benchmark(spark, [*items, (5, " ".join(short))]))
     assert bag(kept) == bag(documents(spark, [(None, content) for content in clean]))
 
 
+def test_nearly_all_copies_with_one_edit_stay_within_the_radius(spark):
+    items = {n: prose(n, 30 + n % 30) for n in range(200)}
+    rows = [(n, f"{text(-n, 5)} {edited(words, {n % 29})} x y") for n, words in items.items()]
+    known = benchmark(spark, [(n, " ".join(words)) for n, words in items.items()])
+    assert drop_contaminated(documents(spark, rows), known).count() <= 0.05 * len(rows)
+
+
 def test_a_template_that_all_items_share_is_no_leak(spark):
     template = text("template", 60)
     items = benchmark(spark, [(n, f"{template} {text(n, 8)}") for n in range(30)])
