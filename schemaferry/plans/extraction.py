@@ -92,7 +92,8 @@ class Extraction:
         run = self._start(FIRST_PASS, exclude_path=exclude_path)
         due = not_logged_in(self._full_scope(exclude_path), self.history.read(), FIRST_PASS)
         parts = (self._fetch(part, few=False) for part in _dealt(due, self.instalments))
-        self.history.set_note(_FIRST_PASS_STATE, "open")
+        if self.instalments > 1:
+            self.history.set_note(_FIRST_PASS_STATE, "open")
         report = self.history.log_in_parts(run, parts)
         self.history.set_note(_FIRST_PASS_STATE, "complete")
         return report

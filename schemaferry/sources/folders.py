@@ -29,6 +29,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def is_at(self, path: str) -> bool:
+        """Whether ``path`` is a spelling of this folder's."""
+        return self._hadoop_path.equals(Folder(self.spark, path)._hadoop_path)
+
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
 

@@ -101,7 +101,7 @@ class TableFolders:
         self._point(part, new.path)
         if home.exists():
             home.move_to(old)
-        self._point(part, previous if f"{_RETIRED}/" in previous else old.path)
+        self._point(part, old.path if home.is_at(previous) else previous)
         new.move_to(home)
         self._point(part, home.path)
 
