@@ -102,8 +102,8 @@ class MinHash:
                 )
 
     def confirm_links(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Compare the full sets of each tile, and give a spanning forest of the links found."""
-        for tile in key_runs(batches, "tile"):
+        """Compare the full sets of each tile, and link each node to the smallest it reaches."""
+        for tile in (run.sort_by("node") for run in key_runs(batches, "tile")):
             sets = shingle_sets(tile["text"].combine_chunks().cast(pa.string()), self.shingle_words)
             shared = _intersection_sizes(sets)
             united = sets.lengths()[:, None] + sets.lengths() - shared

@@ -16,6 +16,8 @@ Step 4 covers every pair that shares a bucket, so step 3 is only a short cut. Fo
 its size times its members outside the largest component, spread over many tasks.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -59,12 +61,11 @@ def near_duplicate_groups(
         .groupBy("digest", "n_shingles", "signature")
         .agg(F.min("doc_id").alias("doc_id"))
     )
-    roots = _link_classes(classes, texts, minhash, tiling)
-
     class_ids = classes.select("digest", F.col("doc_id").alias("class_id"))
     copies = join_on_hot_key(sketches, class_ids, ["digest"]).select("doc_id", "class_id")
-    components = connected_components(roots.union(copies))
-    release(classes, roots)
+    with _links_between(classes, texts, minhash, tiling) as links:
+        components = connected_components(links.union(copies))
+    release(classes)
     component = F.coalesce("root", "doc_id")
     return sketches.join(components, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id",
@@ -86,10 +87,11 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     return firsts.select("row.*").union(docs.where("doc_id IS NULL"))
 
 
-def _link_classes(
+@contextmanager
+def _links_between(
     classes: DataFrame, texts: DataFrame, minhash: MinHash, tiling: Tiling
-) -> DataFrame:
-    """Links that connect whichever representatives are near duplicates, as a scratch table."""
+) -> Iterator[DataFrame]:
+    """Links that connect whichever representatives are near duplicates, while their tables last."""
     sharing, counts = materialize_counting(_sharing_buckets(classes, minhash), rows=F.lit(True))
     texts = materialize(
         texts.where(F.col("text").rlike(r"\S"))
@@ -109,15 +111,14 @@ def _link_classes(
     seats = at_home.distinct().withColumn("node", F.col("doc_id"))
     settled = connected_components(confirmed(seats))
 
-    members = materialize(_with_clans(housed, settled))
+    members = _with_clans(housed, settled)
     visits = _by_tile(_signature_tiles(_arenas(members), tiling)).mapInArrow(
         minhash.verify_signatures, "doc_id long, node long, home long, other_home long"
     )
     both_homes = _tile_id(F.col("home"), F.col("other_home"))
     visiting = visits.select(both_homes.alias("tile"), "doc_id", "node").distinct()
-    links = materialize(settled.union(confirmed(visiting)))
-    release(sharing, texts, candidates, housed, settled, members)
-    return links
+    yield settled.union(confirmed(visiting))
+    release(sharing, texts, candidates, housed, settled)
 
 
 def _sharing_buckets(classes: DataFrame, minhash: MinHash) -> DataFrame:
