@@ -1,7 +1,10 @@
 """The vocabulary of a SentencePiece model, prepared for a lattice search."""
 
 import os
+from array import array
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -12,6 +15,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 MAX_WORD_CHARS = 256
 
 _SPACE_SYMBOL = "\N{LOWER ONE EIGHTH BLOCK}"
+_CHARS_PER_STEP = 16
 _Piece = ModelProto.SentencePiece
 
 
@@ -29,6 +33,11 @@ class PieceModel:
     first_byte_id: int
     prefix: str
 
+    def ranks(self) -> dict[str, int]:
+        """The rank of each piece of several characters, which is that of its last merge."""
+        pieces = zip(self.table["piece"].to_pylist(), self.table["merges"].to_pylist())
+        return {piece: merges[-1] // MAX_WORD_CHARS for piece, merges in pieces if merges}
+
 
 def load_piece_model(path: str | None = None) -> PieceModel:
     """Read a ``.model`` file; by default ``DEFAULT_MODEL`` in the folder ``TOKENIZER_DIR``.
@@ -45,6 +54,8 @@ def load_piece_model(path: str | None = None) -> PieceModel:
         raise ValueError(f"{file} normalises text")
     if any(piece.type == _Piece.USER_DEFINED for piece in proto.pieces):
         raise ValueError(f"{file} has user-defined symbols")
+    if any(len(piece.piece) > MAX_WORD_CHARS for piece in proto.pieces):
+        raise ValueError(f"{file} has pieces of over {MAX_WORD_CHARS} characters")
 
     surfaces = list(map(_surface, proto.pieces))
     ids = [number for number, piece in enumerate(proto.pieces) if piece.type == _Piece.NORMAL]
@@ -63,6 +74,30 @@ def load_piece_model(path: str | None = None) -> PieceModel:
     return PieceModel(table.drop_null(), pa.array(surfaces), first_byte_id, prefix)
 
 
+def piece_borders(run: str, ranks: dict[str, int]) -> Sequence[int]:
+    """Where a run of any length can be cut without changing its encoding, both ends included.
+
+    Pieces are the encoding of their text exactly if each two neighbours are (van Antwerpen and
+    Neubeck, 2024). So the run is taken a few characters at a time, and only its last pieces are
+    merged anew, as many as it takes for the first of them to come out unchanged.
+    """
+
+    @lru_cache(maxsize=1024)
+    def ends_in(tail: str) -> list[int]:
+        return _merge_greedily(tail, ranks)[0][1:]
+
+    borders = array("q", [0])
+    while borders[-1] < len(run):
+        stop = borders[-1] + _CHARS_PER_STEP
+        for kept in range(max(len(borders) - 1, 1), 0, -1):
+            start = borders[kept - 1]
+            ends = ends_in(run[start:stop])
+            if kept == 1 or start + ends[0] == borders[kept]:
+                break
+        borders[kept:] = array("q", (start + end for end in ends))
+    return borders
+
+
 def _surface(piece: _Piece) -> bytes:
     if piece.type == _Piece.BYTE:
         return bytes([int(piece.piece[1:-1], 16)])
@@ -71,15 +106,18 @@ def _surface(piece: _Piece) -> bytes:
 
 def _merges(piece: str, ranks: dict[str, int]) -> list[int] | None:
     """The merges that join a piece's characters, or None if merging never arrives at it."""
-    cuts, merges = list(range(len(piece) + 1)), []
-    while len(cuts) > 2:
-        possible = [
-            ranks[piece[start:end]] * MAX_WORD_CHARS + cut
-            for (start, cut), (_, end) in pairwise(pairwise(cuts))
-            if piece[start:end] in ranks
-        ]
-        if not possible:
-            return None
+    cuts, merges = _merge_greedily(piece, ranks)
+    return [rank * MAX_WORD_CHARS + cut for rank, cut in merges] if len(cuts) == 2 else None
+
+
+def _merge_greedily(text: str, ranks: dict[str, int]) -> tuple[list[int], list[tuple[int, int]]]:
+    """The cuts that byte-pair merging leaves in a short text, and each merge's rank and cut."""
+    cuts, merges = list(range(len(text) + 1)), []
+    while possible := [
+        (ranks[text[start:end]], cut)
+        for (start, cut), (_, end) in pairwise(pairwise(cuts))
+        if text[start:end] in ranks
+    ]:
         merges.append(min(possible))
-        cuts.remove(merges[-1] % MAX_WORD_CHARS)
-    return merges
+        cuts.remove(merges[-1][1])
+    return cuts, merges

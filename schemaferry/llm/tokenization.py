@@ -8,6 +8,7 @@ wait in a bucketed table and are never shuffled.
 
 import math
 import uuid
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -22,7 +23,6 @@ from schemaferry.llm.arrays import (
     Ragged,
     binary_array,
     bytes_of,
-    count_up,
     key_runs,
     limit_batch_bytes,
     offsets_of,
@@ -32,7 +32,7 @@ from schemaferry.llm.arrays import (
     unpacked,
 )
 from schemaferry.llm.lattice import segment_words
-from schemaferry.llm.pieces import MAX_WORD_CHARS, PieceModel
+from schemaferry.llm.pieces import MAX_WORD_CHARS, PieceModel, piece_borders
 from schemaferry.workspace import shuffle_width, unique_name, work_folder
 
 _BLOCK = "block long, words array<string>, pages array<binary>"
@@ -49,9 +49,8 @@ def encode(
     """Every row of ``docs``, with ``token_ids`` in place of ``text`` and of a column so named.
 
     A null text has null ids and an empty one has none. The ids are those of the SentencePiece
-    library, with two exceptions that both decode exactly: a literal U+2581 is spelt in bytes and
-    not read as a space, and a run of over ``MAX_WORD_CHARS`` characters in which every two
-    neighbours could share a piece is encoded in parts of that length.
+    library, however long a text or a word is, with one exception: a literal U+2581 is spelt in
+    bytes and not read as a space, so that it too decodes exactly.
 
     With ``round_trip`` the rows get back a ``text``, decoded from their ids as they are made. That
     spares ``decode`` a second Python worker for each task.
@@ -97,12 +96,14 @@ def _decoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
 
 
 class WordCutter:
-    """Cuts texts between characters that no piece joins, which cannot change their encoding."""
+    """Cuts texts into words of up to ``MAX_WORD_CHARS`` characters that encode as the whole does.
+
+    It cuts between characters that no piece joins, and within a longer run where a piece ends.
+    """
 
     def __init__(self, model: PieceModel):
-        self.prefix = model.prefix
-        pieces = model.table["piece"].to_pylist()
-        pairs = {piece[at : at + 2] for piece in pieces for at in range(len(piece) - 1)}
+        self.prefix, self.ranks = model.prefix, model.ranks()
+        pairs = {piece[at : at + 2] for piece in self.ranks for at in range(len(piece) - 1)}
         self.joined_pairs = self._pair_keys(_code_points("".join(pairs)))[::2]
 
     def __call__(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -117,9 +118,9 @@ class WordCutter:
         is_cut[1:-1] = ~is_joined.take(self._pair_keys(_code_points(whole)))
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
-        extra = (np.diff(cuts) - 1) // MAX_WORD_CHARS
-        if extra.any():
-            is_cut[np.repeat(cuts[:-1], extra) + (count_up(extra) + 1) * MAX_WORD_CHARS] = True
+        if len(long_runs := np.flatnonzero(np.diff(cuts) > MAX_WORD_CHARS)):
+            for start, end in zip(cuts[long_runs], cuts[long_runs + 1]):
+                is_cut[start:end][list(self._seams(whole[start:end]))] = True
             cuts = np.flatnonzero(is_cut)
 
         data = np.frombuffer(f"{whole} ".encode(), np.uint8)
@@ -127,6 +128,12 @@ class WordCutter:
         words = binary_array(Ragged(data, character_starts[cuts])).view(pa.string())
         return words, np.searchsorted(cuts, text_starts)
 
+    def _seams(self, run: str) -> Iterator[int]:
+        borders, seam = piece_borders(run, self.ranks), 0
+        while len(run) - seam > MAX_WORD_CHARS:
+            seam = borders[bisect_right(borders, seam + MAX_WORD_CHARS) - 1]
+            yield seam
+
     @staticmethod
     def _pair_keys(points: np.ndarray) -> np.ndarray:
         """A key for each two neighbours. Where pairs share one, a possible cut is left out."""

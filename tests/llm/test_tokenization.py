@@ -6,7 +6,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from schemaferry.llm import queries
-from schemaferry.llm.pieces import DEFAULT_MODEL, load_piece_model
+from schemaferry.llm.pieces import DEFAULT_MODEL, load_piece_model, piece_borders
 from schemaferry.llm.tokenization import decode, encode
 from tests.llm.corpus import by_id, documents, text
 from tests.support import bag, frame
@@ -31,6 +31,21 @@ def test_ids_equal_those_of_the_sentencepiece_library(spark, model, library):
     assert by_id(encoded, "token_ids") == dict(enumerate(library.encode(texts)))
 
 
+def test_long_unbroken_runs_get_the_ids_of_the_library(spark, model, library):
+    chance = random.Random(11)
+    texts = [start + unit * 700 for unit in [*" -=a.", "ab", "ent"] for start in ("", "the", "x ")]
+    texts += ["".join(chance.choices(letters, k=1500)) for letters in ("acgt", "aeinrst", "-=")]
+    encoded = encode(documents(spark, enumerate(texts)), model)
+    assert by_id(encoded, "token_ids") == dict(enumerate(library.encode(texts)))
+
+
+def test_a_last_character_may_move_every_border_before_it():
+    run = "".join(map(chr, range(0x100, 0x161)))
+    later_pairs_first = {run[at : at + 2]: len(run) - at for at in range(len(run) - 1)}
+    assert list(piece_borders(run[:-1], later_pairs_first)) == [*range(0, len(run), 2)]
+    assert list(piece_borders(run, later_pairs_first)) == [0, *range(1, len(run) + 1, 2)]
+
+
 def test_odd_rows_come_back_exactly(spark, model):
     texts = [None, "", " ", "  a ", "▁x", "<s>", "\0﻿", "a" * 100_000, text(1, 200_000)]
     docs = documents(spark, [*enumerate(texts), (None, "twice"), (None, "twice")])
