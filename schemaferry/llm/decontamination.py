@@ -1,10 +1,13 @@
 """Finding and removing documents that repeat items of an evaluation benchmark."""
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +43,10 @@ class LeakSearch:
 def with_leaks(
     docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
 ) -> DataFrame:
-    """Add or replace the column ``leaks``. Documents are not shuffled.
+    """Add or replace the column ``leaks``.
+
+    The first slab of the benchmark is searched as the rows go by, without a shuffle. The pass for
+    any other slab stores only its hits, and those of all passes are joined back at once.
 
     ``benchmark`` has ``item_id`` and ``text``. ``leaks`` lists, by item, the most similar passage
     (the first on ties) as ``item_id, first_word, n_words, similarity``. Every row is judged on its
@@ -50,19 +56,23 @@ def with_leaks(
     items = materialize(_weighted_items(benchmark, search.shingle_words))
     # An item's entries in the Hamming tables take as much room as 200 bytes of text.
     [size] = items.agg(F.sum(F.octet_length("text") + 200)).first()
-    slabs = math.ceil((size or 0) / search.slab_bytes)
-    result = docs.withColumn("leaks", F.array().cast(f"array<{LEAK_TYPE}>"))
-    stored = []
-    for slab in range(slabs):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), slabs) == slab).toArrow()
-        if part.num_rows:
-            result = result.withColumn("leaks", F.concat("leaks", _leaks_of(docs, part, search)))
-        if slab < slabs - 1:
-            result = materialize(result)
-            release(*stored)
-            stored = [result]
+    slabs = max(1, math.ceil((size or 0) / search.slab_bytes))
+
+    def share(slab: int) -> Broadcast:
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), slabs) == slab)
+        return docs.sparkSession.sparkContext.broadcast(part.toArrow())
+
+    rows = docs.select(
+        F.struct("*").alias("row"), _digest(), _leaks_of(share(0), search).alias("leaks")
+    )
+    if slabs > 1:
+        further = _leaking_texts(docs, map(share, range(1, slabs)), search)
+        rows = join_on_hot_key(rows, further, ["digest"], "left").withColumn(
+            "leaks", F.coalesce(F.concat("leaks", "further"), "leaks")
+        )
     release(items)
-    return result.withColumn("leaks", F.sort_array("leaks"))
+    judged = F.col("row").withField("leaks", F.sort_array(F.array_distinct("leaks")))
+    return rows.select(judged.alias("row")).select("row.*")
 
 
 def drop_contaminated(
@@ -73,14 +83,31 @@ def drop_contaminated(
     return judged.where(F.size("leaks") == 0).select("row.*")
 
 
-def _leaks_of(docs: DataFrame, items: pa.Table, search: LeakSearch) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(items)
+def _leaking_texts(docs: DataFrame, slabs: Iterable[Broadcast], search: LeakSearch) -> DataFrame:
+    """The ``digest`` of each text that repeats items of the slabs, with those ``further`` leaks."""
+    passes = []
+    for slab in slabs:
+        # The outer form keeps Spark from filtering on the leaks first, which would search twice.
+        found = docs.select(_digest(), F.explode_outer(_leaks_of(slab, search)).alias("leak"))
+        passes.append(materialize(found.where("leak IS NOT NULL").distinct()))
+        slab.destroy()
+    by_text = reduce(DataFrame.union, passes).groupBy("digest")
+    gathered = materialize(by_text.agg(F.collect_list("leak").alias("further")))
+    release(*passes)
+    return gathered
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2("text", 256)).alias("digest")
+
+
+def _leaks_of(slab: Broadcast, search: LeakSearch) -> Column:
     settings = search.shingle_words, search.radius, search.min_similarity
     index = None
 
     def leaks(texts: pa.Array) -> pa.Array:
         nonlocal index
-        index = index or BenchmarkIndex(shared.value, *settings)
+        index = index or BenchmarkIndex(slab.value, *settings)
         return index.leaks(texts)
 
     return text_function(leaks, f"array<{LEAK_TYPE}>", chunk_bytes=1 << 17)("text")

@@ -43,6 +43,17 @@ def test_items_of_every_length_are_found_at_their_place_across_slabs(spark):
     assert found == {n: [(n, n % 7, n, 1.0)] for n in items}
 
 
+def test_slabs_do_not_change_the_result_for_odd_rows(spark):
+    items = [text(n, 20) for n in range(12)]
+    everything = " ".join(items)
+    rows = [(1, everything), (1, everything), (1, "clean"), (None, items[3]), (2, None), (3, "")]
+    docs, known = documents(spark, rows), benchmark(spark, enumerate(items))
+    in_slabs = with_leaks(docs, known, LeakSearch(slab_bytes=1500))
+    assert in_slabs.columns == docs.columns
+    assert bag(in_slabs) == bag(with_leaks(docs, known))
+    assert sorted(len(row.leaks) for row in in_slabs.collect()) == [0, 0, 0, 1, 12, 12]
+
+
 def test_reformatted_and_edited_copies_go_and_everything_else_stays(spark):
     words, short = prose(1, 58), prose(2, 22)
     item = " ".join(words)
