@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -123,20 +124,19 @@ def text_function(
     return F.arrow_udf(apply, return_type)
 
 
-def key_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """One table for each run of rows with the same integer ``key``, also across batches."""
-    pending, pending_key = [], None
+def key_slices(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Each run of rows with the same integer ``key`` within a batch, after its value."""
     for batch in filter(len, batches):
         keys = batch[key].to_numpy()
         cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
         for start, end in pairwise([0, *cuts, len(keys)]):
-            if pending and keys[start] != pending_key:
-                yield pa.Table.from_batches(pending)
-                pending = []
-            pending.append(batch[start:end])
-            pending_key = keys[start]
-    if pending:
-        yield pa.Table.from_batches(pending)
+            yield int(keys[start]), batch[start:end]
+
+
+def key_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """One table for each run of rows with the same integer ``key``, also across batches."""
+    for _, slices in groupby(key_slices(batches, key), itemgetter(0)):
+        yield pa.Table.from_batches([rows for _, rows in slices])
 
 
 def packed(rows: pa.RecordBatch | pa.Table) -> bytes:

@@ -22,6 +22,7 @@ from schemaferry.llm.arrays import (
     bytes_of,
     factorize,
     key_runs,
+    key_slices,
     limit_batch_bytes,
     offsets_of,
     packed,
@@ -221,20 +222,26 @@ def _requests(batches: _Batches, order: int, segments: int) -> _Batches:
 
 
 def _replies(batches: _Batches) -> _Batches:
-    """Answer requests as they stream by. A segment's cells come first, as a row without a block."""
+    """Answer requests as they stream by. A segment's cells come first, as a row without a block.
+
+    The more segments there are, the fewer keys a request holds, so many are probed together.
+    """
     held = {}
-    for batch in batches:
-        replies = []
-        for segment, data, block in zip(*batch.to_pydict().values()):
-            values = np.frombuffer(data, np.uint64)
-            if block is None:
-                held = {segment: values}
-            else:
-                cells = held.get(segment, values[:0])
-                levels = bloom.read_levels(Ragged(cells, np.array([0, len(cells)])), values)
-                replies.append({"block": block, "segment": segment, "levels": levels.tobytes()})
-        if replies:
-            yield pa.RecordBatch.from_pylist(replies)
+    for segment, requests in key_slices(batches, "segment"):
+        if not requests["block"][0].is_valid:
+            held = {segment: requests["data"][0].as_py()}
+            requests = requests[1:]
+        if len(requests):
+            levels = _read_segment(held.get(segment, b""), requests["data"])
+            yield requests.select(["block", "segment"]).append_column("levels", levels)
+
+
+def _read_segment(segment: bytes, requests: pa.Array) -> pa.Array:
+    """For each request, a byte with the level of each of its keys."""
+    cells, keys = np.frombuffer(segment, np.uint64), bytes_of(requests)
+    alone = Ragged(cells, np.array([0, len(cells)]))
+    levels = bloom.read_levels(alone, keys.values.view(np.uint64))
+    return binary_array(Ragged(levels, keys.offsets // 8))
 
 
 def _unpack_blocks(batches: _Batches, order: int) -> _Batches:
