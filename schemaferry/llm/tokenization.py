@@ -222,19 +222,22 @@ def _lexicons(blocks: DataFrame, model: PieceModel) -> DataFrame:
     """For each block, the ids of each of its words.
 
     A word is segmented once in each district of blocks, so that no group outgrows a district.
+    A task serves one district, so that its parcels stay few and full however large the corpus is.
     """
     count, words = blocks.agg(F.count("*"), F.sum(F.size("words"))).first()
     districts = max(1, math.ceil(count / _BLOCKS_PER_DISTRICT))
     tasks = max(shuffle_width(blocks.sparkSession), math.ceil((words or 0) / _WORDS_PER_TASK))
-    district = (F.col("block") % districts).alias("district")
+    lanes = math.ceil(tasks / districts)
+    task = F.col("block") % districts * lanes + F.pmod(F.xxhash64("word"), lanes)
     wanted = (
-        blocks.select("block", district, F.posexplode("words").alias("slot", "word"))
-        .repartition(tasks, "word", "district")
-        .groupBy("word", "district")
+        blocks.select("block", F.posexplode("words").alias("slot", "word"))
+        .withColumn("task", task.cast("int"))
+        .repartitionById(districts * lanes, "task")
+        .groupBy("word", "task")
         .agg(F.collect_list(F.struct("block", "slot")).alias("uses"))
     )
     return (
-        segment_words(wanted, model, key=["word", "district"])
+        segment_words(wanted, model, key=["word", "task"])
         .select(F.inline("uses"), "ids")
         .sortWithinPartitions("block", "slot")
         .mapInArrow(_parcels, "block long, parcel binary")

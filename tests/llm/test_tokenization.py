@@ -1,11 +1,13 @@
 import os
 import random
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from schemaferry.llm import queries
+from schemaferry.llm import queries, tokenization
 from schemaferry.llm.pieces import DEFAULT_MODEL, load_piece_model, piece_borders
 from schemaferry.llm.tokenization import decode, encode
 from tests.llm.corpus import by_id, documents, text
@@ -31,6 +33,17 @@ def test_ids_equal_those_of_the_sentencepiece_library(spark, model, library):
     assert by_id(encoded, "token_ids") == dict(enumerate(library.encode(texts)))
 
 
+def test_districts_change_no_id_and_add_no_shuffle(spark, model, library, monkeypatch):
+    monkeypatch.setattr(tokenization, "_BLOCKS_PER_DISTRICT", 3)
+    monkeypatch.setattr(tokenization, "_WORDS_PER_TASK", 200)
+    texts = [text(seed, 40) for seed in range(60)]
+    encoded = encode(documents(spark, enumerate(texts)), model, block_bytes=4000)
+    with redirect_stdout(StringIO()) as plan:
+        encoded.explain()
+    assert plan.getvalue().count("- Exchange") == 2
+    assert by_id(encoded, "token_ids") == dict(enumerate(library.encode(texts)))
+
+
 def test_long_unbroken_runs_get_the_ids_of_the_library(spark, model, library):
     chance = random.Random(11)
     texts = [start + unit * 700 for unit in [*" -=a.", "ab", "ent"] for start in ("", "the", "x ")]
