@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from schemaferry.functions.times import utc_day
 from schemaferry.operators.skew import join_on_hot_key
 from schemaferry.workspace import materialize
 
@@ -90,13 +89,14 @@ def stretches(runs: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     group, the value, ``number`` (from 1), ``is_first``, ``started_at``, ``ended_at`` (the start
     of the next stretch, or null) and ``runs``.
 
-    A group is merged day by day first. Only a day's first and last stretch can continue in
-    another day, so at most two rows per day of a group ever meet in one task.
+    The runs are cut into ranges of about equal size, whatever the groups, and merged there first.
+    Only a group's first and last stretch in a range can continue in another, so at most two rows
+    per range of a group ever meet in one task.
     """
-    within_day = Window.partitionBy(*group, "day").orderBy("timestamp")
-    number = F.first("lane_number").over(within_day) + F.col("part") - 1
+    within_range = Window.partitionBy(*group, "range").orderBy("timestamp")
+    number = F.first("lane_number").over(within_range) + F.col("part") - 1
     return (
-        _joined_across_days(_daily_parts(runs, group, value), group, value)
+        _joined_across_ranges(_range_parts(runs, group, value), group, value)
         .withColumn("number", number.cast("int"))
         .where("opens")
         .select(
@@ -111,17 +111,19 @@ def stretches(runs: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     )
 
 
-def _daily_parts(runs: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """The stretches within each ``day``, numbered by ``part``. The last has no ``ended_at``."""
-    whole_day = Window.partitionBy(*group, "day")
-    in_order = whole_day.orderBy("timestamp")
-    next_run = F.coalesce(F.lead("run").over(in_order), F.col("runs_of_day") + 1)
+def _range_parts(runs: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """The stretches within each ``range``, numbered by ``part``. The last has no ``ended_at``."""
+    whole_range = Window.partitionBy(*group, "range")
+    in_order = whole_range.orderBy("timestamp")
+    next_run = F.coalesce(F.lead("run").over(in_order), F.col("runs_of_range") + 1)
     return (
-        runs.select(*group, value, "timestamp", utc_day(F.col("timestamp")).alias("day"))
+        runs.select(*group, value, "timestamp")
+        .repartitionByRange(*group, "timestamp")
+        .withColumn("range", F.spark_partition_id())
         .withColumns(
             {
                 "run": F.row_number().over(in_order),
-                "runs_of_day": F.count("*").over(whole_day),
+                "runs_of_range": F.count("*").over(whole_range),
                 "opens": _differs_from_previous(value, in_order),
             }
         )
@@ -136,10 +138,10 @@ def _daily_parts(runs: DataFrame, group: Sequence[str], value: str) -> DataFrame
     )
 
 
-def _joined_across_days(parts: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+def _joined_across_ranges(parts: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Give each part the ``runs`` and ``ended_at`` of its whole stretch; the first one ``opens``.
 
-    Parts enclosed in a day keep to that day's lane. The others share the null lane, where
+    Parts enclosed in a range keep to that range's lane. The others share the null lane, where
     ``lane_number`` is the number of their stretch, the enclosed ones counted in.
     """
     part = F.col("part")
@@ -148,7 +150,7 @@ def _joined_across_days(parts: DataFrame, group: Sequence[str], value: str) -> D
     is_enclosed = (part > 1) & F.col("ended_at").isNotNull()
     advance = F.when(part > 1, part - 1).otherwise(F.col("opens").cast("int"))
     return (
-        parts.withColumn("lane", F.when(is_enclosed, F.col("day")))
+        parts.withColumn("lane", F.when(is_enclosed, F.col("range")))
         .withColumns(
             {
                 "opens": (part > 1) | _differs_from_previous(value, in_lane),

@@ -1,7 +1,7 @@
 """The operators for groups that no single task could hold."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import groupby
 
 import numpy as np
@@ -60,7 +60,8 @@ def test_percentiles_equal_those_of_numpy(spark):
         assert found[size] == pytest.approx(np.quantile(numbers, list(fractions.values())))
 
 
-def test_stretches_join_up_across_days(spark):
+@pytest.mark.parametrize("ranges", [1, 7, 40])
+def test_stretches_join_up_across_ranges(spark, ranges):
     pick = random.Random(5)
     rows, expected = [], []
     for group, share in enumerate([0.0, 0.03, 0.2, 0.5, 0.5]):
@@ -72,4 +73,13 @@ def test_stretches_join_up_across_days(spark):
             start, value = stretch[0]
             expected.append((group, value, number, number == 1, start, end, len(stretch)))
     runs = frame(spark, "g int, timestamp timestamp, v boolean", rows)
-    assert bag(stretches(runs, ["g"], "v")) == bag(expected)
+    with many_tasks(spark), settings(spark, {"spark.sql.shuffle.partitions": str(ranges)}):
+        assert bag(stretches(runs, ["g"], "v")) == bag(expected)
+
+
+def test_the_stretches_of_one_group_in_one_minute_are_shared_between_tasks(spark):
+    runs = spark.range(6000).selectExpr("0 AS g", "timestamp_millis(id) timestamp", "id % 2 AS v")
+    with many_tasks(spark), settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        rows = stretches(runs, ["g"], "v").select("number", F.spark_partition_id()).collect()
+    assert sorted(number for number, _ in rows) == list(range(1, 6001))
+    assert max(Counter(task for _, task in rows).values()) < len(rows) / 3
