@@ -99,13 +99,16 @@ def capture_histories(records: DataFrame, captures_per_range: int = 20_000) -> D
 
 
 def _splitters(runs: DataFrame, captures_per_range: int) -> list[str]:
-    """About one key for each range, evenly spaced in a sample. They affect only the balance."""
+    """About one key for each range, evenly spaced in a sample. They affect only the balance.
+
+    The sample holds a few keys for each of a bounded number of ranges, so one task can rank it.
+    """
     share = min(1.0, _SAMPLES_PER_RANGE / captures_per_range)
     step = round(share * captures_per_range)
     keys = runs.select(F.left("key", F.lit(_SPLITTER_CHARS)).alias("key"))
-    sample = keys.sample(share, seed=0).orderBy("key")
-    spaced = sample.where(F.monotonically_increasing_id() % step == step - 1)
-    return [row.key for row in spaced.collect()]
+    rank = F.row_number().over(Window.orderBy("key"))
+    spaced = keys.sample(share, seed=0).withColumn("rank", rank).where(F.col("rank") % step == 0)
+    return sorted(row.key for row in spaced.collect())
 
 
 def _cut_runs(batches: Iterator[pa.RecordBatch], splitters: Broadcast) -> Iterator[pa.RecordBatch]:
