@@ -6,16 +6,18 @@ import hashlib
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from itertools import islice
-from urllib.parse import quote
+from itertools import groupby, islice
+from operator import itemgetter
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from schemaferry.llm.arrays import limit_batch_bytes
 from schemaferry.operators.skew import join_on_hot_key
 from schemaferry.sources.folders import Folder
 from schemaferry.workspace import materialize, release
@@ -42,7 +44,19 @@ _BLANK_LINE = b"\r\n\r\n"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORDS_PER_BATCH = 512
-_READ_STEP = 1 << 13
+
+# The last byte of one gzip member and the first of the next. They also occur by chance within one.
+_SEAM = b"\x00\x1f"
+
+# Read options under which Spark's text reader streams a file as it is stored, cut at the seams.
+_RAW_PIECES = {
+    "pathGlobFilter": f"*{_SUFFIX}",
+    "lineSep": _SEAM.decode(),
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": _SUFFIX,
+    # The same setting, as it is called in the shaded Hadoop client that comes with PySpark.
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": _SUFFIX,
+}
 
 
 def write_archives(
@@ -100,18 +114,24 @@ def read_archives(spark: SparkSession, folder: str, with_payloads: bool = True)
     The digest (base32 SHA-1) and size of a response are computed from its payload. A revisit has
     the digest that it states, and ``refers_to`` is its response's ``record_id``. ``offset`` and
     ``length`` locate the record's gzip member. A damaged archive fails the job.
+
+    Each archive streams through one task, member by member, so it may be larger than memory.
     """
     schema = RECORD_SCHEMA if with_payloads else RECORD_SCHEMA.remove(len(RECORD_SCHEMA) - 1)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                records = _records(path.rpartition("/")[2], memoryview(content.as_buffer()))
-                while rows := list(islice(records, _RECORDS_PER_BATCH)):
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*{_SUFFIX}")
-    return files.select("path", "content").mapInArrow(parse, from_arrow_schema(schema))
+        pieces = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for (path, size), of_file in groupby(pieces, itemgetter(0, 1)):
+            records = _records(unquote(path.rpartition("/")[2]), size, map(itemgetter(2), of_file))
+            while rows := list(islice(records, _RECORDS_PER_BATCH)):
+                yield pa.RecordBatch.from_pylist(rows, schema)
+
+    limit_batch_bytes(spark)
+    return (
+        spark.read.load(folder, "text", **_RAW_PIECES)
+        .select("_metadata.file_path", "_metadata.file_size", F.col("value").cast("binary"))
+        .mapInArrow(parse, from_arrow_schema(schema))
+    )
 
 
 def _serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,21 +183,30 @@ def _digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _records(archive: str, content: memoryview) -> Iterator[dict]:
+def _records(archive: str, size: int, pieces: Iterable[bytes]) -> Iterator[dict]:
     offset = 0
-    while offset < len(content):
-        inflater, parts, end = zlib.decompressobj(wbits=31), [], offset
-        while not inflater.eof:
-            if end == len(content):
-                raise ValueError(f"{archive} is cut off in the record at {offset}")
-            parts.append(inflater.decompress(content[end : end + _READ_STEP]))
-            end = min(end + _READ_STEP, len(content))
-        end -= len(inflater.unused_data)
-        for fields, block in _split_records(b"".join(parts)):
+    for member, end in _members(pieces):
+        for fields, block in _split_records(member):
             if fields["warc-type"] in ("response", "revisit"):
                 place = {"archive": archive, "offset": offset, "length": end - offset}
                 yield place | _row(fields, block)
         offset = end
+    if offset != size:
+        raise ValueError(f"{archive} is cut off in the record at {offset}")
+
+
+def _members(pieces: Iterable[bytes]) -> Iterator[tuple[bytes, int]]:
+    """The content of each whole gzip member of a file that was cut at its seams, and its end."""
+    inflater, parts, seen = zlib.decompressobj(wbits=31), [], 0
+    for number, piece in enumerate(pieces):
+        data = _SEAM + piece if number else piece
+        seen += len(data)
+        while data:
+            parts.append(inflater.decompress(data))
+            data = inflater.unused_data
+            if inflater.eof:
+                yield b"".join(parts), seen - len(data)
+                inflater, parts = zlib.decompressobj(wbits=31), []
 
 
 def _split_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:

@@ -3,16 +3,17 @@ import gzip
 import hashlib
 import random
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from schemaferry.llm import loser_tree, queries
+from schemaferry.llm import capture_index, loser_tree, queries
 from schemaferry.llm.capture_index import capture_histories, url_key
 from schemaferry.llm.warc import read_archives, write_archives
-from tests.support import at, bag, frame, write_parquet
+from tests.support import at, bag, frame, many_tasks, settings, write_parquet
 
 PAGES = "page_id long, url string, html string, fetched_at timestamp"
 
@@ -23,6 +24,16 @@ def archived(spark, folder, rows, **options):
     return read_archives(spark, str(folder))
 
 
+def foreign_member(payload):
+    """A response as another tool might write it, stored so that its bytes stand as they are."""
+    block = b"HTTP/1.0 200 OK\r\n\r\n" + payload
+    head = (
+        "WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:x>\r\nWARC-Target-URI: u\r\n"
+        f"WARC-Date: 2024-03-04T00:00:00Z\r\nContent-Length: {len(block)}\r\n\r\n"
+    )
+    return gzip.compress(head.encode() + block + b"\r\n\r\n", compresslevel=0)
+
+
 @pytest.mark.parametrize("ways", [0, 1, 2, 3, 7, 16, 33])
 def test_the_loser_tree_merges_like_a_stable_sort(ways):
     chance = random.Random(ways)
@@ -69,6 +80,38 @@ def test_a_cut_off_archive_fails_the_job(spark, tmp_path):
         read_archives(spark, str(tmp_path)).collect()
 
 
+def test_an_archive_that_ends_one_byte_into_a_member_fails_the_job(spark, tmp_path):
+    (tmp_path / "cut.warc.gz").write_bytes(foreign_member(b"whole") + foreign_member(b"lost")[:1])
+    with pytest.raises(PythonException, match="cut off"):
+        read_archives(spark, str(tmp_path)).collect()
+
+
+def test_a_foreign_archive_streams_through_many_batches(spark, tmp_path):
+    chance = random.Random(7)
+    payloads = [bytes(chance.choices(b"\x00\x00\x1f\x8b\n", k=n * 37)) for n in range(60)]
+    payloads += [chance.randbytes(1 << 20), bytes(200_000)]
+    members = list(map(foreign_member, payloads))
+    (tmp_path / "a crawl.warc.gz").write_bytes(b"".join(members))
+    (tmp_path / "empty.warc.gz").touch()
+    far_below_its_size = {
+        "spark.sql.sources.binaryFile.maxLength": "65536",
+        "spark.sql.files.maxPartitionBytes": "64k",
+        "spark.sql.execution.arrow.maxBytesPerBatch": "16k",
+    }
+    with settings(spark, far_below_its_size):
+        records = read_archives(spark, str(tmp_path)).orderBy("offset").collect()
+    assert [record.payload for record in records] == payloads
+    assert [record.length for record in records] == list(map(len, members))
+    assert {record.archive for record in records} == {"a crawl.warc.gz"}
+
+
+def test_key_ranges_stay_small_under_a_wide_shuffle(spark):
+    keys = spark.range(4000).select(F.lpad("id", 4, "0").alias("key"))
+    with many_tasks(spark), settings(spark, {"spark.sql.shuffle.partitions": "100"}):
+        borders = [0, *map(int, capture_index._splitters(keys, 200)), 4000]
+    assert all(0 < end - start <= 400 for start, end in pairwise(borders))
+
+
 def test_histories_are_numbered_across_the_ranges_that_a_hot_url_spans(spark, tmp_path):
     chance = random.Random(10)
     urls = [f"http://h{chance.randint(0, 30) if n % 3 else 15}.example/" for n in range(600)]
