@@ -204,17 +204,23 @@ def _patterns() -> Column:
     one_before = words("before", rf"{word}{filler}\z")
     two_before = words("before", rf"{word}{filler}{word}{filler}\z")
     one_after = words("after", rf"\A{filler}{word}")
-    shape = F.regexp_replace(F.regexp_replace("value", "[A-Za-z]+", "a"), "[0-9]", "0")
     hole = F.lit("{}")
     return F.array_compact(
         F.array(
             F.concat(two_before, hole),
             F.concat(one_before, hole, one_after),
-            F.concat(one_before, F.lit("{"), shape, F.lit("}")),
+            F.concat(one_before, F.lit("{"), _shape(F.col("value")), F.lit("}")),
         )
     )
 
 
+def _shape(value: Column) -> Column:
+    """``a-000`` for ``EMP-123``. In a key such as ``9b0c`` classes fall by chance: ``xxxx``."""
+    by_class = F.regexp_replace(F.regexp_replace(value, "[A-Za-z]+", "a"), "[0-9]", "0")
+    is_key = value.rlike("[0-9][A-Za-z]++[0-9]")
+    return F.when(is_key, F.regexp_replace(value, "[A-Za-z0-9]", "x")).otherwise(by_class)
+
+
 def _masked(wide: Column, spans: Column, ends: Column) -> Column:
     """A text with its spans replaced, given in UTF-32, where any slice is found at once.
 

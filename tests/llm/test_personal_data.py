@@ -4,6 +4,7 @@ import random
 import re
 
 from schemaferry.llm.personal_data import find_personal_data, mask_personal_data
+from schemaferry.llm.queries import read_table
 from tests.llm.corpus import by_id, documents, text
 from tests.support import bag, executed_plan, frame
 
@@ -76,6 +77,20 @@ def test_own_seeds_teach_a_new_kind_but_copies_and_look_alikes_teach_nothing(spa
     assert found == {(number, "staff") for number in staff}
 
 
+def test_half_of_the_access_tokens_in_a_corpus_lead_to_the_other_half(spark, sample_snapshot):
+    docs = read_table(spark, sample_snapshot, "documents")
+    texts = by_id(docs, "text")
+    tokens = sorted(set(re.findall(r'token = "([0-9a-f]{40})"', "\n".join(texts.values()))))
+    seeds = frame(spark, "value string, kind string", [(token, "token") for token in tokens[::2]])
+    found = {
+        (texts[doc_id][span.start : span.end], span.kind)
+        for doc_id, spans in by_id(find_personal_data(docs, seeds), "spans").items()
+        for span in spans
+        if not span.is_seed
+    }
+    assert len(tokens) > 10 and found == {(token, "token") for token in tokens}
+
+
 def test_masking_odd_rows(spark):
     runs = f"{'a' * 200_000} {'1' * 100_000} x{'.y' * 50_000} {'1 ' * 50_000}é"
     cases = [
