@@ -14,9 +14,10 @@ from schemaferry.operators.lists import as_entries
 from schemaferry.operators.ordering import totals_before
 from schemaferry.operators.references import fold_names
 from schemaferry.operators.status import open_failures
-from schemaferry.sources.folders import EDITABLE_FILES, Editions
+from schemaferry.sources.folders import EDITABLE_FILES, Editions, Folder
 from schemaferry.sources.list_files import write_list
 from schemaferry.sources.merged_table import MergedTable
+from schemaferry.sources.text_files import write_text_files
 from schemaferry.workspace import materialize, shuffle_width
 
 # Types in the order of a script: what others tend to use comes first.
@@ -24,6 +25,9 @@ SCRIPT_ORDER = ["table", "udf", "view", "macro", "procedure"]
 SCRIPT_SEPARATOR = "\n\n"
 _PLACE_IN_SCRIPT = ["rank", "object", "object_type"]
 
+# Each task moves its own files into place. That is safe in an edition, which counts once sealed.
+_COMMIT_BY_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 
 @dataclass(frozen=True)
 class ScriptExport:
@@ -57,8 +61,7 @@ class ScriptExport:
         )
         with Editions(self.spark, self.path).publish() as edition:
             _script_index(entries).write.parquet((edition / "index").path)
-            by_database = scripts.write.options(**EDITABLE_FILES).partitionBy("db")
-            by_database.text((edition / "scripts").path, lineSep=SCRIPT_SEPARATOR)
+            _write_scripts(scripts, edition / "scripts")
 
     @property
     def scripts_folder(self) -> str:
@@ -70,6 +73,16 @@ class ScriptExport:
         return self.spark.read.parquet((Editions(self.spark, self.path).current() / "index").path)
 
 
+def _write_scripts(scripts: DataFrame, folder: Folder) -> None:
+    """Write sorted ranges of (db, ddl_output), each range as one piece of its scripts."""
+    if folder.mounted_path():
+        piece = F.format_string("db=%s/part-%05d.txt", "db", F.spark_partition_id())
+        write_text_files(scripts, folder.path, piece, F.col("ddl_output"), SCRIPT_SEPARATOR)
+    else:
+        by_database = scripts.write.options(**EDITABLE_FILES, **_COMMIT_BY_TASKS).partitionBy("db")
+        by_database.text(folder.path, lineSep=SCRIPT_SEPARATOR)
+
+
 def _script_index(entries: DataFrame) -> DataFrame:
     placed = totals_before(
         entries.drop("ddl_output"),

@@ -4,6 +4,7 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -128,6 +129,29 @@ def many_tasks(spark):
     return settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@contextmanager
+def task_totals(spark):
+    """A dictionary that holds, after the block, the summed metrics of the block's tasks."""
+    context, group, totals = spark.sparkContext, uuid4().hex, {}
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    totals.update(totals_of_group(spark, group))
+
+
+def totals_of_group(spark, group):
+    """The summed task metrics of a job group, such as the run of a stream."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    numbers = {number for job in jobs for number in job.stageIds}
+    stages = [context.statusStore().lastStageAttempt(n) for n in numbers if tracker.getStageInfo(n)]
+    metrics = ["numCompleteTasks", "resultSize", "shuffleWriteRecords", "shuffleWriteBytes"]
+    return {metric: sum(getattr(stage, metric)() for stage in stages) for metric in metrics}
+
+
 def executed_plan(result):
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString()

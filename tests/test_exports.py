@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from schemaferry.operators.definitions import current_definitions
 from schemaferry.operators.lists import named_objects
 from schemaferry.plans.exports import DefinitionsTable, ScriptExport, export_retry_list
+from schemaferry.sources.folders import Folder
 from schemaferry.sources.list_files import read_list
-from tests.support import bag, failure, history_frame, logged, many_tasks
+from tests.support import bag, failure, history_frame, logged, many_tasks, task_totals
 
 
 def test_the_index_locates_every_definition_in_its_script(spark, tmp_path):
@@ -30,6 +31,34 @@ def test_the_index_locates_every_definition_in_its_script(spark, tmp_path):
     assert len(pieces("big")) > 1
 
 
+def test_tasks_finish_their_scripts_without_reporting_every_folder(spark, tmp_path):
+    def result_bytes(databases):
+        rows = [logged(f"t{n}", db=f"{'d' * 100}{n % databases}") for n in range(1000)]
+        export = ScriptExport(spark, str(tmp_path / str(databases)))
+        with task_totals(spark) as totals:
+            export.write(current_definitions(history_frame(spark, rows)))
+        assert len(list(Path(export.scripts_folder).glob("db=*"))) == databases
+        return totals["resultSize"]
+
+    assert result_bytes(1000) - result_bytes(4) < 100_000
+
+
+def test_scripts_are_the_same_on_a_store_that_is_not_mounted(spark, tmp_path, monkeypatch):
+    rows = [logged(f"t{n}", db=f"db {n % 3}", ddl_output=f"é {n}\r") for n in range(20)]
+    export = ScriptExport(spark, str(tmp_path / "a b%20"))
+
+    def scripts():
+        export.write(current_definitions(history_frame(spark, rows)))
+        return {
+            folder.name: b"".join(piece.read_bytes() for piece in sorted(folder.iterdir()))
+            for folder in Path(export.scripts_folder).glob("db=*")
+        }
+
+    mounted = scripts()
+    monkeypatch.setattr(Folder, "mounted_path", lambda self: None)
+    assert len(mounted) == 3 and scripts() == mounted
+
+
 def test_a_new_export_replaces_the_old_one(spark, tmp_path):
     export = ScriptExport(spark, str(tmp_path))
     for db in ("old", "new"):
