@@ -1,6 +1,7 @@
 """Suggestions for misspelt list entries, without comparing every entry with every object.
 
-Entries within one edit of a name are settled first, and only the others are searched further.
+In a database with few objects, an entry is measured against each of them. In the others, entries
+within one edit of a name are settled first, and only the rest are searched further.
 
 Each object name is cut into segments. Two edits can spoil at most two of them, so the text
 before, between and after those two must appear unchanged in the misspelling. Names and entries
@@ -39,13 +40,17 @@ _GROWTHS = [
     if abs(first) + abs(second) <= MAX_DISTANCE
 ]
 
+# The filter of sought signatures has at most this many words of 64 bits, however long the list.
+_FILTER_WORDS = 2**20
+
 
 def suggest_names(entries: DataFrame, dictionary: DataFrame, crowd_size: int = 500) -> DataFrame:
     """For each named entry that is no object, the nearest object of its database.
 
     Returns (db, name, suggestion, distance). Case is ignored in measuring; ties go to the
     smallest name; both are null if nothing lies within two edits. ``crowd_size`` is the number of
-    names with one surviving text above which they are split further; results do not depend on it.
+    names in one database, or with one surviving text, above which they are split further; results
+    do not depend on it.
     """
     objects = dictionary_entries(dictionary).select("db", F.col("object").alias("name"))
     unknown = materialize(
@@ -55,15 +60,26 @@ def suggest_names(entries: DataFrame, dictionary: DataFrame, crowd_size: int = 5
         .distinct()
         .join(objects, ["db", "name"], "left_anti")
     )
-    objects = objects.withColumnRenamed("name", "suggestion")
-    near = materialize(_nearest(_close_meetings(unknown, _in_databases_of(unknown, objects))))
-    rest = materialize(unknown.join(near, ["db", "name"], "left_anti"))
-    far = _nearest(_meetings(rest, _in_databases_of(rest, objects), crowd_size))
-    return unknown.join(near.union(far), ["db", "name"], "left").select(
+    candidates = materialize(_in_databases_of(unknown, objects.toDF("db", "suggestion")))
+    large, counts = materialize_counting(
+        candidates.groupBy("db").count().where(F.col("count") > crowd_size), large=F.lit(True)
+    )
+    few = join_on_hot_key(candidates, large, ["db"], "left_anti")
+    best = _nearest(join_on_hot_key(unknown, few, ["db"]))
+    if counts["large"]:
+        best = best.union(_searched(_in_databases_of(large, unknown), candidates, crowd_size))
+    return unknown.join(best, ["db", "name"], "left").select(
         "db", "name", "best.suggestion", "best.distance"
     )
 
 
+def _searched(unknown: DataFrame, candidates: DataFrame, crowd_size: int) -> DataFrame:
+    """The ``best`` suggestions among candidates that are too many to measure them all."""
+    near = materialize(_nearest(_close_meetings(unknown, _in_databases_of(unknown, candidates))))
+    rest = materialize(unknown.join(near, ["db", "name"], "left_anti"))
+    return near.union(_nearest(_meetings(rest, _in_databases_of(rest, candidates), crowd_size)))
+
+
 def _in_databases_of(entries: DataFrame, objects: DataFrame) -> DataFrame:
     return join_on_hot_key(objects, entries.select("db").distinct(), ["db"], "left_semi")
 
@@ -92,18 +108,33 @@ def _close_meetings(unknown: DataFrame, candidates: DataFrame) -> DataFrame:
         return (
             names.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(text))))
             .withColumn("gap", F.explode(F.lit([0, 1])))
-            .select("db", column, F.xxhash64(before, after).alias("signature"))
+            .select("db", column, F.xxhash64("db", before, after).alias("signature"))
         )
 
-    sought = materialize(around_gaps(unknown, "name"))
-    return sought.join(around_gaps(candidates, "suggestion"), ["db", "signature"])
+    sought = materialize(around_gaps(_spread(unknown), "name"))
+    offered = _possibly_sought(around_gaps(_spread(candidates), "suggestion"), sought)
+    return sought.join(offered.hint("merge"), ["db", "signature"])
+
+
+def _possibly_sought(offers: DataFrame, sought: DataFrame) -> DataFrame:
+    """All offers whose ``signature`` is sought, and few others, without shuffling any.
+
+    A name makes dozens of offers, and hardly any is sought. The sought signatures may be too many
+    to broadcast, so a Bloom filter of bounded size stands in for them.
+    """
+    word = F.pmod(F.shiftright("signature", 18), _FILTER_WORDS)
+    bits = [f"shiftleft(1L, int(shiftright(signature, {shift}) & 63))" for shift in (0, 6, 12)]
+    mask = F.expr(" | ".join(bits))
+    words = sought.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    is_marked = (word == F.col("word")) & (F.col("bits").bitwiseAND(mask) == mask)
+    return offers.join(F.broadcast(words), is_marked, "left_semi")
 
 
 def _meetings(unknown: DataFrame, candidates: DataFrame, crowd_size: int) -> DataFrame:
     """(db, name, suggestion) for all pairs that lie within the distance, and few others."""
     sought = materialize(_cut(_spread(unknown), "name", _GROWTHS).distinct())
     wanted = sought.select("signature").distinct()
-    all_offers = _cut(candidates, "suggestion", _UNCHANGED)
+    all_offers = _possibly_sought(_cut(_spread(candidates), "suggestion", _UNCHANGED), sought)
     offered = materialize(join_on_hot_key(all_offers, wanted, ["signature"], "left_semi"))
     crowds, counts = materialize_counting(
         offered.groupBy("signature").count().where(F.col("count") > crowd_size), crowds=F.lit(True)

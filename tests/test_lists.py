@@ -11,7 +11,7 @@ from schemaferry.sources.list_files import (
     write_list,
     write_list_lines,
 )
-from tests.support import bag, frame
+from tests.support import bag, frame, settings, task_totals
 
 
 def test_no_path_gives_an_empty_list_with_the_usual_columns(spark):
@@ -63,7 +63,7 @@ def edit_distance(a, b):
     return row[-1]
 
 
-@pytest.mark.parametrize("crowd_size", [500, 1])
+@pytest.mark.parametrize("crowd_size", [500, 1, 100])
 def test_suggestions_equal_those_of_comparing_all_pairs(spark, crowd_size):
     pick, letters = random.Random(2), "abB_É😀"
     names = {"".join(pick.choices(letters, k=pick.randint(1, 16))) for _ in range(120)}
@@ -85,3 +85,18 @@ def test_suggestions_equal_those_of_comparing_all_pairs(spark, crowd_size):
     dictionary = frame(spark, DICTIONARY_SCHEMA, [("db", name, "I", None, None) for name in names])
     suggestions = suggest_names(frame(spark, LIST_SCHEMA, entries), dictionary, crowd_size)
     assert bag(suggestions) == bag(expected)
+
+
+@pytest.mark.parametrize("databases", [1, 20])
+def test_suggestions_shuffle_names_and_not_all_their_signatures(spark, databases):
+    pick = random.Random(3)
+    names = [(f"db{n % databases}", "".join(pick.choices("abcdefgh", k=24))) for n in range(4000)]
+    expected = [
+        (db, "x" * edits + name[edits:], name, edits) for db, name in names[:20] for edits in (1, 2)
+    ]
+    entries = frame(spark, LIST_SCHEMA, [(f"{db}.{name}", None) for db, name, *_ in expected])
+    dictionary = frame(spark, DICTIONARY_SCHEMA, [(*name, "T", None, None) for name in names])
+    too_large_to_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, too_large_to_broadcast), task_totals(spark) as totals:
+        assert bag(suggest_names(entries, dictionary)) == bag(expected)
+    assert totals["shuffleWriteRecords"] < 20 * len(names)
