@@ -15,6 +15,7 @@ from schemaferry.sources.list_files import stream_list_folder
 from schemaferry.sources.merged_table import MergedTable
 from schemaferry.sources.warehouse import Warehouse
 from schemaferry.streaming.runner import launch
+from schemaferry.workspace import shuffle_width
 
 _RECEIPTS = (
     "list_file STRING, db STRING, object STRING, object_type STRING, "
@@ -55,7 +56,8 @@ class ListDesk:
         return self._rejects.read()
 
     def _serve(self, entries: DataFrame) -> None:
-        entries.persist()
+        # Spark gives every few files a task, however small they are.
+        entries = entries.coalesce(shuffle_width(entries.sparkSession)).persist()
         wanted = expand_list(entries, self._warehouse.dictionary, ["list_file"]).persist()
         try:
             batch_at = entries.agg(F.unix_micros(F.max("batch_at"))).first()[0]
