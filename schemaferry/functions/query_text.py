@@ -8,6 +8,7 @@ from schemaferry.functions.sql_text import (
     NAME,
     PARENTHESISED,
     QUOTED_NAME,
+    WHITE_SPACE,
     WORD,
     WORD_CHARS,
     first_match,
@@ -45,7 +46,9 @@ def each_after(code: Column, opening: str, wanted: str, skipped: str = "(?!)") -
 def name_parts(name: Column) -> Column:
     """The parts of a name that may be dotted, unquoted and in lower case."""
     parts = F.regexp_extract_all(name, F.lit(NAME), 0)
-    return F.transform(parts, lambda part: F.lower(name_after(part, "")))
+    unquoted = F.transform(parts, lambda part: F.lower(name_after(part, "")))
+    bare = F.array_remove(F.split(F.lower(name), r"\."), "")
+    return F.when(name.contains('"'), unquoted).otherwise(bare)
 
 
 def listed_tables(code: Column) -> Column:
@@ -125,7 +128,16 @@ def described_item(item: Column) -> Column:
             _starred_table(item).alias("star"),
         )
 
-    return with_value(F.regexp_extract_all(item, F.lit(rf"{_ANY_NAME}|\S"), 0), described)
+    def plain_column(parts: Column) -> Column:
+        no_star = F.lit(None).cast("array<string>").alias("star")
+        name = F.element_at(parts, -1).alias("name")
+        return F.struct(name, F.array(parts).alias("mentions"), no_star)
+
+    # Most items are just ``alias.column``, and need no splitting into tokens.
+    is_plain = item.rlike(rf"\A\s*+(?!\d){WORD}(?:\.{WORD})++\s*+\z")
+    plain = with_value(F.split(F.lower(F.btrim(item, F.lit(WHITE_SPACE))), r"\."), plain_column)
+    tokens = F.regexp_extract_all(item, F.lit(rf"{_ANY_NAME}|\S"), 0)
+    return F.when(is_plain, plain).otherwise(with_value(tokens, described))
 
 
 def dotted_mentions(code: Column) -> Column:

@@ -18,6 +18,7 @@ from schemaferry.functions.sql_text import (
     LITERAL,
     NAME,
     PARENTHESISED,
+    WHITE_SPACE,
     WORD,
     WORD_CHARS,
     WORD_END,
@@ -35,7 +36,6 @@ from schemaferry.functions.sql_text import (
 # All of a statement, up to the semicolon that ends it.
 STATEMENT = f"(?:{anything_but('(;')}|{PARENTHESISED})*+"
 
-_WHITE_SPACE = " \t\n\r\f\v"
 _SIZE = r"(?:\s*\(\s*\d+\s*(?:,\s*\d+\s*)?\))?"
 _UNIT = "(YEAR|MONTH|DAY|HOUR|MINUTE|SECOND)"
 _DECIMAL = r"(?:DECIMAL|DEC|NUMERIC|NUMBER)\s*"
@@ -59,6 +59,14 @@ TYPE_RULES = [
     (r"PERIOD\s*\(\s*(DATE|TIMESTAMP)", "STRUCT<PERIOD_BEGIN: $1, PERIOD_END: $1>"),
 ]
 
+# What those rules make of the commonest types that one word decides, to spare trying them in turn.
+COMMON_TYPES = {
+    "VARCHAR": "STRING",
+    "INTEGER": "INT",
+    "CHAR": "STRING",
+    **{name: name for name in ("DATE", "SMALLINT", "BIGINT", "TINYINT")},
+}
+
 # Abbreviations, operators, types and functions that only need another spelling.
 WORD_RULES = {
     "SEL": "SELECT",
@@ -121,6 +129,7 @@ def respell(text: Column) -> Column:
             F.when(token.startswith("'"), token)
             .when(token.startswith("--") | token.startswith("/*"), " ")
             .when(token.startswith('"') | token.contains("$") | token.contains("#"), renamed)
+            .when(F.length(token) > max(map(len, WORD_RULES)), token)
             .otherwise(F.coalesce(translate_value(F.upper(token), WORD_RULES), token))
         )
 
@@ -144,7 +153,7 @@ def spark_quoting(text: Column) -> Column:
         escaped = F.regexp_replace(content, r"(\\)|'(')", r"\\$1$2")
         return (
             F.when(token.startswith("'"), F.concat(F.lit("'"), escaped, F.right(token, F.lit(1))))
-            .when(token.startswith('"'), F.translate(token, '"', "`"))
+            .when(token.startswith('"'), F.replace(token, F.lit('"'), F.lit("`")))
             .otherwise(token)
         )
 
@@ -155,14 +164,15 @@ def spark_quoting(text: Column) -> Column:
 def spark_type(declared: Column) -> Column:
     """The Spark type for the source type that ``declared`` starts with."""
     rules = [(rf"(?>\s*)(?:{source}){WORD_END}.*", target) for source, target in TYPE_RULES]
-    return F.upper(_first_matching_rule(declared, rules))
+    common = translate_value(F.regexp_extract(declared, rf"\A(?>\s*)({WORD})", 1), COMMON_TYPES)
+    return F.coalesce(common, F.upper(_first_matching_rule(declared, rules)))
 
 
 def spark_declaration(item: Column) -> Column:
     """A column or parameter as its name and Spark type, without the source's attributes."""
     name = target_name(name_after(item, GAP))
     declared = F.regexp_extract(item, rf"(?s)\A{GAP}{NAME}(.*)", 1)
-    return F.concat(F.lit('"'), name, F.lit('" '), spark_type(declared))
+    return F.concat(F.lit('"'), name, F.lit('" '), with_value(declared, spark_type))
 
 
 def column_attribute(item: Column, word: str, spark_word: str) -> Column:
@@ -176,9 +186,15 @@ def column_attribute(item: Column, word: str, spark_word: str) -> Column:
 
 def lost_attribute(item: Column) -> Column:
     """Whether a column gets its values in a way that ``column_attribute`` does not carry over."""
-    has_default = _may_hold(item, "DEFAULT") & occurs_at_top_level(item, keywords("DEFAULT"))
-    is_generated = _may_hold(item, "GENERATED") & occurs_at_top_level(item, keywords("GENERATED"))
-    return is_generated | (has_default & (column_attribute(item, "DEFAULT", "DEFAULT") == ""))
+
+    def is_lost(upper: Column) -> Column:
+        has_default, is_generated = (
+            upper.contains(word) & occurs_at_top_level(item, keywords(word))
+            for word in ("DEFAULT", "GENERATED")
+        )
+        return is_generated | (has_default & (column_attribute(item, "DEFAULT", "DEFAULT") == ""))
+
+    return with_value(F.upper(item), is_lost)
 
 
 def without_declared_name(definition: Column) -> Column:
@@ -190,7 +206,7 @@ def without_declared_name(definition: Column) -> Column:
 def without_locks(statement: Column) -> Column:
     """A statement without the lock requests before it and the white space around it."""
     rest = F.regexp_extract(statement, rf"(?s)\A\s*+(?:{_LOCK}\s++)*+(.*)", 1)
-    return F.rtrim(rest, F.lit(_WHITE_SPACE))
+    return F.rtrim(rest, F.lit(WHITE_SPACE))
 
 
 def without_qualify(statement: Column) -> Column:

@@ -152,7 +152,8 @@ def _notes_on_dropped_properties() -> Column:
 
 
 def _view() -> _Conversion:
-    shape = rf"{_head('VIEW')}({_NAME_LIST})?\s*{keywords('AS')}({translation.STATEMENT}){_END}"
+    opening = rf"{_head('VIEW')}({_NAME_LIST})?\s*{keywords('AS')}"
+    shape = rf"{opening}({translation.STATEMENT}){_END}"
     query = F.col("converted_steps")[0]
     return _Conversion(
         is_readable=_has_shape(shape),
@@ -160,7 +161,7 @@ def _view() -> _Conversion:
         steps=F.array(translation.without_locks(_part(shape, 2))),
         converted_steps=F.transform("steps", translation.spark_query),
         is_portable=_true_where_portable(portable_sql.QUERY),
-        statement=_join("CREATE OR REPLACE VIEW ", _own_name(), _part(shape, 1), " AS\n", query),
+        statement=_join("CREATE OR REPLACE VIEW ", _own_name(), _part(opening, 1), " AS\n", query),
     )
 
 
@@ -191,10 +192,8 @@ def _function() -> _Conversion:
 def _routine() -> _Conversion:
     macro_body = rf"{keywords('AS')}\s*\(({BALANCED})\)"
     procedure_body = rf"{keywords('BEGIN')}((?s:.*)){WORD_START}{keywords('END')}"
-    shape = (
-        rf"{_head('MACRO|PROCEDURE')}(?:\(({BALANCED})\))?\s*"
-        rf"(?:{macro_body}|{procedure_body}){_END}"
-    )
+    opening = rf"{_head('MACRO|PROCEDURE')}(?:\(({BALANCED})\))?\s*"
+    shape = rf"{opening}(?:{macro_body}|{procedure_body}){_END}"
     # ``:name`` is qualified with the script's label, so that no column can be mistaken for it.
     body = F.regexp_replace(
         F.array_join("converted_steps", ";\n  "),
@@ -210,7 +209,7 @@ def _routine() -> _Conversion:
     variables = F.concat_ws("", declarations, F.transform("declared", assigned))
     return _Conversion(
         is_readable=_has_shape(shape) & (F.size("steps") > 0),
-        declarations=_parameters(_part(shape, 1)),
+        declarations=_parameters(_part(opening, 1)),
         steps=translation.split_statements(F.concat(_part(shape, 2), _part(shape, 3))),
         converted_steps=F.transform("steps", translation.spark_statement),
         is_portable=_true_where_portable(portable_sql.STATEMENT),

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schemaferry.functions.translation import without_declared_name
-from schemaferry.graph.propagation import LONGEST_PATH, propagate
+from schemaferry.graph.propagation import LONGEST_PATH, ends, propagate
 from schemaferry.model import NAME_KEY, OBJECT_KEY
 from schemaferry.operators.conversion import convert_definitions
 from schemaferry.operators.lineage import view_faults
 from schemaferry.operators.references import REFERENCE_KEY, as_reference, fold_names, mentions_in
-from schemaferry.operators.skew import join_on_hot_key
+from schemaferry.operators.skew import join_on_hot_key, spread_for_parsing
 from schemaferry.workspace import materialize
 
 NOT_CONVERTED = "ApplyError: [Error 9200] The definition could not be converted."
@@ -54,7 +54,8 @@ def plan_release(definitions: DataFrame, dbs: DataFrame) -> Release:
     """
     # A renamed object still declares its former name, which is no use of another object.
     mentions = F.array_distinct(mentions_in(without_declared_name(F.col("ddl_output"))))
-    originals = definitions.withColumns({"mentions": mentions, "original": F.col("ddl_output")})
+    spread = spread_for_parsing(definitions, OBJECT_KEY)
+    originals = spread.withColumns({"mentions": mentions, "original": F.col("ddl_output")})
     converted = convert_definitions(originals)
     objects = materialize(converted.withColumn("node", F.monotonically_increasing_id()))
     uses = materialize(_uses(objects, dbs))
@@ -62,15 +63,20 @@ def plan_release(definitions: DataFrame, dbs: DataFrame) -> Release:
     obstacles = materialize(_obstacles(objects, uses))
 
     # An object that cannot be created is made to need itself, which holds up all that needs it.
-    dead_ends = obstacles.selectExpr("node", "node AS via")
-    start = objects.selectExpr("node", "0L AS value")
-    depths = propagate(start, links.unionByName(dead_ends), LONGEST_PATH)
-    verdicts = depths.join(obstacles, "node", "left").select(
-        "node",
-        F.when(F.col("settled"), F.col("value")).cast("int").alias("wave"),
-        F.coalesce("obstacle", F.when(~F.col("settled"), HELD_UP)).alias("error_message"),
+    # What it uses then makes no difference, and neither do the objects that no link touches.
+    needs = materialize(links.join(obstacles, "node", "left_anti"))
+    linked = materialize(ends(needs))
+    dead_ends = obstacles.join(linked, "node", "left_semi").selectExpr("node", "node AS via")
+    start = linked.selectExpr("node", "0L AS value")
+    depths = propagate(start, needs.unionByName(dead_ends), LONGEST_PATH)
+    error = F.coalesce("obstacle", F.when(~F.col("settled"), HELD_UP))
+    wave = F.when(error.isNull(), F.zeroifnull("value")).cast("int")
+    plan = (
+        objects.join(depths, "node", "left")
+        .join(obstacles, "node", "left")
+        .withColumns({"wave": wave, "error_message": error})
+        .select("node", *OBJECT_KEY, *_TARGET_KEY, "ddl_output", "wave", "error_message")
     )
-    plan = objects.select("node", *OBJECT_KEY, *_TARGET_KEY, "ddl_output").join(verdicts, "node")
     return Release(materialize(plan, partition_by=["wave"]), links)
 
 

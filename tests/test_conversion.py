@@ -4,7 +4,9 @@ from datetime import date
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
+from schemaferry.functions import translation
 from schemaferry.operators import conversion, deployment
 from schemaferry.operators.conversion import convert_definitions
 from schemaferry.operators.definitions import current_definitions
@@ -250,3 +252,36 @@ def test_the_target_is_sent_only_what_can_work(spark, history, tmp_path):
     assert (report.objects, report.failures) == (12, 9)
     sent = [statement.split("`")[-2:][0] for statement in database.statements()]
     assert sent == ["db", "a_b", "base", "refused", "SELECT 1", "top"]
+
+
+def test_only_links_that_can_decide_a_wave_are_followed(spark, tmp_path, monkeypatch):
+    def defined(object_type, name, rest):
+        text = f"CREATE {object_type} db.{name} {rest};"
+        return logged(name, object_type=object_type, ddl_output=text)
+
+    rows = [defined("table", f"t{n}", "(a INT)") for n in range(10)]
+    rows += [defined("macro", f"m{n}", f"AS (DEL db.t{n};)") for n in range(10)]
+    rows.append(defined("view", "v", "AS SEL t.a FROM db.t0 t"))
+    graphs, propagate = [], deployment.propagate
+
+    def counted(nodes, links, rule):
+        graphs.append((nodes.count(), links.count()))
+        return propagate(nodes, links, rule)
+
+    monkeypatch.setattr(deployment, "propagate", counted)
+    log = stage_release(history_frame(spark, rows), "lake", str(tmp_path))
+    assert bag(log.select("object", "ddl_output", "error_message")) == bag(
+        [(f"t{n}", "-- to be created in wave 0", None) for n in range(10)]
+        + [(f"m{n}", None, deployment.IS_SCRIPT) for n in range(10)]
+        + [("v", "-- to be created in wave 1", None)]
+    )
+    assert graphs == [(2, 1)]
+
+
+def test_common_types_convert_as_the_rules_say(spark, monkeypatch):
+    endings = ["", "(9) NOT NULL", " FORMAT 'x'", "$", "S", "\nWITH TIME ZONE"]
+    texts = [(f" {word}{ending}",) for word in translation.COMMON_TYPES for ending in endings]
+    declared = spark.createDataFrame(texts, "text string")
+    looked_up = declared.select("text", translation.spark_type(F.col("text")))
+    monkeypatch.setattr(translation, "COMMON_TYPES", {"no type": "none"})
+    assert bag(looked_up) == bag(declared.select("text", translation.spark_type(F.col("text"))))
