@@ -86,8 +86,11 @@ class CursorListings:
                     while page := cursor.fetchmany(page_size):
                         yield pa.record_batch(list(zip(*page)), schema=arrow_schema)
 
-        tasks = min(len(slices), connector.max_sessions)
-        return spark.range(len(slices), numPartitions=tasks).mapInArrow(read_slices, schema)
+        # Spark takes a listing to be about as large as the numbers that it is made from. An RDD's
+        # size is unknown, whereas ``spark.range`` would get even the largest listing broadcast.
+        tasks = min(len(slices), connector.max_sessions) or 1
+        numbers = spark.sparkContext.parallelize([(n,) for n in range(len(slices))], tasks)
+        return spark.createDataFrame(numbers, "id long").mapInArrow(read_slices, schema)
 
 
 def live_warehouse(

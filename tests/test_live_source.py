@@ -3,14 +3,15 @@ from sqlite3 import OperationalError
 
 import pytest
 
-from schemaferry.model import DATABASES_SCHEMA, DICTIONARY_SCHEMA
+from schemaferry.model import DATABASES_SCHEMA, DICTIONARY_SCHEMA, LIST_SCHEMA
 from schemaferry.operators.fetch import fetch_definitions
 from schemaferry.operators.inventory import inventory
+from schemaferry.operators.scope import selected_scope
 from schemaferry.plans.extraction import Extraction
 from schemaferry.sources.connections import Connector, Credentials
 from schemaferry.sources.live import ALL_KINDS, JdbcListings, LiveDefinitions, live_warehouse
 from tests.fake_database import LOG_IN, FakeDatabase
-from tests.support import bag, executed_plan, frame
+from tests.support import bag, executed_plan, frame, settings
 
 OBJECTS = "db string, object string, object_type string"
 LISTINGS = {
@@ -63,6 +64,18 @@ def test_a_pass_asks_everything_once_over_few_connections_and_closes_them(spark,
     assert all(steps[0] == "OPEN" and steps[-1] == "CLOSE" for steps in sessions)
 
 
+def test_a_listing_beyond_the_broadcast_threshold_is_not_broadcast(spark, tmp_path):
+    names = [f"t{n}" for n in range(5_000)]
+    script = {"tablekind = 'T'": [("shop", name, "T", None, None) for name in names]}
+    dictionary = live_warehouse(spark, FakeDatabase(tmp_path, script).connector()).dictionary
+    include = frame(spark, LIST_SCHEMA, [(f"{db}.*", None) for db in ["shop", *names]])
+    exclude = frame(spark, LIST_SCHEMA, [("shop.t0", "table")])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        scope = selected_scope(include, exclude, dictionary)
+        assert "BroadcastExchange" not in executed_plan(scope)
+        assert bag(scope) == bag([("shop", name, "table") for name in names[1:]])
+
+
 @pytest.mark.parametrize("moment", ["OPEN", '"t7"'])
 def test_a_failed_connection_fails_the_run_without_showing_credentials(
     spark, history, tmp_path, moment
